@@ -1,0 +1,102 @@
+"""Order-dependent operators that never gather a table, or one key's rows, in a single task.
+
+A window over a business key puts all rows of a hot key into one task, and a window without a key does
+that to the whole table. Here the rows are first sorted across the cluster into *slices* of even size,
+which cuts a hot key into as many pieces as it needs. Windows then run within slices, and what a slice
+must know about the ones before it comes from one pre-aggregated row per slice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from orderloom.session import checkpoint
+
+SLICE = "_slice"
+PLACE = "_place"
+
+# An aggregate that can be applied to its own partial results (min, max or sum), and its argument.
+Running = tuple[Callable[[str], Column], Column]
+
+
+def sort_into_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort ``rows`` and mark each with its ``SLICE`` and a ``PLACE`` that grows along the sort order.
+
+    The result is checkpointed, so the marks stay the same for every reader, whichever executors are
+    lost. Rows that tie on ``order`` share a slice: end it with a unique column.
+    """
+    marks = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(marks))
+
+
+def with_running(sliced: DataFrame, key: Sequence[str], *, backwards: bool = False, **columns: Running) -> DataFrame:
+    """Add, for each keyword, an aggregate over the earlier rows of the same key (later if ``backwards``).
+
+    ``sliced`` comes from :func:`sort_into_slices` with ``key`` leading the order, and may have been
+    filtered since. The row itself is left out, so the first row of a key gets nulls.
+    """
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    other_slices = _before(Window.partitionBy(*key).orderBy(direction(SLICE)))
+    same_slice = _before(Window.partitionBy(*key, SLICE).orderBy(direction(PLACE)))
+    aggregates = {name: aggregate(name) for name, (aggregate, _) in columns.items()}
+
+    rows = sliced.withColumns({name: argument for name, (_, argument) in columns.items()})
+    # A key that began in another slice gets one opening row, without a place, that stands for those rows.
+    opening = (
+        rows.groupBy(*key, SLICE)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumns({name: aggregate.over(other_slices) for name, aggregate in aggregates.items()})
+        .dropna(how="all", subset=list(columns))
+    )
+    return (
+        rows.unionByName(opening, allowMissingColumns=True)
+        .withColumns({name: aggregate.over(same_slice) for name, aggregate in aggregates.items()})
+        .where(F.col(PLACE).isNotNull())
+    )
+
+
+def asof_join(rows: DataFrame, history: DataFrame, key: str, time: str, value: str, row_id: str) -> DataFrame:
+    """Give each row the ``value`` of its key's latest ``history`` entry at or before the row's ``time``.
+
+    An entry with a null time is older than all others, and of entries with equal times the highest
+    value counts. Rows without such an entry get null. ``row_id`` names a unique column of ``rows``.
+    """
+    events = rows.unionByName(history.select(key, time, F.col(value).alias("_entry")), allowMissingColumns=True)
+    is_entry = F.col("_entry").isNotNull()
+    sliced = sort_into_slices(events, key, time, F.asc_nulls_last("_entry"), row_id)
+    found = with_running(sliced, [key], _latest=(F.max, F.when(is_entry, F.struct(PLACE, "_entry"))))
+    return found.where(~is_entry).select(*rows.columns, F.col("_latest._entry").alias(value))
+
+
+def with_position(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -> DataFrame:
+    """Number the rows ``after + 1``, ``after + 2`` and so on, without gaps, in the given order."""
+    sliced = sort_into_slices(rows, *order)
+    # A place holds the slice in its upper bits and the row's index within the slice in its lower 33.
+    index = F.col(PLACE).bitwiseAND(2**33 - 1)
+    position = _total_before_slice(sliced, F.count("*")) + index + (after + 1)
+    return sliced.withColumn(name, position).drop(SLICE, PLACE)
+
+
+def with_rank(rows: DataFrame, name: str, column: str, direction: Callable[[str], Column]) -> DataFrame:
+    """Add 1 plus the number of rows that sort strictly earlier by ``direction(column)``; ties share a rank."""
+    counts = rows.groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
+    sliced = sort_into_slices(counts, direction("_value"))
+    within_slice = F.sum("_rows").over(Window.partitionBy(SLICE).orderBy(PLACE)) - F.col("_rows")
+    rank = _total_before_slice(sliced, F.sum("_rows")) + within_slice + 1
+    ranks = sliced.select("_value", rank.alias(name))
+    return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _total_before_slice(sliced: DataFrame, measure: Column) -> Column:
+    """The sum of ``measure`` over all earlier slices. One number per slice is collected."""
+    totals = dict(sliced.groupBy(SLICE).agg(measure).collect())
+    offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), F.col(SLICE))
