@@ -49,12 +49,12 @@ def replay_changes(live: DataFrame, changes: DataFrame, versioning: Versioning)
 
     A change has a unique ``seq``, ``called_at``, the key and attributes, ``is_add`` and ``is_valid``.
     Versions have ``from_seq`` and ``to_seq``, the changes that opened and closed them. If ``live``
-    holds several versions of a key, the highest id counts, and one without an id beats all.
+    holds several versions of a key, the one with the highest id counts.
     """
     key = versioning.key
     stored = live.select(key, F.struct(*live.columns).alias("_stored"))
     timeline = changes.unionByName(stored, allowMissingColumns=True)
-    judged = checkpoint(_judge(sort_into_slices(timeline, key, "seq", F.asc_nulls_last("_stored.id")), versioning))
+    judged = checkpoint(_judge(sort_into_slices(timeline, key, "seq", "_stored.id"), versioning))
 
     is_change = F.col("seq").isNotNull()
     versions = with_running(

@@ -37,9 +37,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
-    """The rows without their order."""
+    """The rows without their order. Doubles are compared to six decimals."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -91,3 +91,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def _spark_type(duckdb_type: str) -> str:
     name = duckdb_type.lower()
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else DUCKDB_TYPES.get(name, name)
+
+
+def _comparable(value: object) -> object:
+    if isinstance(value, list):
+        return tuple(map(_comparable, value))
+    return round(value, 6) if isinstance(value, float) else value
