@@ -39,8 +39,9 @@ class _Piece(NamedTuple):
 
 
 def archived_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The archived lines of the files in one top-level folder."""
-    return read_input(spark, data_dir, "landing_lines").where(F.col("file_path").startswith(f"{folder}/"))
+    """The archived lines of the files below one folder, with paths relative to that folder."""
+    lines = read_input(spark, data_dir, "landing_lines").where(F.col("file_path").startswith(f"{folder}/"))
+    return lines.withColumn("file_path", F.substr("file_path", F.lit(len(folder) + 2)))
 
 
 def archived_files(lines: DataFrame) -> DataFrame:

@@ -181,8 +181,8 @@ def pending_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_archived_store(spark: SparkSession, data_dir: str, with_deliveries: bool = True) -> Snapshot:
     """Restore the store's CSV files from the landing archive and load them into a new store."""
-    landing = restore_files(archived_lines(spark, data_dir, "store"))
-    return load_store(spark, f"{landing}/store", scratch_folder(spark, "store"), with_deliveries)
+    csv_dir = restore_files(archived_lines(spark, data_dir, "store"))
+    return load_store(spark, csv_dir, scratch_folder(spark, "store"), with_deliveries)
 
 
 def _loaded_records(store: Snapshot) -> DataFrame:
