@@ -106,6 +106,13 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self.entries
 
+    def is_intact(self, name: str) -> bool:
+        """Whether the table or export is stored with all its folders, and an export also with all its bytes."""
+        entry = self.entries.get(name)
+        if entry is None or not all(Storage(self.spark, at).exists(at) for at in entry.folders + entry.upserts):
+            return False
+        return entry.size is None or entry.size == Storage(self.spark, self.location).size(entry.folders[0])
+
     def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
         """The rows of a table. A table that is absent is an error, unless ``or_empty`` gives its schema."""
         if or_empty is not None and not self.has(name):
@@ -119,10 +126,9 @@ class Snapshot:
         return rows.join(upserts, superseded, "anti").union(upserts.where("NOT _removed").select(rows.columns))
 
     def path(self, name: str) -> str:
-        """The folder of an export, checked to be as large as when it was written."""
-        entry, storage = self._entry(name), Storage(self.spark, self.location)
-        folder = entry.folders[0]
-        if not storage.exists(folder) or storage.size(folder) != entry.size:
+        """The folder of an export. One that is absent or damaged is an error."""
+        folder = self._entry(name).folders[0]
+        if not self.is_intact(name):
             raise OSError(f"the stored {name} at {folder} is damaged")
         return folder
 

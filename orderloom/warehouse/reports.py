@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from orderloom.functions.numbers import money_sum
 from orderloom.operators.history import live_versions
@@ -16,7 +17,7 @@ from orderloom.operators.merge import stack
 from orderloom.session import checkpoint
 from orderloom.warehouse.tables import CUSTOMER, PRODUCT, Dimension, Star
 
-TOTAL = "decimal(20,2)"
+TOTAL = DecimalType(20, 2)
 HISTORY_COLUMNS = ["order_id", "order_date", "customer_city", "product_name", "product_price", "amount"]
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
