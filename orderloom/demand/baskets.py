@@ -11,6 +11,7 @@ from orderloom.schemas import BIGINT, INT, TEXT, schema
 from orderloom.session import no_rows
 from orderloom.sources.formats import read_csv, write_csv_per_key
 from orderloom.sources.snapshots import Export, Snapshot
+from orderloom.sources.storage import unglob
 
 # The columns of a basket that are not categories.
 ORDER_ID, WEEKDAY, HOUR, DAYS_SINCE_PRIOR = "order_id", "order_dow", "order_hour_of_day", "days_since_prior_order"
@@ -24,6 +25,22 @@ WEEKDAY_FILES = "baskets_by_weekday"
 CATEGORIES_PER_SCAN = 70
 
 
+def read_baskets(spark: SparkSession, path: str, as_written: bool = False) -> DataFrame:
+    """Baskets from Parquet, or from CSV if the path ends in '.csv'. A missing path is an error.
+
+    Values in CSV that are no numbers become null, unless ``as_written`` keeps all values as text.
+    """
+    if not path.endswith(".csv"):
+        return spark.read.parquet(unglob(path))
+    texts = read_csv(spark, path)
+    if as_written:
+        return texts
+    plain, _ = _with_plain_names(texts)
+    wider = {ORDER_ID: "bigint", DAYS_SINCE_PRIOR: "double"}
+    typed = (f"try_cast({name} AS {wider.get(name, 'int')})" for name in plain.columns)
+    return plain.selectExpr(*typed).toDF(*texts.columns)
+
+
 def basket_items(baskets: DataFrame) -> DataFrame:
     """One row per basket and category with a positive count.
 

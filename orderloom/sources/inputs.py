@@ -17,8 +17,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
-    declared = INPUT_TABLES[name]
+    """One input table with its declared schema. ``data_dir`` may also be a location that stores the table."""
+    declared, stored = INPUT_TABLES[name], Snapshot.latest(spark, str(data_dir))
+    if declared is not None and stored.has(name):
+        return stored.read(name).select(declared.names)
     reader = spark.read if declared is None else spark.read.schema(declared)
     return reader.parquet(unglob(input_path(data_dir, name)))
 
@@ -38,3 +40,13 @@ def attach_inputs(spark: SparkSession, data_dir: str, location: str, tables: Map
     if not writes and not any(map(snapshot.has, tables)):
         raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(tables)}")
     return snapshot.commit(writes) if writes else snapshot
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make the tables of a data folder or a location available to ``spark.sql`` by name, and list them."""
+    stored, storage = Snapshot.latest(spark, folder), Storage(spark, folder)
+    tables = {name: read_input(spark, folder, name) for name in INPUT_TABLES if storage.exists(input_path(folder, name))}
+    tables |= {name: stored.read(name) for name, entry in stored.entries.items() if entry.schema is not None}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return list(tables)

@@ -19,7 +19,16 @@ from orderloom.schemas import STORE_CUSTOMERS, STORE_DELIVERIES, STORE_ORDERS
 from orderloom.session import checkpoint, concurrently
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.text_files import FileSet
-from orderloom.store.tables import CUSTOMERS, DELIVERIES, ORDERS, REJECTED_LINES, recreate_tables
+from orderloom.store.tables import (
+    ANSWERS,
+    CUSTOMERS,
+    DELIVERIES,
+    ORDERS,
+    REJECTED_CALLS,
+    REJECTED_LINES,
+    recreate_tables,
+)
+from orderloom.store.writes import WRITE_OPS
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,8 @@ def load_store(spark: SparkSession, csv_dir: str, location: str, with_deliveries
     """Replace the store's tables by the content of customers.csv, orders.csv and deliveries.csv.
 
     Lines that fail go to ``rejected_lines``: 'malformed' for wrong quoting, field count or types, and
-    'no_parent' if they refer to a record that was not loaded. Empty lines are skipped.
+    'no_parent' if they refer to a record that was not loaded. Empty lines are skipped. Calls that had
+    been applied to the replaced tables are forgotten, so that they can be applied to the new ones.
     """
     files = STORE_FILES if with_deliveries else STORE_FILES[:-1]
     parsed = concurrently(spark, lambda file: _read_records(spark, csv_dir, file), files)
@@ -56,7 +66,16 @@ def load_store(spark: SparkSession, csv_dir: str, location: str, with_deliveries
         records = _with_reason(records, file, parents)
         parents = tables[file.table] = records.where("reason IS NULL").withColumnRenamed("line_no", "id")
         rejected.append(records.where("reason IS NOT NULL"))
-    return recreate_tables(spark, location, {**tables, REJECTED_LINES: stack(rejected)})
+    store = Snapshot.latest(spark, location)
+    for log in filter(store.has, (ANSWERS, REJECTED_CALLS)):
+        tables[log] = store.read(log).where(~F.col("op").isin(*WRITE_OPS))
+    return recreate_tables(store, {**tables, REJECTED_LINES: stack(rejected)})
+
+
+def count_rejected_lines(store: Snapshot) -> dict[tuple[str, str], int]:
+    """How many lines of the last load failed, per file and reason."""
+    counts = store.read(REJECTED_LINES).groupBy("file_path", "reason").count()
+    return {(file_path, reason): count for file_path, reason, count in sorted(counts.collect())}
 
 
 def _read_records(spark: SparkSession, csv_dir: str, file: StoreFile) -> DataFrame:

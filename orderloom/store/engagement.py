@@ -24,7 +24,7 @@ REVIEW_RULES = (between("rating", 1, 5),)
 
 def cart_calls_with_defaults(calls: DataFrame) -> DataFrame:
     """The cart calls, with a quantity of 1 and the time of the call wherever those were left out."""
-    items = calls.where(F.col("op") == ADD_CART_ITEM)
+    items = calls.to(STORE_CALLS).where(F.col("op") == ADD_CART_ITEM)
     return with_defaults(items, {"quantity": F.lit(1), "added_at": F.col("called_at")})
 
 

@@ -107,8 +107,8 @@ def customer_spend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recreate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace an existing orders table by a newly created one with the declared schema, and read that back."""
-    store = recreate_tables(spark, _new_store(spark, data_dir), {ORDERS: read_input(spark, data_dir, ORDERS)})
-    return store.read(ORDERS).drop("seq")
+    store = adopt_store(spark, data_dir, scratch_folder(spark, "store"))
+    return recreate_tables(store, {ORDERS: read_input(spark, data_dir, ORDERS)}).read(ORDERS).drop("seq")
 
 
 def store_apply_calls(spark: SparkSession, data_dir: str) -> DataFrame:

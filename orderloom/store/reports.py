@@ -51,11 +51,10 @@ def orders_of(customers: DataFrame, orders: DataFrame, name: str) -> DataFrame:
     )
 
 
-def open_deliveries(customers: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each delivery whose status is set and is not 'Delivered', with its order and customer, oldest order first."""
+def delivery_details(customers: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each delivery with its order and customer; one that lacks either is left out."""
     return (
-        deliveries.where(F.col("status") != DELIVERED)
-        .selectExpr("id AS delivery_id", "order_id", "delivery_date", "status AS delivery_status")
+        deliveries.selectExpr("id AS delivery_id", "order_id", "delivery_date", "status AS delivery_status")
         .join(orders.withColumnRenamed("id", "order_id"), "order_id")
         .join(customers.selectExpr("id AS customer_id", "name AS customer_name"), "customer_id")
         .select(
@@ -68,10 +67,15 @@ def open_deliveries(customers: DataFrame, orders: DataFrame, deliveries: DataFra
             "delivery_date",
             "delivery_status",
         )
-        .orderBy(F.asc_nulls_last("order_date"), "order_id", "delivery_id")
     )
 
 
+def open_deliveries(customers: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The details of each delivery whose status is set and is not 'Delivered', oldest order first."""
+    details = delivery_details(customers, orders, deliveries.where(F.col("status") != DELIVERED))
+    return details.orderBy(F.asc_nulls_last("order_date"), "order_id", "delivery_id")
+
+
 def order_totals(orders: DataFrame) -> DataFrame:
     """Order count and spend per ``customer_id``. Summing before any join leaves one row of a hot customer."""
     return orders.groupBy("customer_id").agg(

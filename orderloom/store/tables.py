@@ -64,7 +64,6 @@ def adopt_store(spark: SparkSession, data_dir: str, location: str) -> Snapshot:
     return attach_inputs(spark, data_dir, location, {name: SCHEMAS[name] for name in (CUSTOMERS, ORDERS, DELIVERIES)})
 
 
-def recreate_tables(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> Snapshot:
+def recreate_tables(store: Snapshot, tables: Mapping[str, DataFrame]) -> Snapshot:
     """Replace the named tables, all at once, by new ones with their declared schema and the given rows."""
-    writes = {name: Replace(rows.to(SCHEMAS[name])) for name, rows in tables.items()}
-    return Snapshot.latest(spark, location).commit(writes)
+    return store.commit({name: Replace(rows.to(SCHEMAS[name])) for name, rows in tables.items()})

@@ -23,6 +23,7 @@ ADD_CUSTOMER = "add_customer"
 ADD_ORDER = "add_order"
 ADD_DELIVERY = "add_delivery"
 UPDATE_STATUS = "update_delivery_status"
+WRITE_OPS = (ADD_CUSTOMER, ADD_ORDER, ADD_DELIVERY, UPDATE_STATUS)
 
 # A decided call. ``reason`` is null if it was accepted.
 _DECIDED = schema(STORE_CALLS, row_id=BIGINT, parent_id=BIGINT, reason=TEXT)
@@ -37,7 +38,7 @@ def apply_store_calls(spark: SparkSession, calls: DataFrame, location: str, uniq
     keeps it from being applied again; refused calls go to ``rejected_calls`` with a reason.
     """
     store = Snapshot.latest(spark, location)
-    calls = calls.to(STORE_CALLS).where(F.col("op").isin(ADD_CUSTOMER, ADD_ORDER, ADD_DELIVERY, UPDATE_STATUS))
+    calls = calls.to(STORE_CALLS).where(F.col("op").isin(*WRITE_OPS))
     calls = checkpoint(unseen(calls, read_table(store, ANSWERS), "seq"))
     by_op = {op: calls.where(F.col("op") == op) for op in calls.agg(F.collect_set("op")).first()[0]}
     if not by_op:

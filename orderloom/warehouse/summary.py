@@ -40,9 +40,14 @@ def join_star(star: Star) -> DataFrame:
     return star.facts.join(customers, "customer_dim_id").join(products, "product_dim_id")
 
 
+def flat_orders(star: Star) -> DataFrame:
+    """The nine fields of each order, with exact money."""
+    return join_star(star).select(ORDER_DOCUMENT.names)
+
+
 def order_documents(star: Star) -> DataFrame:
     """The nine-field document of each order. Documents hold money as doubles."""
-    return join_star(star).to(ORDER_DOCUMENT)
+    return flat_orders(star).to(ORDER_DOCUMENT)
 
 
 def adopt_summary(spark: SparkSession, data_dir: str, location: str, synced_until: datetime | None = None) -> Snapshot:
@@ -105,4 +110,4 @@ def extract_orders(spark: SparkSession, database: Database, location: str) -> Sn
         database.read(spark, CUSTOMER.table, key="id"),
         database.read(spark, PRODUCT.table, key="id"),
     )
-    return Snapshot.latest(spark, location).commit({EXTRACT: Replace(join_star(star).select(ORDER_DOCUMENT.names))})
+    return Snapshot.latest(spark, location).commit({EXTRACT: Replace(flat_orders(star))})
