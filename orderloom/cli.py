@@ -71,7 +71,7 @@ def describe(snapshot: Snapshot) -> str:
     """A snapshot's version, its state, and where the files of each of its tables are."""
     lines = [f"{snapshot.location} is at version {snapshot.version}"]
     lines += [f"  {name} = {value}" for name, value in snapshot.state.items()]
-    lines += [f"  {name}: {' '.join(entry.folders + entry.upserts)}" for name, entry in snapshot.entries.items()]
+    lines += [f"  {name}: {' '.join(snapshot.folders(name))}" for name in snapshot.entries]
     return "\n".join(lines)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.demand.basket_files import DAY, DAY_FOLDER, file_items, read_basket_files
 from orderloom.demand.baskets import CELL
-from orderloom.demand.totals import totals_of_files
+from orderloom.demand.totals import MARK, totals_of_files
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.schemas import BOOLEAN, INT, TEXT, schema
 from orderloom.session import checkpoint
@@ -22,7 +22,6 @@ from orderloom.sources.snapshots import Append, Snapshot
 from orderloom.sources.storage import Storage
 from orderloom.sources.text_files import FileSet, ParsedFiles
 
-MARK = "last_day"
 NO_MARK = -1
 
 INTAKE = "intake"

@@ -25,6 +25,9 @@ DEMAND_FILE = "demand.csv"
 REJECTED_LINES = "rejected_lines"
 DEMAND_COLUMNS = schema(day_of_week=INT, hour_of_day=INT, category=TEXT, items_count=BIGINT)
 
+# The highest day folder that the totals contain, if the incremental job keeps them.
+MARK = "last_day"
+
 
 def read_demand(totals: Snapshot) -> DataFrame:
     """The stored totals, or none if there are none yet. Totals that are damaged are an error."""
@@ -58,12 +61,13 @@ def totals_of_files(parsed: ParsedFiles, on_top_of: Snapshot | None = None) -> d
 
 def rebuild_from_baskets(spark: SparkSession, baskets: DataFrame, location: str) -> Snapshot:
     """Replace the totals by the demand of a basket table."""
-    return Snapshot.latest(spark, location).commit(totals_of(basket_items(baskets)))
+    return Snapshot.latest(spark, location).commit(totals_of(basket_items(baskets)), **{MARK: None})
 
 
 def rebuild_from_files(spark: SparkSession, raw_dir: str, location: str) -> Snapshot:
     """Replace the totals by the demand of all files ``<folder>/<name>.csv`` below ``raw_dir``."""
-    return Snapshot.latest(spark, location).commit(totals_of_files(read_basket_files(spark, raw_dir, ANY_FOLDER)))
+    parsed = read_basket_files(spark, raw_dir, ANY_FOLDER)
+    return Snapshot.latest(spark, location).commit(totals_of_files(parsed), **{MARK: None})
 
 
 def add_files(spark: SparkSession, parsed: ParsedFiles, location: str) -> Snapshot:

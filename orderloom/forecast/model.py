@@ -21,6 +21,8 @@ from orderloom.session import checkpoint
 from orderloom.sources.snapshots import Export, Snapshot
 
 MODEL = "model"
+
+# A tree gets at least this many bins, and in any case one per category and one for the unseen.
 MIN_BINS = 32
 CELLS_PER_PARTITION = 5_000
 
@@ -83,16 +85,17 @@ def fit_forest(cells: DataFrame, settings: ForestSettings = ForestSettings()) ->
     """Fit encoding and forest on all ``cells``. The same cells give the same model on any cluster."""
     frequencies = _category_frequencies(cells)
     encoding, cell_count = _encoding(frequencies), sum(frequencies.values())
-    # A tree needs a bin per category and one for the unseen, and refuses to have more bins than rows.
-    if cell_count == len(frequencies):
-        cells = cells.union(cells)
+    bins = max(MIN_BINS, len(frequencies) + 1)
+    if cell_count < bins:
+        # A tree refuses to have more bins than rows, and predicts 0 if its sample happens to be empty.
+        cells = cells.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(bins // cell_count))))
     # Bagging draws per partition and row, so both are fixed by the data alone.
     arranged = cells.repartition(1 + cell_count // CELLS_PER_PARTITION, *CELL).sortWithinPartitions(CELL)
     forest = RandomForestRegressor(
         labelCol="items_count",
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
-        maxBins=max(MIN_BINS, len(frequencies) + 1),
+        maxBins=bins,
         seed=settings.seed,
     )
     return PipelineModel([*encoding.stages, forest.fit(encoding.transform(checkpoint(arranged)))])

@@ -106,10 +106,15 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self.entries
 
+    def folders(self, name: str) -> list[str]:
+        """All folders that make up a table or export."""
+        entry = self._entry(name)
+        return entry.folders + entry.upserts
+
     def is_intact(self, name: str) -> bool:
         """Whether the table or export is stored with all its folders, and an export also with all its bytes."""
         entry = self.entries.get(name)
-        if entry is None or not all(Storage(self.spark, at).exists(at) for at in entry.folders + entry.upserts):
+        if entry is None or not all(Storage(self.spark, at).exists(at) for at in self.folders(name)):
             return False
         return entry.size is None or entry.size == Storage(self.spark, self.location).size(entry.folders[0])
 
@@ -145,7 +150,7 @@ class Snapshot:
 
     def compact(self) -> Snapshot:
         """Rewrite every table that has grown by appends or upserts as one plain Parquet folder."""
-        grown = [name for name, entry in self.entries.items() if len(entry.folders + entry.upserts) > 1]
+        grown = [name for name in self.entries if len(self.folders(name)) > 1]
         return self.commit({name: Replace(self.read(name)) for name in grown}) if grown else self
 
     def _entry(self, name: str) -> _Entry:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.demand.basket_files import DAY_FOLDER, read_basket_files
 from orderloom.demand.baskets import ORDER_ID, basket_items
-from orderloom.demand.totals import totals_of, totals_of_files
+from orderloom.demand.totals import MARK, totals_of, totals_of_files
 from orderloom.sources.snapshots import Snapshot, Write
 from orderloom.sources.text_files import FileSet, first_line_no
 from orderloom.streaming.batches import Pace, arriving_files, arriving_rows, commit_each_batch
@@ -33,6 +33,8 @@ def start_file_demand(spark: SparkSession, raw_dir: str, location: str, pace: Pa
     The stream only discovers files. Each batch reads its files by their own headers, so that new
     categories need no restart.
     """
+    if Snapshot.latest(spark, location).state.get(MARK) is not None:
+        raise ValueError(f"the incremental job keeps the totals at {location}; the stream would count its files again")
     files, uri = FileSet(spark, raw_dir, DAY_FOLDER), F.col("_metadata.file_path")
     # A file that is still being written under another name may be gone by the time its batch runs.
     reader = arriving_files(spark, raw_dir, pace).format("binaryFile").option("ignoreMissingFiles", True)

@@ -7,14 +7,17 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.schemas import INPUT_TABLES
+from orderloom.sources.storage import Storage
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -36,6 +39,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
+def pick(rows: Iterable[Mapping], columns: Iterable[str]) -> list[tuple]:
+    """Some columns of dictionaries, as tuples."""
+    return [tuple(row.get(column) for column in columns) for row in rows]
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """The rows without their order. Doubles are compared to six decimals."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -66,6 +74,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(result, rows)
 
 
+def local_path(qualified: str) -> Path:
+    return Path(qualified.removeprefix("file:"))
+
+
 def write_files(root: Path, files: Mapping[str, str]) -> str:
     for name, text in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
@@ -73,6 +85,22 @@ def write_files(root: Path, files: Mapping[str, str]) -> str:
     return str(root)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after ``result.collect()``, as adaptive execution has finally run it."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stop_before_commit() -> Iterator[None]:
+    """Expect the job in the block to be stopped after it has written everything but before it publishes."""
+
+    def stop(*_: object) -> None:
+        raise RuntimeError("stopped for the test")
+
+    with patch.object(Storage, "write_text", stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
