@@ -131,12 +131,18 @@ def combine_by_name(parsed: ParsedFiles) -> tuple[DataFrame, DataFrame]:
 
 
 def _split_line(lines: DataFrame) -> DataFrame:
+    """Cut a line into runs, each of any zeros and then one other field. That is far less work than a field each.
+
+    An empty field is added at the end, so that the last zeros end in a run too; its position is the width.
+    """
+    zeros = "(octet_length(run) - octet_length(substring_index(run, ',', -1))) DIV 2"
+    step = f"(ends, run) -> array_append(ends, element_at(ends, -1) + int({zeros}) + 1)"
     return (
-        lines.withColumn("texts", F.split("line_text", ","))
-        .withColumn("width", F.size("texts"))
-        .withColumn("positions", F.expr("filter(sequence(0, width - 1), i -> texts[i] != '0')"))
-        .withColumn("fields", F.expr("map_from_arrays(positions, transform(positions, i -> texts[i]))"))
-        .drop("line_text", "texts", "positions")
+        lines.withColumn("runs", F.expr("regexp_extract_all(line_text || ',,', '((?:0,)*+[^,]*+),')"))
+        .withColumn("ends", F.expr(f"aggregate(runs, array(-1), {step})"))
+        .withColumn("texts", F.expr("transform(slice(runs, 1, size(runs) - 1), run -> substring_index(run, ',', -1))"))
+        .selectExpr("*", "element_at(ends, -1) AS width", "map_from_arrays(slice(ends, 2, size(texts)), texts) AS fields")
+        .drop("line_text", "runs", "ends", "texts")
     )
 
 

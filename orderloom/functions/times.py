@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -11,3 +12,8 @@ from pyspark.sql import functions as F
 def time_literal(time: datetime) -> Column:
     """``time`` as a ``timestamp_ntz``. A plain literal would be shifted by the machine's time zone."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def cutoffs_passed(time: Column, cutoffs: Sequence[datetime]) -> Column:
+    """How many of ``cutoffs`` lie strictly before ``time``."""
+    return sum(((time > time_literal(cutoff)).cast("int") for cutoff in cutoffs), start=F.lit(0))

@@ -9,6 +9,7 @@ from orderloom.demand.queries import unpivot_categories
 from orderloom.forecast.serve import distinct_requests
 from orderloom.functions.numbers import read_number, two_decimals
 from orderloom.functions.slots import HOURS, WEEKDAYS, forecast_key
+from orderloom.operators.joins import join_per_key
 from orderloom.session import scratch_folder
 from orderloom.sources.formats import read_csv, write_single_csv
 from orderloom.sources.inputs import read_input, read_inputs
@@ -161,7 +162,8 @@ def converted_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending warehouse adds of customers that have no live version yet."""
     calls, customers = read_inputs(spark, data_dir, "warehouse_calls", CUSTOMER.table)
-    adds = calls.where(F.col("op") == CUSTOMER.add_op).join(customers.where("is_current"), "customer_id", "anti")
+    live = customers.where("is_current").select("customer_id").distinct()
+    adds = join_per_key(calls.where(F.col("op") == CUSTOMER.add_op), live, ["customer_id"], "anti")
     return adds.select("seq", "customer_id", "name", "email", "city").distinct()
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderloom.operators.joins import salted_lookup
-from orderloom.operators.ordered import PLACE, SLICE, sort_into_slices, with_position, with_running
+from orderloom.operators.joins import matching, salted_lookup
+from orderloom.operators.numbering import with_position
+from orderloom.operators.timelines import Timelines
+from orderloom.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -62,37 +64,40 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def with_next_ids(rows: DataFrame, stored: DataFrame, column: str, accepted: Column | None = None) -> DataFrame:
-    """Give accepted rows the ids that follow the highest ``column`` of ``stored``, in ``seq`` order.
+def highest(rows: DataFrame, column: str) -> int:
+    """The highest id in ``column``; 0 if there is none."""
+    return rows.agg(F.max(column)).first()[0] or 0
 
-    Other rows get null and use up no id.
-    """
-    highest = stored.agg(F.max(column)).first()[0] or 0
-    if accepted is None:
-        return with_position(rows, column, "seq", after=highest)
-    numbered = with_position(rows, column, ~accepted, "seq", after=highest)
+
+def with_next_ids(rows: DataFrame, column: str, after: int, accepted: Column) -> DataFrame:
+    """Give accepted rows the ids that follow ``after``, in ``seq`` order. Other rows get null and use up no id."""
+    numbered = with_position(rows, column, ~accepted, "seq", after=after)
     return numbered.withColumn(column, F.when(accepted, F.col(column)))
 
 
-def with_key_clash(rows: DataFrame, stored: DataFrame, key: Sequence[str], claims: Column | None = None) -> DataFrame:
-    """Check a unique key of one or several columns, which belongs to a stored row or else to the lowest ``seq``.
+def taken_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows`` that ``stored`` already has."""
+    return matching(stored.select(*key).distinct(), rows, key)
+
 
-    Adds ``clash`` ('stored' or 'batch' by who owns the row's key, null if nobody else does) and
-    ``owner_seq``. A key with a null part never clashes. Only rows where ``claims`` holds can own a key.
+def with_key_clash(rows: DataFrame, taken: DataFrame, claims: Column | None = None) -> DataFrame:
+    """Check a unique key, which belongs to a stored row or else to the row with the lowest ``seq``.
+
+    The key consists of the columns of ``taken``, the stored keys. Adds ``clash`` ('stored' or 'batch' by
+    who owns the row's key, null if nobody else does) and ``owner_seq``. A key with a null part never
+    clashes. Only rows where ``claims`` holds can own a key.
     """
-    complete = satisfies([required(column) for column in key])
-    owners = stored.select(*key).dropna().distinct().withColumn("_claims", F.lit(True))
-    arrivals = rows.withColumn("_claims", complete if claims is None else complete & claims)
-    sliced = sort_into_slices(arrivals.unionByName(owners, allowMissingColumns=True), *key, "seq")
-    # A stored key has a null seq, which makes the smallest struct.
-    checked = with_running(sliced, key, _owner=(F.min, F.when(F.col("_claims"), F.struct("seq"))))
+    key, is_stored = taken.columns, F.col("seq").isNull()
+    can_own = satisfies([required(column) for column in key])
+    if claims is not None:
+        can_own &= is_stored | claims
+    events = checkpoint(rows.unionByName(taken, allowMissingColumns=True))
+    # The null seq of a stored key makes the smallest struct.
+    first_claim = (F.min, F.when(can_own, F.struct("seq")))
+    checked = Timelines.measure(events, key, "seq").with_running(events, _owner=first_claim)
     owner_seq = F.col("_owner.seq")
     clash = F.when(owner_seq.isNotNull(), "batch").when(F.col("_owner").isNotNull(), "stored")
-    return (
-        checked.where(F.col("seq").isNotNull())
-        .withColumns({"clash": clash, "owner_seq": owner_seq})
-        .drop("_claims", "_owner", SLICE, PLACE)
-    )
+    return checked.where(~is_stored).withColumns({"clash": clash, "owner_seq": owner_seq}).drop("_owner")
 
 
 def with_parent_flag(rows: DataFrame, name: str, column: str, parent_keys: DataFrame, row_id: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Type-2 history: a change of the tracked attribute closes a member's version and opens the next.
 
 A whole batch of changes is decided at once, with the result of applying them one by one in ``seq``
-order. That works because the state before any change follows from three running aggregates over the
-member's earlier rows: its stored version, its first valid add and its last valid update.
+order. That works because a member's state before any change follows from two running aggregates over its
+earlier rows: its origin (the stored version, or else the first valid add) and its last valid update.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordered import PLACE, sort_into_slices, with_running
+from orderloom.operators.numbering import with_position
+from orderloom.operators.timelines import Timelines
 from orderloom.session import checkpoint
 
 
@@ -30,74 +31,71 @@ class Replay:
     """What a batch of changes does to a dimension.
 
     ``outcomes`` has every change with 'applied', 'unchanged', 'exists', 'unknown' or 'invalid'.
-    ``closed`` has the stored versions that end, and ``opened`` the new ones, still without ids.
+    ``versions`` has the new versions, and the stored ones that they close.
     """
 
     outcomes: DataFrame
-    closed: DataFrame
-    opened: DataFrame
+    versions: DataFrame
+
+
+def highest_id_per(versions: DataFrame, *columns: str) -> DataFrame:
+    """Of the versions that agree in ``columns``, the one with the highest id."""
+    return versions.groupBy(*columns).agg(F.max_by(F.struct("*"), "id").alias("version")).select("version.*")
 
 
 def live_versions(versions: DataFrame, key: str) -> DataFrame:
     """Each key's current version; of several, the one with the highest id."""
-    newest = F.max_by(F.struct(*versions.columns), "id").alias("version")
-    return versions.where("is_current").groupBy(key).agg(newest).select("version.*")
+    return highest_id_per(versions.where("is_current"), key)
 
 
-def replay_changes(live: DataFrame, changes: DataFrame, versioning: Versioning) -> Replay:
-    """Apply adds and updates to the ``live`` versions of the members that they name.
+def replay_changes(
+    live: DataFrame, changes: DataFrame, versioning: Versioning, members: Timelines, highest_id: int
+) -> Replay:
+    """Apply adds and updates to ``live``, which has one version of each member that is live before them.
 
     A change has a unique ``seq``, ``called_at``, the key and attributes, ``is_add`` and ``is_valid``.
-    Versions have ``from_seq`` and ``to_seq``, the changes that opened and closed them. If ``live``
-    holds several versions of a key, the one with the highest id counts.
+    Versions have ``from_seq`` and ``to_seq``, the changes that opened and closed them. New ones get the
+    ids after ``highest_id``, in ``seq`` order. ``members`` are the key's timelines along ``seq``.
     """
-    key = versioning.key
-    stored = live.select(key, F.struct(*live.columns).alias("_stored"))
-    timeline = changes.unionByName(stored, allowMissingColumns=True)
-    judged = checkpoint(_judge(sort_into_slices(timeline, key, "seq", "_stored.id"), versioning))
-
-    is_change = F.col("seq").isNotNull()
-    versions = with_running(
-        judged.where(~is_change | (F.col("outcome") == "applied")),
-        [key],
+    key, tracked, carried = versioning.key, versioning.tracked, versioning.carried
+    stored = live.select(key, tracked, *carried, "id", "start_date", "from_seq")
+    judged = checkpoint(_judge(changes.unionByName(stored, allowMissingColumns=True), versioning, members))
+
+    is_stored, following = F.col("seq").isNull(), F.col("_following")
+    spans = members.with_running(
+        judged.where(is_stored | (F.col("outcome") == "applied")),
         backwards=True,
-        _next=(F.min, F.struct(PLACE, "seq", "called_at")),
+        _following=(F.min, F.struct("seq", "called_at")),
     )
-    next_seq = F.col("_next.seq")
-    ending = {"end_date": F.col("_next.called_at"), "is_current": next_seq.isNull(), "to_seq": next_seq}
-    beginning = {
-        "start_date": F.col("called_at"),
-        "from_seq": F.col("seq"),
-        **{
-            name: F.when(F.col("is_add"), F.col(name)).otherwise(F.col("_origin")[name])
-            for name in versioning.carried
-        },
+    version = {
+        **{name: F.when(~F.col("is_add"), F.col("_origin")[name]).otherwise(F.col(name)) for name in carried},
+        "start_date": F.coalesce("called_at", "start_date"),
+        "from_seq": F.coalesce("seq", "from_seq"),
+        "end_date": following["called_at"],
+        "to_seq": following["seq"],
+        "is_current": following.isNull(),
     }
-    version_columns = live.schema.toNullable()
-    closed = versions.where(~is_change & next_seq.isNotNull()).select("_stored.*", "_next")
+    written = spans.where(~is_stored | following.isNotNull()).withColumns(version).to(live.schema.toNullable())
+    # The new versions have no id yet, and so come first.
+    numbered = with_position(written, "_next_id", "id", "from_seq", after=highest_id)
     return Replay(
-        outcomes=judged.where(is_change).select(*changes.columns, "outcome"),
-        closed=closed.withColumns(ending).to(version_columns),
-        opened=versions.where(is_change).withColumns({**beginning, **ending}).to(version_columns),
+        outcomes=judged.where(~is_stored).select(*changes.columns, "outcome"),
+        versions=numbered.withColumn("id", F.coalesce("id", "_next_id")).drop("_next_id"),
     )
 
 
-def _judge(timeline: DataFrame, versioning: Versioning) -> DataFrame:
+def _judge(events: DataFrame, versioning: Versioning, members: Timelines) -> DataFrame:
     """Add each change's ``outcome`` and the ``_origin`` from which its member takes its attributes."""
-    tracked = versioning.tracked
-    attributes = [tracked, *versioning.carried]
-    is_add, is_valid, stored = F.col("is_add"), F.col("is_valid"), F.col("_stored")
-    stored_attributes = F.struct(PLACE, *(stored[name].alias(name) for name in attributes))
-    earlier = with_running(
-        timeline,
-        [versioning.key],
-        _live=(F.max, F.when(stored.isNotNull(), stored_attributes)),
-        _first_add=(F.min, F.when(is_valid & is_add, F.struct(PLACE, *attributes))),
-        _last_update=(F.max, F.when(is_valid & ~is_add, F.struct(PLACE, tracked))),
+    tracked, is_add, is_valid = versioning.tracked, F.col("is_add"), F.col("is_valid")
+    begins = F.col("seq").isNull() | (is_add & is_valid)
+    earlier = members.with_running(
+        events,
+        _origin=(F.min, F.when(begins, F.struct("seq", tracked, *versioning.carried))),
+        _update=(F.max, F.when(~is_add & is_valid, F.struct("seq", tracked))),
     )
-    origin, update = F.coalesce("_live", "_first_add"), F.col("_last_update")
+    origin = F.col("_origin")
     # An update from before the member's first add was refused, and so left no value behind.
-    live_value = F.when(update[PLACE] > origin[PLACE], update[tracked]).otherwise(origin[tracked])
+    live_value = F.greatest(F.struct("_origin.seq", f"_origin.{tracked}"), "_update")[tracked]
     outcome = (
         F.when(is_add & origin.isNotNull(), "exists")
         .when(~is_add & origin.isNull(), "unknown")
@@ -105,4 +103,4 @@ def _judge(timeline: DataFrame, versioning: Versioning) -> DataFrame:
         .when(~is_valid, "invalid")
         .otherwise("applied")
     )
-    return earlier.withColumns({"outcome": outcome, "_origin": origin}).drop("_live", "_first_add", "_last_update")
+    return earlier.withColumn("outcome", outcome).drop("_update")

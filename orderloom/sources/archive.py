@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import time_literal
+from orderloom.functions.times import cutoffs_passed
 from orderloom.operators.joins import join_per_key
 from orderloom.session import concurrently, scratch_folder, shuffle_partitions, unique_name
 from orderloom.sources.inputs import read_input
@@ -94,7 +94,7 @@ def replay_arrivals(
 def _with_step(lines: DataFrame, times: Sequence[datetime]) -> DataFrame:
     if not times:
         return lines.withColumn("step", F.lit(0))
-    missed = sum((F.col("arrived_at") > time_literal(time)).cast("int") for time in times)
+    missed = cutoffs_passed(F.col("arrived_at"), times)
     return join_per_key(lines, archived_files(lines).select("file_path", missed.alias("step")), ["file_path"])
 
 

@@ -130,6 +130,10 @@ class Snapshot:
         superseded = [rows[column].eqNullSafe(upserts[column]) for column in entry.key]
         return rows.join(upserts, superseded, "anti").union(upserts.where("NOT _removed").select(rows.columns))
 
+    def ever_written(self, name: str, columns: StructType) -> DataFrame:
+        """A table's rows along with those that upserts have superseded. This needs no join; an absent table is empty."""
+        return self._scan(self.folders(name), columns) if self.has(name) else no_rows(self.spark, columns)
+
     def path(self, name: str) -> str:
         """The folder of an export. One that is absent or damaged is an error."""
         folder = self._entry(name).folders[0]

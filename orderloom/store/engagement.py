@@ -56,7 +56,7 @@ def _append_checked(store: Snapshot, calls: DataFrame, table: str, refusal: Colu
         refusal = refusal.when(F.col(f"{parent}_id").isNotNull() & ~F.col(f"has_{parent}"), f"unknown_{parent}")
     checked = calls.withColumn("reason", refusal).withColumn("accepted", F.col("reason").isNull())
     id_column = SCHEMAS[table].names[0]
-    decided = with_next_ids(checked, read_table(store, table), id_column, F.col("accepted"))
+    decided = with_next_ids(checked, id_column, highest(read_table(store, table), id_column), F.col("accepted"))
     return store.commit(
         {
             table: Append(decided.where("accepted").to(SCHEMAS[table])),

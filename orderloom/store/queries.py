@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import with_next_ids
+from orderloom.operators.constraints import highest
 from orderloom.operators.merge import stack
+from orderloom.operators.numbering import with_position
 from orderloom.schemas import STORE_CUSTOMERS, STORE_DELIVERIES
 from orderloom.session import scratch_folder
 from orderloom.sources.archive import archived_lines, restore_files
@@ -170,7 +171,8 @@ def next_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each pending new customer will get."""
     calls = read_input(spark, data_dir, CALLS).where(F.col("op") == ADD_CUSTOMER)
     arrivals = calls.select("seq", "name", "email", "phone", "address").distinct()
-    return with_next_ids(arrivals, read_input(spark, data_dir, CUSTOMERS), "id").select(*STORE_CUSTOMERS.names, "seq")
+    last_id = highest(read_input(spark, data_dir, CUSTOMERS), "id")
+    return with_position(arrivals, "id", "seq", after=last_id).select(*STORE_CUSTOMERS.names, "seq")
 
 
 def pending_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import broadcast_if_small
-from orderloom.operators.ordered import with_rank
+from orderloom.operators.numbering import with_rank
 from orderloom.schemas import STORE_CUSTOMERS, STORE_MONEY
 from orderloom.session import checkpoint
 

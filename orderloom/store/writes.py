@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import with_key_clash, with_next_ids
+from orderloom.operators.constraints import highest, taken_keys, with_key_clash, with_next_ids
 from orderloom.operators.joins import matching, salted_lookup, unseen
 from orderloom.operators.merge import stack
 from orderloom.schemas import BIGINT, STORE_CALLS, TEXT, schema
@@ -47,15 +47,15 @@ def apply_store_calls(spark: SparkSession, calls: DataFrame, location: str, uniq
     customers = orders = deliveries = updates = no_rows(spark, _DECIDED)
     writes: dict[str, Write] = {}
     if ADD_CUSTOMER in by_op:
-        customers = _decide_customers(by_op[ADD_CUSTOMER], read_table(store, CUSTOMERS), unique_by)
+        customers = _with_ids(_check_customers(by_op[ADD_CUSTOMER], store, unique_by), store, CUSTOMERS)
         writes[CUSTOMERS] = Append(_new_rows(customers, CUSTOMERS))
     if ADD_ORDER in by_op:
         linked = _link(by_op[ADD_ORDER], "customer", read_table(store, CUSTOMERS), customers)
-        orders = _with_ids(linked, read_table(store, ORDERS))
+        orders = _with_ids(linked, store, ORDERS)
         writes[ORDERS] = Append(_new_rows(orders.withColumn("customer_id", F.col("parent_id")), ORDERS))
     if ADD_DELIVERY in by_op:
         linked = _link(by_op[ADD_DELIVERY], "order", read_table(store, ORDERS), orders)
-        deliveries = _with_ids(linked, read_table(store, DELIVERIES))
+        deliveries = _with_ids(linked, store, DELIVERIES)
     if UPDATE_STATUS in by_op:
         linked = _link(by_op[UPDATE_STATUS], "delivery", read_table(store, DELIVERIES), deliveries)
         updates = checkpoint(linked.withColumnRenamed("parent_id", "row_id"))
@@ -70,11 +70,11 @@ def apply_store_calls(spark: SparkSession, calls: DataFrame, location: str, uniq
     return store.commit(writes)
 
 
-def _decide_customers(calls: DataFrame, stored: DataFrame, unique_by: Sequence[str]) -> DataFrame:
+def _check_customers(calls: DataFrame, store: Snapshot, unique_by: Sequence[str]) -> DataFrame:
     if not unique_by:
-        return _with_ids(calls.withColumn("reason", F.lit(None).cast(TEXT)), stored)
-    checked = with_key_clash(calls, matching(stored, calls, unique_by), unique_by)
-    return _with_ids(checked.withColumn("reason", F.when(F.col("clash").isNotNull(), "duplicate_customer")), stored)
+        return calls.withColumn("reason", F.lit(None).cast(TEXT))
+    checked = with_key_clash(calls, taken_keys(read_table(store, CUSTOMERS), calls, unique_by))
+    return checked.withColumn("reason", F.when(F.col("clash").isNotNull(), "duplicate_customer"))
 
 
 def _link(calls: DataFrame, parent: str, stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -96,8 +96,9 @@ def _link(calls: DataFrame, parent: str, stored: DataFrame, added: DataFrame) ->
     )
 
 
-def _with_ids(calls: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_next_ids(calls, stored.select(F.col("id").alias("row_id")), "row_id", F.col("reason").isNull())
+def _with_ids(calls: DataFrame, store: Snapshot, table: str) -> DataFrame:
+    last_id = highest(store.ever_written(table, SCHEMAS[table]), "id")
+    return with_next_ids(calls, "row_id", last_id, accepted=F.col("reason").isNull())
 
 
 def _new_rows(decided: DataFrame, table: str) -> DataFrame:

@@ -17,7 +17,7 @@ from orderloom.demand.queries import RUN_TIMES, raw_arrivals
 from orderloom.demand.totals import read_demand
 from orderloom.forecast.model import ModelStore
 from orderloom.forecast.publish import read_forecasts
-from orderloom.functions.times import time_literal
+from orderloom.functions.times import cutoffs_passed
 from orderloom.plans.demand_service import DemandService, Intervals
 from orderloom.schemas import STORE_DELIVERIES
 from orderloom.session import scratch_folder
@@ -116,7 +116,8 @@ def ml_refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_served_forecasts(spark: SparkSession, data_dir: str, restart: datetime = RUN_TIMES[-1]) -> DataFrame:
     """Run the demand service on what had arrived by ``restart``, then again on the rest; return all answers."""
     requests, inbox = read_input(spark, data_dir, "forecast_requests"), scratch_folder(spark, "inbox")
-    request_arrivals = deliver(requests, inbox, 2, (F.col("requested_at") > time_literal(restart)).cast("int"))
+    delivery_no = cutoffs_passed(F.col("requested_at"), [restart])
+    request_arrivals = deliver(requests.withColumn("delivery_no", delivery_no), inbox, deliveries=2)
     root, brisk = scratch_folder(spark, "service"), Intervals(ingest=1, retrain=0.25, publish=0.25, answer=0.25)
     for raw_dir in raw_arrivals(spark, data_dir, [restart]):
         with DemandService(spark, raw_dir, inbox, root, brisk) as service:

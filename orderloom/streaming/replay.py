@@ -4,32 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.session import scratch_folder, unique_name
 from orderloom.sources.storage import Storage
 
+DELIVERIES = 3
 
-def deliver(rows: DataFrame, inbox: str, deliveries: int, delivery_no: Column | None = None) -> Iterator[int]:
-    """Move all rows into ``inbox`` as Parquet files, yielding after each delivery.
 
-    ``delivery_no`` assigns rows to deliveries, counting from 0. By default they are dealt out at random,
-    so that most arrive out of order and copies of a row arrive apart.
-    """
-    if delivery_no is None:
-        delivery_no = F.floor(F.rand(seed=0) * deliveries)
+def deliver(rows: DataFrame, inbox: str, deliveries: int) -> Iterator[int]:
+    """Move the rows into ``inbox`` as Parquet files, by their ``delivery_no`` from 0 on, yielding after each."""
     storage, staging = Storage(rows.sparkSession, inbox), f"{inbox}/{unique_name('_pending')}"
-    rows.withColumn("delivery_no", delivery_no).write.partitionBy("delivery_no").parquet(staging)
+    rows.write.partitionBy("delivery_no").parquet(staging)
     for number in range(deliveries):
         if storage.exists(f"{staging}/delivery_no={number}"):
             storage.move(f"{staging}/delivery_no={number}", f"{inbox}/{unique_name('delivery')}")
         yield number
 
 
-def replay(rows: DataFrame, catch_up: Callable[[str], StreamingQuery], deliveries: int = 3) -> None:
-    """After each delivery, start the stream on the inbox and let it resume from its checkpoint until it stops."""
+def replay(rows: DataFrame, catch_up: Callable[[str], StreamingQuery]) -> None:
+    """Deliver a table in the order in which it is stored, so that late and repeated rows arrive as they did.
+
+    After each delivery ``catch_up`` starts the stream on the inbox, which resumes from its checkpoint and
+    runs until it stops.
+    """
+    placed = rows.withColumn("delivery_no", F.monotonically_increasing_id())
+    cuts = placed.approxQuantile("delivery_no", [number / DELIVERIES for number in range(1, DELIVERIES)], 0.01)
+    delivery_no = sum(((F.col("delivery_no") > cut).cast("int") for cut in cuts), start=F.lit(0))
     inbox = scratch_folder(rows.sparkSession, "inbox")
-    for _ in deliver(rows, inbox, deliveries):
+    for _ in deliver(placed.withColumn("delivery_no", delivery_no), inbox, DELIVERIES):
         catch_up(inbox).awaitTermination()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_per_key
-from orderloom.operators.ordered import asof_join, sort_into_slices, with_running
+from orderloom.operators.timelines import Timelines
 from orderloom.schemas import DOUBLE, ORDER_DOCUMENT
 from orderloom.session import checkpoint
 from orderloom.warehouse.tables import Dimension
@@ -40,17 +40,21 @@ def misdated_orders(facts: DataFrame, versions: DataFrame, dimension: Dimension)
     """The facts whose pinned version is not the one that had last started at their order date.
 
     Most facts are dated within their pinned version's span. A plain join rules those out, and only the
-    rest are sorted for the as-of join.
+    rest go through the as-of join.
     """
     spans = _with_next_start(versions, dimension).withColumnRenamed("id", "pinned_id")
-    outside_span = (
+    outside_span = checkpoint(
         facts.withColumnRenamed(dimension.fact_column, "pinned_id")
         .join(spans, "pinned_id")
         .where("order_date < start_date OR order_date >= next_start")
         .select("order_id", dimension.key, "order_date", "pinned_id")
     )
     starts = versions.selectExpr(dimension.key, "start_date AS order_date", "id AS dated_id")
-    return asof_join(checkpoint(outside_span), starts, dimension.key, "order_date", "dated_id", "order_id").select(
+    moment = [dimension.key, "order_date"]
+    asked = outside_span.select(moment)
+    timelines = Timelines.measure(asked.union(starts.select(moment)), [dimension.key], "order_date")
+    dated = timelines.asof_join(asked.distinct(), starts, "dated_id")
+    return join_per_key(outside_span, dated, moment).select(
         "order_id",
         F.lit(dimension.name).alias("dimension"),
         F.col(dimension.key).alias("business_key"),
@@ -83,8 +87,8 @@ def document_drift(expected: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _with_next_start(versions: DataFrame, dimension: Dimension) -> DataFrame:
     spans = versions.select("id", dimension.key, "start_date", "end_date", "is_current")
-    sliced = sort_into_slices(spans, dimension.key, "start_date", "id")
-    return with_running(sliced, [dimension.key], backwards=True, next_start=(F.min, F.col("start_date")))
+    timelines = Timelines.measure(spans, [dimension.key], "start_date")
+    return timelines.with_running(spans, then_by=["id"], backwards=True, next_start=(F.min, F.col("start_date")))
 
 
 def _names_that_hold(conditions: Mapping[str, Column]) -> Column:

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import time_literal
-from orderloom.operators.constraints import orphans, with_key_clash
+from orderloom.operators.constraints import orphans, taken_keys, with_key_clash
 from orderloom.operators.history import live_versions
-from orderloom.operators.joins import matching
 from orderloom.operators.merge import stack
 from orderloom.plans.calls_to_summary import carry_calls_to_summary
 from orderloom.schemas import FACT_ORDERS
@@ -27,9 +26,9 @@ from orderloom.warehouse.load import apply_warehouse_calls
 from orderloom.warehouse.summary import SUMMARY
 from orderloom.warehouse.tables import (
     CUSTOMER,
-    DECIDED_CALLS,
     DIMENSIONS,
     FACTS,
+    OUTCOMES,
     PRODUCT,
     STAR_TABLES,
     Dimension,
@@ -116,7 +115,7 @@ def filter_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_apply_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all pending calls to the star schema and give each its outcome."""
-    return read_table(_after_calls(spark, data_dir), DECIDED_CALLS).select("seq", "op", "outcome")
+    return read_table(_after_calls(spark, data_dir), OUTCOMES)
 
 
 def scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +213,8 @@ def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str, key: Sequence[str] = ("order_id",)) -> DataFrame:
     """The pending orders whose key is taken, by a stored order or by an earlier arrival."""
     orders = orders_of(read_input(spark, data_dir, CALLS)).select("seq", *key)
-    stored = matching(read_input(spark, data_dir, FACTS), orders, key)
-    return with_key_clash(orders.distinct(), stored, key).where("clash IS NOT NULL")
+    taken = taken_keys(read_input(spark, data_dir, FACTS), orders, key)
+    return with_key_clash(orders.distinct(), taken).where("clash IS NOT NULL")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ PRODUCT = Dimension(
 DIMENSIONS = (CUSTOMER, PRODUCT)
 
 FACTS = "fact_orders"
-DECIDED_CALLS = "decided_calls"
+RECEIVED_CALLS = "received_calls"
+OUTCOMES = "outcomes"
 REJECTED_CALLS = "rejected_calls"
 STAR_TABLES = (FACTS, CUSTOMER.table, PRODUCT.table)
 
@@ -63,7 +64,8 @@ SCHEMAS = {
     CUSTOMER.table: schema(DIM_CUSTOMERS, from_seq=BIGINT, to_seq=BIGINT),
     PRODUCT.table: schema(DIM_PRODUCTS, from_seq=BIGINT, to_seq=BIGINT),
     FACTS: schema(FACT_ORDERS, seq=BIGINT, commit_no=BIGINT),
-    DECIDED_CALLS: schema(WAREHOUSE_CALLS, outcome=TEXT),
+    RECEIVED_CALLS: WAREHOUSE_CALLS,
+    OUTCOMES: schema(seq=BIGINT, op=TEXT, outcome=TEXT),
     REJECTED_CALLS: schema(WAREHOUSE_CALLS, outcome=TEXT),
 }
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from orderloom.operators import timelines
 from orderloom.session import build_session
 from tests.support import settings
 
@@ -15,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*,2]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -27,8 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Make small tables behave like large ones: several partitions after each shuffle, and no automatic broadcast."""
+def spread_out(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables behave like large ones: several partitions, sliced hot keys and no automatic broadcast."""
+    monkeypatch.setattr(timelines, "MIN_SLICE_ROWS", 1)
     as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, as_if_large):
         yield

@@ -8,7 +8,8 @@ from pyspark.sql.types import DecimalType
 from orderloom.operators import constraints
 from orderloom.operators.joins import broadcast_if_small, join_per_key, matching, salted_lookup, unseen
 from orderloom.operators.merge import upsert
-from orderloom.operators.ordered import SLICE, asof_join, sort_into_slices, with_position, with_rank, with_running
+from orderloom.operators.numbering import with_position, with_rank
+from orderloom.operators.timelines import Timelines
 from tests.support import assert_same_rows, plan_of, rows_of, settings, table
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -17,22 +18,25 @@ pytestmark = pytest.mark.usefixtures("spread_out")
 def skewed_events(count, seed):
     """(key, seq, value), where one key holds half of the rows and most values are null."""
     draw = random.Random(seed)
-    keys, values = ["hot"] * 5 + ["a", "b", "", "z", None], [None] * 30 + list(range(-3, 4))
+    keys, values = ["hot"] * 30 + [None] * 10 + ["", *"abcdefghijklmnopqrs"], [None] * 30 + list(range(-3, 4))
     return [(draw.choice(keys), seq, draw.choice(values)) for seq in draw.sample(range(-count, 10 * count), count)]
 
 
 def test_a_hot_key_is_cut_into_even_slices(spark):
     events = table(spark, "key string, seq bigint, value bigint", skewed_events(2000, seed=1))
-    sizes = [count for _, count in sort_into_slices(events, "key", "seq").groupBy(SLICE).count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 2000 / 5
+    events = events.union(table(spark, events.schema, [("hot", 2**62), ("rare", 0), ("rare", 10**4)]))
+    groups = Timelines.measure(events, ["key"], "seq").with_slice(events).groupBy("key", "_slice").count().collect()
+    assert max(count for *_, count in groups) < 2000 / 16
+    assert [tuple(group) for group in groups if group["key"] == "rare"] == [("rare", None, 2)]
 
 
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_aggregates_carry_across_slices(spark, backwards):
     events = skewed_events(300, seed=2)
-    sliced = sort_into_slices(table(spark, "key string, seq bigint, value bigint", events), "key", "seq")
-    value = F.col("value")
-    result = with_running(sliced, ["key"], backwards=backwards, low=(F.min, value), total=(F.sum, value))
+    rows, value = table(spark, "key string, seq bigint, value bigint", events), F.col("value")
+    timelines = Timelines.measure(rows, ["key"], "seq")
+    assert timelines.hot
+    result = timelines.with_running(rows, backwards=backwards, low=(F.min, value), total=(F.sum, value))
 
     def expected(key, seq):
         seen = [v for k, s, v in events if k == key and v is not None and (s > seq if backwards else s < seq)]
@@ -45,14 +49,9 @@ def test_asof_join_takes_the_latest_entry_at_or_before(spark):
     rows = [(key, seq // 50, seq) for key, seq, _ in skewed_events(300, seed=3)]
     history = [(key, seq // 50, seq) for key, seq, _ in skewed_events(12, seed=4) if key is not None]
     history += [("hot", None, 1), ("hot", None, 2), ("hot", 30, 7), ("hot", 30, 8)]
-    result = asof_join(
-        table(spark, "key string, at bigint, id bigint", rows),
-        table(spark, "key string, at bigint, found bigint", history),
-        "key",
-        "at",
-        "found",
-        row_id="id",
-    )
+    asking = table(spark, "key string, at bigint, id bigint", rows)
+    entries = table(spark, "key string, at bigint, found bigint", history)
+    result = Timelines.measure(asking, ["key"], "at").asof_join(asking, entries, "found")
 
     def expected(key, at):
         entries = [(t is not None, t or 0, v) for k, t, v in history if k == key and (t is None or t <= at)]
@@ -154,7 +153,8 @@ def test_defaults_fill_nulls_and_absent_columns(spark):
 def test_composite_keys_belong_to_stored_rows_and_then_to_the_first_arrival(spark):
     stored = table(spark, "a int, b int", [(1, 1), (1, 1), (2, None)])
     arrivals = [(9, 1, 2), (3, 1, 2), (4, 1, 1), (5, 2, None), (6, 2, None), (7, 1, 1), (8, 2, 1)]
-    checked = constraints.with_key_clash(table(spark, "seq bigint, a int, b int", arrivals), stored, ["a", "b"])
+    rows = table(spark, "seq bigint, a int, b int", arrivals)
+    checked = constraints.with_key_clash(rows, constraints.taken_keys(stored, rows, ["a", "b"]))
     assert checked.count() == len(arrivals)
     clashes = checked.where("clash IS NOT NULL").select("seq", "clash", "owner_seq")
     assert_same_rows(clashes, [(9, "batch", 3), (4, "stored", None), (7, "stored", None)])
