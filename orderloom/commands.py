@@ -1,4 +1,7 @@
-"""The jobs as commands that take nothing but paths and plain values. Calls and requests are Parquet."""
+"""The jobs as commands that take nothing but paths and plain values.
+
+Batches of calls and requests are Parquet or JSON lines; the inboxes of streams are Parquet.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,9 @@ from orderloom.forecast.publish import publish_forecasts, read_forecasts
 from orderloom.forecast.serve import answer_with_fallback, distinct_requests, look_up
 from orderloom.plans.calls_to_summary import carry_calls_to_summary
 from orderloom.plans.demand_service import DemandService, Intervals
+from orderloom.schemas import FORECAST_REQUESTS, STORE_CALLS, WAREHOUSE_CALLS
 from orderloom.sources.archive import archived_lines, restore_files
+from orderloom.sources.formats import read_records
 from orderloom.sources.inputs import register_views
 from orderloom.sources.jdbc import Database
 from orderloom.sources.snapshots import Snapshot
@@ -55,7 +60,7 @@ def store_load(spark: SparkSession, csv_dir: str, store: str) -> int:
 
 def store_apply(spark: SparkSession, calls: str, store: str, unique_by: Sequence[str] = ()) -> Snapshot:
     """Apply a batch of calls to a store: inserts and status updates, then cart items, then reviews."""
-    batch = spark.read.parquet(calls)
+    batch = read_records(spark, calls, STORE_CALLS)
     apply_store_calls(spark, batch, store, unique_by)
     add_cart_items(spark, batch, store)
     return add_reviews(spark, batch, store)
@@ -65,7 +70,7 @@ def store_to_database(
     spark: SparkSession, calls: str, url: str, schema: str | None = None, properties_file: str | None = None
 ) -> None:
     """Append the new customers of a batch of calls to a relational database."""
-    append_new_customers(spark, spark.read.parquet(calls), _database(url, schema, properties_file))
+    append_new_customers(spark, read_records(spark, calls, STORE_CALLS), _database(url, schema, properties_file))
 
 
 def warehouse_adopt(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
@@ -75,9 +80,10 @@ def warehouse_adopt(spark: SparkSession, data_dir: str, warehouse: str) -> Snaps
 
 def warehouse_apply(spark: SparkSession, calls: str, warehouse: str, summary: str | None = None) -> Snapshot:
     """Apply a batch of calls to a warehouse, and carry them on to a summary if one is given."""
+    batch = read_records(spark, calls, WAREHOUSE_CALLS)
     if summary is None:
-        return apply_warehouse_calls(spark, spark.read.parquet(calls), warehouse)
-    return carry_calls_to_summary(spark, spark.read.parquet(calls), warehouse, summary)
+        return apply_warehouse_calls(spark, batch, warehouse)
+    return carry_calls_to_summary(spark, batch, warehouse, summary)
 
 
 def warehouse_extract(
@@ -150,15 +156,15 @@ def forecasts_answer(
     spark: SparkSession, requests: str, forecasts: str | None = None, models: str | None = None
 ) -> DataFrame:
     """Answer requests from published forecasts, from a stored model, or from the one and then the other."""
-    if forecasts is None and models is None:
-        raise ValueError("give --forecasts, --models or both")
-    asked = distinct_requests(spark.read.parquet(requests))
-    if forecasts is None:
-        return predict(ModelStore(spark, models).load().model, asked)
-    published = read_forecasts(Snapshot.latest(spark, forecasts))
-    if models is None:
-        return look_up(asked, published)
-    return answer_with_fallback(asked, published, ModelStore(spark, models).load().model)
+    return _answer(distinct_requests(read_records(spark, requests, FORECAST_REQUESTS)), forecasts, models)
+
+
+def forecasts_ask(
+    spark: SparkSession, day: int, hour: int, category: str, forecasts: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Answer a single question in the same way."""
+    question = spark.sql("SELECT ? AS day_of_week, ? AS hour_of_day, ? AS category", [day, hour, category])
+    return _answer(question, forecasts, models)
 
 
 def stream_store(spark: SparkSession, inbox: str, store: str, every: float = 4, once: bool = False) -> StreamingQuery:
@@ -201,12 +207,16 @@ def stream_baskets(
     return start_basket_demand(spark, inbox, read_baskets(spark, columns_from).schema, demand, _pace(every, once))
 
 
-def stream_files(spark: SparkSession, raw_dir: str, demand: str, every: float = 4, once: bool = False) -> StreamingQuery:
+def stream_files(
+    spark: SparkSession, raw_dir: str, demand: str, every: float = 4, once: bool = False
+) -> StreamingQuery:
     """Keep the demand table current as raw files land in day folders."""
     return start_file_demand(spark, raw_dir, demand, _pace(every, once))
 
 
-def stream_models(spark: SparkSession, demand: str, models: str, every: float = 20, once: bool = False) -> StreamingQuery:
+def stream_models(
+    spark: SparkSession, demand: str, models: str, every: float = 20, once: bool = False
+) -> StreamingQuery:
     """Retrain whenever the demand table changes."""
     return start_retraining(demand, ModelStore(spark, models), _pace(every, once))
 
@@ -254,6 +264,16 @@ def sql(spark: SparkSession, statement: str, folders: Sequence[str]) -> DataFram
     return spark.sql(statement)
 
 
+def _answer(questions: DataFrame, forecasts: str | None, models: str | None) -> DataFrame:
+    if forecasts is None and models is None:
+        raise ValueError("give --forecasts, --models or both")
+    model = None if models is None else ModelStore(questions.sparkSession, models).load().model
+    if forecasts is None:
+        return predict(model, questions)
+    published = read_forecasts(Snapshot.latest(questions.sparkSession, forecasts))
+    return look_up(questions, published) if model is None else answer_with_fallback(questions, published, model)
+
+
 def _pace(every: float, once: bool) -> Pace:
     return Pace(None if once else every)
 

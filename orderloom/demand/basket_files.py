@@ -53,7 +53,8 @@ def misfit_lines(parsed: ParsedFiles) -> DataFrame:
     """The lines that the demand jobs leave out, with their file, position and text."""
     text = F.array_join(_all_fields(F.col("fields"), F.col("width")), ",")
     reason = F.when(F.col("names").isNull(), "no_header").otherwise("wrong_field_count")
-    return parsed.lines.where("NOT fits").select("file_path", "line_no", reason.alias("reason"), text.alias("line_text"))
+    misfits = parsed.lines.where("NOT fits")
+    return misfits.select("file_path", "line_no", reason.alias("reason"), text.alias("line_text"))
 
 
 def audit_files(parsed: ParsedFiles) -> DataFrame:
@@ -115,16 +116,18 @@ def combine_by_name(parsed: ParsedFiles) -> tuple[DataFrame, DataFrame]:
     first = parsed.files.agg(F.min_by(F.struct("names", "name_set"), "file_path")).scalar()
     counts = F.filter(_category_counts(), lambda item: item["count"] != 0)
     items = F.sort_array(F.transform(counts, lambda item: F.concat_ws("=", item["category"], item["count"])))
-    lines = _with_slots(parsed.lines.where(F.col("fits") & (F.col("name_set") == first["name_set"]))).select(
-        "file_path", "line_no", F.col("day_of_week").alias(WEEKDAY), F.col("hour_of_day").alias(HOUR), items.alias("items")
+    lines = (
+        _with_slots(parsed.lines.where(F.col("fits") & (F.col("name_set") == first["name_set"])))
+        .select("file_path", "line_no", "day_of_week", "hour_of_day", items.alias("items"))
+        .withColumnsRenamed({"day_of_week": WEEKDAY, "hour_of_day": HOUR})
     )
     refused = (
         parsed.files.where(F.col("name_set") != first["name_set"])
         .withColumn("expected", first["names"])
         .select(
             "file_path",
-            F.array_compact(F.array_except("expected", "names")).alias("missing_names"),
-            F.array_compact(F.array_except("names", "expected")).alias("extra_names"),
+            F.sort_array(F.array_compact(F.array_except("expected", "names"))).alias("missing_names"),
+            F.sort_array(F.array_compact(F.array_except("names", "expected"))).alias("extra_names"),
         )
     )
     return lines, refused
@@ -141,7 +144,8 @@ def _split_line(lines: DataFrame) -> DataFrame:
         lines.withColumn("runs", F.expr("regexp_extract_all(line_text || ',,', '((?:0,)*+[^,]*+),')"))
         .withColumn("ends", F.expr(f"aggregate(runs, array(-1), {step})"))
         .withColumn("texts", F.expr("transform(slice(runs, 1, size(runs) - 1), run -> substring_index(run, ',', -1))"))
-        .selectExpr("*", "element_at(ends, -1) AS width", "map_from_arrays(slice(ends, 2, size(texts)), texts) AS fields")
+        .withColumn("width", F.element_at("ends", -1))
+        .withColumn("fields", F.map_from_arrays(F.slice("ends", 2, F.size("texts")), "texts"))
         .drop("line_text", "runs", "ends", "texts")
     )
 

@@ -19,6 +19,7 @@ from orderloom.session import scratch_folder
 from orderloom.sources.archive import archived_files, archived_lines, replay_arrivals, restore_files
 from orderloom.sources.inputs import read_input
 from orderloom.sources.snapshots import Replace, Snapshot
+from orderloom.sources.text_files import ParsedFiles
 
 RAW = "raw"
 
@@ -55,7 +56,7 @@ def demand_full_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the day folders to the stored demand of the baskets, and show each cell before and after."""
     before = store_basket_demand(spark, data_dir)
-    after = totals.add_files(spark, read_basket_files(spark, _restore_raw(spark, data_dir), DAY_FOLDER), before.location)
+    after = totals.add_files(spark, read_archived_baskets(spark, data_dir, DAY_FOLDER), before.location)
     both = totals.side_by_side(stored_count=read_demand(before), items_count=read_demand(after))
     return both.selectExpr(*baskets.CELL, "stored_count", "items_count - stored_count AS added_count", "items_count")
 
@@ -111,24 +112,41 @@ def available_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw basket files, each with the type that all its values suggest."""
-    return basket_files.infer_columns(read_basket_files(spark, _restore_raw(spark, data_dir), ANY_FOLDER))
+    return basket_files.infer_columns(read_archived_baskets(spark, data_dir))
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all raw files with the first file's columns. The others are stored as ``refused_files``."""
-    lines, refused = basket_files.combine_by_name(read_basket_files(spark, _restore_raw(spark, data_dir), ANY_FOLDER))
+    lines, refused = basket_files.combine_by_name(read_archived_baskets(spark, data_dir))
     Snapshot.latest(spark, scratch_folder(spark, "union")).commit({"refused_files": Replace(refused)})
     return _with_archive_path(lines)
 
 
 def basket_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, the lines and values that the demand jobs would drop or misplace. Bad lines are quarantined."""
-    parsed = read_basket_files(spark, _restore_raw(spark, data_dir), ANY_FOLDER)
+    parsed = read_archived_baskets(spark, data_dir)
     quarantine = {totals.REJECTED_LINES: Replace(basket_files.misfit_lines(parsed))}
     Snapshot.latest(spark, scratch_folder(spark, "audit")).commit(quarantine)
     return _with_archive_path(basket_files.audit_files(parsed))
 
 
+def rejected_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a rebuild from the raw files quarantines, with their file, position and text."""
+    rebuilt = totals.rebuild_from_files(spark, _restore_raw(spark, data_dir), scratch_folder(spark, "demand"))
+    return _with_archive_path(rebuilt.read(totals.REJECTED_LINES))
+
+
+def refused_basket_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files whose columns differ from the first file's, with their missing and extra names."""
+    _, refused = basket_files.combine_by_name(read_archived_baskets(spark, data_dir))
+    return _with_archive_path(refused)
+
+
+def read_archived_baskets(spark: SparkSession, data_dir: str, pattern: str = ANY_FOLDER) -> ParsedFiles:
+    """Restore the raw basket files and parse those that fit ``pattern``."""
+    return read_basket_files(spark, _restore_raw(spark, data_dir), pattern)
+
+
 def store_basket_demand(spark: SparkSession, data_dir: str) -> Snapshot:
     """Store the demand of a data folder's baskets at a new scratch location."""
     return totals.rebuild_from_baskets(spark, read_input(spark, data_dir, "baskets"), scratch_folder(spark, "demand"))

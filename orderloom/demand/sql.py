@@ -142,3 +142,16 @@ LEFT JOIN (
     FROM line_fields WHERE is_category GROUP BY ALL
 ) USING (file_path)
 """
+
+REJECTED_BASKET_LINES = f"""{RAW_FILES}
+SELECT file_path, line_no, CASE WHEN fits IS NULL THEN 'no_header' ELSE 'wrong_field_count' END AS reason, line_text
+FROM raw_lines LEFT JOIN data_lines USING (file_path, line_no) WHERE line_no > 0 AND fits IS NOT TRUE
+"""
+
+REFUSED_BASKET_FILES = f"""{RAW_FILES}
+SELECT file_path,
+       list_sort(list_distinct([x FOR x IN expected IF NOT list_contains(names, x)])) AS missing_names,
+       list_sort(list_distinct([x FOR x IN names IF NOT list_contains(expected, x)])) AS extra_names
+FROM (SELECT *, (SELECT arg_min(names, file_path) FROM headers) AS expected FROM headers)
+WHERE NOT (list_has_all(names, expected) AND list_has_all(expected, names))
+"""

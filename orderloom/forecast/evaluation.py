@@ -100,13 +100,19 @@ def compare_stale_forecasts(cells: DataFrame, stale_before: int = 4) -> DataFram
 
     ``old_value`` is null for the categories that the old model never saw and so would not have published.
     """
-    old_cells = cells.where(F.col("day_of_week") < stale_before)
+    training_sets = [cells.where(F.col("day_of_week") < stale_before), cells]
+    old, new = concurrently(cells.sparkSession, _published_values, training_sets)
+    return (
+        new.withColumnRenamed("value", "new_value")
+        .join(old.withColumnRenamed("value", "old_value"), CELL, "left")
+        .join(cells, CELL, "left")
+        .select(*CELL, "items_count", "old_value", "new_value")
+    )
 
-    def published(name_and_cells: tuple[str, DataFrame]) -> DataFrame:
-        name, fitted = name_and_cells
-        grid = weekly_grid(fitted)
-        scored = grid.withColumn("prediction", F.lit(0.0)) if fitted.isEmpty() else predict(fit_forest(fitted), grid)
-        return scored.select(*CELL, two_decimals(F.col("prediction")).cast(DOUBLE).alias(name))
 
-    old, new = concurrently(cells.sparkSession, published, [("old_value", old_cells), ("new_value", cells)])
-    return new.join(old, CELL, "left").join(cells, CELL, "left").select(*CELL, "items_count", "old_value", "new_value")
+def _published_values(cells: DataFrame) -> DataFrame:
+    """The ``value`` that a model of these cells would publish for each slot of each of their categories."""
+    grid = weekly_grid(cells).select(CELL)
+    if cells.isEmpty():
+        return grid.withColumn("value", F.lit(None).cast(DOUBLE))
+    return predict(fit_forest(cells), grid).select(*CELL, two_decimals(F.col("prediction")).cast(DOUBLE).alias("value"))

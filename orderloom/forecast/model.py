@@ -84,6 +84,8 @@ def fit_encoding(cells: DataFrame) -> PipelineModel:
 def fit_forest(cells: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit encoding and forest on all ``cells``. The same cells give the same model on any cluster."""
     frequencies = _category_frequencies(cells)
+    if not frequencies:
+        raise ValueError("there is no demand to learn from")
     encoding, cell_count = _encoding(frequencies), sum(frequencies.values())
     bins = max(MIN_BINS, len(frequencies) + 1)
     if cell_count < bins:
@@ -123,10 +125,7 @@ def train_model(
 
 def _category_frequencies(cells: DataFrame) -> dict[str, int]:
     """Cells per category. Categories are column names, and the model has to hold them all anyway."""
-    frequencies = dict(cells_per_category(cells).collect())
-    if not frequencies:
-        raise ValueError("there is no demand to learn from")
-    return frequencies
+    return dict(cells_per_category(cells).collect())
 
 
 def _encoding(frequencies: dict[str, int]) -> PipelineModel:

@@ -12,9 +12,10 @@ from orderloom.demand.totals import DEMAND, preferred_totals, read_demand
 from orderloom.forecast.model import ModelStore, predict
 from orderloom.functions.numbers import two_decimals
 from orderloom.functions.slots import HOURS, WEEKDAYS, forecast_key
+from orderloom.operators.merge import upsert
 from orderloom.schemas import INT, TEXT, schema
 from orderloom.session import no_rows
-from orderloom.sources.snapshots import Replace, Snapshot, Upsert, Write
+from orderloom.sources.snapshots import Replace, Snapshot
 
 FORECASTS = "forecasts"
 FORECAST_COLUMNS = schema(key=TEXT, value=TEXT, publication=INT)
@@ -42,10 +43,12 @@ def read_forecasts(published: Snapshot) -> DataFrame:
 
 
 def publish_pairs(published: Snapshot, pairs: DataFrame, publication: int, **state: object) -> Snapshot:
-    """Set the given keys, noting the ``publication`` that set them. Other keys stay, and none expires."""
+    """Set the given keys, noting the ``publication`` that set them. Other keys stay, and none expires.
+
+    The table has a row per slot and category, so it is merged in full and readers get one plain table.
+    """
     rows = pairs.withColumn("publication", F.lit(publication)).to(FORECAST_COLUMNS)
-    write: Write = Upsert(rows, ["key"]) if published.is_intact(FORECASTS) else Replace(rows)
-    return published.commit({FORECASTS: write}, **state)
+    return published.commit({FORECASTS: Replace(upsert(read_forecasts(published), rows, ["key"]))}, **state)
 
 
 def publish_forecasts(demand_locations: Sequence[str], models: ModelStore, location: str) -> Snapshot:

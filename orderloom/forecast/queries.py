@@ -51,7 +51,8 @@ def ml_index_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and feature vector of every training cell."""
     cells = _cells(spark, data_dir)
-    return fit_encoding(cells).transform(cells).select(*cells.columns, vector_to_array(F.col("features")).alias("features"))
+    encoded = fit_encoding(cells).transform(cells)
+    return encoded.select(*cells.columns, vector_to_array(F.col("features")).alias("features"))
 
 
 def ml_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:

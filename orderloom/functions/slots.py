@@ -11,8 +11,9 @@ HOURS = range(24)
 
 def is_slot() -> Column:
     """Whether ``day_of_week`` and ``hour_of_day`` lie on the grid; never null."""
-    on_grid = F.col("day_of_week").between(WEEKDAYS[0], WEEKDAYS[-1]) & F.col("hour_of_day").between(HOURS[0], HOURS[-1])
-    return on_grid.eqNullSafe(True)
+    is_weekday = F.col("day_of_week").between(WEEKDAYS[0], WEEKDAYS[-1])
+    is_hour = F.col("hour_of_day").between(HOURS[0], HOURS[-1])
+    return (is_weekday & is_hour).eqNullSafe(True)
 
 
 def forecast_key() -> Column:

@@ -46,11 +46,11 @@ class DemandService:
         self._streams: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> DemandService:
-        demand, every = self.demand_location, self.intervals
+        demand, forecasts, every = self.demand_location, self.forecasts_location, self.intervals
         try:
             self._streams["ingest"] = start_file_demand(self.spark, self.raw_dir, demand, Pace(every.ingest))
             self._streams["retrain"] = start_retraining(demand, self.models, Pace(every.retrain))
-            self._streams["publish"] = start_publishing(demand, self.models, self.forecasts_location, Pace(every.publish))
+            self._streams["publish"] = start_publishing(demand, self.models, forecasts, Pace(every.publish))
         except BaseException:
             self.__exit__()
             raise

@@ -20,6 +20,13 @@ _CSV = {
 _JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def read_records(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Parquet, or JSON lines if the path ends in '.json' or '.jsonl'. Columns that the files lack are null."""
+    if path.endswith((".json", ".jsonl")):
+        return read_json_lines(spark, path, columns)
+    return spark.read.parquet(unglob(path)).to(columns)
+
+
 def write_single_csv(rows: DataFrame, folder: str, file_name: str) -> None:
     """Write an aggregate of bounded size as one sorted CSV file into a new folder.
 
@@ -43,7 +50,9 @@ def write_csv_per_key(rows: DataFrame, folder: str, key: str) -> None:
             storage.move(f"{folder}/{name}", f"{folder}/{name.removeprefix('subfolder_=')}")
 
 
-def read_csv(spark: SparkSession, folder: str, columns: StructType | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, columns: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """All CSV files below a folder. A header that differs from ``columns``, or a bad value, is an error.
 
     Without ``columns`` the names come from the header and all values are text. ``multi_line`` allows line
@@ -59,4 +68,4 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
-    return spark.read.options(**_JSON, mode="FAILFAST").json(unglob(folder), schema=columns)
+    return spark.read.json(unglob(folder), schema=columns, mode="FAILFAST")

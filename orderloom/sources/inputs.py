@@ -45,7 +45,8 @@ def attach_inputs(spark: SparkSession, data_dir: str, location: str, tables: Map
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Make the tables of a data folder or a location available to ``spark.sql`` by name, and list them."""
     stored, storage = Snapshot.latest(spark, folder), Storage(spark, folder)
-    tables = {name: read_input(spark, folder, name) for name in INPUT_TABLES if storage.exists(input_path(folder, name))}
+    present = [name for name in INPUT_TABLES if storage.exists(input_path(folder, name))]
+    tables = {name: read_input(spark, folder, name) for name in present}
     tables |= {name: stored.read(name) for name, entry in stored.entries.items() if entry.schema is not None}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)

@@ -25,7 +25,7 @@ from orderloom.sources.storage import Storage, unglob
 
 COMMITS = "commits"
 
-# Beyond this many, the small folders that appends or upserts have left are merged into one.
+# This many folders that appends or upserts have left are merged into one, so that reads stay cheap.
 MAX_SMALL_FOLDERS = 32
 
 
@@ -47,7 +47,8 @@ class Append:
 class Upsert:
     """These rows supersede the stored rows with the same key, and the keys in ``removed`` go.
 
-    A key in both stays. Only the difference is written; it is applied when the table is read.
+    Keys are unique and never null, and one in both stays. Only the difference is written; it is applied
+    when the table is read.
     """
 
     rows: DataFrame
@@ -79,6 +80,7 @@ class _Entry:
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    appends: int = 0
     size: int | None = None
 
 
@@ -126,12 +128,11 @@ class Snapshot:
         rows = self._scan(entry.folders, StructType.fromJson(entry.schema))
         if not entry.upserts:
             return rows
-        upserts = self._newest_upserts(entry)
-        superseded = [rows[column].eqNullSafe(upserts[column]) for column in entry.key]
-        return rows.join(upserts, superseded, "anti").union(upserts.where("NOT _removed").select(rows.columns))
+        untouched = rows.join(self._scan(entry.upserts, rows.schema), entry.key, "anti").select(rows.columns)
+        return untouched.union(self._newest_upserts(entry).where("NOT _removed").select(rows.columns))
 
     def ever_written(self, name: str, columns: StructType) -> DataFrame:
-        """A table's rows along with those that upserts have superseded. This needs no join; an absent table is empty."""
+        """A table's rows along with those that upserts have superseded, which takes no join to read."""
         return self._scan(self.folders(name), columns) if self.has(name) else no_rows(self.spark, columns)
 
     def path(self, name: str) -> str:
@@ -195,10 +196,13 @@ class Snapshot:
     def _append(self, name: str, write: Append) -> _Entry:
         entry = self.entries[name]
         columns = StructType.fromJson(entry.schema)
-        base, *appended = entry.folders
-        if len(appended) >= MAX_SMALL_FOLDERS:
-            appended = [self._save(name, self._scan(appended, columns))]
-        return replace(entry, folders=[base, *appended, self._save(name, write.rows.to(columns))])
+        folders = [*entry.folders, self._save(name, write.rows.to(columns))]
+        # Folders merge as digits carry in counting, so a row is rewritten only a few times, however long a stream runs.
+        carry = entry.appends + 1
+        while carry % MAX_SMALL_FOLDERS == 0:
+            folders[-MAX_SMALL_FOLDERS:] = [self._save(name, self._scan(folders[-MAX_SMALL_FOLDERS:], columns))]
+            carry //= MAX_SMALL_FOLDERS
+        return replace(entry, folders=folders, appends=entry.appends + 1)
 
     def _upsert(self, name: str, write: Upsert) -> _Entry:
         entry = self.entries[name]

@@ -101,13 +101,13 @@ class FileSet:
 
     def _blocks(self, rows: DataFrame) -> DataFrame:
         """One row per block: its file, the number of its first line, and the file's header."""
-        parsed = F.struct(*rows.drop(*_BLOCK, "_row").columns)
+        first = F.min_by(F.struct(*rows.drop(*_BLOCK, "_row").columns), "_row")
         up_to_here = Window.partitionBy("file_path", "_uri").orderBy("_block")
         first_line = first_line_no(F.col("_uri")) + F.sum("_lines").over(up_to_here) - F.col("_lines")
         header = F.first(F.when(F.col("_first_line") == 0, F.col("_first")), ignorenulls=True)
         return (
             rows.groupBy(*_BLOCK)
-            .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first_row"), F.min_by(parsed, "_row").alias("_first"))
+            .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first_row"), first.alias("_first"))
             .withColumn("file_path", self._file_path(F.col("_uri")))
             .withColumn("_first_line", first_line)
             .withColumn("header", header.over(Window.partitionBy("file_path")))

@@ -52,7 +52,9 @@ STORE_FILES = (
 )
 
 
-def load_store(spark: SparkSession, csv_dir: str, location: str, with_deliveries: bool = True) -> Snapshot:
+def load_store(
+    spark: SparkSession, csv_dir: str, location: str, with_deliveries: bool = True, missing_ok: bool = False
+) -> Snapshot:
     """Replace the store's tables by the content of customers.csv, orders.csv and deliveries.csv.
 
     Lines that fail go to ``rejected_lines``: 'malformed' for wrong quoting, field count or types, and
@@ -60,9 +62,12 @@ def load_store(spark: SparkSession, csv_dir: str, location: str, with_deliveries
     been applied to the replaced tables are forgotten, so that they can be applied to the new ones.
     """
     files = STORE_FILES if with_deliveries else STORE_FILES[:-1]
-    parsed = concurrently(spark, lambda file: _read_records(spark, csv_dir, file), files)
+
+    def read(file: StoreFile) -> DataFrame:
+        return _read_records(FileSet(spark, csv_dir, re.escape(file.name), [] if missing_ok else [file.name]), file)
+
     tables, rejected, parents = {}, [], None
-    for file, records in zip(files, parsed):
+    for file, records in zip(files, concurrently(spark, read, files)):
         records = _with_reason(records, file, parents)
         parents = tables[file.table] = records.where("reason IS NULL").withColumnRenamed("line_no", "id")
         rejected.append(records.where("reason IS NOT NULL"))
@@ -78,7 +83,7 @@ def count_rejected_lines(store: Snapshot) -> dict[tuple[str, str], int]:
     return {(file_path, reason): count for file_path, reason, count in sorted(counts.collect())}
 
 
-def _read_records(spark: SparkSession, csv_dir: str, file: StoreFile) -> DataFrame:
+def _read_records(source: FileSet, file: StoreFile) -> DataFrame:
     def parse(lines: DataFrame) -> DataFrame:
         texts = {f"_{field.name}": unquote(F.col("_fields")[index]) for index, field in enumerate(file.fields)}
         values = {field.name: parse_strictly(F.col(f"_{field.name}"), field.dataType) for field in file.fields}
@@ -91,7 +96,7 @@ def _read_records(spark: SparkSession, csv_dir: str, file: StoreFile) -> DataFra
             .drop("_fields", *texts)
         )
 
-    return FileSet(spark, csv_dir, re.escape(file.name), [file.name]).read(parse).lines.where("line_text != ''")
+    return source.read(parse).lines.where("line_text != ''")
 
 
 def _with_reason(records: DataFrame, file: StoreFile, parents: DataFrame | None) -> DataFrame:

@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import between, required, satisfies, with_defaults, with_next_ids, with_parent_flag
+from orderloom.operators.constraints import (
+    between,
+    highest,
+    required,
+    satisfies,
+    with_defaults,
+    with_next_ids,
+    with_parent_flag,
+)
 from orderloom.operators.joins import unseen
 from orderloom.schemas import STORE_CALLS
 from orderloom.session import checkpoint

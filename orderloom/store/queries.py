@@ -182,9 +182,12 @@ def pending_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_archived_store(spark: SparkSession, data_dir: str, with_deliveries: bool = True) -> Snapshot:
-    """Restore the store's CSV files from the landing archive and load them into a new store."""
+    """Restore the store's CSV files from the landing archive and load them into a new store.
+
+    A file without lines leaves no trace in the archive, so one that is absent counts as empty.
+    """
     csv_dir = restore_files(archived_lines(spark, data_dir, "store"))
-    return load_store(spark, csv_dir, scratch_folder(spark, "store"), with_deliveries)
+    return load_store(spark, csv_dir, scratch_folder(spark, "store"), with_deliveries, missing_ok=True)
 
 
 def _loaded_records(store: Snapshot) -> DataFrame:
@@ -201,8 +204,8 @@ def _new_store(spark: SparkSession, data_dir: str) -> str:
 def _store_after_calls(
     spark: SparkSession, data_dir: str, only: Column | None = None, unique_by: Sequence[str] = ()
 ) -> Snapshot:
-    calls = read_input(spark, data_dir, CALLS)
-    return apply_store_calls(spark, calls if only is None else calls.where(only), _new_store(spark, data_dir), unique_by)
+    calls, location = read_input(spark, data_dir, CALLS), _new_store(spark, data_dir)
+    return apply_store_calls(spark, calls if only is None else calls.where(only), location, unique_by)
 
 
 def _loaded_and_rejected(store: Snapshot, table: str) -> DataFrame:

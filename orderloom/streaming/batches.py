@@ -26,7 +26,7 @@ class Pace:
     """
 
     every_seconds: float | None = 4
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 UNTIL_CAUGHT_UP = Pace(every_seconds=None)
@@ -35,8 +35,9 @@ UNTIL_CAUGHT_UP = Pace(every_seconds=None)
 def arriving_files(spark: SparkSession, folder: str, pace: Pace) -> DataStreamReader:
     """A reader for all files that appear below ``folder``, however old they claim to be."""
     Storage(spark, folder).make_folder(folder)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", path=unglob(folder))
-    return reader if pace.files_per_batch is None else reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return spark.readStream.options(
+        path=unglob(folder), recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
+    )
 
 
 def arriving_rows(spark: SparkSession, inbox: str, columns: StructType, pace: Pace) -> DataFrame:

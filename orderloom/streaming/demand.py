@@ -30,8 +30,8 @@ def start_basket_demand(
 def start_file_demand(spark: SparkSession, raw_dir: str, location: str, pace: Pace = Pace()) -> StreamingQuery:
     """Count every file that lands in a day folder once, however late and whatever its header.
 
-    The stream only discovers files. Each batch reads its files by their own headers, so that new
-    categories need no restart.
+    The stream only discovers file names, at most ``pace.files_per_batch`` at a time. Each batch reads its
+    files by their own headers, so that new categories need no restart.
     """
     if Snapshot.latest(spark, location).state.get(MARK) is not None:
         raise ValueError(f"the incremental job keeps the totals at {location}; the stream would count its files again")

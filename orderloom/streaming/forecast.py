@@ -37,7 +37,9 @@ def start_retraining(demand_location: str, models: ModelStore, pace: Pace = REFR
     return for_each_batch(arriving_commits(models.spark, demand_location), models.location, "retraining", pace, handle)
 
 
-def start_publishing(demand_location: str, models: ModelStore, location: str, pace: Pace = REFRESH_PACE) -> StreamingQuery:
+def start_publishing(
+    demand_location: str, models: ModelStore, location: str, pace: Pace = REFRESH_PACE
+) -> StreamingQuery:
     """Upsert all forecasts into the table at ``location`` whenever a new model has been stored."""
 
     def handle(_: DataFrame, __: int) -> None:

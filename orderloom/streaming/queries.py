@@ -61,10 +61,9 @@ def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders accepted from the stream of calls, with the city and price in force at their arrival number."""
-    return (
-        join_star(_star_after_stream(spark, data_dir))
-        .where("seq IS NOT NULL")
-        .select("order_id", "seq", "order_date", "customer_id", "customer_city", "product_id", "product_price", "amount")
+    accepted = join_star(_star_after_stream(spark, data_dir)).where("seq IS NOT NULL")
+    return accepted.select(
+        "order_id", "seq", "order_date", "customer_id", "customer_city", "product_id", "product_price", "amount"
     )
 
 

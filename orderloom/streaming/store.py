@@ -60,10 +60,11 @@ def _count_orders(batch: DataFrame, report: Snapshot) -> dict[str, Write]:
     checked = checkpoint(with_parent_flag(orders, "known", "customer_id", before.select("customer_id"), row_id="seq"))
     added = _spend_columns(order_totals(checked.where("known")), new_orders=F.col("number_of_orders"))
     after = before.union(added).groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in before.columns[1:]))
+    strangers = checked.where("NOT known").to(STORE_CALLS)
     return {
         SPEND: Upsert(after, ["customer_id"]),
         COUNTED_CALLS: Append(orders.select("seq")),
-        REJECTED_CALLS: Append(checked.where("NOT known").to(STORE_CALLS).withColumn("reason", F.lit("unknown_customer"))),
+        REJECTED_CALLS: Append(strangers.withColumn("reason", F.lit("unknown_customer"))),
     }
 
 

@@ -80,7 +80,8 @@ def sync_summary(spark: SparkSession, warehouse_location: str, location: str, fu
         write = Replace(upsert(read_summary(summary), order_documents(star), ["order_id"]))
     else:
         is_new = F.col("loaded_at") > time_literal(datetime.fromisoformat(mark))
-        star = star._replace(facts=star.facts.where(is_new | (F.col("commit_no") > summary.state.get(SYNCED_COMMIT, 0))))
+        is_new |= F.col("commit_no") > summary.state.get(SYNCED_COMMIT, 0)
+        star = star._replace(facts=star.facts.where(is_new))
         write = upsert_documents(summary, star)
 
     newest = star.facts.agg(F.max("loaded_at")).first()[0]

@@ -6,9 +6,13 @@ from orderloom.cli import build_parser, main
 from orderloom.demand.totals import read_demand
 from orderloom.sources.snapshots import Snapshot
 from orderloom.warehouse.sql import UPSERT_ORDERS_SUMMARY
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of, table, write_files
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of, write_files
 
 BASKETS = "order_id,order_dow,order_hour_of_day,days_since_prior_order,tea,jam\n1,0,9,7.0,2,n/a\n2,1,9,,1,4\n"
+REQUESTS = """\
+{"request_id": 1, "requested_at": "2026-01-05T09:00:00", "day_of_week": 0, "hour_of_day": 9, "category": "tea"}
+{"request_id": 2, "day_of_week": 0, "hour_of_day": 9, "category": "ham"}
+"""
 
 
 @pytest.fixture
@@ -23,16 +27,14 @@ def run(spark, tmp_path):
 
 
 def test_options_come_from_the_functions_parameters():
-    options = build_parser().parse_args(["query", "demand-incremental", "data", "--run-times", "2026-01-02", "2026-01-03"])
+    options = build_parser().parse_args("query demand-incremental data --run-times 2026-01-02 2026-01-03".split())
     assert [time.day for time in options.run_times] == [2, 3]
     assert build_parser().parse_args(["stream-files", "raw", "demand"]).every == 4
     assert build_parser().parse_args(["stream-models", "demand", "models"]).every == 20
 
 
 def test_from_a_basket_file_to_answered_requests(spark, tmp_path, run):
-    write_files(tmp_path, {"baskets.csv": BASKETS})
-    columns = "request_id bigint, day_of_week int, hour_of_day int, category string"
-    table(spark, columns, [(1, 0, 9, "tea"), (2, 0, 9, "ham")]).write.parquet(str(tmp_path / "requests"))
+    write_files(tmp_path, {"baskets.csv": BASKETS, "requests.jsonl": REQUESTS})
 
     run("baskets-split", "@baskets.csv", "@split")
     raw_dir = Snapshot.latest(spark, str(tmp_path / "split")).path("baskets_by_weekday")
@@ -45,9 +47,13 @@ def test_from_a_basket_file_to_answered_requests(spark, tmp_path, run):
 
     run("model-train", "@models", "@incremental", "@full", "--num-trees", "2")
     run("forecasts-publish", "@models", "@forecasts", "@incremental")
-    run("--output", "@answers", "forecasts-answer", "@requests", "--forecasts", "@forecasts", "--models", "@models")
+    sources = ("--forecasts", "@forecasts", "--models", "@models")
+    run("--output", "@answers", "forecasts-answer", "@requests.jsonl", *sources)
     answers = spark.read.parquet(str(tmp_path / "answers"))
     assert_same_rows(answers.select("request_id", "source"), [(1, "table"), (2, "model")])
+    run("--output", "@answer", "forecasts-ask", "0", "9", "ham", "--models", "@models")
+    direct = spark.read.parquet(str(tmp_path / "answer"))
+    assert rows_of(direct, "prediction") == rows_of(answers.where("request_id = 2"), "prediction")
 
 
 def test_from_archived_store_files_to_reports(spark, tmp_path, run, capsys):

@@ -143,7 +143,8 @@ def odd_archive(spark, tmp_path_factory):
     names = ["order_dow", "order_dow", "order_hour_of_day", "order_id", "0", "", " tea", "tea", "Tea", '"jam"']
     values = ["0", "0", "00", "-0", "1", "7", "24", "-3", "", " 1", "1.5", "999999999", "1000000000", "x"]
     for number in range(45):
-        path = f"raw/{draw.choice(folders)}/{draw.choice(['', '.', 'é+'])}{number}{draw.choice(['.csv'] * 5 + ['.CSV'])}"
+        name = f"{draw.choice(['', '.', 'é+'])}{number}{draw.choice(['.csv'] * 5 + ['.CSV'])}"
+        path = f"raw/{draw.choice(folders)}/{name}"
         header = draw.sample(names[:5], 5) if number % 2 else draw.sample(names, draw.randint(1, 6))
         widths = [len(header) + draw.choice([0, 0, 0, 0, -1, 1]) for _ in range(draw.randrange(8))]
         records = [header, *(draw.choices(values, k=width) for width in widths)]
@@ -167,6 +168,8 @@ def odd_archive(spark, tmp_path_factory):
         "demand_missed_by_mark",
         "demand_recover_lost_mark",
         "partitions_after_mark",
+        "refused_basket_files",
+        "rejected_basket_lines",
         "union_by_name",
     ],
 )

@@ -15,7 +15,8 @@ ODD_TEXTS = [" padded ", 'a "quote", and a comma', "back\\slash", "é é 😀",
 
 
 def read_lines(spark, root, pattern=r".*\.csv"):
-    return FileSet(spark, str(root), pattern).read(lambda lines: lines).lines.select("file_path", "line_no", "line_text")
+    parsed = FileSet(spark, str(root), pattern).read(lambda lines: lines)
+    return parsed.lines.select("file_path", "line_no", "line_text")
 
 
 def archive(spark, lines, arrived_at=datetime(2026, 1, 1)):

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 from statistics import fmean, pstdev
 
 import pytest
@@ -21,7 +22,8 @@ SMALL_FOREST = ForestSettings(num_trees=3, max_depth=4)
 
 def small_demand(spark, scale=1):
     weights = {"tea": 1, "jam": 10}
-    cells = [(day, hour, name, scale * weights[name] * (1 + hour)) for day in range(3) for hour in range(9) for name in weights]
+    grid = product(range(3), range(9), weights)
+    cells = [(day, hour, name, scale * weights[name] * (1 + hour)) for day, hour, name in grid]
     return table(spark, DEMAND_COLUMNS, cells)
 
 
@@ -182,7 +184,8 @@ def test_the_table_the_model_and_the_refreshing_stream_agree(spark, data_dir, su
     assert all((answer is None) == (None in cell[:2]) for cell, answer in direct.items())
     served = queries.forecast_with_fallback(spark, data_dir).collect()
     assert by_cell(served, "prediction") == {cell: values.get(cell, answer) for cell, answer in direct.items()}
-    assert_same_rows([row[:1] for row in served], run_sql(data_dir, "SELECT DISTINCT request_id FROM forecast_requests")[1])
+    _, request_ids = run_sql(data_dir, "SELECT DISTINCT request_id FROM forecast_requests")
+    assert_same_rows([row[:1] for row in served], request_ids)
 
 
 def test_the_model_beats_the_mean_on_held_out_cells(spark, data_dir, sums):

@@ -55,7 +55,8 @@ def test_fields_parse_only_in_their_exact_format(spark, kind, accepted, refused)
 
 def test_two_decimals_rounds_the_exact_binary_value(spark):
     draw = random.Random(2)
-    values = [2.675, 0.125, 0.375, 4.0, 2 / 3, 0.5, 123456789012.345, *(draw.randrange(10**6) / 1000 for _ in range(2000))]
+    values = [2.675, 0.125, 0.375, 4.0, 2 / 3, 0.5, 123456789012.345]
+    values += [draw.randrange(10**6) / 1000 for _ in range(2000)]
     assert evaluate(spark, two_decimals(F.col("x")), "double", values) == [str(round(value, 2)) for value in values]
 
 

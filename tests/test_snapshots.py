@@ -75,6 +75,17 @@ def test_any_series_of_writes_reads_like_a_dictionary(spark, location, monkeypat
     assert_same_rows(spark.read.parquet(folder), expected.items())
 
 
+def test_appended_folders_are_merged_without_rewriting_the_first(spark, location, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_SMALL_FOLDERS", 3)
+    snapshot, folder_counts = Snapshot.latest(spark, location).commit({"t": Replace(spark.range(1))}), []
+    (first,) = snapshot.folders("t")
+    for number in range(1, 11):
+        snapshot = snapshot.commit({"t": Append(spark.range(number, number + 1))})
+        folder_counts.append(len(snapshot.folders("t")))
+    assert folder_counts == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3] and snapshot.folders("t")[0] == first
+    assert_same_rows(snapshot.read("t"), spark.range(11))
+
+
 def test_a_damaged_export_is_an_error(spark, location):
     export = Export(lambda folder: write_files(local_path(folder), {"report.txt": "complete"}))
     snapshot = Snapshot.latest(spark, location).commit({"report": export})

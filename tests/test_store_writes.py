@@ -104,7 +104,8 @@ def test_a_stop_applies_nothing_and_a_rerun_nothing_twice(spark, location):
         apply_store_calls(spark, table(spark, STORE_CALLS, calls), location)
     assert Snapshot.latest(spark, location) == before
 
-    after, expected = apply_store_calls(spark, table(spark, STORE_CALLS, calls), location), one_by_one.Store(stored_rows())
+    after = apply_store_calls(spark, table(spark, STORE_CALLS, calls), location)
+    expected = one_by_one.Store(stored_rows())
     expected.apply(calls)
     assert_store_equals(after, expected)
     assert apply_store_calls(spark, table(spark, STORE_CALLS, calls), location) == after
@@ -114,9 +115,10 @@ def test_cart_items_get_defaults_and_need_a_known_customer_and_product(spark, lo
     rows, now, earlier = stored_rows(), datetime(2026, 1, 2), datetime(2026, 1, 1)
     rows["order"][2]["product_id"] = rows["order"][3]["product_id"] = 70
     new_store(spark, location, rows)
-    items = [(5, 1, 70, None, None), (2, 1, 70, -1, earlier), (3, None, 71, 1, None), (4, 9, 71, 1, None), (1, 1, 71, 1, None)]
-    calls = table(spark, "seq bigint, customer_id bigint, product_id bigint, quantity int, added_at timestamp_ntz", items * 2)
-    calls = calls.selectExpr("*", "'add_cart_item' AS op", f"TIMESTAMP_NTZ '{now}' AS called_at")
+    arguments = ("seq", "customer_id", "product_id", "quantity", "added_at")
+    items = [(5, 1, 70), (2, 1, 70, -1, earlier), (3, None, 71, 1), (4, 9, 71, 1), (1, 1, 71, 1)]
+    call = {"op": "add_cart_item", "called_at": now}
+    calls = table(spark, STORE_CALLS, [call | dict(zip(arguments, item)) for item in items * 2])
     store = add_cart_items(spark, calls, location)
     assert_same_rows(store.read(CART_ITEMS), [(1, 1, 70, -1, earlier, 2), (2, 1, 70, 1, now, 5)])
     refusals = [(3, "missing_value"), (4, "unknown_customer"), (1, "unknown_product")]
@@ -131,7 +133,8 @@ def test_reviews_may_leave_out_anything_and_continue_their_ids(spark, location):
     calls = [{"seq": seq, "op": "add_review", **review} for seq, review in enumerate(reviews)]
     add_reviews(spark, table(spark, STORE_CALLS, calls[:-1]), location)
     store = add_reviews(spark, table(spark, STORE_CALLS, calls), location)
-    assert_same_rows(store.read(REVIEWS).select("review_id", "seq", "review_comment"), [(1, 4, None), (2, 5, "two\nlines")])
+    loaded = store.read(REVIEWS).select("review_id", "seq", "review_comment")
+    assert_same_rows(loaded, [(1, 4, None), (2, 5, "two\nlines")])
     reasons = ["bad_rating", "bad_rating", "unknown_customer", "unknown_product"]
     assert_same_rows(store.read(REJECTED_CALLS).select("seq", "reason"), enumerate(reasons))
 

@@ -9,9 +9,18 @@ from orderloom.demand.incremental import ingest_new_days
 from orderloom.demand.totals import REJECTED_LINES, read_demand
 from orderloom.forecast.publish import publish_pairs
 from orderloom.plans.demand_service import DemandService, Intervals
-from orderloom.schemas import FORECAST_REQUESTS, INT, STORE_CALLS, STORE_CUSTOMERS, STORE_DELIVERIES, STORE_ORDERS, schema
+from orderloom.schemas import (
+    FORECAST_REQUESTS,
+    INT,
+    STORE_CALLS,
+    STORE_CUSTOMERS,
+    STORE_DELIVERIES,
+    STORE_ORDERS,
+    schema,
+)
 from orderloom.sources.snapshots import Snapshot
 from orderloom.store.tables import CUSTOMERS, DELIVERIES, ORDERS, REJECTED_CALLS, recreate_tables
+from orderloom.store.writes import UPDATE_STATUS
 from orderloom.streaming.batches import UNTIL_CAUGHT_UP, Pace
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
 from orderloom.streaming.forecast import read_answers, start_answering
@@ -93,8 +102,9 @@ def test_the_file_stream_leaves_the_incremental_jobs_totals_alone(spark, tmp_pat
 
 
 def test_a_late_status_update_does_not_undo_a_newer_one(spark, inbox, store):
-    for updates in ([(9, 1, None), (3, 2, "Shipped"), (4, 404, "Lost")], [(5, 1, "Late"), (6, 2, ""), (4, 404, "Lost")]):
-        calls = [{"seq": seq, "op": "update_delivery_status", "delivery_id": n, "status": text} for seq, n, text in updates]
+    unknown = (4, 404, "Lost")
+    for updates in ([(9, 1, None), (3, 2, "Shipped"), unknown], [(5, 1, "Late"), (6, 2, ""), unknown]):
+        calls = [{"seq": seq, "op": UPDATE_STATUS, "delivery_id": n, "status": text} for seq, n, text in updates]
         send(spark, inbox, STORE_CALLS, calls)
         start_store_calls(spark, inbox, store, UNTIL_CAUGHT_UP).awaitTermination()
     after = Snapshot.latest(spark, store)
@@ -119,7 +129,8 @@ def test_a_request_is_answered_once_from_what_is_published_at_the_time(spark, tm
         publish_pairs(Snapshot.latest(spark, forecasts), pairs, publication)
         send(spark, inbox, FORECAST_REQUESTS, [(request_id, None, 0, 9, "tea") for request_id in request_ids])
         start_answering(spark, inbox, forecasts, location, UNTIL_CAUGHT_UP).awaitTermination()
-    assert_same_rows(read_answers(Snapshot.latest(spark, location)).select("request_id", "prediction"), [(5, 1), (2, 2)])
+    answers = read_answers(Snapshot.latest(spark, location))
+    assert_same_rows(answers.select("request_id", "prediction"), [(5, 1), (2, 2)])
 
 
 def test_the_service_holds_requests_back_until_it_has_a_model(spark, tmp_path, inbox, location):

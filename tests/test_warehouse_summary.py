@@ -91,7 +91,11 @@ def test_drift_names_the_fields_that_differ(spark):
     stored = [{**same, "order_id": "close", "amount": 1.004, "note": "ignored"}, stale, {"order_id": "extra"}]
     assert_same_rows(
         audits.document_drift(table(spark, ORDER_DOCUMENT, expected), table(spark, SUMMARY_DOCS, stored)),
-        [("stale", "outdated", ["amount", "customer_city", "order_date"]), ("missing", "missing", []), ("extra", "extra", [])],
+        [
+            ("stale", "outdated", ["amount", "customer_city", "order_date"]),
+            ("missing", "missing", []),
+            ("extra", "extra", []),
+        ],
     )
 
 
@@ -120,7 +124,8 @@ def test_misdated_orders_equal_a_search_through_all_versions(spark, spread_out):
     expected = []
     for order_id, _, pinned, dated_at in orders:
         if pinned in versions:
-            started = [(start, n) for n, (key, start) in versions.items() if key == versions[pinned][0] and start <= dated_at]
+            member, _ = versions[pinned]
+            started = [(start, n) for n, (key, start) in versions.items() if key == member and start <= dated_at]
             expected.append((order_id, pinned, max(started)[1] if started else None))
     dimension = table(spark, DIM_CUSTOMERS, [(n, key, "", None, None, start) for n, (key, start) in versions.items()])
     found = audits.misdated_orders(table(spark, FACT_ORDERS, orders), dimension, CUSTOMER)
