@@ -53,8 +53,9 @@ def misfit_lines(parsed: ParsedFiles) -> DataFrame:
     """The lines that the demand jobs leave out, with their file, position and text."""
     text = F.array_join(_all_fields(F.col("fields"), F.col("width")), ",")
     reason = F.when(F.col("names").isNull(), "no_header").otherwise("wrong_field_count")
-    misfits = parsed.lines.where("NOT fits")
-    return misfits.select("file_path", "line_no", reason.alias("reason"), text.alias("line_text"))
+    misfits = parsed.lines.where("NOT fits").withColumns({"reason": reason, "line_text": text})
+    # They are few and scattered; without the hint each input partition would leave a tiny file.
+    return misfits.select("file_path", "line_no", "reason", "line_text").hint("rebalance")
 
 
 def audit_files(parsed: ParsedFiles) -> DataFrame:

@@ -8,9 +8,9 @@ pre-aggregated row. All other keys take the plain window, so the rows are still
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from orderloom.schemas import TIME
 from orderloom.session import shuffle_partitions
 
-# Several slices per shuffle partition even out the luck of hashing. The cap bounds the quantile sketch,
-# and below the minimum a slice would cost more than it saves.
+# Several slices per shuffle partition even out the luck of hashing. The cap bounds the quantile sketch.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 4096
-MIN_SLICE_ROWS = 2_000
+
+# A key with fewer rows is no burden for one task, whatever its share.
+MIN_HOT_ROWS = 10_000
 
 # An aggregate that can be applied to its own partial results (min, max or sum), and its argument.
 Running = tuple[Callable[[str], Column], Column]
@@ -45,14 +46,15 @@ class Timelines:
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], time: str) -> Timelines:
         """Take quantiles of the times, for the cuts, and of the keys' hashes, among which a hot key repeats."""
-        wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        slices = min(wanted, MAX_SLICES, rows.count() // MIN_SLICE_ROWS)
-        if slices < SLICES_PER_PARTITION:
+        count = rows.count()
+        if count < MIN_HOT_ROWS:
             return cls(key, time)
+        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         measured = rows.select(F.hash(*key).alias("hash"), _moment(rows, time).alias("moment"))
         hashes, cuts = measured.approxQuantile(measured.columns, [n / slices for n in range(slices)], 0.5 / slices)
-        hot = {int(one) for one, following in pairwise(hashes) if one == following and cuts}
-        return cls(key, time, sorted(hot), sorted(set(cuts)))
+        enough = max(2, MIN_HOT_ROWS * slices / count)
+        hot = [int(value) for value, repeats in Counter(hashes).items() if repeats >= enough]
+        return cls(key, time, hot, sorted(set(cuts))) if cuts else cls(key, time)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: null for an ordinary key, and for a hot key a number that rises with time."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.schemas import BIGINT, BOOLEAN, schema
-from orderloom.session import concurrently, no_rows, unique_name
+from orderloom.session import concurrently, no_rows, shuffle_partitions, unique_name
 from orderloom.sources.storage import Storage, unglob
 
 COMMITS = "commits"
@@ -38,9 +38,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The table gains these rows; its stored rows are not rewritten."""
+    """The table gains these rows; its stored rows are not rewritten. ``folder`` is set by :meth:`Snapshot.stage`."""
 
     rows: DataFrame
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -142,6 +143,11 @@ class Snapshot:
             raise OSError(f"the stored {name} at {folder} is damaged")
         return folder
 
+    def stage(self, name: str, rows: DataFrame) -> Append:
+        """Write an append ahead of its commit, so that the job can work from the written rows."""
+        folder = self._save(name, rows)
+        return Append(self._scan([folder], rows.schema), folder)
+
     def commit(self, writes: Mapping[str, Write], **state: Any) -> Snapshot:
         """Carry out all writes and store ``state`` with them, or change nothing."""
         written = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
@@ -182,6 +188,10 @@ class Snapshot:
         rows.write.parquet(folder)
         return folder
 
+    def _save_batch(self, name: str, rows: DataFrame) -> str:
+        """Batches are often unions, which would leave a file for every partition of every part."""
+        return self._save(name, rows.coalesce(shuffle_partitions(self.spark)))
+
     def _write(self, name: str, write: Write) -> _Entry:
         if isinstance(write, Attach):
             return _Entry([Storage(self.spark, write.path).qualify(write.path)], write.schema.jsonValue())
@@ -189,14 +199,18 @@ class Snapshot:
             folder = self._new_folder(name)
             write.write(folder)
             return _Entry([folder], size=Storage(self.spark, folder).size(folder))
-        if isinstance(write, Replace) or not self.has(name):
-            return _Entry([self._save(name, write.rows)], write.rows.schema.toNullable().jsonValue())
-        return self._append(name, write) if isinstance(write, Append) else self._upsert(name, write)
-
-    def _append(self, name: str, write: Append) -> _Entry:
-        entry = self.entries[name]
+        new = _Entry([], write.rows.schema.toNullable().jsonValue())
+        if isinstance(write, Replace):
+            return replace(new, folders=[self._save(name, write.rows)])
+        if isinstance(write, Append):
+            return self._append(name, self.entries.get(name, new), write)
+        if self.has(name):
+            return self._upsert(name, self.entries[name], write)
+        return self._append(name, new, Append(write.rows))
+
+    def _append(self, name: str, entry: _Entry, write: Append) -> _Entry:
         columns = StructType.fromJson(entry.schema)
-        folders = [*entry.folders, self._save(name, write.rows.to(columns))]
+        folders = [*entry.folders, write.folder or self._save_batch(name, write.rows.to(columns))]
         # Folders merge as digits carry in counting, so a row is rewritten only a few times, however long a stream runs.
         carry = entry.appends + 1
         while carry % MAX_SMALL_FOLDERS == 0:
@@ -204,8 +218,7 @@ class Snapshot:
             carry //= MAX_SMALL_FOLDERS
         return replace(entry, folders=folders, appends=entry.appends + 1)
 
-    def _upsert(self, name: str, write: Upsert) -> _Entry:
-        entry = self.entries[name]
+    def _upsert(self, name: str, entry: _Entry, write: Upsert) -> _Entry:
         columns = StructType.fromJson(entry.schema)
         rows = write.rows.to(columns).withColumn("_removed", F.lit(False))
         if write.removed is not None:
@@ -213,5 +226,5 @@ class Snapshot:
         earlier = entry.upserts
         if len(earlier) >= MAX_SMALL_FOLDERS:
             earlier = [self._save(name, self._newest_upserts(entry))]
-        folder = self._save(name, rows.withColumn("_version", F.lit(self.version + 1).cast(BIGINT)))
+        folder = self._save_batch(name, rows.withColumn("_version", F.lit(self.version + 1).cast(BIGINT)))
         return replace(entry, key=list(write.key), upserts=[*earlier, folder])

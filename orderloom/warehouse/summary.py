@@ -62,8 +62,9 @@ def read_summary(summary: Snapshot) -> DataFrame:
 
 def upsert_documents(summary: Snapshot, star: Star) -> Upsert:
     """The write that brings the documents of a few facts into the summary and keeps their stored notes."""
-    touched = matching(read_summary(summary), star.facts, ["order_id"])
-    return Upsert(upsert(touched, order_documents(star), ["order_id"]), ["order_id"])
+    noted = read_summary(summary).where("note IS NOT NULL").select("order_id", "note")
+    notes = matching(noted, star.facts, ["order_id"])
+    return Upsert(order_documents(star).join(notes, "order_id", "left"), ["order_id"])
 
 
 def sync_summary(spark: SparkSession, warehouse_location: str, location: str, full: bool = False) -> Snapshot:

@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def spread_out(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables behave like large ones: several partitions, sliced hot keys and no automatic broadcast."""
-    monkeypatch.setattr(timelines, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(timelines, "MIN_HOT_ROWS", 1)
     as_if_large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
