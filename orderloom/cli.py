@@ -34,8 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = vars(build_parser().parse_args(arguments))
     function, master, output, shown = (options.pop(name) for name in ("function", "master", "output", "show"))
+    settings = {name: value for name, _, value in (pair.partition("=") for pair in options.pop("conf"))}
     try:
-        result = function(build_session(master), **options)
+        result = function(build_session(master, settings), **options)
         if isinstance(result, StreamingQuery):
             result.awaitTermination()
         elif isinstance(result, Snapshot):
@@ -53,6 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="write a result table to this new Parquet folder instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="how many rows of a result table to print")
     jobs = parser.add_subparsers(required=True, metavar="command")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,7 +60,7 @@ def basket_items(baskets: DataFrame) -> DataFrame:
             f"posexplode(array({', '.join(group)})) AS (category, items_count)",
         )
         .where("items_count > 0")
-        .withColumn("category", F.lit([categories[column] for column in group])[F.col("category")])
+        .withColumn("category", _text_array([categories[column] for column in group])[F.col("category")])
         for group in groups
     ]
     return stack(parts) if parts else no_rows(baskets.sparkSession, ITEMS)
@@ -104,6 +106,11 @@ def describe_split(split: Snapshot, columns: StructType) -> DataFrame:
     )
 
 
+def _text_array(texts: list[str]) -> Column:
+    """A constant array, passed to Spark in one call and not in several per element."""
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
+
+
 def _with_plain_names(baskets: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Rename the category columns by position, so that no character in a name can upset an expression.
 

@@ -89,7 +89,7 @@ def pending_orders_of_stored_customers(spark: SparkSession, data_dir: str) -> Da
     """The pending orders that name a stored customer by id."""
     calls, customers = read_inputs(spark, data_dir, "store_calls", CUSTOMERS)
     orders = calls.where((F.col("op") == ADD_ORDER) & F.col("parent_seq").isNull())
-    return orders.join(_people(customers), "customer_id", "semi").select("seq", *_ORDER_FIELDS).distinct()
+    return orders.select("seq", *_ORDER_FIELDS).distinct().join(customers, F.col("customer_id") == F.col("id"), "semi")
 
 
 def stored_and_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,10 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate that has one row per key; null keys match each other.
+    """Join ``rows`` to a table with one row per key, next to an aggregation by that key. Null keys match.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle. A plain equality would reuse the aggregate's partitioning and so rule that out.
+    Adaptive execution splits a hot partition only if the join has shuffles of its own. With a plain
+    equality it would share its partitioning with the aggregation before or after it.
     """
     renamed = {column: f"_{column}_key" for column in key}
     same_key = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
@@ -57,7 +57,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_
 def unseen(batch: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """One copy of each row of ``batch`` whose arrival number ``key`` is not in ``log`` yet.
 
-    Rows with equal keys must be copies. Only the part of the log from the batch's lowest key on is read.
+    Rows with equal keys must be copies, and a row without a key is an error. Only the part of the log from
+    the batch's lowest key on is read.
     """
+    numbered = batch.withColumn(key, F.coalesce(key, F.raise_error(f"a row has no {key}")))
     recent = log.select(key).where(F.col(key) >= batch.agg(F.min(key)).scalar())
-    return batch.distinct().join(matching(recent, batch, [key]), key, "anti")
+    return numbered.distinct().join(matching(recent, batch, [key]), key, "anti")

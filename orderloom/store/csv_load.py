@@ -60,6 +60,8 @@ def load_store(
     Lines that fail go to ``rejected_lines``: 'malformed' for wrong quoting, field count or types, and
     'no_parent' if they refer to a record that was not loaded. Empty lines are skipped. Calls that had
     been applied to the replaced tables are forgotten, so that they can be applied to the new ones.
+
+    A missing file is an error, unless ``missing_ok`` lets it count as empty.
     """
     files = STORE_FILES if with_deliveries else STORE_FILES[:-1]
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from orderloom.functions.numbers import money_sum
 from orderloom.operators.history import live_versions
-from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.joins import broadcast_if_small, join_per_key
 from orderloom.operators.merge import stack
 from orderloom.session import checkpoint
 from orderloom.warehouse.tables import CUSTOMER, PRODUCT, Dimension, Star
@@ -119,10 +119,9 @@ def price_gap(facts: DataFrame, products: DataFrame) -> DataFrame:
 def price_gap_per_product(facts: DataFrame, products: DataFrame) -> DataFrame:
     """:func:`price_gap` broken down by product, with how many orders were discounted."""
     orders = F.col("orders")
+    per_amount = facts.groupBy(F.col("product_dim_id").alias("id"), "amount").agg(F.count("*").alias("orders"))
     return (
-        facts.groupBy(F.col("product_dim_id").alias("id"), "amount")
-        .agg(F.count("*").alias("orders"))
-        .join(products, "id")
+        join_per_key(per_amount, products, ["id"])
         .groupBy("product_id")
         .agg(
             F.sum(orders).alias("order_count"),

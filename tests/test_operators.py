@@ -119,6 +119,11 @@ def test_unseen_drops_copies_and_logged_rows_but_keeps_late_ones(spark):
     assert_same_rows(unseen(batch, log, "seq"), [(2,), (9,)])
 
 
+def test_a_row_without_an_arrival_number_is_an_error(spark):
+    with pytest.raises(Exception, match="a row has no seq"):
+        unseen(table(spark, "seq bigint", zip([1, None])), table(spark, "seq bigint", []), "seq").collect()
+
+
 def test_upsert_sets_nulls_and_keeps_other_columns(spark):
     stored = table(spark, "id int, city string, note string", [(1, "Oslo", "keep"), (2, "Bern", None)])
     incoming = table(spark, "id int, city string", [(1, None), (3, "Riga")])

@@ -47,7 +47,7 @@ def test_demand_is_summed_before_its_only_shuffle_and_stays_in_generated_code(sp
     demand.collect()
     plan = plan_of(demand)
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
-    assert "Batched: false" not in plan and not re.search(r"[-+] Generate", plan)
+    assert "Batched: false" not in plan and "from_json" not in plan and not re.search(r"[-+] Generate", plan)
 
 
 def test_filters_and_columns_reach_the_scans(spark, data_dir, capsys):
