@@ -25,6 +25,7 @@ from orderloom.session import build_session
 from orderloom.sources.snapshots import Snapshot
 from orderloom.store import queries as store
 from orderloom.streaming import queries as streaming
+from orderloom.streaming.batches import await_first_to_end
 from orderloom.warehouse import queries as warehouse
 
 QUERY_MODULES = (store, warehouse, demand, forecast, streaming, listings)
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = function(build_session(master, settings), **options)
         if isinstance(result, StreamingQuery):
-            result.awaitTermination()
+            await_first_to_end(lambda: [result])
         elif isinstance(result, Snapshot):
             print(describe(result))
         elif isinstance(result, DataFrame) and output:
@@ -48,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (AnalysisException, OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return 130
     return result if isinstance(result, int) else 0
 
 

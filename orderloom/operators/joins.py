@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import checkpoint, shuffle_partitions
@@ -15,15 +15,24 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS_PER_PARTITION = 4
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit the limit; otherwise they get shuffled.
+def total_bytes(*columns: str) -> Column:
+    """An aggregate for the size of these columns as JSON, which is close to what a broadcast of them takes."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))))
+
+
+def broadcast_if_within_limit(rows: DataFrame, size: int) -> DataFrame:
+    """Mark ``rows``, which are known to be at most ``size`` bytes, for broadcast; or leave them to be shuffled."""
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit the limit.
 
     This is for a side that is usually tiny although it comes from a large table. Spark would learn
     that only after it had begun to shuffle the other side.
     """
     rows = checkpoint(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return broadcast_if_within_limit(rows, rows.agg(total_bytes("*")).first()[0])
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,14 +52,14 @@ def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that is unique on ``key``, however many rows share one key.
+    """Left-join ``rows`` to a ``table`` whose rows of equal ``key`` are copies, however many rows share a key.
 
     Rows are salted by their unique column ``spread_by``. A table row is copied only for the salts
     that ask for it, so cold keys cost nothing extra and unwanted rows are dropped before the join.
     """
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    wanted = salted.select(*key, "_salt").distinct().join(table, list(key))
+    wanted = salted.select(*key, "_salt").distinct().join(table, list(key)).dropDuplicates([*key, "_salt"])
     return salted.join(wanted, [*key, "_salt"], "left").drop("_salt")
 
 

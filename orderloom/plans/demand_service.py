@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.forecast.model import MODEL, ModelStore
 from orderloom.sources.snapshots import Snapshot
-from orderloom.streaming.batches import Pace
+from orderloom.streaming.batches import Pace, await_first_to_end
 from orderloom.streaming.demand import start_file_demand
 from orderloom.streaming.forecast import read_answers, start_answering, start_publishing, start_retraining
 
@@ -64,21 +64,24 @@ class DemandService:
         """Wait until everything that has arrived so far has passed through all stages."""
         for stage in ("ingest", "retrain", "publish"):
             self._streams[stage].processAllAvailable()
-        if self._start_answering_once_ready():
+        self._start_answering_once_ready()
+        if "answer" in self._streams:
             self._streams["answer"].processAllAvailable()
 
     def run(self) -> None:
         """Serve until a stage stops, and raise its error if it failed."""
-        while not any(stream.awaitTermination(1) for stream in list(self._streams.values())):
-            self._start_answering_once_ready()
+        await_first_to_end(self._running_streams)
 
     def answers(self) -> DataFrame:
         return read_answers(Snapshot.latest(self.spark, self.answers_location))
 
-    def _start_answering_once_ready(self) -> bool:
+    def _running_streams(self) -> list[StreamingQuery]:
+        self._start_answering_once_ready()
+        return list(self._streams.values())
+
+    def _start_answering_once_ready(self) -> None:
         if "answer" not in self._streams and self.models.snapshot().has(MODEL):
             pace = Pace(self.intervals.answer)
             self._streams["answer"] = start_answering(
                 self.spark, self.inbox, self.forecasts_location, self.answers_location, pace, self.models
             )
-        return "answer" in self._streams

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.joins import matching
 from orderloom.schemas import BIGINT, BOOLEAN, schema
 from orderloom.session import concurrently, no_rows, shuffle_partitions, unique_name
 from orderloom.sources.storage import Storage, unglob
@@ -121,16 +122,24 @@ class Snapshot:
             return False
         return entry.size is None or entry.size == Storage(self.spark, self.location).size(entry.folders[0])
 
-    def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
-        """The rows of a table. A table that is absent is an error, unless ``or_empty`` gives its schema."""
+    def read(self, name: str, or_empty: StructType | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. A table that is absent is an error, unless ``or_empty`` gives its schema.
+
+        ``keys`` has some of the table's columns and picks the rows with those values. That happens
+        before upserts are applied, so that looking up a small batch does not shuffle a large table.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else matching(rows, keys, keys.columns)
+
         if or_empty is not None and not self.has(name):
             return no_rows(self.spark, or_empty)
         entry = self._entry(name)
-        rows = self._scan(entry.folders, StructType.fromJson(entry.schema))
+        rows = picked(self._scan(entry.folders, StructType.fromJson(entry.schema)))
         if not entry.upserts:
             return rows
         untouched = rows.join(self._scan(entry.upserts, rows.schema), entry.key, "anti").select(rows.columns)
-        return untouched.union(self._newest_upserts(entry).where("NOT _removed").select(rows.columns))
+        return untouched.union(picked(self._newest_upserts(entry)).where("NOT _removed").select(rows.columns))
 
     def ever_written(self, name: str, columns: StructType) -> DataFrame:
         """A table's rows along with those that upserts have superseded, which takes no join to read."""

@@ -13,6 +13,7 @@ from orderloom.operators.constraints import (
     highest,
     required,
     satisfies,
+    taken_keys,
     with_defaults,
     with_next_ids,
     with_parent_flag,
@@ -57,7 +58,7 @@ def _append_checked(store: Snapshot, calls: DataFrame, table: str, refusal: Colu
         return store
     known = {
         "customer": read_table(store, CUSTOMERS).select("id"),
-        "product": read_table(store, ORDERS).select("product_id").distinct(),
+        "product": taken_keys(read_table(store, ORDERS), calls, ["product_id"]),
     }
     for parent, keys in known.items():
         calls = with_parent_flag(calls, f"has_{parent}", f"{parent}_id", keys, row_id="seq")

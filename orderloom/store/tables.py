@@ -54,9 +54,9 @@ SCHEMAS = {
 }
 
 
-def read_table(store: Snapshot, name: str) -> DataFrame:
-    """A store table; one that has not been written yet is empty."""
-    return store.read(name, or_empty=SCHEMAS[name])
+def read_table(store: Snapshot, name: str, keys: DataFrame | None = None) -> DataFrame:
+    """A store table, or just its rows with the given ``keys``. One that has not been written yet is empty."""
+    return store.read(name, or_empty=SCHEMAS[name], keys=keys)
 
 
 def adopt_store(spark: SparkSession, data_dir: str, location: str) -> Snapshot:

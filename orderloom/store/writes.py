@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import highest, taken_keys, with_key_clash, with_next_ids
-from orderloom.operators.joins import matching, salted_lookup, unseen
+from orderloom.operators.joins import broadcast_if_small, salted_lookup, unseen
 from orderloom.operators.merge import stack
 from orderloom.schemas import BIGINT, STORE_CALLS, TEXT, schema
 from orderloom.session import checkpoint, no_rows
@@ -50,17 +50,18 @@ def apply_store_calls(spark: SparkSession, calls: DataFrame, location: str, uniq
         customers = _with_ids(_check_customers(by_op[ADD_CUSTOMER], store, unique_by), store, CUSTOMERS)
         writes[CUSTOMERS] = Append(_new_rows(customers, CUSTOMERS))
     if ADD_ORDER in by_op:
-        linked = _link(by_op[ADD_ORDER], "customer", read_table(store, CUSTOMERS), customers)
+        linked = _link(by_op[ADD_ORDER], "customer", _stored_ids(store, CUSTOMERS), customers)
         orders = _with_ids(linked, store, ORDERS)
         writes[ORDERS] = Append(_new_rows(orders.withColumn("customer_id", F.col("parent_id")), ORDERS))
     if ADD_DELIVERY in by_op:
-        linked = _link(by_op[ADD_DELIVERY], "order", read_table(store, ORDERS), orders)
+        linked = _link(by_op[ADD_DELIVERY], "order", _stored_ids(store, ORDERS), orders)
         deliveries = _with_ids(linked, store, DELIVERIES)
     if UPDATE_STATUS in by_op:
-        linked = _link(by_op[UPDATE_STATUS], "delivery", read_table(store, DELIVERIES), deliveries)
+        linked = _link(by_op[UPDATE_STATUS], "delivery", _stored_ids(store, DELIVERIES), deliveries)
         updates = checkpoint(linked.withColumnRenamed("parent_id", "row_id"))
     if ADD_DELIVERY in by_op or UPDATE_STATUS in by_op:
-        named = matching(read_table(store, DELIVERIES), calls.select(F.col("delivery_id").alias("id")), ["id"])
+        updated_ids = broadcast_if_small(updates.selectExpr("row_id AS id").distinct())
+        named = read_table(store, DELIVERIES, keys=updated_ids)
         added = _new_rows(deliveries.withColumn("order_id", F.col("parent_id")), DELIVERIES)
         writes[DELIVERIES] = Upsert(_with_latest_status(named.unionByName(added), updates), ["id"])
 
@@ -77,6 +78,11 @@ def _check_customers(calls: DataFrame, store: Snapshot, unique_by: Sequence[str]
     return checked.withColumn("reason", F.when(F.col("clash").isNotNull(), "duplicate_customer"))
 
 
+def _stored_ids(store: Snapshot, table: str) -> DataFrame:
+    """Each row's ``id`` and ``seq``, which never change. A row that has been updated appears more than once."""
+    return store.ever_written(table, schema(id=BIGINT, seq=BIGINT))
+
+
 def _link(calls: DataFrame, parent: str, stored: DataFrame, added: DataFrame) -> DataFrame:
     """Find each call's ``parent_id`` among the stored rows and those that calls of this batch have added."""
     by_call = stored.select("seq", "id").union(added.select("seq", "row_id")).dropna()
@@ -97,7 +103,7 @@ def _link(calls: DataFrame, parent: str, stored: DataFrame, added: DataFrame) ->
 
 
 def _with_ids(calls: DataFrame, store: Snapshot, table: str) -> DataFrame:
-    last_id = highest(store.ever_written(table, SCHEMAS[table]), "id")
+    last_id = highest(_stored_ids(store, table), "id")
     return with_next_ids(calls, "row_id", last_id, accepted=F.col("reason").isNull())
 
 

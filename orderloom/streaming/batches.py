@@ -7,7 +7,8 @@ and batches keep adaptive execution, which Spark turns off for stateful streams.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,13 @@ def for_each_batch(
     return writer.trigger(processingTime=f"{round(pace.every_seconds * 1000)} milliseconds").start()
 
 
+def await_first_to_end(streams: Callable[[], Iterable[StreamingQuery]]) -> None:
+    """Wait until one of the streams ends, and raise its error if it failed. Unlike Spark's wait, Ctrl-C ends this."""
+    while not (ended := [stream for stream in streams() if not stream.isActive]):
+        time.sleep(0.5)
+    ended[0].awaitTermination()
+
+
 def commit_each_batch(
     stream: DataFrame,
     location: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.constraints import with_parent_flag
-from orderloom.operators.joins import matching, unseen
+from orderloom.operators.joins import unseen
 from orderloom.schemas import BIGINT, STORE_CALLS, schema
 from orderloom.session import checkpoint
 from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert, Write
@@ -56,7 +56,7 @@ def start_customer_spend(
 
 def _count_orders(batch: DataFrame, report: Snapshot) -> dict[str, Write]:
     orders = checkpoint(unseen(batch, report.read(COUNTED_CALLS, or_empty=schema(seq=BIGINT)), "seq"))
-    before = checkpoint(matching(report.read(SPEND), orders, ["customer_id"]))
+    before = checkpoint(report.read(SPEND, keys=orders.select("customer_id")))
     checked = checkpoint(with_parent_flag(orders, "known", "customer_id", before.select("customer_id"), row_id="seq"))
     added = _spend_columns(order_totals(checked.where("known")), new_orders=F.col("number_of_orders"))
     after = before.union(added).groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in before.columns[1:]))

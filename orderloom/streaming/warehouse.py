@@ -1,4 +1,7 @@
-"""Streams of warehouse calls and of newly loaded facts."""
+"""Streams of warehouse calls and of newly loaded facts.
+
+Each batch of facts looks the dimensions up anew, and so finds the versions opened since the stream began.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from orderloom.streaming.batches import Pace, arriving_rows, commit_each_batch,
 from orderloom.warehouse.load import apply_warehouse_calls
 from orderloom.warehouse.reports import TOTAL, city_totals, merge_city_totals
 from orderloom.warehouse.summary import SUMMARY, upsert_documents
-from orderloom.warehouse.tables import Star, read_star
+from orderloom.warehouse.tables import CUSTOMER
 
 CITY_TOTALS = "city_totals"
 CITY_TOTALS_COLUMNS = schema(city=TEXT, order_count=BIGINT, total_amount=TOTAL, last_loaded_at=TIME)
@@ -43,7 +46,7 @@ def start_summary_sync(
     """Upsert a document into the summary for every fact that arrives."""
 
     def writes_for(facts: DataFrame, summary: Snapshot) -> dict[str, Write]:
-        return {SUMMARY: upsert_documents(summary, _with_dimensions(facts, warehouse_location))}
+        return {SUMMARY: upsert_documents(summary, facts, Snapshot.latest(facts.sparkSession, warehouse_location))}
 
     return commit_each_batch(arriving_rows(spark, inbox, FACT_ORDERS, pace), location, SUMMARY, pace, writes_for)
 
@@ -54,13 +57,9 @@ def start_city_totals(
     """Keep order count and revenue per city current as facts arrive."""
 
     def writes_for(facts: DataFrame, report: Snapshot) -> dict[str, Write]:
-        added = city_totals(facts, _with_dimensions(facts, warehouse_location).customers)
+        warehouse = Snapshot.latest(facts.sparkSession, warehouse_location)
+        added = city_totals(facts, warehouse.read(CUSTOMER.table, keys=facts.selectExpr("customer_dim_id AS id")))
         return {CITY_TOTALS: Replace(merge_city_totals(added.union(read_city_totals(report))))}
 
     facts = arriving_rows(spark, inbox, FACT_ORDERS, pace).select("customer_dim_id", "amount", "loaded_at")
     return commit_each_batch(facts, location, CITY_TOTALS, pace, writes_for)
-
-
-def _with_dimensions(facts: DataFrame, warehouse_location: str) -> Star:
-    """The dimensions are looked up for each batch, so that facts find the versions opened since the start."""
-    return read_star(Snapshot.latest(facts.sparkSession, warehouse_location))._replace(facts=facts)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import time_literal
-from orderloom.operators.joins import matching
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.merge import upsert
 from orderloom.schemas import ORDER_DOCUMENT, SUMMARY_DOCS
 from orderloom.sources.formats import read_json_lines, write_json_lines
 from orderloom.sources.inputs import attach_inputs
 from orderloom.sources.jdbc import Database
 from orderloom.sources.snapshots import Export, Replace, Snapshot, Upsert
-from orderloom.warehouse.tables import CUSTOMER, FACTS, PRODUCT, Star, read_star
+from orderloom.warehouse.tables import CUSTOMER, FACTS, PRODUCT, Star, read_star, star_around
 
 SUMMARY = "summary_docs"
 DOCUMENTS = "order_documents"
@@ -60,11 +60,11 @@ def read_summary(summary: Snapshot) -> DataFrame:
     return summary.read(SUMMARY, or_empty=SUMMARY_DOCS)
 
 
-def upsert_documents(summary: Snapshot, star: Star) -> Upsert:
-    """The write that brings the documents of a few facts into the summary and keeps their stored notes."""
-    noted = read_summary(summary).where("note IS NOT NULL").select("order_id", "note")
-    notes = matching(noted, star.facts, ["order_id"])
-    return Upsert(order_documents(star).join(notes, "order_id", "left"), ["order_id"])
+def upsert_documents(summary: Snapshot, facts: DataFrame, warehouse: Snapshot) -> Upsert:
+    """The write that brings the documents of a batch of facts into the summary and keeps their stored notes."""
+    stored = summary.read(SUMMARY, or_empty=SUMMARY_DOCS, keys=facts.select("order_id"))
+    notes = stored.where("note IS NOT NULL").select("order_id", "note")
+    return Upsert(order_documents(star_around(facts, warehouse)).join(notes, "order_id", "left"), ["order_id"])
 
 
 def sync_summary(spark: SparkSession, warehouse_location: str, location: str, full: bool = False) -> Snapshot:
@@ -77,17 +77,18 @@ def sync_summary(spark: SparkSession, warehouse_location: str, location: str, fu
     warehouse, summary = Snapshot.latest(spark, warehouse_location), Snapshot.latest(spark, location)
     star = read_star(warehouse)
     mark = None if full else summary.state.get(SYNCED_UNTIL)
+    facts = star.facts
+    if mark is not None:
+        is_new = F.col("loaded_at") > time_literal(datetime.fromisoformat(mark))
+        facts = facts.where(is_new | (F.col("commit_no") > summary.state.get(SYNCED_COMMIT, 0)))
+    newest = facts.agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return summary if summary.has(SUMMARY) else summary.commit({SUMMARY: Replace(read_summary(summary))})
+
     if mark is None:
         write = Replace(upsert(read_summary(summary), order_documents(star), ["order_id"]))
     else:
-        is_new = F.col("loaded_at") > time_literal(datetime.fromisoformat(mark))
-        is_new |= F.col("commit_no") > summary.state.get(SYNCED_COMMIT, 0)
-        star = star._replace(facts=star.facts.where(is_new))
-        write = upsert_documents(summary, star)
-
-    newest = star.facts.agg(F.max("loaded_at")).first()[0]
-    if newest is None:
-        return summary if summary.has(SUMMARY) else summary.commit({SUMMARY: write})
+        write = upsert_documents(summary, broadcast_if_small(facts), warehouse)
     progress = {SYNCED_UNTIL: max(newest.isoformat(), mark or ""), SYNCED_COMMIT: warehouse.version}
     return summary.commit({SUMMARY: write}, **progress)
 

@@ -81,9 +81,9 @@ class Star(NamedTuple):
         return [(CUSTOMER, self.customers), (PRODUCT, self.products)]
 
 
-def read_table(warehouse: Snapshot, name: str) -> DataFrame:
-    """A warehouse table; one that has not been written yet is empty."""
-    return warehouse.read(name, or_empty=SCHEMAS[name])
+def read_table(warehouse: Snapshot, name: str, keys: DataFrame | None = None) -> DataFrame:
+    """A warehouse table, or just its rows with the given ``keys``. One that has not been written yet is empty."""
+    return warehouse.read(name, or_empty=SCHEMAS[name], keys=keys)
 
 
 def read_star(warehouse: Snapshot) -> Star:
@@ -92,6 +92,12 @@ def read_star(warehouse: Snapshot) -> Star:
     return Star(*(read_table(warehouse, name) for name in STAR_TABLES))
 
 
+def star_around(facts: DataFrame, warehouse: Snapshot) -> Star:
+    """A batch of facts with just the versions that they are pinned to."""
+    pinned = {each.table: facts.select(each.fact_column).toDF("id") for each in DIMENSIONS}
+    return Star(facts, *(warehouse.read(table, keys=ids) for table, ids in pinned.items()))
+
+
 def adopt_warehouse(spark: SparkSession, data_dir: str, location: str) -> Snapshot:
     """Start a warehouse from the facts and dimensions in a data folder, without copying them."""
     return attach_inputs(spark, data_dir, location, {name: SCHEMAS[name] for name in STAR_TABLES})

@@ -102,10 +102,11 @@ def test_a_join_to_an_aggregate_lets_spark_split_the_hot_key(spark):
         assert "skew=true" in plan_of(joined)
 
 
-def test_only_a_side_within_the_limit_is_broadcast(spark):
+def test_only_a_side_within_the_limit_is_broadcast(spark, monkeypatch):
     rows, side = spark.range(1000), spark.range(100)
     assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(side), "id"))
-    too_large = rows.join(broadcast_if_small(side, limit_bytes=100), "id")
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_LIMIT_BYTES", 100)
+    too_large = rows.join(broadcast_if_small(side), "id")
     assert "Broadcast" not in plan_of(too_large) and too_large.count() == 100
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from orderloom.demand.queries import demand_cells
 from orderloom.listings.queries import most_ordered_products
 from orderloom.operators.constraints import with_key_clash
-from orderloom.operators.joins import salted_lookup
+from orderloom.operators.joins import broadcast_if_small, salted_lookup
 from orderloom.operators.numbering import with_position
 from orderloom.operators.timelines import Timelines
-from orderloom.sources.snapshots import Append, Snapshot
+from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert
 from orderloom.store import queries as store
 from orderloom.warehouse import queries as warehouse
 from tests.support import assert_same_rows, data_folder, plan_of
@@ -67,6 +67,15 @@ def test_top_rows_need_no_full_sort(spark, data_dir, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_few_keys_are_picked_from_an_upserted_table_before_anything_is_shuffled(spark, location, hot_rows):
+    stored = Snapshot.latest(spark, location).commit({"t": Replace(hot_rows)})
+    stored = stored.commit({"t": Upsert(hot_rows.where("seq > 1").withColumn("key", F.lit(-1)), ["seq"])})
+    picked = stored.read("t", keys=broadcast_if_small(spark.range(3).toDF("seq")))
+    above_scan = plan_of(picked).split("FileScan")[0]
+    assert above_scan.rindex("BroadcastHashJoin") > above_scan.rindex("Exchange hashpartitioning")
+    assert_same_rows(picked, [(0, 0), (1, 1), (-1, 2)])
+
+
 def test_no_task_gets_the_whole_hot_key(spark, hot_rows):
     versions = spark.range(0, ROWS, 100).selectExpr("0L AS key", "id AS seq", "id AS version")
     known = spark.range(10).selectExpr("id AS key", "true AS known")

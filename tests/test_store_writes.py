@@ -98,6 +98,14 @@ def test_a_later_batch_finds_the_rows_that_an_earlier_one_added_to_an_empty_stor
     assert_store_equals(store, expected)
 
 
+def test_a_chain_of_calls_may_come_one_call_per_batch(spark, location):
+    for seq, op in enumerate([*WRITE_OPS, WRITE_OPS[-1]]):
+        call = {"seq": seq, "op": op, "parent_seq": min(seq - 1, 2), "status": f"set by {seq}"}
+        store = apply_store_calls(spark, table(spark, STORE_CALLS, [call]), location)
+    assert rows_of(store.read(DELIVERIES), "id", "order_id", "status") == [(1, 1, "set by 4")]
+    assert rows_of(store.read(ANSWERS), "accepted") == [(True,)] * 5
+
+
 def test_a_stop_applies_nothing_and_a_rerun_nothing_twice(spark, location):
     before, calls = new_store(spark, location, stored_rows()), random_calls(seed=5, count=40)
     with stop_before_commit():
