@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
@@ -36,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     function, master, output, shown = (options.pop(name) for name in ("function", "master", "output", "show"))
     settings = {name: value for name, _, value in (pair.partition("=") for pair in options.pop("conf"))}
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         result = function(build_session(master, settings), **options)
         if isinstance(result, StreamingQuery):

@@ -11,6 +11,7 @@ A location has one writer at a time; a commit on top of an outdated snapshot is
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -24,6 +25,8 @@ from orderloom.schemas import BIGINT, BOOLEAN, schema
 from orderloom.session import concurrently, no_rows, shuffle_partitions, unique_name
 from orderloom.sources.storage import Storage, unglob
 
+log = logging.getLogger(__name__)
+
 COMMITS = "commits"
 
 # This many folders that appends or upserts have left are merged into one, so that reads stay cheap.
@@ -166,6 +169,7 @@ class Snapshot:
         storage, draft = Storage(self.spark, self.location), f"{self.location}/{COMMITS}/{unique_name('_draft')}"
         storage.write_text(draft, json.dumps({"version": after.version, "state": after.state, "tables": tables}))
         storage.move(draft, f"{self.location}/{COMMITS}/{after.version:012d}.json")
+        log.info("version %d of %s: %s", after.version, self.location, ", ".join([*writes, *state]))
         return after
 
     def compact(self) -> Snapshot:

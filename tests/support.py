@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -101,6 +102,22 @@ def stop_before_commit() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Run ``check`` on the parameters of each selected test that uses this fixture, a few at a time.
+
+    One small query keeps few cores busy. Each test waits for its own result, found by its name.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

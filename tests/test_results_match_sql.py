@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, started_ahead
 
 PACKAGES = ("store", "warehouse", "demand", "forecast", "streaming", "listings")
 
@@ -17,7 +17,16 @@ def stated_queries():
                 yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    def compare(query, statement):
+        data_dir = data_folder("sf0.01")
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+    with started_ahead(request, compare) as running:
+        yield running
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(spark, query, statement):
-    data_dir = data_folder("sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(request, comparisons, query, statement):
+    comparisons[request.node.name].result()
