@@ -24,6 +24,9 @@ DAY = r"[0-9]{1,9}"
 ANY_FOLDER = r"[^/]+/[^/]+\.csv"
 DAY_FOLDER = rf"{DAY}/[^/]+\.csv"
 
+# Any number of '0' fields, one other field, and a comma. Taking zeros four at a time first is merely faster.
+_RUN = r"((?:0,0,0,0,)*+(?:0,)*+[^,]*+),"
+
 # The types that a column can be inferred to have, narrowest first, and the values that each allows.
 INFERRED_TYPES = {"integer": r"\A-?[0-9]+\z", "fractional": r"\A-?[0-9]+\.[0-9]+\z", "text": ""}
 
@@ -139,10 +142,10 @@ def _split_line(lines: DataFrame) -> DataFrame:
 
     An empty field is added at the end, so that the last zeros end in a run too; its position is the width.
     """
-    zeros = "(octet_length(run) - octet_length(substring_index(run, ',', -1))) DIV 2"
-    step = f"(ends, run) -> array_append(ends, element_at(ends, -1) + int({zeros}) + 1)"
+    run_length = "find_in_set(substring_index(run, ',', -1), run)"
+    step = f"(ends, run) -> array_append(ends, element_at(ends, -1) + {run_length})"
     return (
-        lines.withColumn("runs", F.expr("regexp_extract_all(line_text || ',,', '((?:0,)*+[^,]*+),')"))
+        lines.withColumn("runs", F.regexp_extract_all(F.concat("line_text", F.lit(",,")), F.lit(_RUN)))
         .withColumn("ends", F.expr(f"aggregate(runs, array(-1), {step})"))
         .withColumn("texts", F.expr("transform(slice(runs, 1, size(runs) - 1), run -> substring_index(run, ',', -1))"))
         .withColumn("width", F.element_at("ends", -1))
@@ -174,7 +177,9 @@ def _all_fields(fields: Column, width: Column) -> Column:
 
 
 def _count(text: Column) -> Column:
-    return parse_strictly(text, INT)
+    """Nearly every count is a single digit, which needs no regular expression."""
+    digit = F.ascii(text) - ord("0")
+    return F.when((F.octet_length(text) == 1) & digit.between(0, 9), digit).otherwise(parse_strictly(text, INT))
 
 
 def _is_category(name: Column) -> Column:
@@ -183,7 +188,8 @@ def _is_category(name: Column) -> Column:
 
 def _with_slots(lines: DataFrame) -> DataFrame:
     positions = {"day_of_week": "weekday_at", "hour_of_day": "hour_at"}
-    return lines.withColumns({name: _count(_field(F.col("fields"), F.col(at))) for name, at in positions.items()})
+    texts = lines.withColumns({name: _field(F.col("fields"), F.col(at)) for name, at in positions.items()})
+    return texts.withColumns({name: _count(F.col(name)) for name in positions})
 
 
 def _category_counts() -> Column:
