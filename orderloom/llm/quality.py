@@ -182,21 +182,30 @@ def _with_cutoffs(rows: DataFrame, name: str, calibration: DataFrame, stratum: s
 
 
 def _propose(examples: DataFrame) -> list[dict[str, float]]:
-    """Per rung, each rule's most profitable cutoff. Only a histogram of fixed size is collected."""
-    steps = F.array([F.ceil(share(F.struct(*COUNTS)) * GRID) for share in RULES.values()])
-    cells = examples.select("good", F.posexplode(steps)).groupBy("pos", "good", "col").count()
-    histograms = np.zeros((len(RULES), 2, GRID + 1), np.int64)
-    for rule, good, step, count in cells.collect():
-        histograms[rule, int(good), step] = count
-    above = histograms.sum(axis=2, keepdims=True) - histograms.cumsum(axis=2)
+    """Per rung, keep adding the rule and cutoff that pay best on the examples which the rung still lets through.
 
+    A rule that only catches what others catch too is thus left out. Only histograms of fixed size are collected.
+    """
+    counts = F.struct(*COUNTS)
+    steps = F.array([F.ceil(share(counts) * GRID) for share in RULES.values()])
     ladder: list[dict[str, float]] = [{} for _ in LADDER]
-    for rung, price in zip(ladder, LADDER):
-        for rule, (caught, lost) in zip(RULES, above):
-            profit = caught - price * lost
+    for _ in RULES:
+        passed = [F.when(F.size(_broken_rules(counts, _as_map(rung))) == 0, at) for at, rung in enumerate(ladder)]
+        still_open = examples.withColumn("rung", F.explode(F.array_compact(F.array(passed))))
+        cells = still_open.select("rung", "good", F.posexplode(steps)).groupBy("rung", "good", "pos", "col").count()
+        histograms = np.zeros((len(LADDER), 2, len(RULES), GRID + 1), np.int64)
+        for at, good, rule, step, count in cells.collect():
+            histograms[at, int(good), rule, step] = count
+        caught, lost = np.moveaxis(histograms.sum(axis=3, keepdims=True) - histograms.cumsum(axis=3), 1, 0)
+        # One good document more than was seen is charged, so that a few stray bad ones do not justify a rule.
+        profits = caught - np.reshape(LADDER, (-1, 1, 1)) * (lost + 1)
+        if profits.max() <= 0:
+            break
+        for rung, profit in zip(ladder, profits):
             if profit.max() > 0:
-                best = np.flatnonzero(profit == profit.max())
-                rung[rule] = int(best[len(best) // 2]) / GRID  # the middle of a gap leaves a margin on both sides
+                rule = profit.max(axis=1).argmax()
+                best = np.flatnonzero(profit[rule] == profit.max())
+                rung[list(RULES)[rule]] = int(best[len(best) // 2]) / GRID  # a gap's middle has a margin on both sides
     return ladder
 
 

@@ -20,8 +20,8 @@ def overlaps(spark, texts, items, **options):
 
 
 def test_hits_ignore_case_and_punctuation_and_never_span_two_documents(spark):
-    texts = ["So: WHAT is the sum of two and\nthree -- if nobody?", "what is the sum of two and three if", "nobody blue"]
-    assert overlaps(spark, [*texts, "whale, a blue_whale"], ITEMS) == [
+    texts = ["So: WHAT is the sum of two and\nthree -- if nobody?", "what is the sum of two and three if"]
+    assert overlaps(spark, [*texts, "nobody blue", "whale, a blue_whale"], ITEMS) == [
         (11, list(range(1, 11)), ["10", "9"]),
         (9, [], []),
         (2, [], []),
