@@ -110,7 +110,7 @@ def _count_ngrams(
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in slices(texts):
                 for _, _, buckets in _sparse_ngrams(texts[rows], max_order, bucket_bits):
-                    np.add.at(totals[language], buckets.ravel(), 1)
+                    totals[language] += np.bincount(buckets.ravel(), minlength=1 << bucket_bits)
     for language, counts in totals.items():
         seen = np.flatnonzero(counts).astype(np.int32)
         number = np.full_like(seen, languages.index(language))
