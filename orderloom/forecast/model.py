@@ -10,13 +10,15 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.demand.baskets import CELL
-from orderloom.demand.totals import DEMAND, preferred_totals, read_demand
+from orderloom.demand.layout import DEMAND
+from orderloom.demand.totals import preferred_totals, read_demand
 from orderloom.session import checkpoint
 from orderloom.sources.snapshots import Export, Snapshot
 
@@ -82,25 +84,23 @@ def fit_encoding(cells: DataFrame) -> PipelineModel:
 
 
 def fit_forest(cells: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    """Fit encoding and forest on all ``cells``. The same cells give the same model on any cluster."""
+    """Fit encoding and forest on all ``cells``, each once. The same cells give the same model on any cluster."""
     frequencies = _category_frequencies(cells)
     if not frequencies:
         raise ValueError("there is no demand to learn from")
-    encoding, cell_count = _encoding(frequencies), sum(frequencies.values())
-    bins = max(MIN_BINS, len(frequencies) + 1)
-    if cell_count < bins:
-        # A tree refuses to have more bins than rows, and predicts 0 if its sample happens to be empty.
-        cells = cells.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(bins // cell_count))))
     # Bagging draws per partition and row, so both are fixed by the data alone.
-    arranged = cells.repartition(1 + cell_count // CELLS_PER_PARTITION, *CELL).sortWithinPartitions(CELL)
-    forest = RandomForestRegressor(
+    partitions = 1 + sum(frequencies.values()) // CELLS_PER_PARTITION
+    arranged = checkpoint(cells.repartition(partitions, *CELL).sortWithinPartitions(CELL))
+    regressor = RandomForestRegressor(
         labelCol="items_count",
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
-        maxBins=bins,
+        maxBins=max(MIN_BINS, len(frequencies) + 1),
         seed=settings.seed,
     )
-    return PipelineModel([*encoding.stages, forest.fit(encoding.transform(checkpoint(arranged)))])
+    # A tree refuses more categories than it has rows, so the fit is not told of the index for the unseen.
+    forest = regressor.fit(_encoding(frequencies, unseen="error").transform(arranged))
+    return PipelineModel([*_encoding(frequencies).stages, forest, _within_labels(forest, arranged)])
 
 
 def predict(model: PipelineModel, questions: DataFrame, name: str = "prediction") -> DataFrame:
@@ -128,8 +128,20 @@ def _category_frequencies(cells: DataFrame) -> dict[str, int]:
     return dict(cells_per_category(cells).collect())
 
 
-def _encoding(frequencies: dict[str, int]) -> PipelineModel:
+def _within_labels(forest: RandomForestRegressionModel, cells: DataFrame) -> SQLTransformer:
+    """The step that keeps predictions between the smallest and largest sum.
+
+    A tree whose sample happened to be empty answers 0, which no sum is. It is left out of the average.
+    """
+    lowest, highest = cells.agg(F.min("items_count"), F.max("items_count")).first()
+    informed = sum(tree.depth > 0 or tree.predict(Vectors.zeros(len(CELL))) != 0 for tree in forest.trees)
+    average = f"prediction * ({forest.getNumTrees} / {max(informed, 1)})"
+    clamped = f"least(greatest({average}, {lowest}), {highest})"
+    return SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {clamped} AS prediction FROM __THIS__")
+
+
+def _encoding(frequencies: dict[str, int], unseen: str = "keep") -> PipelineModel:
     labels = sorted(frequencies, key=lambda category: (-frequencies[category], category))
-    indexer = StringIndexerModel.from_labels(labels, "category", "category_index", handleInvalid="keep")
+    indexer = StringIndexerModel.from_labels(labels, "category", "category_index", handleInvalid=unseen)
     assembler = VectorAssembler(inputCols=["day_of_week", "hour_of_day", "category_index"], outputCol="features")
     return PipelineModel([indexer, assembler])
