@@ -2,7 +2,20 @@
 
 import sys
 
-from orderloom.cli import main
+from orderloom.demand.layout import is_up_to_date
+
+
+def main() -> int:
+    """Run one command. An idle poll of local folders ends before Spark is even imported."""
+    match sys.argv[1:]:
+        case ["demand-ingest", raw_dir, location] if is_up_to_date(raw_dir, location):
+            print("no new day folders")
+            return 0
+
+    from orderloom import cli
+
+    return cli.main()
+
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -45,6 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             await_first_to_end(lambda: [result])
         elif isinstance(result, Snapshot):
             print(describe(result))
+        elif isinstance(result, str):
+            print(result)
         elif isinstance(result, DataFrame) and output:
             result.write.parquet(output)
         elif isinstance(result, DataFrame):

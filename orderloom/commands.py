@@ -21,22 +21,29 @@ from orderloom.forecast.publish import publish_forecasts, read_forecasts
 from orderloom.forecast.serve import answer_with_fallback, distinct_requests, look_up
 from orderloom.plans.calls_to_summary import carry_calls_to_summary
 from orderloom.plans.demand_service import DemandService, Intervals
+from orderloom.plans.split_to_demand import split_and_publish
 from orderloom.schemas import FORECAST_REQUESTS, STORE_CALLS, WAREHOUSE_CALLS
 from orderloom.sources.archive import archived_lines, restore_files
 from orderloom.sources.formats import read_records
-from orderloom.sources.inputs import register_views
+from orderloom.sources.inputs import read_input, register_views
 from orderloom.sources.jdbc import Database
 from orderloom.sources.snapshots import Snapshot
 from orderloom.store.csv_load import count_rejected_lines, load_store
 from orderloom.store.database import append_new_customers
 from orderloom.store.engagement import add_cart_items, add_reviews
+from orderloom.store.migration import REFERENCES, migrate_store
 from orderloom.store.tables import adopt_store
 from orderloom.store.writes import apply_store_calls
 from orderloom.streaming.batches import Pace
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
 from orderloom.streaming.forecast import start_answering, start_publishing, start_retraining
 from orderloom.streaming.store import start_customer_spend, start_store_calls
-from orderloom.streaming.warehouse import start_city_totals, start_summary_sync, start_warehouse_calls
+from orderloom.streaming.warehouse import (
+    start_city_totals,
+    start_summary_follower,
+    start_summary_sync,
+    start_warehouse_calls,
+)
 from orderloom.warehouse.load import apply_warehouse_calls
 from orderloom.warehouse.summary import adopt_summary, export_documents, extract_orders, sync_summary
 from orderloom.warehouse.tables import adopt_warehouse
@@ -49,6 +56,11 @@ def store_adopt(spark: SparkSession, data_dir: str, store: str) -> Snapshot:
     return adopt_store(spark, data_dir, store)
 
 
+def store_migrate(spark: SparkSession, data_dir: str, store: str) -> Snapshot:
+    """Replace a store's tables by the rows of a data folder that keep to their keys and references."""
+    return migrate_store(spark, {name: read_input(spark, data_dir, name) for name in REFERENCES}, store)
+
+
 def store_load(spark: SparkSession, csv_dir: str, store: str) -> int:
     """Replace a store's tables by three CSV files. Exits with 3 if any line failed."""
     failures = count_rejected_lines(load_store(spark, csv_dir, store))
@@ -103,16 +115,21 @@ def summary_sync(spark: SparkSession, warehouse: str, summary: str, full: bool =
     return sync_summary(spark, warehouse, summary, full)
 
 
-def summary_export(spark: SparkSession, warehouse: str, location: str) -> Snapshot:
+def summary_export(spark: SparkSession, warehouse: str, location: str) -> str:
     """Export a warehouse's orders as JSON lines."""
     return export_documents(spark, warehouse, location)
 
 
-def baskets_split(spark: SparkSession, baskets: str, location: str) -> Snapshot:
+def baskets_split(spark: SparkSession, baskets: str, location: str) -> str:
     """Split baskets, in Parquet or a CSV file, into one folder of CSV files per weekday."""
     return split_by_weekday(spark, read_baskets(spark, baskets, as_written=True), location)
 
 
+def baskets_publish(spark: SparkSession, baskets: str, location: str, first_run_up_to: int = 3) -> DataFrame:
+    """Split baskets by weekday, run the full and the incremental demand job on that, and publish their CSV files."""
+    return split_and_publish(spark, read_baskets(spark, baskets), location, first_run_up_to)
+
+
 def demand_full(spark: SparkSession, baskets: str, demand: str) -> Snapshot:
     """Rebuild the demand table from baskets in Parquet or a CSV file."""
     return totals.rebuild_from_baskets(spark, read_baskets(spark, baskets), demand)
@@ -130,6 +147,11 @@ def demand_ingest(spark: SparkSession, raw_dir: str, demand: str, recount: bool
     return incremental.ingest_new_days(spark, raw_dir, demand)
 
 
+def demand_publish(spark: SparkSession, demand: str) -> Snapshot:
+    """Bring the demand table's CSV file up to date, as after a stream."""
+    return totals.publish_demand(totals.preferred_totals(spark, [demand]))
+
+
 def model_train(
     spark: SparkSession,
     models: str,
@@ -180,10 +202,17 @@ def stream_spend(
 
 
 def stream_warehouse(
-    spark: SparkSession, inbox: str, warehouse: str, every: float = 4, once: bool = False
+    spark: SparkSession, inbox: str, warehouse: str, summary: str | None = None, every: float = 4, once: bool = False
 ) -> StreamingQuery:
-    """Apply warehouse calls as they arrive."""
-    return start_warehouse_calls(spark, inbox, warehouse, _pace(every, once))
+    """Apply warehouse calls as they arrive, and carry them on to a summary if one is given."""
+    return start_warehouse_calls(spark, inbox, warehouse, _pace(every, once), summary_location=summary)
+
+
+def stream_follow(
+    spark: SparkSession, warehouse: str, summary: str, every: float = 4, once: bool = False
+) -> StreamingQuery:
+    """Keep a summary in step with a warehouse that other jobs write."""
+    return start_summary_follower(spark, warehouse, summary, _pace(every, once))
 
 
 def stream_summary(
@@ -201,17 +230,24 @@ def stream_cities(
 
 
 def stream_baskets(
-    spark: SparkSession, inbox: str, columns_from: str, demand: str, every: float = 4, once: bool = False
+    spark: SparkSession,
+    inbox: str,
+    columns_from: str,
+    demand: str,
+    every: float = 4,
+    once: bool = False,
+    publish_csv: bool = False,
 ) -> StreamingQuery:
     """Keep the demand table current as baskets arrive that have the columns of a given basket file."""
-    return start_basket_demand(spark, inbox, read_baskets(spark, columns_from).schema, demand, _pace(every, once))
+    columns = read_baskets(spark, columns_from).schema
+    return start_basket_demand(spark, inbox, columns, demand, _pace(every, once), publish_csv)
 
 
 def stream_files(
-    spark: SparkSession, raw_dir: str, demand: str, every: float = 4, once: bool = False
+    spark: SparkSession, raw_dir: str, demand: str, every: float = 4, once: bool = False, publish_csv: bool = False
 ) -> StreamingQuery:
     """Keep the demand table current as raw files land in day folders."""
-    return start_file_demand(spark, raw_dir, demand, _pace(every, once))
+    return start_file_demand(spark, raw_dir, demand, _pace(every, once), publish_csv)
 
 
 def stream_models(
@@ -224,7 +260,7 @@ def stream_models(
 def stream_forecasts(
     spark: SparkSession, demand: str, models: str, forecasts: str, every: float = 20, once: bool = False
 ) -> StreamingQuery:
-    """Republish whenever a new model is stored."""
+    """Republish whenever a new model is stored or the forecasts are lost."""
     return start_publishing(demand, ModelStore(spark, models), forecasts, _pace(every, once))
 
 

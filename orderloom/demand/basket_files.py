@@ -1,201 +1,195 @@
 """Raw basket CSV files, each read by its own header.
 
-Files differ in the order of their fields and in their categories, so no one schema fits them. They are
-still read in a single scan: lines are split by position, and get their meaning from a join with their
-file's header. As nearly all counts are 0, only the other fields of a line are kept, which loses nothing.
+Files differ in the order of their fields and in their categories, so no one schema fits them. The headers are read
+first. Lines then need to know only a few numbers about their file, which are broadcast: they are split and summed by
+position straight off the scan, and the sums get their names from the header afterwards.
+
+A scan cannot tell which of its lines are headers. So they are summed along, and once more with the weight -1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.demand.baskets import HOUR, METADATA, WEEKDAY
+from orderloom.demand.baskets import CELL, HOUR, METADATA, WEEKDAY
+from orderloom.demand.layout import MAX_DIGITS
 from orderloom.functions.fields import parse_strictly
 from orderloom.functions.slots import is_slot
+from orderloom.operators.joins import broadcast_if_small, broadcast_if_within_limit, join_per_key
 from orderloom.operators.merge import stack
 from orderloom.schemas import INT
-from orderloom.sources.text_files import FileSet, ParsedFiles
-
-# Paths below the raw folder: a CSV file in any folder, and one in a numbered day folder.
-DAY = r"[0-9]{1,9}"
-ANY_FOLDER = r"[^/]+/[^/]+\.csv"
-DAY_FOLDER = rf"{DAY}/[^/]+\.csv"
-
-# Any number of '0' fields, one other field, and a comma. Taking zeros four at a time first is merely faster.
-_RUN = r"((?:0,0,0,0,)*+(?:0,)*+[^,]*+),"
+from orderloom.session import checkpoint
+from orderloom.sources.text_files import TextSource
 
 # The types that a column can be inferred to have, narrowest first, and the values that each allows.
 INFERRED_TYPES = {"integer": r"\A-?[0-9]+\z", "fractional": r"\A-?[0-9]+\.[0-9]+\z", "text": ""}
 
+# All that a line must know about its file, and more bytes than that takes in a broadcast.
+_SHAPE = ["file_id", "layout", "width", "weekday_at", "hour_at"]
+_SHAPE_BYTES = 100
 
-def read_basket_files(spark: SparkSession, raw_dir: str, pattern: str, within: Sequence[str] = ()) -> ParsedFiles:
-    """Parse the files below ``raw_dir`` that fit ``pattern``.
 
-    A file has ``names``, its header with null for a repeated name. A line has ``fields``, from position to
-    every text other than '0', and ``fits``: whether it has as many fields as its file's header.
-    """
-    parsed = FileSet(spark, raw_dir, pattern, within).read(_split_line, _describe_header)
-    return ParsedFiles(parsed.files, parsed.lines.withColumn("fits", F.array_size("names").eqNullSafe(F.col("width"))))
+@dataclass(frozen=True)
+class BasketFiles:
+    """``files`` has a row per file with a header. Files with equal headers have the same ``layout``."""
 
+    source: TextSource
+    files: DataFrame
+    file_count: int
+    max_digits: int
 
-def file_items(parsed: ParsedFiles, *keep: str) -> DataFrame:
-    """One row per fitting line and category with a positive count, with the line's columns in ``keep``."""
-    return (
-        _with_slots(parsed.lines.where("fits"))
-        .select(*keep, "day_of_week", "hour_of_day", "names", F.explode("fields").alias("position", "text"))
-        .withColumns({"category": F.col("names")[F.col("position")], "items_count": _count(F.col("text"))})
-        .where(_is_category(F.col("category")) & (F.col("items_count") > 0))
-        .drop("names", "position", "text")
-    )
+    def with_shape(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the shape of each line's file, and ``fits``: whether the line has as many fields as the header."""
+        shapes = broadcast_if_within_limit(self.files.select(_SHAPE), self.file_count * _SHAPE_BYTES)
+        return lines.join(shapes, "file_id", how).withColumn("fits", _width().eqNullSafe(F.col("width")))
 
+    def weighted_lines(self) -> DataFrame:
+        """All lines with their ``fields``, weekday and hour. Sums of ``weight`` leave the headers out."""
+        lines = self.source.lines().withColumn("weight", F.lit(1))
+        both = lines.unionByName(self.files.select("file_id", "line_text", F.lit(-1).alias("weight")))
+        return self.with_fields(self.with_shape(both))
 
-def misfit_lines(parsed: ParsedFiles) -> DataFrame:
-    """The lines that the demand jobs leave out, with their file, position and text."""
-    text = F.array_join(_all_fields(F.col("fields"), F.col("width")), ",")
-    reason = F.when(F.col("names").isNull(), "no_header").otherwise("wrong_field_count")
-    misfits = parsed.lines.where("NOT fits").withColumns({"reason": reason, "line_text": text})
-    # They are few and scattered; without the hint each input partition would leave a tiny file.
-    return misfits.select("file_path", "line_no", "reason", "line_text").hint("rebalance")
+    def with_fields(self, lines: DataFrame) -> DataFrame:
+        slots = {"day_of_week": "weekday_at", "hour_of_day": "hour_at"}
+        split = lines.withColumn("fields", F.split("line_text", ","))
+        return split.withColumns({name: self.number(F.get("fields", F.col(at))) for name, at in slots.items()})
 
+    def layouts(self) -> DataFrame:
+        """Per layout the header's ``names``, with null for a repeated one."""
+        spelled = self.files.select("layout", F.split("line_text", ",").alias("names")).distinct()
+        names = F.expr("transform(names, (name, at) -> if(array_position(names, name) = at + 1, name, NULL))")
+        return spelled.withColumn("names", names)
 
-def audit_files(parsed: ParsedFiles) -> DataFrame:
-    """Per file, how many lines and values the demand jobs would drop or put outside the weekly grid."""
-    fits, counts = F.col("fits"), F.col("counts")
-    figures = {
-        "good_lines": F.count_if(fits),
-        "bad_lines": F.count_if(~fits),
-        "bad_slots": F.count_if(fits & ~is_slot()),
-        "null_values": F.sum(F.array_size(F.filter(counts, F.isnull))),
-        "negative_values": F.sum(F.array_size(F.filter(counts, lambda count: count < 0))),
-        "items_total": F.sum(F.expr("aggregate(counts, 0L, (total, count) -> total + greatest(count, 0))")),
-    }
-    per_file = (
-        _with_slots(parsed.lines)
-        .withColumn("counts", F.when(fits, _category_counts()["count"]))
-        .groupBy("file_path")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    def named(self, sums: DataFrame) -> DataFrame:
+        """Add the ``name`` of each row's ``layout`` and ``position``."""
+        return join_per_key(sums, self.layouts(), ["layout"]).withColumn("name", F.get("names", F.col("position")))
+
+    def number(self, text: Column) -> Column:
+        """A field as an integer, or null. Nearly all are a single digit, which needs no regular expression."""
+        digit = F.ascii(text) - ord("0")
+        single = F.when((F.octet_length(text) == 1) & digit.between(0, 9), digit)
+        return single.otherwise(parse_strictly(text, INT, self.max_digits))
+
+
+def read_basket_files(source: TextSource, max_digits: int = MAX_DIGITS) -> BasketFiles:
+    """Read the headers of ``source``. A value of more than ``max_digits`` digits will count as unreadable."""
+
+    def position(name: str) -> Column:
+        return (F.array_position(F.split("line_text", ","), name) - 1).cast(INT)
+
+    shape = dict(layout=F.xxhash64("line_text"), width=_width(), weekday_at=position(WEEKDAY), hour_at=position(HOUR))
+    files = checkpoint(source.headers().withColumns(shape))
+    return BasketFiles(source, files, files.count(), max_digits)
+
+
+def file_items(baskets: BasketFiles) -> DataFrame:
+    """Sums of the positive counts per cell, with a row for each layout that has the cell."""
+    sums = (
+        _other_fields(baskets.weighted_lines(), than=["0", ""])
+        .groupBy("layout", "position", "day_of_week", "hour_of_day")
+        .agg(F.sum(F.greatest(baskets.number(F.col("text")), F.lit(0)) * F.col("weight")).alias("items_count"))
     )
-    files = parsed.files.select("file_path", F.size(F.filter("names", _is_category)).alias("category_count"))
-    return files.join(per_file, "file_path", "left").fillna(0, list(figures))
+    named = baskets.named(sums.where("items_count > 0")).where(_is_category(F.col("name")))
+    return named.withColumnRenamed("name", "category").select(*CELL, "items_count")
+
+
+def misfit_lines(baskets: BasketFiles) -> DataFrame:
+    """The lines that the demand jobs leave out, with their file, position and text."""
+    reason = F.when(F.col("width").isNull(), "no_header").when(~F.col("fits"), "wrong_field_count")
+    return baskets.source.picked(lambda lines: baskets.with_shape(lines, how="left").withColumn("reason", reason))
 
 
-def infer_columns(parsed: ParsedFiles) -> DataFrame:
+def audit_files(baskets: BasketFiles) -> DataFrame:
+    """Per file, how many lines and values the demand jobs would drop or put outside the weekly grid."""
+    lines, fits, count = baskets.weighted_lines(), F.col("fits"), F.col("count")
+    line_figures = {"good_lines": fits, "bad_lines": ~fits, "bad_slots": fits & ~is_slot()}
+    value_figures = {"null_values": count.isNull(), "negative_values": count < 0}
+    value_figures["items_total"] = F.greatest(count, F.lit(0))
+    values = _other_fields(lines, than=["0"]).withColumn("count", baskets.number(F.col("text")))
+    per_column = baskets.named(values.groupBy("file_id", "layout", "position").agg(*_weighted_sums(value_figures)))
+    parts = [lines.groupBy("file_id").agg(*_weighted_sums(line_figures)), per_column.where(_is_category(F.col("name")))]
+    figures = [*line_figures, *value_figures]
+    per_file = stack(parts).groupBy("file_id").agg(*(F.sum(name).alias(name) for name in figures))
+    categories = F.size(F.array_except(F.split("line_text", ","), F.lit(list(METADATA)))).alias("category_count")
+    return baskets.files.join(per_file, "file_id", "left").select("file_path", categories, *figures).fillna(0, figures)
+
+
+def infer_columns(baskets: BasketFiles) -> DataFrame:
     """Every column name of any file, with the narrowest type that fits all of its values."""
-    lines, text = parsed.lines.where("fits"), F.col("text")
-    line_counts = lines.groupBy("file_path").agg(F.count("*").alias("values"))
-    per_header = parsed.files.join(line_counts, "file_path", "left").select(
-        F.explode("names").alias("column_name"), F.lit(1).alias("files"), "values"
-    )
-    # The fields that are '0' are integers and not empty, so only the others need a look.
-    breadth = F.coalesce(*(F.when(text.rlike(allowed), rank) for rank, allowed in enumerate(INFERRED_TYPES.values())))
-    per_value = lines.select("names", F.explode("fields").alias("position", "text")).select(
-        F.col("names")[F.col("position")].alias("column_name"),
-        (text == "").alias("is_empty"),
-        F.when(text != "", breadth).alias("breadth"),
-    )
-    value_count = F.zeroifnull(F.sum("values")) - F.count_if("is_empty")
-    inferred = F.when(value_count > 0, F.lit(list(INFERRED_TYPES))[F.zeroifnull(F.max("breadth"))]).otherwise("text")
+    text = F.col("text")
+    kind = F.when(text == "0", "integer").when(text == "", None)
+    for name, allowed in INFERRED_TYPES.items():
+        kind = kind.when(text.rlike(allowed), name)
+    values = _other_fields(baskets.weighted_lines(), than=[]).groupBy("layout", "position", kind.alias("kind"))
+    per_kind = baskets.named(values.agg(F.sum("weight").alias("values")).where("values > 0"))
+    per_file = baskets.files.select(F.explode(F.array_distinct(F.split("line_text", ","))).alias("name"), "file_id")
+    broadest = [F.when(F.bool_or(F.col("kind") == name), name) for name in reversed(INFERRED_TYPES)]
     return (
-        stack([per_header, per_value])
-        .where("column_name IS NOT NULL")
-        .groupBy("column_name")
+        stack([per_kind.where("name IS NOT NULL"), per_file])
+        .groupBy(F.col("name").alias("column_name"))
         .agg(
-            inferred.alias("inferred_type"),
-            F.count("files").alias("file_count"),
-            value_count.alias("value_count"),
-            F.count_if("is_empty").alias("empty_count"),
+            F.coalesce(*broadest, F.lit("text")).alias("inferred_type"),
+            F.count("file_id").alias("file_count"),
+            F.zeroifnull(F.sum(F.when(F.col("kind").isNotNull(), F.col("values")))).alias("value_count"),
+            F.zeroifnull(F.sum(F.when(F.col("kind").isNull(), F.col("values")))).alias("empty_count"),
         )
     )
 
 
-def combine_by_name(parsed: ParsedFiles) -> tuple[DataFrame, DataFrame]:
+def combine_by_name(baskets: BasketFiles) -> DataFrame:
     """Union the files that have the same set of names as the first one by path, in whatever order.
 
-    Returns their lines, each with its non-zero counts as 'category=count', and the refused files with
-    their missing and extra names.
+    Returns their lines, each with its non-zero counts as 'category=count'.
     """
-    first = parsed.files.agg(F.min_by(F.struct("names", "name_set"), "file_path")).scalar()
-    counts = F.filter(_category_counts(), lambda item: item["count"] != 0)
-    items = F.sort_array(F.transform(counts, lambda item: F.concat_ws("=", item["category"], item["count"])))
-    lines = (
-        _with_slots(parsed.lines.where(F.col("fits") & (F.col("name_set") == first["name_set"])))
-        .select("file_path", "line_no", "day_of_week", "hour_of_day", items.alias("items"))
-        .withColumnsRenamed({"day_of_week": WEEKDAY, "hour_of_day": HOUR})
-    )
-    refused = (
-        parsed.files.where(F.col("name_set") != first["name_set"])
-        .withColumn("expected", first["names"])
-        .select(
-            "file_path",
-            F.sort_array(F.array_compact(F.array_except("expected", "names"))).alias("missing_names"),
-            F.sort_array(F.array_compact(F.array_except("names", "expected"))).alias("extra_names"),
-        )
-    )
-    return lines, refused
+    layouts = broadcast_if_small(_compared_layouts(baskets).where("NOT refused").select("layout", "names"))
 
+    def item(text: Column, name: Column) -> Column:
+        count = F.nullifzero(baskets.number(text)).cast("string")
+        return F.when((text != "0") & _is_category(name), F.concat(name, F.lit("="), count))
 
-def _split_line(lines: DataFrame) -> DataFrame:
-    """Cut a line into runs, each of any zeros and then one other field. That is far less work than a field each.
+    def parse(lines: DataFrame) -> DataFrame:
+        known = baskets.with_fields(baskets.with_shape(lines, how="left").join(layouts, "layout", "left"))
+        items = F.sort_array(F.array_compact(F.zip_with("fields", "names", item))).alias("items")
+        basket = F.struct(F.col("day_of_week").alias(WEEKDAY), F.col("hour_of_day").alias(HOUR), items)
+        counted = F.when(F.col("fits") & F.col("names").isNotNull(), basket).alias("basket")
+        return known.select(*lines.drop("line_text").columns, counted)
 
-    An empty field is added at the end, so that the last zeros end in a run too; its position is the width.
-    """
-    run_length = "find_in_set(substring_index(run, ',', -1), run)"
-    step = f"(ends, run) -> array_append(ends, element_at(ends, -1) + {run_length})"
-    return (
-        lines.withColumn("runs", F.regexp_extract_all(F.concat("line_text", F.lit(",,")), F.lit(_RUN)))
-        .withColumn("ends", F.expr(f"aggregate(runs, array(-1), {step})"))
-        .withColumn("texts", F.expr("transform(slice(runs, 1, size(runs) - 1), run -> substring_index(run, ',', -1))"))
-        .withColumn("width", F.element_at("ends", -1))
-        .withColumn("fields", F.map_from_arrays(F.slice("ends", 2, F.size("texts")), "texts"))
-        .drop("line_text", "runs", "ends", "texts")
-    )
+    return baskets.source.numbered(parse).where("basket IS NOT NULL").select("file_path", "line_no", "basket.*")
 
 
-def _describe_header(files: DataFrame) -> DataFrame:
-    def position(name: Column | str) -> Column:
-        return (F.nullifzero(F.array_position("spelled", name)) - 1).cast(INT)
+def refused_files(baskets: BasketFiles) -> DataFrame:
+    """The files that :func:`combine_by_name` leaves out, with their missing and extra names."""
+    refused = baskets.files.join(_compared_layouts(baskets).where("refused"), "layout")
+    return refused.select("file_path", "missing_names", "extra_names")
 
-    described = {
-        "names": F.transform("spelled", lambda name, index: F.when(position(name) == index, name)),
-        "name_set": F.sha2(F.array_join(F.sort_array(F.array_distinct("spelled")), ","), 256),
-        "weekday_at": position(WEEKDAY),
-        "hour_at": position(HOUR),
-    }
-    spelled = _all_fields(F.col("header.fields"), F.col("header.width"))
-    return files.withColumn("spelled", spelled).withColumns(described).drop("spelled")
 
+def _compared_layouts(baskets: BasketFiles) -> DataFrame:
+    first = baskets.files.agg(F.split(F.min_by("line_text", "file_path"), ",")).scalar()
+    return (
+        baskets.layouts()
+        .withColumn("expected", first)
+        .withColumn("missing_names", F.sort_array(F.array_except("expected", "names")))
+        .withColumn("extra_names", F.sort_array(F.array_compact(F.array_except("names", "expected"))))
+        .withColumn("refused", F.size("missing_names") + F.size("extra_names") > 0)
+    )
 
-def _field(fields: Column, position: Column) -> Column:
-    return F.when(position.isNotNull(), F.coalesce(fields[position], F.lit("0")))
 
+def _other_fields(lines: DataFrame, than: list[str]) -> DataFrame:
+    """A row per such field of the fitting lines. For a plain explode, Spark would split each line once more."""
+    fields = lines.where("fits").select("*", F.posexplode_outer("fields").alias("position", "text"))
+    return fields.where(~F.col("text").isin(than))
 
-def _all_fields(fields: Column, width: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), width - 1), lambda position: _field(fields, position))
 
+def _weighted_sums(figures: dict[str, Column]) -> list[Column]:
+    return [F.sum(figure.cast(INT) * F.col("weight")).alias(name) for name, figure in figures.items()]
 
-def _count(text: Column) -> Column:
-    """Nearly every count is a single digit, which needs no regular expression."""
-    digit = F.ascii(text) - ord("0")
-    return F.when((F.octet_length(text) == 1) & digit.between(0, 9), digit).otherwise(parse_strictly(text, INT))
+
+def _width() -> Column:
+    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
 
 
 def _is_category(name: Column) -> Column:
     return ~name.isin(*METADATA)
-
-
-def _with_slots(lines: DataFrame) -> DataFrame:
-    positions = {"day_of_week": "weekday_at", "hour_of_day": "hour_at"}
-    texts = lines.withColumns({name: _field(F.col("fields"), F.col(at)) for name, at in positions.items()})
-    return texts.withColumns({name: _count(F.col(name)) for name in positions})
-
-
-def _category_counts() -> Column:
-    """A fitting line's ``(category, count)`` pairs, apart from the fields that are '0'."""
-    pairs = F.transform(
-        F.map_entries("fields"),
-        lambda field: F.struct(F.get("names", field["key"]).alias("category"), _count(field["value"]).alias("count")),
-    )
-    return F.filter(pairs, lambda pair: _is_category(pair["category"]))

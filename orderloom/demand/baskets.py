@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from orderloom.operators.merge import stack
 from orderloom.schemas import BIGINT, INT, TEXT, schema
 from orderloom.session import no_rows
+from orderloom.sources.fixed_paths import publish_at
 from orderloom.sources.formats import read_csv, write_csv_per_key
-from orderloom.sources.snapshots import Export, Snapshot
 from orderloom.sources.storage import unglob
 
 # The columns of a basket that are not categories.
@@ -21,7 +21,6 @@ METADATA = (ORDER_ID, WEEKDAY, HOUR, DAYS_SINCE_PRIOR)
 
 CELL = ["day_of_week", "hour_of_day", "category"]
 ITEMS = schema(order_id=BIGINT, day_of_week=INT, hour_of_day=INT, category=TEXT, items_count=INT)
-WEEKDAY_FILES = "baskets_by_weekday"
 
 # Spark gives up batched reads and whole-stage code generation for a scan of over 100 columns.
 CATEGORIES_PER_SCAN = 70
@@ -76,18 +75,16 @@ def basket_demand(baskets: DataFrame) -> DataFrame:
     return sum_cells(basket_items(baskets))
 
 
-def split_by_weekday(spark: SparkSession, baskets: DataFrame, location: str) -> Snapshot:
-    """Write the baskets as CSV into one folder per weekday, in place of any earlier split.
+def split_by_weekday(spark: SparkSession, baskets: DataFrame, location: str) -> str:
+    """Write the baskets as CSV into the folders ``<location>/raw/<weekday>``, in place of any earlier split.
 
-    The folders have the layout that the file-based demand jobs read.
+    Returns the folder ``raw``, which has the layout that the file-based demand jobs read.
     """
-    export = Export(lambda folder: write_csv_per_key(baskets, folder, WEEKDAY))
-    return Snapshot.latest(spark, location).commit({WEEKDAY_FILES: export})
+    return publish_at(spark, location, "raw", lambda folder: write_csv_per_key(baskets, folder, WEEKDAY))
 
 
-def describe_split(split: Snapshot, columns: StructType) -> DataFrame:
+def describe_split(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """Read a split back and give each folder's figures, for comparison with the baskets it came from."""
-    spark, folder = split.spark, split.path(WEEKDAY_FILES)
     stored = read_csv(spark, folder, columns)
     header_width = 0 if stored.isEmpty() else len(read_csv(spark, folder).columns)
     weekday = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+\z", 1).try_cast(INT)

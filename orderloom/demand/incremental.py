@@ -1,31 +1,31 @@
 """Adding numbered day folders to the demand totals as they land, tracked by a high-water mark.
 
 A run takes the folders above the mark and never looks at older ones, so its cost does not grow with the
-history. The price is that a file which lands at or below the mark is never counted. The intake log shows
-such files, and dropping the mark recovers them.
+history. The price is that a file which lands at or below the mark is never counted. Such files are missing
+from the intake log, and dropping the mark recovers them.
 """
 
 from __future__ import annotations
 
-import re
+import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.demand.basket_files import DAY, DAY_FOLDER, file_items, read_basket_files
-from orderloom.demand.baskets import CELL
-from orderloom.demand.totals import MARK, totals_of_files
-from orderloom.operators.joins import broadcast_if_small
-from orderloom.schemas import BOOLEAN, INT, TEXT, schema
-from orderloom.session import checkpoint
-from orderloom.sources.snapshots import Append, Snapshot
+from orderloom.demand.basket_files import BasketFiles, file_items, read_basket_files
+from orderloom.demand.layout import DAY_FOLDER, MARK, MAX_DIGITS, day_files, days_above
+from orderloom.demand.totals import publish_demand, read_demand, read_intake, side_by_side, totals_of_files
+from orderloom.schemas import INT
+from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.storage import Storage
-from orderloom.sources.text_files import FileSet, ParsedFiles
+from orderloom.sources.text_files import FileSet
 
 NO_MARK = -1
 
-INTAKE = "intake"
-INTAKE_COLUMNS = schema(file_path=TEXT, day=INT, run_no=INT, mark_before=INT, mark_after=INT, taken=BOOLEAN)
+
+def day_of_file() -> Column:
+    return F.substring_index("file_path", "/", 1).cast(INT).alias("day")
 
 
 def list_day_files(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def list_day_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 def day_folders(files: DataFrame) -> DataFrame:
     """Per day of a listing, in numeric order, its number of files and their first and last arrival."""
     return (
-        files.groupBy(_day().alias("day"))
+        files.groupBy(day_of_file())
         .agg(
             F.count("*").alias("file_count"),
             F.min("arrived_at").alias("first_arrival"),
@@ -51,20 +51,28 @@ def stored_mark(totals: Snapshot) -> int:
     return NO_MARK if mark is None else mark
 
 
-def ingest_new_days(spark: SparkSession, raw_dir: str, location: str) -> Snapshot:
-    """Add all day folders above the mark to the totals, and move the mark to the highest of them.
+def ingest_new_days(
+    spark: SparkSession, raw_dir: str, location: str, up_to_day: float = math.inf, max_digits: int = MAX_DIGITS
+) -> Snapshot:
+    """Add all day folders above the mark to the totals, log their files, and move the mark to the highest of them.
 
-    Totals and mark are stored in one commit, so no stop can count a day twice. Without a mark nobody
-    knows what stored totals contain: they are then rebuilt from all folders and replaced.
+    Totals, log and mark are stored in one commit, so no stop can count a day twice. Without a mark the totals
+    are rebuilt from all folders and replaced. A run with nothing new only finishes a publication that was cut short.
     """
     totals = Snapshot.latest(spark, location)
     mark = stored_mark(totals)
-    above = [name for name in Storage(spark, raw_dir).names(raw_dir) if re.fullmatch(DAY, name) and int(name) > mark]
-    last_day = FileSet(spark, raw_dir, DAY_FOLDER, above).listing().agg(F.max(_day())).first()[0] if above else None
-    if last_day is None:
-        return totals
-    parsed = read_basket_files(spark, raw_dir, DAY_FOLDER, [name for name in above if int(name) <= last_day])
-    return totals.commit(totals_of_files(parsed, on_top_of=None if mark == NO_MARK else totals), **{MARK: last_day})
+    above = days_above(mark, Storage(spark, raw_dir).names(raw_dir), max_digits)
+
+    def files_up_to(day: float) -> FileSet:
+        return FileSet(spark, raw_dir, day_files(max_digits), [name for name in above if int(name) <= day])
+
+    if files_up_to(up_to_day).within:
+        listed = files_up_to(up_to_day).listing()
+        if (last_day := listed.agg(F.max(day_of_file())).first()[0]) is not None:
+            baskets = read_basket_files(files_up_to(last_day), max_digits)
+            writes = totals_of_files(baskets, None if mark == NO_MARK else totals, listed)
+            totals = totals.commit(writes, **{MARK: last_day})
+    return publish_demand(totals)
 
 
 def drop_mark(spark: SparkSession, location: str) -> Snapshot:
@@ -72,37 +80,9 @@ def drop_mark(spark: SparkSession, location: str) -> Snapshot:
     return Snapshot.latest(spark, location).commit({}, **{MARK: None})
 
 
-def log_intake(spark: SparkSession, raw_dir: str, location: str) -> Snapshot:
-    """Log, for each file not seen before, whether a run at this moment takes it or skips it as late.
-
-    This follows the mark as :func:`ingest_new_days` does, at a location of its own and without reading
-    any file.
-    """
-    log = Snapshot.latest(spark, location)
-    before, run_no = stored_mark(log), log.state.get("runs", 0) + 1
-    seen = log.read(INTAKE, or_empty=INTAKE_COLUMNS)
-    new = checkpoint(list_day_files(spark, raw_dir).join(seen, "file_path", "anti").withColumn("day", _day()))
-    after = new.agg(F.greatest(F.max("day"), F.lit(before))).first()[0]
-    run = {"run_no": F.lit(run_no), "mark_before": F.lit(before), "mark_after": F.lit(after)}
-    entries = new.withColumns({**run, "taken": F.col("day") > before}).to(INTAKE_COLUMNS)
-    return log.commit({INTAKE: Append(entries)}, runs=run_no, **{MARK: after})
-
-
-def missed_demand(parsed: ParsedFiles, intake: DataFrame) -> DataFrame:
-    """The cells that lack items because the intake skipped a file, with what was counted and what was missed."""
-    taken, count = F.col("taken"), F.col("items_count")
-    flagged = parsed.lines.join(broadcast_if_small(intake.select("file_path", "taken")), "file_path")
-    return (
-        file_items(ParsedFiles(parsed.files, flagged), "taken")
-        .groupBy(CELL)
-        .agg(
-            F.sum(F.when(taken, count).otherwise(0)).alias("incremental_count"),
-            F.sum(F.when(~taken, count).otherwise(0)).alias("missed_count"),
-            F.sum(count).alias("full_count"),
-        )
-        .where("missed_count > 0")
-    )
-
-
-def _day() -> Column:
-    return F.substring_index("file_path", "/", 1).cast(INT)
+def missed_demand(baskets: BasketFiles, totals: Snapshot) -> DataFrame:
+    """The cells that lack the items of files which are not in the intake, with what was counted and what was missed."""
+    skipped = replace(baskets, files=baskets.files.join(read_intake(totals), "file_path", "anti"))
+    counts = side_by_side(incremental_count=read_demand(totals), missed_count=file_items(skipped))
+    missed = counts.where("missed_count > 0").fillna({"incremental_count": 0})
+    return missed.withColumn("full_count", F.col("incremental_count") + F.col("missed_count"))

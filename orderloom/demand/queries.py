@@ -1,25 +1,28 @@
 """The demand jobs, run on the baskets and the landing archive of a data folder.
 
-File-based jobs get their files restored from the archive. Jobs write to a new scratch location and
-return what they stored there. The data folder never changes.
+Jobs that work on folders get their files restored from the archive; the others read it directly. Jobs write to a
+new scratch location and return what they stored there. The data folder never changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.demand import basket_files, baskets, incremental, totals
-from orderloom.demand.basket_files import ANY_FOLDER, DAY_FOLDER, read_basket_files
+from orderloom.demand.basket_files import BasketFiles, read_basket_files
+from orderloom.demand.layout import ANY_FOLDER, DAY_FOLDER
 from orderloom.demand.totals import read_demand
-from orderloom.session import scratch_folder
-from orderloom.sources.archive import archived_files, archived_lines, replay_arrivals, restore_files
+from orderloom.operators.merge import stack
+from orderloom.plans.split_to_demand import split_and_publish
+from orderloom.session import checkpoint, scratch_folder
+from orderloom.sources.archive import ArchivedFiles, archived_files, archived_lines, replay_arrivals, restore_files
 from orderloom.sources.inputs import read_input
 from orderloom.sources.snapshots import Replace, Snapshot
-from orderloom.sources.text_files import ParsedFiles
+from orderloom.sources.text_files import FileSet
 
 RAW = "raw"
 
@@ -45,12 +48,18 @@ def demand_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the baskets into one folder of CSV files per weekday and describe what reads back from each."""
     rows = read_input(spark, data_dir, "baskets")
-    return baskets.describe_split(baskets.split_by_weekday(spark, rows, scratch_folder(spark, "split")), rows.schema)
+    raw_dir = baskets.split_by_weekday(spark, rows, scratch_folder(spark, "split"))
+    return baskets.describe_split(spark, raw_dir, rows.schema)
+
+
+def split_to_published_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the baskets by weekday, run the full and the incremental job on that, and read their published files."""
+    return split_and_publish(spark, read_input(spark, data_dir, "baskets"), scratch_folder(spark, "published"))
 
 
 def demand_full_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the demand table of all raw basket files."""
-    return read_demand(totals.rebuild_from_files(spark, _restore_raw(spark, data_dir), scratch_folder(spark, "demand")))
+    return read_demand(_rebuilt_from_files(spark, data_dir))
 
 
 def demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +67,8 @@ def demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store_basket_demand(spark, data_dir)
     after = totals.add_files(spark, read_archived_baskets(spark, data_dir, DAY_FOLDER), before.location)
     both = totals.side_by_side(stored_count=read_demand(before), items_count=read_demand(after))
-    return both.selectExpr(*baskets.CELL, "stored_count", "items_count - stored_count AS added_count", "items_count")
+    counts = ["stored_count", "items_count - stored_count AS added_count", "items_count"]
+    return both.fillna({"stored_count": 0}).selectExpr(*baskets.CELL, *counts)
 
 
 def scan_preferred_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +76,19 @@ def scan_preferred_source(spark: SparkSession, data_dir: str) -> DataFrame:
     full, increments = store_basket_demand(spark, data_dir).location, scratch_folder(spark, "demand")
 
     def read(read_no: int) -> DataFrame:
-        chosen = totals.preferred_totals(spark, [increments, full])
-        source = "full" if chosen.location == full else "incremental"
-        return read_demand(chosen).select(F.lit(read_no).alias("read_no"), F.lit(source).alias("source"), "*")
+        chosen = totals.preferred_totals(spark, [increments, full]).location
+        source = F.lit("full" if chosen == full else "incremental").alias("source")
+        return totals.read_published_demand(spark, chosen).select(F.lit(read_no).alias("read_no"), source, "*")
 
     first = read(1)
-    incremental.ingest_new_days(spark, _restore_raw(spark, data_dir), increments)
+    totals.add_files(spark, read_archived_baskets(spark, data_dir, DAY_FOLDER), increments)
     return first.union(read(2))
 
 
 def demand_incremental(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """The totals that the incremental job reaches if it runs at the given times and once at the end."""
-    return read_demand(_run_on_arrivals(spark, data_dir, run_times, incremental.ingest_new_days)[1])
+    *_, (_, final) = _incremental_runs(spark, data_dir, run_times)
+    return read_demand(final)
 
 
 def demand_recover_lost_mark(spark: SparkSession, data_dir: str, lost_at: datetime = RUN_TIMES[-1]) -> DataFrame:
@@ -90,61 +101,72 @@ def demand_recover_lost_mark(spark: SparkSession, data_dir: str, lost_at: dateti
 
 
 def partitions_after_mark(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
-    """Which files each incremental run takes, and which it skips for lying at or below the mark."""
-    intake = _run_on_arrivals(spark, data_dir, run_times, incremental.log_intake)[1].read(incremental.INTAKE)
-    line_counts = archived_files(archived_lines(spark, data_dir, RAW)).select("file_path", "line_count")
-    return _with_archive_path(intake.join(line_counts, "file_path"))
+    """Which files each incremental run takes, by its intake log, and which it skips for lying at or below the mark."""
+    sightings, marks = [], [incremental.NO_MARK]
+    for run_no, (raw_dir, stored) in enumerate(_incremental_runs(spark, data_dir, run_times), start=1):
+        marks.append(incremental.stored_mark(stored))
+        run = {"run_no": F.lit(run_no), "mark_before": F.lit(marks[-2]), "mark_after": F.lit(marks[-1])}
+        # Within one plan Spark would take the listings of one folder for the same.
+        sightings.append(checkpoint(incremental.list_day_files(spark, raw_dir)).withColumns(run))
+    line_counts = archived_files(archived_lines(spark, data_dir, RAW, DAY_FOLDER))
+    files = stack([*sightings, totals.read_intake(stored).withColumn("taken", F.lit(True)), line_counts])
+    described = files.groupBy("file_path").agg(
+        incremental.day_of_file(),
+        *(F.min_by(name, "run_no").alias(name) for name in run),
+        (F.count("taken") > 0).alias("taken"),
+        F.max("line_count").alias("line_count"),
+    )
+    return _with_archive_path(described)
 
 
 def demand_missed_by_mark(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """The demand that the incremental job loses to late files."""
-    raw_dir, log = _run_on_arrivals(spark, data_dir, run_times, incremental.log_intake)
-    return incremental.missed_demand(read_basket_files(spark, raw_dir, DAY_FOLDER), log.read(incremental.INTAKE))
+    *_, (_, final) = _incremental_runs(spark, data_dir, run_times)
+    return incremental.missed_demand(read_archived_baskets(spark, data_dir, DAY_FOLDER), final)
 
 
 def available_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered day folders that hold a CSV file."""
-    listed = incremental.list_day_files(spark, _restore_raw(spark, data_dir)).select("file_path")
+    lines = archived_lines(spark, data_dir, RAW, DAY_FOLDER)
+    listed = incremental.list_day_files(spark, restore_files(lines)).select("file_path")
     # Restored files are all new, so their times of arrival come from the archive.
-    arrivals = archived_files(archived_lines(spark, data_dir, RAW))
-    return incremental.day_folders(listed.join(arrivals, "file_path"))
+    return incremental.day_folders(listed.join(archived_files(lines), "file_path"))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the raw basket files, each with the type that all its values suggest."""
-    return basket_files.infer_columns(read_archived_baskets(spark, data_dir))
+    return basket_files.infer_columns(read_basket_files(_restored_files(spark, data_dir)))
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all raw files with the first file's columns. The others are stored as ``refused_files``."""
-    lines, refused = basket_files.combine_by_name(read_archived_baskets(spark, data_dir))
-    Snapshot.latest(spark, scratch_folder(spark, "union")).commit({"refused_files": Replace(refused)})
-    return _with_archive_path(lines)
+    files = read_basket_files(_restored_files(spark, data_dir))
+    report = {"refused_files": Replace(basket_files.refused_files(files))}
+    Snapshot.latest(spark, scratch_folder(spark, "union")).commit(report)
+    return _with_archive_path(basket_files.combine_by_name(files))
 
 
 def basket_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, the lines and values that the demand jobs would drop or misplace. Bad lines are quarantined."""
-    parsed = read_archived_baskets(spark, data_dir)
-    quarantine = {totals.REJECTED_LINES: Replace(basket_files.misfit_lines(parsed))}
+    files = read_archived_baskets(spark, data_dir)
+    quarantine = {totals.REJECTED_LINES: Replace(basket_files.misfit_lines(files))}
     Snapshot.latest(spark, scratch_folder(spark, "audit")).commit(quarantine)
-    return _with_archive_path(basket_files.audit_files(parsed))
+    return _with_archive_path(basket_files.audit_files(files))
 
 
 def rejected_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a rebuild from the raw files quarantines, with their file, position and text."""
-    rebuilt = totals.rebuild_from_files(spark, _restore_raw(spark, data_dir), scratch_folder(spark, "demand"))
-    return _with_archive_path(rebuilt.read(totals.REJECTED_LINES))
+    return _with_archive_path(_rebuilt_from_files(spark, data_dir).read(totals.REJECTED_LINES))
 
 
 def refused_basket_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files whose columns differ from the first file's, with their missing and extra names."""
-    _, refused = basket_files.combine_by_name(read_archived_baskets(spark, data_dir))
-    return _with_archive_path(refused)
+    return _with_archive_path(basket_files.refused_files(read_archived_baskets(spark, data_dir)))
 
 
-def read_archived_baskets(spark: SparkSession, data_dir: str, pattern: str = ANY_FOLDER) -> ParsedFiles:
-    """Restore the raw basket files and parse those that fit ``pattern``."""
-    return read_basket_files(spark, _restore_raw(spark, data_dir), pattern)
+def read_archived_baskets(spark: SparkSession, data_dir: str, pattern: str = ANY_FOLDER) -> BasketFiles:
+    """The raw basket files that fit ``pattern``, read from the archive without being restored."""
+    return read_basket_files(ArchivedFiles(archived_lines(spark, data_dir, RAW, pattern)))
 
 
 def store_basket_demand(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -153,22 +175,25 @@ def store_basket_demand(spark: SparkSession, data_dir: str) -> Snapshot:
 
 
 def raw_arrivals(spark: SparkSession, data_dir: str, times: Sequence[datetime]) -> Iterator[str]:
-    """Yield a raw folder as it was at each of ``times``, and last as it was after all arrivals."""
+    """Yield a raw folder with its day files as they were at each of ``times``, and last after all arrivals."""
     root = scratch_folder(spark, "landing")
-    for _ in replay_arrivals(archived_lines(spark, data_dir, RAW), root, times):
+    for _ in replay_arrivals(archived_lines(spark, data_dir, RAW, DAY_FOLDER), root, times):
         yield root
 
 
-def _restore_raw(spark: SparkSession, data_dir: str) -> str:
-    return restore_files(archived_lines(spark, data_dir, RAW))
+def _restored_files(spark: SparkSession, data_dir: str) -> FileSet:
+    return FileSet(spark, restore_files(archived_lines(spark, data_dir, RAW, ANY_FOLDER)), ANY_FOLDER)
+
+
+def _rebuilt_from_files(spark: SparkSession, data_dir: str) -> Snapshot:
+    return totals.rebuild_from_files(spark, _restored_files(spark, data_dir).root, scratch_folder(spark, "demand"))
 
 
-def _run_on_arrivals(
-    spark: SparkSession, data_dir: str, times: Sequence[datetime], job: Callable[[SparkSession, str, str], Snapshot]
-) -> tuple[str, Snapshot]:
+def _incremental_runs(spark: SparkSession, data_dir: str, times: Sequence[datetime]) -> Iterator[tuple[str, Snapshot]]:
+    """The raw folder and the stored totals after each run."""
     location = scratch_folder(spark, "demand")
-    runs = [(raw_dir, job(spark, raw_dir, location)) for raw_dir in raw_arrivals(spark, data_dir, times)]
-    return runs[-1]
+    for raw_dir in raw_arrivals(spark, data_dir, times):
+        yield raw_dir, incremental.ingest_new_days(spark, raw_dir, location)
 
 
 def _with_archive_path(rows: DataFrame) -> DataFrame:

@@ -155,3 +155,10 @@ SELECT file_path,
 FROM (SELECT *, (SELECT arg_min(names, file_path) FROM headers) AS expected FROM headers)
 WHERE NOT (list_has_all(names, expected) AND list_has_all(expected, names))
 """
+
+SPLIT_TO_PUBLISHED_DEMAND = f"""
+SELECT {_CELL}, items_count AS full_count,
+       CASE WHEN day_of_week BETWEEN 0 AND 3 THEN items_count END AS first_run_count,
+       CASE WHEN day_of_week >= 0 THEN items_count END AS second_run_count
+FROM ({DEMAND_CELLS})
+"""

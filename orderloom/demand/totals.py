@@ -1,40 +1,58 @@
 """The stored demand table, and the jobs that rebuild it or add to it.
 
-The table has a row per weekday, hour and category however many baskets there are, so it is kept as one
-CSV file with a header, which other tools can read as it is.
+Jobs keep the totals in Parquet, together with a log of the files that they contain. For other tools they are
+published as one CSV file at ``<location>/processed/orders.csv``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.demand.basket_files import ANY_FOLDER, file_items, misfit_lines, read_basket_files
+from orderloom.demand.basket_files import BasketFiles, file_items, misfit_lines, read_basket_files
 from orderloom.demand.baskets import CELL, basket_items, sum_cells
+from orderloom.demand.layout import ANY_FOLDER, DEMAND, DEMAND_CSV, MARK, MAX_DIGITS, PUBLISHED
 from orderloom.operators.merge import stack
 from orderloom.schemas import BIGINT, INT, TEXT, schema
 from orderloom.session import no_rows
+from orderloom.sources.fixed_paths import publish_at
 from orderloom.sources.formats import read_csv, write_single_csv
-from orderloom.sources.snapshots import Append, Export, Replace, Snapshot, Write
-from orderloom.sources.text_files import ParsedFiles
+from orderloom.sources.snapshots import Append, Replace, Snapshot, Write, Writes
+from orderloom.sources.storage import Storage
+from orderloom.sources.text_files import FileSet
 
-DEMAND = "demand"
-DEMAND_FILE = "demand.csv"
+INTAKE = "intake"
 REJECTED_LINES = "rejected_lines"
 DEMAND_COLUMNS = schema(day_of_week=INT, hour_of_day=INT, category=TEXT, items_count=BIGINT)
 
-# The highest day folder that the totals contain, if the incremental job keeps them.
-MARK = "last_day"
-
 
 def read_demand(totals: Snapshot) -> DataFrame:
     """The stored totals, or none if there are none yet. Totals that are damaged are an error."""
-    if not totals.has(DEMAND):
-        return no_rows(totals.spark, DEMAND_COLUMNS)
-    # CSV cannot tell an empty name from a null, and a category is never null.
-    return read_csv(totals.spark, totals.path(DEMAND), DEMAND_COLUMNS, multi_line=True).fillna({"category": ""})
+    if totals.has(DEMAND) and not totals.is_intact(DEMAND):
+        raise OSError(f"the stored {DEMAND} at {totals.location} is damaged")
+    return totals.read(DEMAND, or_empty=DEMAND_COLUMNS)
+
+
+def read_intake(totals: Snapshot) -> DataFrame:
+    """The ``file_path`` of every raw file that the totals contain."""
+    return totals.read(INTAKE, or_empty=schema(file_path=TEXT))
+
+
+def publish_demand(totals: Snapshot) -> Snapshot:
+    """Bring the CSV file up to date with the stored totals, unless it is already or there are none."""
+    storage = Storage(totals.spark, totals.location)
+    if totals.has(DEMAND) and not storage.exists(published := f"{totals.path(DEMAND)}/{PUBLISHED}"):
+        demand = totals.read(DEMAND)
+        publish_at(totals.spark, totals.location, DEMAND_CSV, lambda draft: write_single_csv(demand, draft, "new.csv"))
+        storage.write_text(published, "")
+    return totals
+
+
+def read_published_demand(spark: SparkSession, location: str) -> DataFrame:
+    """The CSV file, found by its path alone. CSV cannot tell an empty name from null, and no category is null."""
+    return read_csv(spark, f"{location}/{DEMAND_CSV}", DEMAND_COLUMNS, multi_line=True).fillna({"category": ""})
 
 
 def preferred_totals(spark: SparkSession, locations: Sequence[str]) -> Snapshot:
@@ -46,37 +64,52 @@ def preferred_totals(spark: SparkSession, locations: Sequence[str]) -> Snapshot:
     raise FileNotFoundError(f"no demand table is stored at {' or '.join(locations)}")
 
 
-def totals_of(items: DataFrame, on_top_of: Snapshot | None = None) -> dict[str, Write]:
+def totals_of(items: DataFrame, on_top_of: Snapshot | None = None) -> Writes:
     """The write that stores the sums of ``items``, added to the totals of ``on_top_of`` if that is given."""
     items = items.to(DEMAND_COLUMNS)
-    demand = sum_cells(items if on_top_of is None else items.union(read_demand(on_top_of)))
-    return {DEMAND: Export(lambda folder: write_single_csv(demand, folder, DEMAND_FILE))}
+    return {DEMAND: Replace(sum_cells(items if on_top_of is None else items.union(read_demand(on_top_of))))}
 
 
-def totals_of_files(parsed: ParsedFiles, on_top_of: Snapshot | None = None) -> dict[str, Write]:
-    """:func:`totals_of` for basket files, together with the quarantine of their misfit lines."""
-    quarantine = Replace if on_top_of is None else Append
-    return {**totals_of(file_items(parsed), on_top_of), REJECTED_LINES: quarantine(misfit_lines(parsed))}
+def totals_of_files(baskets: BasketFiles, on_top_of: Snapshot | None = None, listed: DataFrame | None = None) -> Writes:
+    """:func:`totals_of` for basket files, with the quarantine of their misfit lines and their entries in the intake.
+
+    Files that were ``listed`` are entered too, even if they have no header and so nothing to count.
+    """
+    keep, paths = Replace if on_top_of is None else Append, baskets.files.select("file_path")
+
+    def quarantine() -> Iterator[Write]:
+        """Looks for the lines only once the commit asks for them, and so side by side with the sums."""
+        yield keep(misfit_lines(baskets))
+
+    intake = paths if listed is None else paths.union(listed.select("file_path")).distinct()
+    return {**totals_of(file_items(baskets), on_top_of), REJECTED_LINES: quarantine(), INTAKE: keep(intake)}
+
+
+def rebuild_from_items(spark: SparkSession, items: DataFrame, location: str) -> Snapshot:
+    """Replace the totals by the sums of ``items``, and forget the files that the old ones came from."""
+    totals = Snapshot.latest(spark, location)
+    logs = {log: Replace(totals.read(log).limit(0)) for log in (INTAKE, REJECTED_LINES) if totals.has(log)}
+    return publish_demand(totals.commit({**totals_of(items), **logs}, **{MARK: None}))
 
 
 def rebuild_from_baskets(spark: SparkSession, baskets: DataFrame, location: str) -> Snapshot:
     """Replace the totals by the demand of a basket table."""
-    return Snapshot.latest(spark, location).commit(totals_of(basket_items(baskets)), **{MARK: None})
+    return rebuild_from_items(spark, basket_items(baskets), location)
 
 
-def rebuild_from_files(spark: SparkSession, raw_dir: str, location: str) -> Snapshot:
+def rebuild_from_files(spark: SparkSession, raw_dir: str, location: str, max_digits: int = MAX_DIGITS) -> Snapshot:
     """Replace the totals by the demand of all files ``<folder>/<name>.csv`` below ``raw_dir``."""
-    parsed = read_basket_files(spark, raw_dir, ANY_FOLDER)
-    return Snapshot.latest(spark, location).commit(totals_of_files(parsed), **{MARK: None})
+    baskets = read_basket_files(FileSet(spark, raw_dir, ANY_FOLDER), max_digits)
+    return publish_demand(Snapshot.latest(spark, location).commit(totals_of_files(baskets), **{MARK: None}))
 
 
-def add_files(spark: SparkSession, parsed: ParsedFiles, location: str) -> Snapshot:
+def add_files(spark: SparkSession, baskets: BasketFiles, location: str) -> Snapshot:
     """Add the demand of basket files to the stored totals, or start from nothing."""
     totals = Snapshot.latest(spark, location)
-    return totals.commit(totals_of_files(parsed, on_top_of=totals))
+    return publish_demand(totals.commit(totals_of_files(baskets, on_top_of=totals)))
 
 
 def side_by_side(**tables: DataFrame) -> DataFrame:
-    """One row per cell of any table, with each table's ``items_count`` under its keyword; 0 if it lacks the cell."""
+    """One row per cell of any table, with each table's ``items_count`` under its keyword; null if it lacks the cell."""
     counts = stack(rows.select(*CELL, F.col("items_count").alias(name)) for name, rows in tables.items())
-    return counts.groupBy(CELL).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tables))
+    return counts.groupBy(CELL).agg(*(F.sum(name).alias(name) for name in tables))

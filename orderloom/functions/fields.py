@@ -12,7 +12,7 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 # The text that each type accepts: ids, counts, dates and amounts.
 _FORMATS = {
     LongType: r"[0-9]{1,18}",
-    IntegerType: r"-?[0-9]{1,9}",
+    IntegerType: r"-?[0-9]{1,DIGITS}",
     DateType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     DecimalType: r"-?[0-9]+(\.[0-9]+)?",
 }
@@ -31,8 +31,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), F.lit(None)).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_strictly(text: Column, kind: DataType) -> Column:
+def parse_strictly(text: Column, kind: DataType, count_digits: int = 9) -> Column:
     """``text`` as a value of ``kind``; null unless it has exactly that type's format and fits."""
     if isinstance(kind, StringType):
         return text
-    return F.when(text.rlike(rf"\A{_FORMATS[type(kind)]}\z"), text.try_cast(kind))
+    allowed = _FORMATS[type(kind)].replace("DIGITS", str(count_digits))
+    return F.when(text.rlike(rf"\A{allowed}\z"), text.try_cast(kind))

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderloom.operators.joins import matching, salted_lookup
-from orderloom.operators.numbering import with_position
+from orderloom.operators.joins import salted_lookup
 from orderloom.operators.timelines import Timelines
 from orderloom.session import checkpoint
 
@@ -64,20 +63,13 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def highest(rows: DataFrame, column: str) -> int:
-    """The highest id in ``column``; 0 if there is none."""
-    return rows.agg(F.max(column)).first()[0] or 0
-
-
-def with_next_ids(rows: DataFrame, column: str, after: int, accepted: Column) -> DataFrame:
-    """Give accepted rows the ids that follow ``after``, in ``seq`` order. Other rows get null and use up no id."""
-    numbered = with_position(rows, column, ~accepted, "seq", after=after)
-    return numbered.withColumn(column, F.when(accepted, F.col(column)))
-
-
 def taken_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``rows`` that ``stored`` already has."""
-    return matching(stored.select(*key).distinct(), rows, key)
+    """The distinct keys of ``rows`` that ``stored`` already has.
+
+    Each side is reduced before its only shuffle, which the join reuses. If the batch is small enough to broadcast,
+    Spark filters the stored keys first instead.
+    """
+    return stored.select(*key).distinct().join(rows.select(*key).distinct(), list(key), "semi")
 
 
 def with_key_clash(rows: DataFrame, taken: DataFrame, claims: Column | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.numbering import with_position
+from orderloom.operators.numbering import with_next_ids
 from orderloom.operators.timelines import Timelines
 from orderloom.session import checkpoint
 
@@ -31,11 +31,12 @@ class Replay:
     """What a batch of changes does to a dimension.
 
     ``outcomes`` has every change with 'applied', 'unchanged', 'exists', 'unknown' or 'invalid'.
-    ``versions`` has the new versions, and the stored ones that they close.
+    ``versions`` has the new versions, and the stored ones that they close. ``last_id`` is the last id given out.
     """
 
     outcomes: DataFrame
     versions: DataFrame
+    last_id: int
 
 
 def highest_id_per(versions: DataFrame, *columns: str) -> DataFrame:
@@ -43,19 +44,33 @@ def highest_id_per(versions: DataFrame, *columns: str) -> DataFrame:
     return versions.groupBy(*columns).agg(F.max_by(F.struct("*"), "id").alias("version")).select("version.*")
 
 
+def latest_per(versions: DataFrame, key: str) -> DataFrame:
+    """Each key's version that was opened last. One that a late call has opened can have a higher id than that."""
+    latest = F.max_by(F.struct("*"), F.struct("from_seq", "id"))
+    return versions.groupBy(key).agg(latest.alias("version")).select("version.*")
+
+
 def live_versions(versions: DataFrame, key: str) -> DataFrame:
     """Each key's current version; of several, the one with the highest id."""
     return highest_id_per(versions.where("is_current"), key)
 
 
 def replay_changes(
-    live: DataFrame, changes: DataFrame, versioning: Versioning, members: Timelines, highest_id: int
+    live: DataFrame,
+    changes: DataFrame,
+    versioning: Versioning,
+    members: Timelines,
+    last_id: int,
+    undone: DataFrame | None = None,
 ) -> Replay:
     """Apply adds and updates to ``live``, which has one version of each member that is live before them.
 
     A change has a unique ``seq``, ``called_at``, the key and attributes, ``is_add`` and ``is_valid``.
     Versions have ``from_seq`` and ``to_seq``, the changes that opened and closed them. New ones get the
-    ids after ``highest_id``, in ``seq`` order. ``members`` are the key's timelines along ``seq``.
+    ids after ``last_id``, in ``seq`` order. ``members`` are the key's timelines along ``seq``.
+
+    To redo a stretch of history, end it with a change marked ``only_closes``, whose own version is left out.
+    A version that is opened again as it stands in ``undone`` keeps its id.
     """
     key, tracked, carried = versioning.key, versioning.tracked, versioning.carried
     stored = live.select(key, tracked, *carried, "id", "start_date", "from_seq")
@@ -75,12 +90,18 @@ def replay_changes(
         "to_seq": following["seq"],
         "is_current": following.isNull(),
     }
-    written = spans.where(~is_stored | following.isNotNull()).withColumns(version).to(live.schema.toNullable())
-    # The new versions have no id yet, and so come first.
-    numbered = with_position(written, "_next_id", "id", "from_seq", after=highest_id)
+    is_written = F.when(is_stored, following.isNotNull()).otherwise(~F.col("only_closes"))
+    written = spans.where(is_written).withColumns(version).to(live.schema.toNullable())
+    if undone is not None:
+        identity = F.struct("from_seq", *carried)
+        old_ids = undone.select(identity.alias("_identity"), F.col("id").alias("_old_id"))
+        written = written.join(old_ids, identity == F.col("_identity"), "left")
+        written = written.withColumn("id", F.coalesce("id", "_old_id")).select(live.columns)
+    numbered, last_id = with_next_ids(written, "_next_id", last_id, F.col("id").isNull(), "from_seq", "id")
     return Replay(
         outcomes=judged.where(~is_stored).select(*changes.columns, "outcome"),
         versions=numbered.withColumn("id", F.coalesce("id", "_next_id")).drop("_next_id"),
+        last_id=last_id,
     )
 
 

@@ -1,7 +1,7 @@
 """Row numbers and ranks over a whole table, without gathering it in the single task of a keyless window.
 
 The table is sorted across the cluster. Each partition counts on its own, and starts from the total of the
-partitions before it.
+partitions before it. One row per partition is collected for that.
 """
 
 from __future__ import annotations
@@ -17,22 +17,44 @@ from orderloom.session import checkpoint
 
 def with_position(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on, without gaps. ``order`` must have no ties."""
-    ordered = _sort_and_mark(rows, *order)
-    position = _own(_offsets(ordered, F.count("*"))) + F.col("_index") + (after + 1)
-    return ordered.withColumn(name, position).drop("_part", "_index")
+    return with_next_ids(rows, name, after, F.lit(True), *order)[0]
 
 
-def with_rank(rows: DataFrame, name: str, column: str, direction: Callable[[str], Column]) -> DataFrame:
-    """Add 1 plus the number of rows that sort strictly earlier by ``direction(column)``; ties share a rank.
+def with_next_ids(
+    rows: DataFrame, name: str, after: int, accepted: Column, *order: Column | str
+) -> tuple[DataFrame, int]:
+    """Give the accepted rows the ids that follow ``after``; the others get null. Also returns the last id used."""
+    ordered = _sort_and_mark(rows, ~accepted, *order)
+    counts = dict(ordered.where(accepted).groupBy("_part").count().collect())
+    offsets = list(accumulate((counts.get(part, 0) for part in range(max(counts, default=0) + 1)), initial=after))
+    ids = F.when(accepted, _own(offsets) + F.col("_index") + 1)
+    return ordered.withColumn(name, ids).drop("_part", "_index"), offsets[-1]
 
-    Only the distinct values are ranked, so a value that most rows share weighs no more than any other.
+
+def with_rank(rows: DataFrame, name: str, column: str, direction: Callable[[str], Column], *then_by: str) -> DataFrame:
+    """Sort by ``direction(column)`` and add 1 plus the number of rows strictly earlier in it; ties share a rank.
+
+    ``then_by`` orders the ties, and lets a value that most rows share spread over many partitions. Such a run takes
+    its rank from the partition in which it began.
     """
-    counts = rows.groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
-    ordered = _sort_and_mark(counts, direction("_value"))
-    offsets = _offsets(ordered, F.sum("_rows"))
-    earlier = _own(offsets) + F.sum("_rows").over(Window.partitionBy("_part").orderBy("_index")) - F.col("_rows")
-    ranks = ordered.repartitionById(len(offsets), "_part").select("_value", (earlier + 1).alias(name))
-    return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+    ordered, value = _sort_and_mark(rows, direction(column), *then_by), F.col(column)
+    # Whichever way the sort goes, a partition ends with its lowest value, its highest or null.
+    lowest = F.min(F.when(value.isNotNull(), F.struct(column, "_index")))["_index"]
+    highest = F.max(F.struct(column, -F.col("_index"), "_index"))["_index"]
+    last_run = F.greatest(lowest, highest, F.min(F.when(value.isNull(), F.col("_index"))))
+    parts = ordered.groupBy("_part").agg(F.count("*"), F.min_by(value, "_index"), F.max_by(value, "_index"), last_run)
+
+    offsets, opening_ranks, before, open_run = [0], [1], 0, {}
+    for part, count, first, last, last_run_at in sorted(parts.collect()):
+        opening_rank = open_run.get(first, before + 1)
+        offsets += [before] * (part + 1 - len(offsets))
+        opening_ranks += [opening_rank] * (part + 1 - len(opening_ranks))
+        open_run, before = {last: before + last_run_at + 1 if last_run_at else opening_rank}, before + count
+
+    local = F.rank().over(Window.partitionBy("_part").orderBy(direction(column)))
+    rank = F.when(F.col(name) == 1, _own(opening_ranks)).otherwise(_own(offsets) + F.col(name))
+    ranked = ordered.repartitionById(len(offsets), "_part").withColumn(name, local).withColumn(name, rank)
+    return ranked.sortWithinPartitions("_part", "_index").drop("_part", "_index")
 
 
 def _sort_and_mark(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -41,11 +63,5 @@ def _sort_and_mark(rows: DataFrame, *order: Column | str) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_index": index}))
 
 
-def _offsets(ordered: DataFrame, measure: Column) -> list[int]:
-    """The sum of ``measure`` before each partition, and last over all. One number per partition is collected."""
-    totals = dict(ordered.groupBy("_part").agg(measure).collect())
-    return list(accumulate((totals.get(part, 0) for part in range(max(totals, default=0) + 1)), initial=0))
-
-
-def _own(offsets: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_part]")
+def _own(per_partition: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in per_partition)})[_part]")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.forecast.model import MODEL, ModelStore
 from orderloom.sources.snapshots import Snapshot
-from orderloom.streaming.batches import Pace, await_first_to_end
+from orderloom.streaming.batches import Pace, await_first_to_end, await_fresh_batch
 from orderloom.streaming.demand import start_file_demand
 from orderloom.streaming.forecast import read_answers, start_answering, start_publishing, start_retraining
 
@@ -62,8 +62,9 @@ class DemandService:
 
     def catch_up(self) -> None:
         """Wait until everything that has arrived so far has passed through all stages."""
-        for stage in ("ingest", "retrain", "publish"):
-            self._streams[stage].processAllAvailable()
+        self._streams["ingest"].processAllAvailable()
+        await_fresh_batch(self._streams["retrain"])
+        await_fresh_batch(self._streams["publish"])
         self._start_answering_once_ready()
         if "answer" in self._streams:
             self._streams["answer"].processAllAvailable()

@@ -1,47 +1,64 @@
 """The landing archive, a table with one row per line of every file received, and restoring files from it.
 
-Restored files let the file-based jobs backfill from the archive, or replay the past arrival by arrival.
+Jobs can read the archived files where they are. Restored files let the jobs that watch folders backfill from the
+archive, or replay the past arrival by arrival.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
-from typing import NamedTuple
-from urllib.parse import unquote
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import cutoffs_passed
-from orderloom.operators.joins import join_per_key
 from orderloom.session import concurrently, scratch_folder, shuffle_partitions, unique_name
 from orderloom.sources.inputs import read_input
 from orderloom.sources.storage import Storage
-from orderloom.sources.text_files import PIECE_PREFIX
+from orderloom.sources.text_files import CONTINUED, TextSource, Transform, file_id
 
 # A file is cut into pieces of about half a task's share of all lines, within these bounds.
 MIN_PIECE_LINES = 10_000
 MAX_PIECE_LINES = 2_000_000
 
+# File systems allow 255 bytes in a name, and checksum files add a few to it.
+MAX_NAME_LENGTH = 240
 
-class _Piece(NamedTuple):
-    step: int
-    file_path: str
-    first_line: int
-    folder: str
+RENAMES_AT_ONCE = 1000
 
-    @classmethod
-    def from_folder(cls, folder: str) -> _Piece:
-        step, first_line, file_path = unquote(folder.removeprefix("piece=")).split(",")
-        return cls(int(step), file_path, int(first_line), folder)
 
+@dataclass(frozen=True)
+class ArchivedFiles(TextSource):
+    """Some archived files, read from their rows without being restored."""
 
-def archived_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The archived lines of the files below one folder, with paths relative to that folder."""
+    rows: DataFrame
+
+    def lines(self) -> DataFrame:
+        return self._where("line_no >= 0").select("file_id", "line_text")
+
+    def headers(self) -> DataFrame:
+        return self._where("line_no = 0").drop("line_no")
+
+    def numbered(self, parse: Transform) -> DataFrame:
+        return parse(self._where("line_no > 0")).drop("file_id")
+
+    def picked(self, with_reason: Transform) -> DataFrame:
+        lines = self.numbered(with_reason).where("reason IS NOT NULL")
+        # They are few and scattered; without the hint each input partition would leave a tiny file.
+        return lines.select("file_path", "line_no", "reason", "line_text").hint("rebalance")
+
+    def _where(self, condition: str) -> DataFrame:
+        return self.rows.where(condition).select(file_id(F.col("file_path")), "file_path", "line_no", "line_text")
+
+
+def archived_lines(spark: SparkSession, data_dir: str, folder: str, pattern: str = r"[^/]+(/[^/]+)*") -> DataFrame:
+    """The archived lines of the files below one folder, with paths relative to it, which must fit ``pattern``."""
     lines = read_input(spark, data_dir, "landing_lines").where(F.col("file_path").startswith(f"{folder}/"))
-    return lines.withColumn("file_path", F.substr("file_path", F.lit(len(folder) + 2)))
+    relative = lines.withColumn("file_path", F.substr("file_path", F.lit(len(folder) + 2)))
+    return relative.where(F.col("file_path").rlike(rf"\A(?:{pattern})\z"))
 
 
 def archived_files(lines: DataFrame) -> DataFrame:
@@ -61,43 +78,37 @@ def replay_arrivals(
 ) -> Iterator[int]:
     """Restore files in steps: those complete at each of the rising ``times``, and last all the rest.
 
-    Yields the step's index each time its files are in place. Tasks write the content to a hidden
-    folder, and each file then appears with one rename. A file that is too long for one task, or
-    whose line numbers have gaps, becomes a folder of pieces.
+    Yields the step's index each time its files are in place. Tasks write the content to a hidden folder. A file
+    that is too long for one task, or whose line numbers have gaps, becomes a folder of pieces. Either way it then
+    appears with one rename, and only a bounded number of names is held at a time.
     """
     spark = lines.sparkSession
-    staging = f"{root}/{unique_name('_restoring')}"
+    storage, staging = Storage(spark, root), f"{root}/{unique_name('_restoring')}"
     if piece_lines is None:
         fair_share = lines.count() // (2 * shuffle_partitions(spark))
         piece_lines = min(max(fair_share, MIN_PIECE_LINES), MAX_PIECE_LINES)
-    _cut_into_pieces(_with_step(lines, times), piece_lines).write.partitionBy("piece").text(staging)
-
-    storage = Storage(spark, root)
-    pieces = sorted(_Piece.from_folder(name) for name in storage.names(staging) if name.startswith("piece="))
+    _cut_into_pieces(lines, piece_lines).write.partitionBy("file", "first_line").text(staging)
+
+    in_one_piece = (F.min("line_no") == 0) & (F.max("line_no") < F.least(F.count("*"), F.lit(piece_lines)))
+    files = lines.groupBy("file_path").agg(
+        F.md5("file_path").alias("file"),
+        _safe_path(F.col("file_path")).alias("target"),
+        in_one_piece.alias("in_one_piece"),
+        cutoffs_passed(F.max("arrived_at"), times).alias("step"),
+    )
 
-    def publish(parts: list[_Piece]) -> None:
-        path = parts[0].file_path
-        written = {part.first_line: storage.last_match(f"{staging}/{part.folder}", "part-*") for part in parts}
-        if list(written) == [0]:
-            storage.move(written[0], f"{root}/{path}")
-            return
-        for first_line, source in written.items():
-            storage.move(source, f"{staging}/files/{path}/{PIECE_PREFIX}{first_line}")
-        storage.move(f"{staging}/files/{path}", f"{root}/{path}")
+    def publish(file: Row) -> None:
+        pieces = f"{staging}/file={file.file}"
+        content = storage.last_match(f"{pieces}/first_line=0", "part-*") if file.in_one_piece else pieces
+        storage.move(content, f"{root}/{file.target}")
 
     for step in range(len(times) + 1):
-        due = groupby((piece for piece in pieces if piece.step == step), key=lambda piece: piece.file_path)
-        concurrently(spark, publish, [list(parts) for _, parts in due])
+        due = files.where(F.col("step") == step).toLocalIterator()
+        while some := list(islice(due, RENAMES_AT_ONCE)):
+            concurrently(spark, publish, some)
         yield step
 
 
-def _with_step(lines: DataFrame, times: Sequence[datetime]) -> DataFrame:
-    if not times:
-        return lines.withColumn("step", F.lit(0))
-    missed = cutoffs_passed(F.col("arrived_at"), times)
-    return join_per_key(lines, archived_files(lines).select("file_path", missed.alias("step")), ["file_path"])
-
-
 def _cut_into_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
     """Name each line's piece: a run of at most ``piece_lines`` consecutive lines of one file."""
     line_no, text = F.col("line_no"), F.col("line_text")
@@ -112,17 +123,17 @@ def _cut_into_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
     return (
         lines.withColumn("first_line", F.when(begins_piece, line_no))
         .withColumn("first_line", F.max("first_line").over(stretch))
-        .select(
-            F.concat_ws(",", "step", "first_line", _safe_path(F.col("file_path"))).alias("piece"),
-            "line_no",
-            checked_text.alias("line_text"),
-        )
-        .sortWithinPartitions("piece", "line_no")
+        .select(F.md5("file_path").alias("file"), "first_line", "line_no", checked_text.alias("line_text"))
+        .sortWithinPartitions("file", "first_line", "line_no")
         .drop("line_no")
     )
 
 
 def _safe_path(path: Column) -> Column:
-    """Percent-escape what file systems refuse, what Spark hides (a leading '.' or '_') and so also '..'."""
+    """Percent-escape what file systems refuse, what Spark hides (a leading '.' or '_') and so also '..'.
+
+    A name that is then too long continues in the next folder level.
+    """
     escaped = F.replace(F.replace(F.url_encode(path), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
-    return F.regexp_replace(F.regexp_replace(escaped, r"(?<![^/])\.", "%2E"), r"(?<![^/])_", "%5F")
+    visible = F.regexp_replace(F.regexp_replace(escaped, r"(?<![^/])\.", "%2E"), r"(?<![^/])_", "%5F")
+    return F.regexp_replace(visible, f"[^/]{{{MAX_NAME_LENGTH}}}(?=[^/])", f"$0{CONTINUED}")

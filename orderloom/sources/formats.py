@@ -27,14 +27,15 @@ def read_records(spark: SparkSession, path: str, columns: StructType) -> DataFra
     return spark.read.parquet(unglob(path)).to(columns)
 
 
-def write_single_csv(rows: DataFrame, folder: str, file_name: str) -> None:
-    """Write an aggregate of bounded size as one sorted CSV file into a new folder.
+def write_single_csv(rows: DataFrame, folder: str, file_name: str) -> str:
+    """Write an aggregate of bounded size as one sorted CSV file into a new folder, and return the file's path.
 
     ``rows`` is computed in parallel; only the finished rows pass through the one task that writes.
     """
     rows.repartition(1).sortWithinPartitions(rows.columns).write.options(**_CSV).csv(folder)
     storage = Storage(rows.sparkSession, folder)
     storage.move(storage.last_match(folder, "part-*"), f"{folder}/{file_name}")
+    return f"{folder}/{file_name}"
 
 
 def write_csv_per_key(rows: DataFrame, folder: str, key: str) -> None:

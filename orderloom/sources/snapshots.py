@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -27,10 +27,9 @@ from orderloom.sources.storage import Storage, unglob
 
 log = logging.getLogger(__name__)
 
-COMMITS = "commits"
-
-# This many folders that appends or upserts have left are merged into one, so that reads stay cheap.
+# This many folders of appends or upserts are merged into one. Upserts beyond this share of a table go into it.
 MAX_SMALL_FOLDERS = 32
+MAX_UPSERT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -50,11 +49,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows supersede the stored rows with the same key, and the keys in ``removed`` go.
-
-    Keys are unique and never null, and one in both stays. Only the difference is written; it is applied
-    when the table is read.
-    """
+    """These rows supersede those with the same unique, non-null key, and other keys in ``removed`` go."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -77,6 +72,7 @@ class Export:
 
 
 Write = Replace | Append | Upsert | Attach | Export
+Writes = Mapping[str, Write | Iterable[Write]]
 
 
 @dataclass(frozen=True)
@@ -103,7 +99,7 @@ class Snapshot:
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
         storage = Storage(spark, location)
         location = storage.qualify(location)
-        newest = storage.last_match(f"{location}/{COMMITS}", "*.json")
+        newest = storage.last_numbered_file(f"{location}/commits")
         if newest is None:
             return cls(spark, location)
         commit = json.loads(storage.read_text(newest))
@@ -119,7 +115,7 @@ class Snapshot:
         return entry.folders + entry.upserts
 
     def is_intact(self, name: str) -> bool:
-        """Whether the table or export is stored with all its folders, and an export also with all its bytes."""
+        """Whether the table or export is stored with all its folders, and if written in one go with all its bytes."""
         entry = self.entries.get(name)
         if entry is None or not all(Storage(self.spark, at).exists(at) for at in self.folders(name)):
             return False
@@ -131,25 +127,17 @@ class Snapshot:
         ``keys`` has some of the table's columns and picks the rows with those values. That happens
         before upserts are applied, so that looking up a small batch does not shuffle a large table.
         """
-
-        def picked(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else matching(rows, keys, keys.columns)
-
         if or_empty is not None and not self.has(name):
             return no_rows(self.spark, or_empty)
-        entry = self._entry(name)
-        rows = picked(self._scan(entry.folders, StructType.fromJson(entry.schema)))
-        if not entry.upserts:
-            return rows
-        untouched = rows.join(self._scan(entry.upserts, rows.schema), entry.key, "anti").select(rows.columns)
-        return untouched.union(picked(self._newest_upserts(entry)).where("NOT _removed").select(rows.columns))
+        return self._rows(self._entry(name), lambda rows: rows if keys is None else matching(rows, keys, keys.columns))
 
-    def ever_written(self, name: str, columns: StructType) -> DataFrame:
-        """A table's rows along with those that upserts have superseded, which takes no join to read."""
-        return self._scan(self.folders(name), columns) if self.has(name) else no_rows(self.spark, columns)
+    def ever_written(self, name: str, columns: StructType, skip: Sequence[str] = ()) -> DataFrame:
+        """The rows in a table's folders other than ``skip``, superseded ones too, which takes no join to read."""
+        folders = [folder for folder in self.folders(name) if folder not in skip] if self.has(name) else []
+        return self._scan(folders, columns) if folders else no_rows(self.spark, columns)
 
     def path(self, name: str) -> str:
-        """The folder of an export. One that is absent or damaged is an error."""
+        """The folder of an export or of a table written in one go. One that is absent or damaged is an error."""
         folder = self._entry(name).folders[0]
         if not self.is_intact(name):
             raise OSError(f"the stored {name} at {folder} is damaged")
@@ -160,15 +148,17 @@ class Snapshot:
         folder = self._save(name, rows)
         return Append(self._scan([folder], rows.schema), folder)
 
-    def commit(self, writes: Mapping[str, Write], **state: Any) -> Snapshot:
-        """Carry out all writes and store ``state`` with them, or change nothing."""
+    def commit(self, writes: Writes, **state: Any) -> Snapshot:
+        """Carry out all writes, those of one table in order, and store ``state`` with them; or change nothing."""
         written = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
         entries = {**self.entries, **dict(zip(writes, written))}
         after = Snapshot(self.spark, self.location, self.version + 1, entries, {**self.state, **state})
         tables = {name: asdict(entry) for name, entry in entries.items()}
-        storage, draft = Storage(self.spark, self.location), f"{self.location}/{COMMITS}/{unique_name('_draft')}"
+        storage, draft = Storage(self.spark, self.location), f"{self.location}/commits/{unique_name('_draft')}"
         storage.write_text(draft, json.dumps({"version": after.version, "state": after.state, "tables": tables}))
-        storage.move(draft, f"{self.location}/{COMMITS}/{after.version:012d}.json")
+        # With a hundred entries per folder, finding the newest commit takes as long after a year as after a minute.
+        digits = f"{after.version:010d}"
+        storage.move(draft, f"{self.location}/commits/{digits[:4]}/{digits[4:6]}/{digits[6:8]}/{digits[8:]}.json")
         log.info("version %d of %s: %s", after.version, self.location, ", ".join([*writes, *state]))
         return after
 
@@ -185,6 +175,13 @@ class Snapshot:
     def _scan(self, folders: Sequence[str], columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).parquet(*map(unglob, folders))
 
+    def _rows(self, entry: _Entry, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = pick(self._scan(entry.folders, StructType.fromJson(entry.schema)))
+        if not entry.upserts:
+            return rows
+        untouched = rows.join(self._scan(entry.upserts, rows.schema), entry.key, "anti").select(rows.columns)
+        return untouched.union(pick(self._newest_upserts(entry)).where("NOT _removed").select(rows.columns))
+
     def _newest_upserts(self, entry: _Entry) -> DataFrame:
         columns = schema(StructType.fromJson(entry.schema), _removed=BOOLEAN, _version=BIGINT)
         upserts = self._scan(entry.upserts, columns)
@@ -201,43 +198,45 @@ class Snapshot:
         rows.write.parquet(folder)
         return folder
 
-    def _save_batch(self, name: str, rows: DataFrame) -> str:
-        """Batches are often unions, which would leave a file for every partition of every part."""
-        return self._save(name, rows.coalesce(shuffle_partitions(self.spark)))
-
-    def _write(self, name: str, write: Write) -> _Entry:
-        if isinstance(write, Attach):
-            return _Entry([Storage(self.spark, write.path).qualify(write.path)], write.schema.jsonValue())
-        if isinstance(write, Export):
-            folder = self._new_folder(name)
-            write.write(folder)
-            return _Entry([folder], size=Storage(self.spark, folder).size(folder))
-        new = _Entry([], write.rows.schema.toNullable().jsonValue())
-        if isinstance(write, Replace):
-            return replace(new, folders=[self._save(name, write.rows)])
-        if isinstance(write, Append):
-            return self._append(name, self.entries.get(name, new), write)
-        if self.has(name):
-            return self._upsert(name, self.entries[name], write)
-        return self._append(name, new, Append(write.rows))
-
-    def _append(self, name: str, entry: _Entry, write: Append) -> _Entry:
-        columns = StructType.fromJson(entry.schema)
-        folders = [*entry.folders, write.folder or self._save_batch(name, write.rows.to(columns))]
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Storage(self.spark, folder).size(folder) for folder in folders)
+
+    def _write(self, name: str, writes: Write | Iterable[Write]) -> _Entry:
+        entry = self.entries.get(name)
+        for write in [writes] if isinstance(writes, Write) else writes:
+            if isinstance(write, Attach):
+                entry = _Entry([Storage(self.spark, write.path).qualify(write.path)], write.schema.jsonValue())
+            elif isinstance(write, Export):
+                write.write(folder := self._new_folder(name))
+                entry = _Entry([folder], size=self._size([folder]))
+            elif isinstance(write, Replace):
+                folders = [self._save(name, write.rows)]
+                entry = _Entry(folders, write.rows.schema.toNullable().jsonValue(), size=self._size(folders))
+            elif isinstance(write, Upsert) and entry:
+                entry = self._upsert(name, entry, write)
+            else:
+                entry = self._append(name, entry or _Entry([], write.rows.schema.toNullable().jsonValue()), write)
+        return entry
+
+    def _append(self, name: str, entry: _Entry, write: Append | Upsert) -> _Entry:
+        # Batches are often unions, which would leave a file for every partition of every part.
+        rows = write.rows.to(StructType.fromJson(entry.schema)).coalesce(shuffle_partitions(self.spark))
+        folders, carry = [*entry.folders, getattr(write, "folder", None) or self._save(name, rows)], entry.appends + 1
         # Folders merge as digits carry in counting, so a row is rewritten only a few times, however long a stream runs.
-        carry = entry.appends + 1
         while carry % MAX_SMALL_FOLDERS == 0:
-            folders[-MAX_SMALL_FOLDERS:] = [self._save(name, self._scan(folders[-MAX_SMALL_FOLDERS:], columns))]
+            folders[-MAX_SMALL_FOLDERS:] = [self._save(name, self._scan(folders[-MAX_SMALL_FOLDERS:], rows.schema))]
             carry //= MAX_SMALL_FOLDERS
         return replace(entry, folders=folders, appends=entry.appends + 1)
 
     def _upsert(self, name: str, entry: _Entry, write: Upsert) -> _Entry:
+        if len(entry.upserts) >= MAX_SMALL_FOLDERS:
+            entry = replace(entry, upserts=[self._save(name, self._newest_upserts(entry))])
+            if self._size(entry.upserts) > MAX_UPSERT_SHARE * self._size(entry.folders):
+                entry = self._write(name, Replace(self._rows(entry)))
         columns = StructType.fromJson(entry.schema)
         rows = write.rows.to(columns).withColumn("_removed", F.lit(False))
         if write.removed is not None:
             rows = rows.union(write.removed.select(*write.key).to(columns).withColumn("_removed", F.lit(True)))
-        earlier = entry.upserts
-        if len(earlier) >= MAX_SMALL_FOLDERS:
-            earlier = [self._save(name, self._newest_upserts(entry))]
-        folder = self._save_batch(name, rows.withColumn("_version", F.lit(self.version + 1).cast(BIGINT)))
-        return replace(entry, key=list(write.key), upserts=[*earlier, folder])
+        rows = rows.withColumn("_version", F.lit(self.version + 1).cast(BIGINT))
+        folder = self._save(name, rows.coalesce(shuffle_partitions(self.spark)))
+        return replace(entry, key=list(write.key), upserts=[*entry.upserts, folder])

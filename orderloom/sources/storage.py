@@ -45,6 +45,14 @@ class Storage:
         matches = self._fs.globStatus(self._path(f"{unglob(folder)}/{pattern}"))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def last_numbered_file(self, folder: str) -> str | None:
+        """The last file in a tree of folders and files whose names begin with a digit. One branch is listed."""
+        for entry in reversed(self._fs.globStatus(self._path(f"{unglob(folder)}/[0-9]*")) or []):
+            path = entry.getPath().toString()
+            if found := path if entry.isFile() else self.last_numbered_file(path):
+                return found
+        return None
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

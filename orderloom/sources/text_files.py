@@ -1,14 +1,16 @@
-"""Finding text files, and reading them in parallel with every line's position in its file.
+"""Finding text files with a header line, and reading them in parallel.
 
-A file is a plain file, or a folder of that name with *pieces* named ``lines-<first line number>``.
-Pieces let many tasks write one large file. File paths are reported relative to the root, with
-percent-escapes in their names decoded.
+A file is a plain file, or a folder of that name with *pieces* ``first_line=<number>/part-...``. Pieces let many
+tasks write one large file. File paths are reported relative to the root, with percent-escapes decoded and with
+names that were too long for one folder level put together again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,27 +20,37 @@ from orderloom.schemas import BIGINT, TEXT, TIME, schema
 from orderloom.session import checkpoint, no_rows
 from orderloom.sources.storage import Storage, unglob
 
-PIECE_PREFIX = "lines-"
-_PIECE = rf"/{PIECE_PREFIX}([0-9]+)\z"
+# Stands where a long name continues in the next folder level.
+CONTINUED = "~/~"
+
+_PIECE = r"/first_line=([0-9]+)/part-[^/]*\z"
 _BLOCK = ["_uri", "_block"]
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class ParsedFiles:
-    """``files`` has a row per file with a header; ``lines`` has one per later line of any file."""
+class TextSource(Protocol):
+    """Text files whose line 0 is a header. A transform gets :meth:`lines` and must keep all rows and other columns."""
+
+    def lines(self) -> DataFrame:
+        """``file_id`` and ``line_text`` of all lines, headers included, straight from the scan."""
+
+    def headers(self) -> DataFrame:
+        """``file_id``, ``file_path`` and ``line_text`` of each file that has a line 0."""
 
-    files: DataFrame
-    lines: DataFrame
+    def numbered(self, parse: Transform) -> DataFrame:
+        """What ``parse`` makes of each line after the header, with ``file_path`` and ``line_no``."""
+
+    def picked(self, with_reason: Transform) -> DataFrame:
+        """``file_path``, ``line_no``, ``reason`` and ``line_text`` of the few such lines that are given a reason."""
 
 
 @dataclass(frozen=True)
-class FileSet:
+class FileSet(TextSource):
     """The files below ``root`` whose relative path fits the regular expression ``pattern``.
 
     ``within`` narrows the search to some files or folders, relative to the root, so that the rest is
-    not even listed.
+    not even listed. All reads of one set see the same files.
     """
 
     spark: SparkSession
@@ -47,72 +59,83 @@ class FileSet:
     within: Sequence[str] = ()
 
     def listing(self) -> DataFrame:
-        """``file_path`` and ``arrived_at`` (the time of last change) of each file. No content is read."""
+        """``file_path`` and ``arrived_at`` (the time of last change) of each file right now. No content is read."""
         if not Storage(self.spark, self.root).exists(self.root):
             return no_rows(self.spark, schema(file_path=TEXT, arrived_at=TIME))
         return (
             self._scan("binaryFile")
-            .groupBy(self._file_path(F.col("_metadata.file_path")).alias("file_path"))
+            .groupBy(self.file_path(F.col("_metadata.file_path")).alias("file_path"))
             .agg(F.max("modificationTime").cast(TIME).alias("arrived_at"))
         )
 
-    def read(self, parse: Transform, describe: Transform = lambda files: files) -> ParsedFiles:
-        """Read each file once, block by block, and give its lines their ``file_path`` and ``line_no``.
+    def lines(self) -> DataFrame:
+        return self._lines.drop(*_BLOCK)
 
-        ``parse`` turns the column ``line_text`` into whatever is worth keeping of a line. ``describe``
-        derives columns from ``header``, a file's parsed line 0; they are added to all its lines.
-        """
-        scanned = self._scan("text").select(
-            _without_carriage_return(F.col("value")).alias("line_text"),
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-        # Another scan might cut the files into other blocks, so all further steps work on this one.
-        rows = checkpoint(parse(scanned))
-        blocks = broadcast_if_small(describe(self._blocks(rows)).drop("header"))
-        line_no = F.col("_first_line") + F.col("_row") - F.col("_first_row")
-        helpers = [*_BLOCK, "_row", "_first_row", "_first_line"]
-        return ParsedFiles(
-            files=blocks.where("_first_line = 0").drop(*helpers),
-            lines=rows.join(blocks, _BLOCK).withColumn("line_no", line_no).where("line_no > 0").drop(*helpers),
-        )
+    def headers(self) -> DataFrame:
+        opening = _with_row(self._lines.where((first_line_no(F.col("_uri")) == 0) & (F.col("_block") == 0)))
+        # Next to a set, the first line is found by hashing. On its own, Spark would sort all lines for it.
+        path = self.file_path(F.collect_set("_uri")[0]).alias("file_path")
+        return opening.groupBy("file_id").agg(path, F.min_by("line_text", "_row").alias("line_text"))
+
+    def numbered(self, parse: Transform) -> DataFrame:
+        rows = checkpoint(parse(_with_row(self._lines))).withColumn("_count", F.lit(1))
+        return _with_line_no(rows, broadcast_if_small(self._blocks(rows)))
+
+    def picked(self, with_reason: Transform) -> DataFrame:
+        # All other lines of a block shrink to one row that counts them.
+        line = F.when(F.col("reason").isNotNull(), F.struct("_row", "reason", "line_text")).alias("_line")
+        groups = with_reason(_with_row(self._lines)).groupBy(*_BLOCK, line)
+        rows = checkpoint(groups.agg(F.min("_row").alias("_row"), F.count("*").alias("_count")))
+        numbered = _with_line_no(rows.where("_line IS NOT NULL"), self._blocks(rows))
+        return numbered.select("file_path", "line_no", "_line.reason", "_line.line_text")
 
     def contains(self, uri: Column) -> Column:
         """Whether the file or piece at ``uri`` belongs to the set."""
-        return uri.rlike(rf"{self._root_pattern()}(?:{self.pattern})(?:\z|{_PIECE})")
+        return F.replace(uri, F.lit(CONTINUED)).rlike(rf"{self._root_pattern}(?:{self.pattern})(?:\z|{_PIECE})")
 
     def relative(self, uri: Column) -> Column:
         """The part of ``uri`` below the root; for a piece, that of its file."""
-        return F.regexp_replace(uri, f"{self._root_pattern()}|{_PIECE}", "")
+        return F.regexp_replace(uri, f"{self._root_pattern}|{_PIECE}", "")
 
-    def _file_path(self, uri: Column) -> Column:
+    def file_path(self, uri: Column) -> Column:
+        """The path under which the file or piece at ``uri`` is reported."""
         stored_name = _unescape(self.relative(uri))
-        return _unescape(stored_name)
+        return _unescape(F.replace(stored_name, F.lit(CONTINUED)))
 
+    @cached_property
     def _root_pattern(self) -> str:
         depth = Storage(self.spark, self.root).depth(self.root)
         return rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        uri = F.col("_metadata.file_path")
+        return self._scan("text").select(
+            file_id(F.regexp_replace(uri, _PIECE, "")),
+            _without_carriage_return(F.col("value")).alias("line_text"),
+            uri.alias("_uri"),
+            F.col("_metadata.file_block_start").alias("_block"),
+        )
+
     def _scan(self, file_format: str) -> DataFrame:
         paths = [f"{self.root}/{name}" for name in self.within] or [self.root]
         reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
         return reader.load([unglob(path) for path in paths]).where(self.contains(F.col("_metadata.file_path")))
 
     def _blocks(self, rows: DataFrame) -> DataFrame:
-        """One row per block: its file, the number of its first line, and the file's header."""
-        first = F.min_by(F.struct(*rows.drop(*_BLOCK, "_row").columns), "_row")
-        up_to_here = Window.partitionBy("file_path", "_uri").orderBy("_block")
-        first_line = first_line_no(F.col("_uri")) + F.sum("_lines").over(up_to_here) - F.col("_lines")
-        header = F.first(F.when(F.col("_first_line") == 0, F.col("_first")), ignorenulls=True)
-        return (
-            rows.groupBy(*_BLOCK)
-            .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first_row"), first.alias("_first"))
-            .withColumn("file_path", self._file_path(F.col("_uri")))
-            .withColumn("_first_line", first_line)
-            .withColumn("header", header.over(Window.partitionBy("file_path")))
-            .drop("_lines", "_first")
-        )
+        """Per block of a checkpointed scan, its file and what turns a ``_row`` into a line number.
+
+        Another scan might cut the files into other blocks, so the counts must come from the same one as the lines.
+        """
+        up_to_here = Window.partitionBy("_uri").orderBy("_block")
+        first_line = first_line_no(F.col("_uri")) + F.sum(F.sum("_count")).over(up_to_here) - F.sum("_count")
+        shifts = rows.groupBy(*_BLOCK).agg((first_line - F.min("_row")).alias("_shift"))
+        return shifts.withColumn("file_path", self.file_path(F.col("_uri")))
+
+
+def file_id(path: Column) -> Column:
+    """A short stand-in for a path of any length."""
+    return F.unhex(F.md5(path)).alias("file_id")
 
 
 def first_line_no(uri: Column) -> Column:
@@ -120,6 +143,15 @@ def first_line_no(uri: Column) -> Column:
     return F.coalesce(F.regexp_extract(uri, _PIECE, 1).try_cast(BIGINT), F.lit(0))
 
 
+def _with_row(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_row", F.monotonically_increasing_id())
+
+
+def _with_line_no(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    numbered = rows.join(blocks, _BLOCK).withColumn("line_no", F.col("_row") + F.col("_shift"))
+    return numbered.where("line_no > 0").drop(*_BLOCK, "_row", "_count", "_shift", "file_id")
+
+
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

@@ -13,22 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderloom.functions.fields import parse_strictly, split_record, unquote
-from orderloom.operators.constraints import with_parent_flag
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.merge import stack
 from orderloom.schemas import STORE_CUSTOMERS, STORE_DELIVERIES, STORE_ORDERS
-from orderloom.session import checkpoint, concurrently
+from orderloom.session import concurrently
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.text_files import FileSet
-from orderloom.store.tables import (
-    ANSWERS,
-    CUSTOMERS,
-    DELIVERIES,
-    ORDERS,
-    REJECTED_CALLS,
-    REJECTED_LINES,
-    recreate_tables,
-)
-from orderloom.store.writes import WRITE_OPS
+from orderloom.store.tables import CUSTOMERS, DELIVERIES, ORDERS, REJECTED_LINES, recreate_tables
+from orderloom.store.writes import without_write_calls
 
 
 @dataclass(frozen=True)
@@ -74,9 +66,7 @@ def load_store(
         parents = tables[file.table] = records.where("reason IS NULL").withColumnRenamed("line_no", "id")
         rejected.append(records.where("reason IS NOT NULL"))
     store = Snapshot.latest(spark, location)
-    for log in filter(store.has, (ANSWERS, REJECTED_CALLS)):
-        tables[log] = store.read(log).where(~F.col("op").isin(*WRITE_OPS))
-    return recreate_tables(store, {**tables, REJECTED_LINES: stack(rejected)})
+    return recreate_tables(store, {**tables, **without_write_calls(store), REJECTED_LINES: stack(rejected)})
 
 
 def count_rejected_lines(store: Snapshot) -> dict[tuple[str, str], int]:
@@ -98,12 +88,15 @@ def _read_records(source: FileSet, file: StoreFile) -> DataFrame:
             .drop("_fields", *texts)
         )
 
-    return source.read(parse).lines.where("line_text != ''")
+    return source.numbered(parse).where("line_text != ''")
 
 
 def _with_reason(records: DataFrame, file: StoreFile, parents: DataFrame | None) -> DataFrame:
     reason = F.when(F.col("malformed"), "malformed")
     if file.reference is None:
         return records.withColumn("reason", reason)
-    checked = with_parent_flag(records, "has_parent", file.reference, parents.select("id"), row_id="line_no")
-    return checkpoint(checked.withColumn("reason", reason.when(~F.col("has_parent"), "no_parent")))
+    # Only line numbers and references are shuffled. The records themselves just meet the list of orphans.
+    references = records.select("line_no", F.col(file.reference).alias("id"))
+    orphans = references.join(parents.select("id"), "id", "anti").select("line_no", F.lit(True).alias("orphan"))
+    checked = records.join(broadcast_if_small(orphans), "line_no", "left")
+    return checked.withColumn("reason", reason.when(F.col("orphan"), "no_parent"))

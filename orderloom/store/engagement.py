@@ -1,28 +1,34 @@
 """Filling the shopping cart and the product reviews from write calls.
 
-The store has no product table, so a product counts as known once it has been ordered.
+The store has no product table, so a product counts as known once it has been ordered. ``ids_up_to`` limits, per
+table, the customers and orders that count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import (
-    between,
-    highest,
-    required,
-    satisfies,
-    taken_keys,
-    with_defaults,
-    with_next_ids,
-    with_parent_flag,
-)
+from orderloom.operators.constraints import between, required, satisfies, taken_keys, with_defaults, with_parent_flag
 from orderloom.operators.joins import unseen
+from orderloom.operators.numbering import with_next_ids
 from orderloom.schemas import STORE_CALLS
 from orderloom.session import checkpoint
+from orderloom.sources.counters import LAST_IDS, last_ids
 from orderloom.sources.snapshots import Append, Snapshot
-from orderloom.store.tables import ANSWERS, CART_ITEMS, CUSTOMERS, ORDERS, REJECTED_CALLS, REVIEWS, SCHEMAS, read_table
+from orderloom.store.tables import (
+    ANSWERS,
+    CART_ITEMS,
+    CUSTOMERS,
+    ORDERS,
+    REJECTED_CALLS,
+    REVIEWS,
+    SCHEMAS,
+    nameable_rows,
+    read_table,
+)
 
 ADD_CART_ITEM = "add_cart_item"
 ADD_REVIEW = "add_review"
@@ -37,39 +43,44 @@ def cart_calls_with_defaults(calls: DataFrame) -> DataFrame:
     return with_defaults(items, {"quantity": F.lit(1), "added_at": F.col("called_at")})
 
 
-def add_cart_items(spark: SparkSession, calls: DataFrame, location: str) -> Snapshot:
+def add_cart_items(
+    spark: SparkSession, calls: DataFrame, location: str, ids_up_to: Mapping[str, int] | None = None
+) -> Snapshot:
     """Append the cart items that name a known customer and product, and quarantine the others."""
-    refusal = F.when(~satisfies(CART_RULES), "missing_value")
-    return _append_checked(Snapshot.latest(spark, location), cart_calls_with_defaults(calls), CART_ITEMS, refusal)
+    items, refusal = cart_calls_with_defaults(calls), F.when(~satisfies(CART_RULES), "missing_value")
+    return _append_checked(Snapshot.latest(spark, location), items, CART_ITEMS, refusal, ids_up_to)
 
 
-def add_reviews(spark: SparkSession, calls: DataFrame, location: str) -> Snapshot:
+def add_reviews(
+    spark: SparkSession, calls: DataFrame, location: str, ids_up_to: Mapping[str, int] | None = None
+) -> Snapshot:
     """Append reviews, and quarantine those with a rating outside 1-5 or an unknown customer or product.
 
     Rating, customer and product are all optional.
     """
-    refusal = F.when(~satisfies(REVIEW_RULES), "bad_rating")
-    return _append_checked(Snapshot.latest(spark, location), calls.where(F.col("op") == ADD_REVIEW), REVIEWS, refusal)
+    reviews, refusal = calls.where(F.col("op") == ADD_REVIEW), F.when(~satisfies(REVIEW_RULES), "bad_rating")
+    return _append_checked(Snapshot.latest(spark, location), reviews, REVIEWS, refusal, ids_up_to)
 
 
-def _append_checked(store: Snapshot, calls: DataFrame, table: str, refusal: Column) -> Snapshot:
+def _append_checked(
+    store: Snapshot, calls: DataFrame, table: str, refusal: Column, ids_up_to: Mapping[str, int] | None
+) -> Snapshot:
     calls = checkpoint(unseen(calls.to(STORE_CALLS), read_table(store, ANSWERS), "seq"))
     if calls.isEmpty():
         return store
     known = {
-        "customer": read_table(store, CUSTOMERS).select("id"),
-        "product": taken_keys(read_table(store, ORDERS), calls, ["product_id"]),
+        "customer": nameable_rows(store, CUSTOMERS, ids_up_to).select("id"),
+        "product": taken_keys(nameable_rows(store, ORDERS, ids_up_to), calls, ["product_id"]),
     }
     for parent, keys in known.items():
         calls = with_parent_flag(calls, f"has_{parent}", f"{parent}_id", keys, row_id="seq")
         refusal = refusal.when(F.col(f"{parent}_id").isNotNull() & ~F.col(f"has_{parent}"), f"unknown_{parent}")
     checked = calls.withColumn("reason", refusal).withColumn("accepted", F.col("reason").isNull())
-    id_column = SCHEMAS[table].names[0]
-    decided = with_next_ids(checked, id_column, highest(read_table(store, table), id_column), F.col("accepted"))
-    return store.commit(
-        {
-            table: Append(decided.where("accepted").to(SCHEMAS[table])),
-            ANSWERS: Append(decided.withColumnRenamed(id_column, "row_id").to(SCHEMAS[ANSWERS])),
-            REJECTED_CALLS: Append(decided.where("NOT accepted").to(SCHEMAS[REJECTED_CALLS])),
-        }
-    )
+    id_column, ids = SCHEMAS[table].names[0], last_ids(store, [table])
+    decided, ids[table] = with_next_ids(checked, id_column, ids.get(table, 0), F.col("accepted"), "seq")
+    writes = {
+        table: Append(decided.where("accepted").to(SCHEMAS[table])),
+        ANSWERS: Append(decided.withColumnRenamed(id_column, "row_id").to(SCHEMAS[ANSWERS])),
+        REJECTED_CALLS: Append(decided.where("NOT accepted").to(SCHEMAS[REJECTED_CALLS])),
+    }
+    return store.commit(writes, **{LAST_IDS: ids})

@@ -5,12 +5,12 @@ Jobs write to a new scratch location and return what they stored there. The data
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import highest
 from orderloom.operators.merge import stack
 from orderloom.operators.numbering import with_position
 from orderloom.schemas import STORE_CUSTOMERS, STORE_DELIVERIES
@@ -21,6 +21,7 @@ from orderloom.sources.snapshots import Snapshot
 from orderloom.store import reports
 from orderloom.store.csv_load import STORE_FILES, load_store
 from orderloom.store.engagement import add_cart_items, add_reviews, cart_calls_with_defaults
+from orderloom.store.migration import REFERENCES, migrate_store
 from orderloom.store.tables import (
     ANSWERS,
     CART_ITEMS,
@@ -29,6 +30,7 @@ from orderloom.store.tables import (
     ORDERS,
     REJECTED_CALLS,
     REJECTED_LINES,
+    REJECTED_ROWS,
     REVIEWS,
     adopt_store,
     read_table,
@@ -106,12 +108,23 @@ def customer_spend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.spend_per_customer(store.read(CUSTOMERS), store.read(ORDERS))
 
 
-def recreate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace an existing orders table by a newly created one with the declared schema, and read that back."""
-    store = adopt_store(spark, data_dir, scratch_folder(spark, "store"))
+def recreate_orders(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace a store's orders table by a newly created one with the declared schema, and read that back."""
+    store = adopt_store(spark, data_dir, location or scratch_folder(spark, "store"))
     return recreate_tables(store, {ORDERS: read_input(spark, data_dir, ORDERS)}).read(ORDERS).drop("seq")
 
 
+def store_migrate_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the customers, orders and deliveries into tables that enforce their keys, and tell what became of each."""
+    tables = {name: read_input(spark, data_dir, name) for name in REFERENCES}
+    store, parts = migrate_store(spark, tables, scratch_folder(spark, "store")), []
+    for name, reference in REFERENCES.items():
+        rows = stack([store.read(name), store.read(REJECTED_ROWS).where(F.col("table_name") == name)])
+        parent_id = F.col(reference) if reference else F.lit(None)
+        parts.append(rows.select(F.lit(name.removeprefix("store_")), "id", parent_id, F.nvl("reason", F.lit("loaded"))))
+    return stack(part.toDF("table_name", "id", "parent_id", "outcome") for part in parts)
+
+
 def store_apply_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending inserts and status updates, and answer each call."""
     return read_table(_store_after_calls(spark, data_dir), ANSWERS)
@@ -167,11 +180,19 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_and_rejected(store, REVIEWS)
 
 
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the cart and the reviews, then report each product's sales, cart demand and rating."""
+    calls, location = read_input(spark, data_dir, CALLS), _new_store(spark, data_dir)
+    add_cart_items(spark, calls, location)
+    store = add_reviews(spark, calls, location)
+    return reports.product_figures(*(read_table(store, name) for name in (ORDERS, CART_ITEMS, REVIEWS)))
+
+
 def next_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each pending new customer will get."""
     calls = read_input(spark, data_dir, CALLS).where(F.col("op") == ADD_CUSTOMER)
     arrivals = calls.select("seq", "name", "email", "phone", "address").distinct()
-    last_id = highest(read_input(spark, data_dir, CUSTOMERS), "id")
+    last_id = read_input(spark, data_dir, CUSTOMERS).agg(F.max("id")).first()[0] or 0
     return with_position(arrivals, "id", "seq", after=last_id).select(*STORE_CUSTOMERS.names, "seq")
 
 
@@ -186,7 +207,8 @@ def _load_archived_store(spark: SparkSession, data_dir: str, with_deliveries: bo
 
     A file without lines leaves no trace in the archive, so one that is absent counts as empty.
     """
-    csv_dir = restore_files(archived_lines(spark, data_dir, "store"))
+    names = [re.escape(file.name) for file in STORE_FILES if with_deliveries or file.table != DELIVERIES]
+    csv_dir = restore_files(archived_lines(spark, data_dir, "store", "|".join(names)))
     return load_store(spark, csv_dir, scratch_folder(spark, "store"), with_deliveries, missing_ok=True)
 
 

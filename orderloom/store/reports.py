@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.numbering import with_rank
 from orderloom.schemas import STORE_CUSTOMERS, STORE_MONEY
-from orderloom.session import checkpoint
 
 DELIVERED = "Delivered"
 
@@ -24,8 +23,7 @@ QUANTILE_SKETCH_SIZE = 8192
 
 def customers_by_name(customers: DataFrame) -> DataFrame:
     """All customers in name order, with ``name_rank``; equal names share a rank."""
-    ranked = with_rank(customers.select(STORE_CUSTOMERS.names), "name_rank", "name", F.asc_nulls_last)
-    return ranked.orderBy("name_rank", "id")
+    return with_rank(customers.select(STORE_CUSTOMERS.names), "name_rank", "name", F.asc_nulls_last, "id")
 
 
 def order_count(orders: DataFrame) -> DataFrame:
@@ -94,8 +92,8 @@ def spend_per_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customers_by_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """:func:`spend_per_customer`, highest spend first, with ``spend_rank``."""
-    spend = checkpoint(spend_per_customer(customers, orders))
-    return with_rank(spend, "spend_rank", "total_spent", F.desc_nulls_first).orderBy("spend_rank", "customer_id")
+    spend = spend_per_customer(customers, orders)
+    return with_rank(spend, "spend_rank", "total_spent", F.desc_nulls_first, "customer_id")
 
 
 def frequent_customers(customers: DataFrame, orders: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -134,6 +132,19 @@ def category_sales_change(orders: DataFrame, is_new: Column) -> DataFrame:
     )
 
 
+def product_figures(orders: DataFrame, cart_items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each ordered product's sales, cart demand and rating. All three are summed before they are joined."""
+    sales = orders.where("product_id IS NOT NULL").groupBy("product_id")
+    sales = sales.agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_sales"))
+    wishes = cart_items.groupBy("product_id").agg(
+        F.count_distinct("customer_id").alias("cart_customers"), F.sum("quantity").alias("cart_quantity")
+    )
+    opinions = reviews.groupBy("product_id")
+    opinions = opinions.agg(F.count("*").alias("review_count"), F.avg("rating").alias("average_rating"))
+    joined = sales.join(wishes, "product_id", "left").join(opinions, "product_id", "left")
+    return joined.fillna(0, ["cart_customers", "cart_quantity", "review_count"])
+
+
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the order value per category.
 

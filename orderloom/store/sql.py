@@ -214,3 +214,31 @@ FROM (
     FROM store_calls c WHERE op = 'add_review'
 )
 """
+
+PRODUCT_SCORECARD = f"""
+SELECT product_id, order_count, total_sales, coalesce(cart_customers, 0) AS cart_customers,
+       coalesce(cart_quantity, 0)::BIGINT AS cart_quantity, coalesce(review_count, 0) AS review_count, average_rating
+FROM (
+    SELECT product_id, count(*) AS order_count, sum(total_amount)::DECIMAL(28, 2) AS total_sales
+    FROM store_orders WHERE product_id IS NOT NULL GROUP BY ALL
+) LEFT JOIN (
+    SELECT product_id, count(DISTINCT customer_id) AS cart_customers, sum(quantity) AS cart_quantity
+    FROM ({LOAD_CART_ITEMS}) WHERE outcome = 'loaded' GROUP BY ALL
+) USING (product_id) LEFT JOIN (
+    SELECT product_id, count(*) AS review_count, avg(rating) AS average_rating
+    FROM ({LOAD_REVIEWS}) WHERE outcome = 'loaded' GROUP BY ALL
+) USING (product_id)
+"""
+
+STORE_MIGRATE_CHECKED = """
+WITH checked_orders AS (
+    SELECT id, customer_id, if(customer_id IN (SELECT id FROM store_customers), 'loaded', 'no_parent') AS outcome
+    FROM store_orders
+)
+SELECT 'customers' AS table_name, id, NULL::BIGINT AS parent_id, 'loaded' AS outcome FROM store_customers
+UNION ALL SELECT 'orders', * FROM checked_orders
+UNION ALL
+SELECT 'deliveries', d.id, order_id,
+       CASE outcome WHEN 'loaded' THEN 'loaded' WHEN 'no_parent' THEN 'parent_rejected' ELSE 'no_parent' END
+FROM store_deliveries d LEFT JOIN checked_orders o ON o.id = order_id
+"""

@@ -19,6 +19,7 @@ from orderloom.schemas import (
     TIME,
     schema,
 )
+from orderloom.sources.counters import LAST_IDS
 from orderloom.sources.inputs import attach_inputs
 from orderloom.sources.snapshots import Replace, Snapshot
 
@@ -30,6 +31,11 @@ REVIEWS = "reviews"
 ANSWERS = "answers"
 REJECTED_CALLS = "rejected_calls"
 REJECTED_LINES = "rejected_lines"
+REJECTED_ROWS = "rejected_rows"
+WAITING_CALLS = "waiting_calls"
+
+# The state that holds each table's highest id at the first start of the stream of calls on it.
+IDS_AT_START = "ids_at_start"
 
 # ``seq`` is the call that added a row and ``status_seq`` the one that set its status; loaded rows have neither.
 SCHEMAS = {
@@ -51,6 +57,8 @@ SCHEMAS = {
     ANSWERS: schema(seq=BIGINT, op=TEXT, accepted=BOOLEAN, row_id=BIGINT, parent_id=BIGINT),
     REJECTED_CALLS: schema(STORE_CALLS, reason=TEXT),
     REJECTED_LINES: schema(file_path=TEXT, line_no=BIGINT, reason=TEXT, line_text=TEXT),
+    REJECTED_ROWS: schema(STORE_CUSTOMERS, STORE_ORDERS[1:], STORE_DELIVERIES[1:], table_name=TEXT, reason=TEXT),
+    WAITING_CALLS: STORE_CALLS,
 }
 
 
@@ -59,6 +67,12 @@ def read_table(store: Snapshot, name: str, keys: DataFrame | None = None) -> Dat
     return store.read(name, or_empty=SCHEMAS[name], keys=keys)
 
 
+def nameable_rows(store: Snapshot, name: str, ids_up_to: Mapping[str, int] | None) -> DataFrame:
+    """The rows that a call may name by id: all, or those up to a limit. An updated one appears more than once."""
+    rows = store.ever_written(name, SCHEMAS[name])
+    return rows if ids_up_to is None else rows.where(rows.id <= ids_up_to.get(name, 0))
+
+
 def adopt_store(spark: SparkSession, data_dir: str, location: str) -> Snapshot:
     """Start a store from the customers, orders and deliveries in a data folder, without copying them."""
     return attach_inputs(spark, data_dir, location, {name: SCHEMAS[name] for name in (CUSTOMERS, ORDERS, DELIVERIES)})
@@ -66,4 +80,6 @@ def adopt_store(spark: SparkSession, data_dir: str, location: str) -> Snapshot:
 
 def recreate_tables(store: Snapshot, tables: Mapping[str, DataFrame]) -> Snapshot:
     """Replace the named tables, all at once, by new ones with their declared schema and the given rows."""
-    return store.commit({name: Replace(rows.to(SCHEMAS[name])) for name, rows in tables.items()})
+    writes = {name: Replace(rows.to(SCHEMAS[name])) for name, rows in tables.items()}
+    counters = {name: last_id for name, last_id in store.state.get(LAST_IDS, {}).items() if name not in tables}
+    return store.commit(writes, **{LAST_IDS: counters, IDS_AT_START: None})

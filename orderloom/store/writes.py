@@ -1,23 +1,35 @@
 """Applying a batch of write calls to the store, with the result of making them one by one.
 
 A call can depend only on calls of the kind above it: an order needs a customer, a delivery an order and
-a status update a delivery. So the batch is decided in four joins, one per kind, and not call by call.
+a status update a delivery. So the batch is decided in four steps, one per kind, and not call by call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import highest, taken_keys, with_key_clash, with_next_ids
-from orderloom.operators.joins import broadcast_if_small, salted_lookup, unseen
+from orderloom.operators.constraints import taken_keys, with_key_clash
+from orderloom.operators.joins import broadcast_if_within_limit, salted_lookup, unseen
 from orderloom.operators.merge import stack
+from orderloom.operators.numbering import with_next_ids
 from orderloom.schemas import BIGINT, STORE_CALLS, TEXT, schema
 from orderloom.session import checkpoint, no_rows
-from orderloom.sources.snapshots import Append, Snapshot, Upsert, Write
-from orderloom.store.tables import ANSWERS, CUSTOMERS, DELIVERIES, ORDERS, REJECTED_CALLS, SCHEMAS, read_table
+from orderloom.sources.counters import LAST_IDS, last_ids
+from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert
+from orderloom.store.tables import (
+    ANSWERS,
+    CUSTOMERS,
+    DELIVERIES,
+    ORDERS,
+    REJECTED_CALLS,
+    SCHEMAS,
+    WAITING_CALLS,
+    nameable_rows,
+    read_table,
+)
 
 ADD_CUSTOMER = "add_customer"
 ADD_ORDER = "add_order"
@@ -25,50 +37,84 @@ ADD_DELIVERY = "add_delivery"
 UPDATE_STATUS = "update_delivery_status"
 WRITE_OPS = (ADD_CUSTOMER, ADD_ORDER, ADD_DELIVERY, UPDATE_STATUS)
 
-# A decided call. ``reason`` is null if it was accepted.
+# Per kind of parent, its table and the call that adds one.
+_PARENTS = dict(customer=(CUSTOMERS, ADD_CUSTOMER), order=(ORDERS, ADD_ORDER), delivery=(DELIVERIES, ADD_DELIVERY))
+
+# A call that has been looked at. ``reason`` is null if it was accepted.
 _DECIDED = schema(STORE_CALLS, row_id=BIGINT, parent_id=BIGINT, reason=TEXT)
+_WAITING = "waiting"
+
+# More bytes than one id takes in a broadcast.
+_ID_BYTES = 32
 
 
-def apply_store_calls(spark: SparkSession, calls: DataFrame, location: str, unique_by: Sequence[str] = ()) -> Snapshot:
+def apply_store_calls(
+    spark: SparkSession,
+    calls: DataFrame,
+    location: str,
+    unique_by: Sequence[str] = (),
+    wait_for_parents: bool = False,
+    ids_up_to: Mapping[str, int] | None = None,
+) -> Snapshot:
     """Apply customer, order and delivery inserts and status updates to a store, all or nothing.
 
     A call names its parent by a stored id, or by ``parent_seq``, the earlier call that added it. New
     rows get the next ids in ``seq`` order. With ``unique_by``, a customer is refused if a stored or an
     earlier one has the same values in those columns. Every call gets a row in ``answers``, which also
     keeps it from being applied again; refused calls go to ``rejected_calls`` with a reason.
+
+    With ``wait_for_parents``, a call whose parent call is not decided yet goes to ``waiting_calls`` and is looked
+    at again with each later batch. ``ids_up_to`` limits, per table, the rows that can be named by id.
     """
     store = Snapshot.latest(spark, location)
     calls = calls.to(STORE_CALLS).where(F.col("op").isin(*WRITE_OPS))
+    calls = calls.union(read_table(store, WAITING_CALLS)) if wait_for_parents else calls
     calls = checkpoint(unseen(calls, read_table(store, ANSWERS), "seq"))
-    by_op = {op: calls.where(F.col("op") == op) for op in calls.agg(F.collect_set("op")).first()[0]}
-    if not by_op:
+    counts = dict(calls.groupBy("op").count().collect())
+    if not counts:
         return store
+    ids = last_ids(store, [table for table, op in _PARENTS.values() if op in counts])
+
+    def linked(op: str, parent: str, added: DataFrame) -> DataFrame:
+        known = _known_parents(store, parent, calls, added, ids_up_to)
+        return _link(calls.where(F.col("op") == op), parent, known, wait_for_parents)
+
+    def with_ids(checked: DataFrame, table: str) -> DataFrame:
+        numbered, ids[table] = with_next_ids(checked, "row_id", ids.get(table, 0), F.col("reason").isNull(), "seq")
+        return numbered
 
     customers = orders = deliveries = updates = no_rows(spark, _DECIDED)
-    writes: dict[str, Write] = {}
-    if ADD_CUSTOMER in by_op:
-        customers = _with_ids(_check_customers(by_op[ADD_CUSTOMER], store, unique_by), store, CUSTOMERS)
+    writes = {}
+    if ADD_CUSTOMER in counts:
+        customers = with_ids(_check_customers(calls.where(F.col("op") == ADD_CUSTOMER), store, unique_by), CUSTOMERS)
         writes[CUSTOMERS] = Append(_new_rows(customers, CUSTOMERS))
-    if ADD_ORDER in by_op:
-        linked = _link(by_op[ADD_ORDER], "customer", _stored_ids(store, CUSTOMERS), customers)
-        orders = _with_ids(linked, store, ORDERS)
+    if ADD_ORDER in counts:
+        orders = with_ids(linked(ADD_ORDER, "customer", customers), ORDERS)
         writes[ORDERS] = Append(_new_rows(orders.withColumn("customer_id", F.col("parent_id")), ORDERS))
-    if ADD_DELIVERY in by_op:
-        linked = _link(by_op[ADD_DELIVERY], "order", _stored_ids(store, ORDERS), orders)
-        deliveries = _with_ids(linked, store, DELIVERIES)
-    if UPDATE_STATUS in by_op:
-        linked = _link(by_op[UPDATE_STATUS], "delivery", _stored_ids(store, DELIVERIES), deliveries)
-        updates = checkpoint(linked.withColumnRenamed("parent_id", "row_id"))
-    if ADD_DELIVERY in by_op or UPDATE_STATUS in by_op:
-        updated_ids = broadcast_if_small(updates.selectExpr("row_id AS id").distinct())
-        named = read_table(store, DELIVERIES, keys=updated_ids)
+    if ADD_DELIVERY in counts:
+        deliveries = with_ids(linked(ADD_DELIVERY, "order", orders), DELIVERIES)
+    if UPDATE_STATUS in counts:
+        updates = checkpoint(linked(UPDATE_STATUS, "delivery", deliveries).withColumnRenamed("parent_id", "row_id"))
+    if ADD_DELIVERY in counts or UPDATE_STATUS in counts:
+        id_bytes = counts.get(UPDATE_STATUS, 0) * _ID_BYTES
+        updated = broadcast_if_within_limit(updates.selectExpr("row_id AS id"), id_bytes)
         added = _new_rows(deliveries.withColumn("order_id", F.col("parent_id")), DELIVERIES)
-        writes[DELIVERIES] = Upsert(_with_latest_status(named.unionByName(added), updates), ["id"])
+        touched = read_table(store, DELIVERIES, keys=updated).unionByName(added)
+        writes[DELIVERIES] = Upsert(_with_latest_status(touched, updates), ["id"])
 
-    decided = stack([customers, orders, deliveries, updates]).withColumn("accepted", F.col("reason").isNull())
+    looked_at, waits = stack([customers, orders, deliveries, updates]), F.col("reason").eqNullSafe(_WAITING)
+    decided = looked_at.where(~waits).withColumn("accepted", F.col("reason").isNull())
     writes[ANSWERS] = Append(decided.to(SCHEMAS[ANSWERS]))
     writes[REJECTED_CALLS] = Append(decided.where("NOT accepted").to(SCHEMAS[REJECTED_CALLS]))
-    return store.commit(writes)
+    if wait_for_parents:
+        writes[WAITING_CALLS] = Replace(looked_at.where(waits).to(STORE_CALLS))
+    return store.commit(writes, **{LAST_IDS: ids})
+
+
+def without_write_calls(store: Snapshot) -> dict[str, DataFrame]:
+    """The call logs for a store whose three tables are replaced, so that those calls can be applied anew."""
+    logs = filter(store.has, (ANSWERS, REJECTED_CALLS, WAITING_CALLS))
+    return {log: store.read(log).where(~F.col("op").isin(*WRITE_OPS)) for log in logs}
 
 
 def _check_customers(calls: DataFrame, store: Snapshot, unique_by: Sequence[str]) -> DataFrame:
@@ -78,33 +124,27 @@ def _check_customers(calls: DataFrame, store: Snapshot, unique_by: Sequence[str]
     return checked.withColumn("reason", F.when(F.col("clash").isNotNull(), "duplicate_customer"))
 
 
-def _stored_ids(store: Snapshot, table: str) -> DataFrame:
-    """Each row's ``id`` and ``seq``, which never change. A row that has been updated appears more than once."""
-    return store.ever_written(table, schema(id=BIGINT, seq=BIGINT))
+def _known_parents(
+    store: Snapshot, parent: str, batch: DataFrame, added: DataFrame, ids_up_to: Mapping[str, int] | None
+) -> DataFrame:
+    """All that a call can name: stored rows, and calls. A call that added no such row has a null ``parent_id``."""
+    table, op = _PARENTS[parent]
+    in_batch = [added.where(~F.col("reason").eqNullSafe(_WAITING)), batch.where(F.col("op") != op)]
+    calls = stack([read_table(store, ANSWERS), *in_batch])
+    by_id = nameable_rows(store, table, ids_up_to).selectExpr("false AS _by_call", "id AS _named", "id AS parent_id")
+    by_call = calls.select(F.lit(True), "seq", F.when(F.col("op") == op, F.col("row_id")))
+    return by_id.union(by_call).withColumn("_known", F.lit(True))
 
 
-def _link(calls: DataFrame, parent: str, stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Find each call's ``parent_id`` among the stored rows and those that calls of this batch have added."""
-    by_call = stored.select("seq", "id").union(added.select("seq", "row_id")).dropna()
-    parents = stack(
-        [
-            stored.selectExpr("false AS _by_call", "id AS _named", "id AS parent_id"),
-            by_call.selectExpr("true AS _by_call", "seq AS _named", "id AS parent_id"),
-        ]
-    )
+def _link(calls: DataFrame, parent: str, known: DataFrame, wait_for_parents: bool) -> DataFrame:
+    """Add each call's ``parent_id``, or the ``reason`` why it has none."""
     parent_seq = F.col("parent_seq")
     named = F.when(parent_seq.isNull(), F.col(f"{parent}_id")).when(parent_seq < F.col("seq"), parent_seq)
     asking = calls.withColumns({"_by_call": parent_seq.isNotNull(), "_named": named})
-    return (
-        salted_lookup(asking, parents, ["_by_call", "_named"], spread_by="seq")
-        .drop("_by_call", "_named")
-        .withColumn("reason", F.when(F.col("parent_id").isNull(), f"unknown_{parent}"))
-    )
-
-
-def _with_ids(calls: DataFrame, store: Snapshot, table: str) -> DataFrame:
-    last_id = highest(_stored_ids(store, table), "id")
-    return with_next_ids(calls, "row_id", last_id, accepted=F.col("reason").isNull())
+    may_follow = (parent_seq < F.col("seq")) & F.col("_known").isNull() & wait_for_parents
+    reason = F.when(may_follow, _WAITING).when(F.col("parent_id").isNull(), f"unknown_{parent}")
+    found = salted_lookup(asking, known, ["_by_call", "_named"], spread_by="seq")
+    return found.withColumn("reason", reason).drop("_by_call", "_named", "_known")
 
 
 def _new_rows(decided: DataFrame, table: str) -> DataFrame:

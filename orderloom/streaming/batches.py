@@ -8,14 +8,15 @@ and batches keep adaptive execution, which Spark turns off for stateful streams.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.sources.snapshots import COMMITS, Snapshot, Write
+from orderloom.session import scratch_folder
+from orderloom.sources.snapshots import Snapshot, Writes
 from orderloom.sources.storage import Storage, unglob
 
 
@@ -23,22 +24,23 @@ from orderloom.sources.storage import Storage, unglob
 class Pace:
     """How often a stream looks for new files, and how many it takes into one batch at most.
 
-    Without ``every_seconds`` it works off what has arrived and then stops.
+    Without ``every_seconds`` it works off what has arrived and then stops. Spark keeps the name of every file
+    of the last ``remember_days`` in memory and ignores files that claim to be older than that.
     """
 
     every_seconds: float | None = 4
     files_per_batch: int = 10_000
+    remember_days: int = 36_500
 
 
 UNTIL_CAUGHT_UP = Pace(every_seconds=None)
 
 
 def arriving_files(spark: SparkSession, folder: str, pace: Pace) -> DataStreamReader:
-    """A reader for all files that appear below ``folder``, however old they claim to be."""
+    """A reader for all files that appear below ``folder``."""
     Storage(spark, folder).make_folder(folder)
-    return spark.readStream.options(
-        path=unglob(folder), recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
-    )
+    limits = {"maxFileAge": f"{pace.remember_days}d", "maxFilesPerTrigger": pace.files_per_batch}
+    return spark.readStream.options(path=unglob(folder), recursiveFileLookup=True, **limits)
 
 
 def arriving_rows(spark: SparkSession, inbox: str, columns: StructType, pace: Pace) -> DataFrame:
@@ -46,11 +48,6 @@ def arriving_rows(spark: SparkSession, inbox: str, columns: StructType, pace: Pa
     return arriving_files(spark, inbox, pace).format("parquet").schema(columns).load()
 
 
-def arriving_commits(spark: SparkSession, location: str) -> DataFrame:
-    """A stream that has a row whenever another job has changed ``location``."""
-    return arriving_files(spark, f"{location}/{COMMITS}", Pace()).format("text").load()
-
-
 def for_each_batch(
     stream: DataFrame, location: str, name: str, pace: Pace, handle: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
@@ -61,6 +58,26 @@ def for_each_batch(
     return writer.trigger(processingTime=f"{round(pace.every_seconds * 1000)} milliseconds").start()
 
 
+def on_every_trigger(spark: SparkSession, name: str, pace: Pace, job: Callable[[], object]) -> StreamingQuery:
+    """Start a stream that runs ``job`` on each trigger, for jobs that see from their tables whether there is work.
+
+    It has no input to remember, so it does not slow down as commits pile up.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, scratch_folder(spark, "ticks"), name, pace, lambda _, __: job())
+
+
+def await_fresh_batch(stream: StreamingQuery) -> None:
+    """Wait until a stream from :func:`on_every_trigger` has finished a batch that began after this call."""
+
+    def finished() -> int:
+        return progress["batchId"] if (progress := stream.lastProgress) else -1
+
+    wanted = finished() + 2
+    while finished() < wanted and not stream.awaitTermination(0.05):
+        pass
+
+
 def await_first_to_end(streams: Callable[[], Iterable[StreamingQuery]]) -> None:
     """Wait until one of the streams ends, and raise its error if it failed. Unlike Spark's wait, Ctrl-C ends this."""
     while not (ended := [stream for stream in streams() if not stream.isActive]):
@@ -73,9 +90,13 @@ def commit_each_batch(
     location: str,
     name: str,
     pace: Pace,
-    writes_for: Callable[[DataFrame, Snapshot], Mapping[str, Write]],
+    writes_for: Callable[[DataFrame, Snapshot], Writes],
+    afterwards: Callable[[Snapshot], object] | None = None,
 ) -> StreamingQuery:
-    """Start a stream that commits each batch's writes with the batch's number, and so skips a replayed batch."""
+    """Start a stream that commits each batch's writes with the batch's number, and so skips a replayed batch.
+
+    ``afterwards`` sees the tables after every batch, also after a replayed one.
+    """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
@@ -85,6 +106,8 @@ def commit_each_batch(
         if stored is not None and stored["stream"] != progress["stream"]:
             raise RuntimeError(f"the progress of stream {name} at {location} is lost; its input would count twice")
         if stored is None or stored["batch"] < batch_no:
-            snapshot.commit(writes_for(batch, snapshot), **{name: progress})
+            snapshot = snapshot.commit(writes_for(batch, snapshot), **{name: progress})
+        if afterwards is not None:
+            afterwards(snapshot)
 
     return for_each_batch(stream, location, name, pace, handle)

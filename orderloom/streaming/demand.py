@@ -1,4 +1,7 @@
-"""Streams that keep the demand table current. Each batch is summed on its own and added to the stored totals."""
+"""Streams that keep the demand table current. Each batch is summed on its own and added to the stored totals.
+
+With ``publish_csv`` a stream also refreshes the totals' CSV file after every batch.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.demand.basket_files import DAY_FOLDER, read_basket_files
+from orderloom.demand.basket_files import read_basket_files
 from orderloom.demand.baskets import ORDER_ID, basket_items
-from orderloom.demand.totals import MARK, totals_of, totals_of_files
-from orderloom.sources.snapshots import Snapshot, Write
+from orderloom.demand.layout import DAY_FOLDER, MARK
+from orderloom.demand.totals import INTAKE, publish_demand, read_intake, totals_of, totals_of_files
+from orderloom.sources.snapshots import Snapshot, Writes
 from orderloom.sources.text_files import FileSet, first_line_no
 from orderloom.streaming.batches import Pace, arriving_files, arriving_rows, commit_each_batch
 
@@ -20,30 +24,37 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def start_basket_demand(
-    spark: SparkSession, inbox: str, columns: StructType, location: str, pace: Pace = Pace()
+    spark: SparkSession, inbox: str, columns: StructType, location: str, pace: Pace = Pace(), publish_csv: bool = False
 ) -> StreamingQuery:
     """Count the baskets of arriving Parquet files. For a new category, restart with wider ``columns``."""
     items = basket_items(arriving_rows(spark, inbox, columns, pace)).drop(ORDER_ID)
-    return commit_each_batch(items, location, "baskets", pace, totals_of)
+    return commit_each_batch(items, location, "baskets", pace, totals_of, publish_demand if publish_csv else None)
 
 
-def start_file_demand(spark: SparkSession, raw_dir: str, location: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_file_demand(
+    spark: SparkSession, raw_dir: str, location: str, pace: Pace = Pace(), publish_csv: bool = False
+) -> StreamingQuery:
     """Count every file that lands in a day folder once, however late and whatever its header.
 
     The stream only discovers file names, at most ``pace.files_per_batch`` at a time. Each batch reads its
     files by their own headers, so that new categories need no restart.
+
+    After a backfill by one of the file jobs, the files in its intake log are not counted again. Totals that have
+    no such log are replaced by the first batch.
     """
     if Snapshot.latest(spark, location).state.get(MARK) is not None:
-        raise ValueError(f"the incremental job keeps the totals at {location}; the stream would count its files again")
+        raise ValueError(f"the incremental job keeps the totals at {location} and would count the stream's files again")
     files, uri = FileSet(spark, raw_dir, DAY_FOLDER), F.col("_metadata.file_path")
     # A file that is still being written under another name may be gone by the time its batch runs.
     reader = arriving_files(spark, raw_dir, pace).format("binaryFile").option("ignoreMissingFiles", True)
-    names = reader.schema(_BINARY_FILE).load().where(files.contains(uri) & (first_line_no(uri) == 0))
+    found = reader.schema(_BINARY_FILE).load().where(files.contains(uri) & (first_line_no(uri) == 0))
+    names = found.select(files.file_path(uri).alias("file_path"), files.relative(uri).alias("stored_as"))
 
-    def writes_for(batch: DataFrame, totals: Snapshot) -> dict[str, Write]:
-        landed = [unquote(name) for (name,) in batch.collect()]
+    def writes_for(batch: DataFrame, totals: Snapshot) -> Writes:
+        landed = [unquote(file.stored_as) for file in batch.join(read_intake(totals), "file_path", "anti").collect()]
         if not landed:
             return {}
-        return totals_of_files(read_basket_files(batch.sparkSession, raw_dir, DAY_FOLDER, landed), on_top_of=totals)
+        baskets = read_basket_files(FileSet(batch.sparkSession, raw_dir, DAY_FOLDER, landed))
+        return totals_of_files(baskets, on_top_of=totals if totals.has(INTAKE) else None)
 
-    return commit_each_batch(names.select(files.relative(uri)), location, "basket_files", pace, writes_for)
+    return commit_each_batch(names, location, "basket_files", pace, writes_for, publish_demand if publish_csv else None)

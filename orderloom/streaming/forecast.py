@@ -1,7 +1,7 @@
 """Streams that retrain the model, republish its forecasts and answer requests.
 
-Retraining and republishing are woken by the commits of the stage before, so they do nothing while
-nothing changes, and each runs one batch at a time.
+Retraining and republishing look at the stored tables on every trigger, one run at a time, and start no Spark job
+while nothing has changed.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.demand.totals import read_demand
-from orderloom.forecast.model import ModelStore, train_model, training_cells
+from orderloom.forecast.model import MODEL, ModelStore, train_model, training_cells
 from orderloom.forecast.publish import publish_forecasts, read_forecasts
 from orderloom.forecast.serve import answer_with_fallback, look_up
 from orderloom.operators.joins import unseen
 from orderloom.schemas import DOUBLE, FORECAST_REQUESTS, TEXT, schema
 from orderloom.sources.snapshots import Append, Snapshot, Write
-from orderloom.streaming.batches import Pace, arriving_commits, arriving_rows, commit_each_batch, for_each_batch
+from orderloom.streaming.batches import Pace, arriving_rows, commit_each_batch, on_every_trigger
 
 ANSWERS = "answers"
 REFRESH_PACE = Pace(every_seconds=20)
@@ -29,23 +29,28 @@ def read_answers(answered: Snapshot) -> DataFrame:
 
 def start_retraining(demand_location: str, models: ModelStore, pace: Pace = REFRESH_PACE) -> StreamingQuery:
     """Fit and store a new model whenever the demand table has changed and has something to learn from."""
+    seen_version = 0
 
-    def handle(_: DataFrame, __: int) -> None:
-        if not training_cells(read_demand(Snapshot.latest(models.spark, demand_location))).isEmpty():
+    def retrain() -> None:
+        nonlocal seen_version
+        totals = Snapshot.latest(models.spark, demand_location)
+        if totals.version != seen_version and not training_cells(read_demand(totals)).isEmpty():
             train_model([demand_location], models)
+        seen_version = totals.version
 
-    return for_each_batch(arriving_commits(models.spark, demand_location), models.location, "retraining", pace, handle)
+    return on_every_trigger(models.spark, "retraining", pace, retrain)
 
 
 def start_publishing(
     demand_location: str, models: ModelStore, location: str, pace: Pace = REFRESH_PACE
 ) -> StreamingQuery:
-    """Upsert all forecasts into the table at ``location`` whenever a new model has been stored."""
+    """Upsert all forecasts into the table at ``location`` whenever model or demand is new, or the table is lost."""
 
-    def handle(_: DataFrame, __: int) -> None:
-        publish_forecasts([demand_location], models, location)
+    def publish() -> None:
+        if models.snapshot().has(MODEL):
+            publish_forecasts([demand_location], models, location)
 
-    return for_each_batch(arriving_commits(models.spark, models.location), location, "publishing", pace, handle)
+    return on_every_trigger(models.spark, "publishing", pace, publish)
 
 
 def start_answering(

@@ -6,6 +6,7 @@ write to new scratch locations; what they have stored in the end is returned.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -18,13 +19,15 @@ from orderloom.demand.totals import read_demand
 from orderloom.forecast.model import ModelStore
 from orderloom.forecast.publish import read_forecasts
 from orderloom.functions.times import cutoffs_passed
+from orderloom.operators.joins import salted_lookup
+from orderloom.operators.merge import stack
 from orderloom.plans.demand_service import DemandService, Intervals
 from orderloom.schemas import STORE_DELIVERIES
 from orderloom.session import scratch_folder
 from orderloom.sources.inputs import read_input
 from orderloom.sources.snapshots import Snapshot
-from orderloom.store.tables import DELIVERIES, adopt_store
-from orderloom.store.writes import UPDATE_STATUS
+from orderloom.store.tables import ANSWERS, DELIVERIES, WAITING_CALLS, adopt_store, read_table
+from orderloom.store.writes import ADD_DELIVERY, UPDATE_STATUS
 from orderloom.streaming.batches import UNTIL_CAUGHT_UP
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
 from orderloom.streaming.forecast import start_publishing, start_retraining
@@ -34,6 +37,22 @@ from orderloom.streaming.warehouse import read_city_totals, start_city_totals, s
 from orderloom.warehouse.summary import adopt_summary, join_star, read_summary
 from orderloom.warehouse.tables import CUSTOMER, FACTS, Star, adopt_warehouse, read_star
 
+log = logging.getLogger(__name__)
+
+
+def stream_store_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all store calls from a stream and answer each. Those whose parent never came are not accepted."""
+    location = adopt_store(spark, data_dir, scratch_folder(spark, "store")).location
+    calls = read_input(spark, data_dir, "store_calls")
+    replay(calls, lambda inbox: start_store_calls(spark, inbox, location, UNTIL_CAUGHT_UP))
+    store = Snapshot.latest(spark, location)
+    waiting = read_table(store, WAITING_CALLS).select("seq", "op", F.lit(False).alias("accepted"))
+    log.info("%d calls still wait for their parent in %s at %s", waiting.count(), WAITING_CALLS, location)
+    delivery = F.when(F.col("op").isin(ADD_DELIVERY, UPDATE_STATUS), F.col("row_id"))
+    answers = stack([read_table(store, ANSWERS), waiting]).withColumn("id", delivery)
+    statuses = read_table(store, DELIVERIES).select("id", F.col("status").alias("final_status"))
+    return salted_lookup(answers, statuses, ["id"], spread_by="seq").drop("id")
+
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored customer's order count and spend, kept current from the stream of new orders."""
@@ -67,6 +86,14 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_calls_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order documents, following the warehouse while its calls stream in, late corrections included."""
+    warehouse, calls = _new_warehouse(spark, data_dir), read_input(spark, data_dir, "warehouse_calls")
+    summary = adopt_summary(spark, data_dir, scratch_folder(spark, "summary")).location
+    replay(calls, lambda inbox: start_warehouse_calls(spark, inbox, warehouse, UNTIL_CAUGHT_UP, None, summary))
+    return read_summary(Snapshot.latest(spark, summary))
+
+
 def stream_summary_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order documents, synced continuously as facts are loaded."""
     warehouse, facts = _new_warehouse(spark, data_dir), read_input(spark, data_dir, FACTS)
@@ -113,7 +140,10 @@ def ml_refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_served_forecasts(spark: SparkSession, data_dir: str, restart: datetime = RUN_TIMES[-1]) -> DataFrame:
-    """Run the demand service on what had arrived by ``restart``, then again on the rest; return all answers."""
+    """Run the demand service on what had arrived by ``restart``, then again on the rest; return all answers.
+
+    Without any demand there is no model to answer from, which is an error.
+    """
     requests, inbox = read_input(spark, data_dir, "forecast_requests"), scratch_folder(spark, "inbox")
     delivery_no = cutoffs_passed(F.col("requested_at"), [restart])
     request_arrivals = deliver(requests.withColumn("delivery_no", delivery_no), inbox, deliveries=2)
@@ -124,6 +154,7 @@ def files_to_served_forecasts(spark: SparkSession, data_dir: str, restart: datet
             service.catch_up()
             next(request_arrivals)
             service.catch_up()
+    service.models.load()
     return service.answers()
 
 

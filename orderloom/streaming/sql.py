@@ -1,7 +1,12 @@
 """What the streams must have stored in the end, in plain DuckDB SQL. Most equal a batch job's result."""
 
 from orderloom.demand.sql import DEMAND_CELLS, RAW_FILES
-from orderloom.warehouse.sql import ACCEPTED_ORDERS, CUSTOMER_HISTORY_BY_CALL, UPSERT_ORDERS_SUMMARY
+from orderloom.warehouse.sql import (
+    ACCEPTED_ORDERS,
+    CUSTOMER_HISTORY_BY_CALL,
+    SUMMARY_AFTER_CALLS,
+    UPSERT_ORDERS_SUMMARY,
+)
 
 STREAM_CUSTOMER_SPEND = """
 SELECT id AS customer_id, count(o.customer_id) AS number_of_orders, count(seq) AS new_orders,
@@ -26,6 +31,8 @@ STREAM_SCD2_CUSTOMERS = CUSTOMER_HISTORY_BY_CALL
 
 STREAM_FACT_LOAD = ACCEPTED_ORDERS
 
+STREAM_CALLS_TO_SUMMARY = SUMMARY_AFTER_CALLS
+
 STREAM_SUMMARY_SYNC = UPSERT_ORDERS_SUMMARY
 
 STREAM_AMOUNT_PER_CITY = """

@@ -10,12 +10,25 @@ from orderloom.operators.constraints import with_parent_flag
 from orderloom.operators.joins import unseen
 from orderloom.schemas import BIGINT, STORE_CALLS, schema
 from orderloom.session import checkpoint
+from orderloom.sources.counters import last_ids
 from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert, Write
+from orderloom.store.engagement import ADD_CART_ITEM, ADD_REVIEW, add_cart_items, add_reviews
 from orderloom.store.reports import order_totals, spend_per_customer
-from orderloom.store.tables import CUSTOMERS, ORDERS, REJECTED_CALLS
-from orderloom.store.writes import ADD_ORDER, apply_store_calls
+from orderloom.store.tables import (
+    ANSWERS,
+    CUSTOMERS,
+    DELIVERIES,
+    IDS_AT_START,
+    ORDERS,
+    REJECTED_CALLS,
+    SCHEMAS,
+    read_table,
+)
+from orderloom.store.writes import ADD_ORDER, WRITE_OPS, apply_store_calls
 from orderloom.streaming.batches import Pace, arriving_rows, commit_each_batch, for_each_batch
 
+KNOWN_OPS = (*WRITE_OPS, ADD_CART_ITEM, ADD_REVIEW)
+
 SPEND = "customer_spend"
 COUNTED_CALLS = "counted_calls"
 
@@ -25,13 +38,26 @@ def start_store_calls(
 ) -> StreamingQuery:
     """Apply arriving calls, or just those for which ``only`` holds, to the store at ``location``.
 
-    A repeated call is applied once, and a status update that comes late never undoes a newer one. Inserts
-    get their ids in order of arrival, and one that arrives before its parent is refused.
+    Which calls are accepted depends neither on their order of arrival nor on where batches are cut; only the new
+    ids do. So a call names by id only the rows that were stored at the stream's first start, and one that arrives
+    before its parent call stays in ``waiting_calls`` until that is decided. A repeated call is applied once, and a
+    status update that comes late never undoes a newer one.
     """
-    calls = arriving_rows(spark, inbox, STORE_CALLS, pace)
+    store = Snapshot.latest(spark, location)
+    if store.state.get(IDS_AT_START) is None:
+        store = store.commit({}, **{IDS_AT_START: last_ids(store, [CUSTOMERS, ORDERS, DELIVERIES])})
+    calls, ids_up_to = arriving_rows(spark, inbox, STORE_CALLS, pace), store.state[IDS_AT_START]
 
     def handle(batch: DataFrame, _: int) -> None:
-        apply_store_calls(batch.sparkSession, batch, location)
+        session, op = batch.sparkSession, F.when(F.col("op").isin(*KNOWN_OPS), F.col("op"))
+        ops = {name for (name,) in batch.select(op).distinct().collect()}
+        if ADD_CART_ITEM in ops:
+            add_cart_items(session, batch, location, ids_up_to)
+        if ADD_REVIEW in ops:
+            add_reviews(session, batch, location, ids_up_to)
+        if None in ops:
+            _refuse_unknown_ops(batch.where(op.isNull()), Snapshot.latest(session, location))
+        apply_store_calls(session, batch, location, wait_for_parents=True, ids_up_to=ids_up_to)
 
     return for_each_batch(calls if only is None else calls.where(only), location, "store_calls", pace, handle)
 
@@ -54,6 +80,12 @@ def start_customer_spend(
     return commit_each_batch(orders, location, SPEND, pace, _count_orders)
 
 
+def _refuse_unknown_ops(calls: DataFrame, store: Snapshot) -> None:
+    refusal = {"accepted": F.lit(False), "reason": F.lit("unknown_op")}
+    refused = checkpoint(unseen(calls, read_table(store, ANSWERS), "seq")).withColumns(refusal)
+    store.commit({log: Append(refused.to(SCHEMAS[log])) for log in (ANSWERS, REJECTED_CALLS)})
+
+
 def _count_orders(batch: DataFrame, report: Snapshot) -> dict[str, Write]:
     orders = checkpoint(unseen(batch, report.read(COUNTED_CALLS, or_empty=schema(seq=BIGINT)), "seq"))
     before = checkpoint(report.read(SPEND, keys=orders.select("customer_id")))

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schemas import BIGINT, FACT_ORDERS, TEXT, TIME, WAREHOUSE_CALLS, schema
 from orderloom.sources.snapshots import Replace, Snapshot, Write
-from orderloom.streaming.batches import Pace, arriving_rows, commit_each_batch, for_each_batch
+from orderloom.streaming.batches import Pace, arriving_rows, commit_each_batch, for_each_batch, on_every_trigger
 from orderloom.warehouse.load import apply_warehouse_calls
 from orderloom.warehouse.reports import TOTAL, city_totals, merge_city_totals
-from orderloom.warehouse.summary import SUMMARY, upsert_documents
+from orderloom.warehouse.summary import SUMMARY, sync_summary, upsert_documents
 from orderloom.warehouse.tables import CUSTOMER
 
 CITY_TOTALS = "city_totals"
@@ -25,21 +25,44 @@ def read_city_totals(report: Snapshot) -> DataFrame:
 
 
 def start_warehouse_calls(
-    spark: SparkSession, inbox: str, location: str, pace: Pace = Pace(), only: Column | None = None
+    spark: SparkSession,
+    inbox: str,
+    location: str,
+    pace: Pace = Pace(),
+    only: Column | None = None,
+    summary_location: str | None = None,
 ) -> StreamingQuery:
     """Apply arriving calls, or just those for which ``only`` holds, to the warehouse at ``location``.
 
     Calls may come late or twice. After every batch the dimensions, the facts and the quarantine are as if
     all calls so far had been made once each and in ``seq`` order; only the version ids may differ.
+
+    The summary at ``summary_location``, if any, is synced at the start and after every batch, corrections included.
     """
+    if summary_location is not None and Snapshot.latest(spark, location).version:
+        sync_summary(spark, location, summary_location)
     calls = arriving_rows(spark, inbox, WAREHOUSE_CALLS, pace)
 
     def handle(batch: DataFrame, _: int) -> None:
-        apply_warehouse_calls(batch.sparkSession, batch, location)
+        warehouse = apply_warehouse_calls(batch.sparkSession, batch, location)
+        if summary_location is not None and warehouse.version:
+            sync_summary(batch.sparkSession, location, summary_location)
 
     return for_each_batch(calls if only is None else calls.where(only), location, "warehouse_calls", pace, handle)
 
 
+def start_summary_follower(
+    spark: SparkSession, warehouse_location: str, location: str, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Sync the summary whenever the warehouse has a new commit, whichever job made it."""
+
+    def follow() -> None:
+        if Snapshot.latest(spark, warehouse_location).version:
+            sync_summary(spark, warehouse_location, location)
+
+    return on_every_trigger(spark, SUMMARY, pace, follow)
+
+
 def start_summary_sync(
     spark: SparkSession, inbox: str, warehouse_location: str, location: str, pace: Pace = Pace()
 ) -> StreamingQuery:

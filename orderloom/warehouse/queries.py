@@ -11,18 +11,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import time_literal
 from orderloom.operators.constraints import orphans, taken_keys, with_key_clash
 from orderloom.operators.history import live_versions
 from orderloom.operators.merge import stack
 from orderloom.plans.calls_to_summary import carry_calls_to_summary
-from orderloom.schemas import FACT_ORDERS
+from orderloom.schemas import FACT_ORDERS, TEXT, schema
 from orderloom.session import concurrently, scratch_folder
 from orderloom.sources.inputs import read_input, read_inputs
 from orderloom.sources.snapshots import Snapshot
 from orderloom.warehouse import audits, reports, summary
 from orderloom.warehouse.calls import argument_violations, orders_of
-from orderloom.warehouse.load import apply_warehouse_calls
+from orderloom.warehouse.load import NOT_REJECTED, apply_warehouse_calls
 from orderloom.warehouse.summary import SUMMARY
 from orderloom.warehouse.tables import (
     CUSTOMER,
@@ -115,7 +114,13 @@ def filter_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_apply_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all pending calls to the star schema and give each its outcome."""
-    return read_table(_after_calls(spark, data_dir), OUTCOMES)
+    return read_table(_after_calls(spark, data_dir), OUTCOMES).drop("version_id")
+
+
+def warehouse_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all pending calls and answer each with the version that it opened or, if it changed nothing, found."""
+    result = F.when(F.col("outcome").isin(*NOT_REJECTED), F.col("outcome")).otherwise("rejected").alias("result")
+    return read_table(_after_calls(spark, data_dir), OUTCOMES).select("seq", "op", result, "version_id")
 
 
 def scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +173,17 @@ def upsert_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_sync_since(spark: SparkSession, data_dir: str, last_sync: datetime = datetime(2025, 10, 1)) -> DataFrame:
     """The stored order documents after a sync of the facts loaded since ``last_sync``, marking those synced."""
-    location = summary.adopt_summary(spark, data_dir, scratch_folder(spark, "summary"), last_sync).location
-    documents = summary.sync_summary(spark, _new_warehouse(spark, data_dir), location).read(SUMMARY)
-    star = _star(spark, data_dir)
-    recent = star._replace(facts=star.facts.where(F.col("loaded_at") > time_literal(last_sync)))
-    synced = summary.order_documents(recent).select("order_id", F.lit(True).alias("synced"))
-    return documents.join(synced, "order_id", "left").fillna({"synced": False})
+    before = summary.adopt_summary(spark, data_dir, scratch_folder(spark, "summary"), last_sync)
+    after = summary.sync_summary(spark, _new_warehouse(spark, data_dir), before.location)
+    written = after.ever_written(SUMMARY, schema(order_id=TEXT), skip=before.folders(SUMMARY))
+    flagged = after.read(SUMMARY).join(written.withColumn("synced", F.lit(True)), "order_id", "left")
+    return flagged.fillna({"synced": False})
 
 
 def document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every order as a JSON document and read the documents back."""
     export = summary.export_documents(spark, _new_warehouse(spark, data_dir), scratch_folder(spark, "export"))
-    return summary.read_exported_documents(export)
+    return summary.read_exported_documents(spark, export)
 
 
 def summary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,6 +189,20 @@ FROM calls LEFT JOIN (
 ) USING (seq)
 """
 
+WAREHOUSE_CALL_RESULTS = f"""{_replay()}
+SELECT seq, op, coalesce(outcome, 'rejected') AS result, version_id
+FROM calls LEFT JOIN (
+    FROM (
+        SELECT c.seq, outcome, coalesce(v.id, origin.id) AS version_id FROM customer_outcomes c
+        ASOF LEFT JOIN customer_opened v ON v.customer_id = c.customer_id AND c.seq >= v.from_seq
+        UNION ALL
+        SELECT c.seq, outcome, coalesce(v.id, origin.id) FROM product_outcomes c
+        ASOF LEFT JOIN product_opened v ON v.product_id = c.product_id AND c.seq >= v.from_seq
+        UNION ALL SELECT seq, outcome, NULL FROM order_outcomes
+    ) WHERE outcome IN ('applied', 'unchanged')
+) USING (seq)
+"""
+
 SCD2_CUSTOMERS = _replay() + _CUSTOMER_HISTORY
 
 SCD2_PRODUCTS = _replay() + _PRODUCT_HISTORY
@@ -220,6 +234,12 @@ WAREHOUSE_CALLS_TO_SUMMARY = f"""{_replay()}
 SELECT {_DOCUMENT} FROM {_flat("all_facts", "customer_versions", "product_versions")}
 """
 
+SUMMARY_AFTER_CALLS = f"""
+WITH documents AS ({WAREHOUSE_CALLS_TO_SUMMARY})
+SELECT documents.*, note FROM documents LEFT JOIN summary_docs USING (order_id)
+UNION ALL FROM summary_docs ANTI JOIN documents USING (order_id)
+"""
+
 ORDERS_SUMMARY = f"SELECT {_DOCUMENT} FROM {_flat()}"
 
 DOCUMENT_EXPORT = ORDERS_SUMMARY

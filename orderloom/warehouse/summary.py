@@ -11,10 +11,11 @@ from orderloom.functions.times import time_literal
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.merge import upsert
 from orderloom.schemas import ORDER_DOCUMENT, SUMMARY_DOCS
+from orderloom.sources.fixed_paths import publish_at
 from orderloom.sources.formats import read_json_lines, write_json_lines
 from orderloom.sources.inputs import attach_inputs
 from orderloom.sources.jdbc import Database
-from orderloom.sources.snapshots import Export, Replace, Snapshot, Upsert
+from orderloom.sources.snapshots import Replace, Snapshot, Upsert
 from orderloom.warehouse.tables import CUSTOMER, FACTS, PRODUCT, Star, read_star, star_around
 
 SUMMARY = "summary_docs"
@@ -71,19 +72,22 @@ def sync_summary(spark: SparkSession, warehouse_location: str, location: str, fu
     """Upsert the warehouse's orders into the summary by order id. Nothing is deleted, and notes stay.
 
     The first sync, and a ``full`` one, covers all facts. Later ones cover the facts loaded since, by
-    load time and not order date, which can be back-dated; and also facts that late calls have written
-    with an older load time. The new sync time is stored in the same commit as the documents.
+    load time and not order date, which can be back-dated; and also the facts with an older load time that
+    late calls have written since the last sync here. The new marks are stored in the same commit as the documents.
     """
     warehouse, summary = Snapshot.latest(spark, warehouse_location), Snapshot.latest(spark, location)
+    mark, synced_commit = (None if full else summary.state.get(name) for name in (SYNCED_UNTIL, SYNCED_COMMIT))
+    if synced_commit == warehouse.version:
+        return summary
     star = read_star(warehouse)
-    mark = None if full else summary.state.get(SYNCED_UNTIL)
     facts = star.facts
     if mark is not None:
         is_new = F.col("loaded_at") > time_literal(datetime.fromisoformat(mark))
-        facts = facts.where(is_new | (F.col("commit_no") > summary.state.get(SYNCED_COMMIT, 0)))
+        facts = facts.where(is_new if synced_commit is None else is_new | (F.col("commit_no") > synced_commit))
     newest = facts.agg(F.max("loaded_at")).first()[0]
     if newest is None:
-        return summary if summary.has(SUMMARY) else summary.commit({SUMMARY: Replace(read_summary(summary))})
+        created = {} if summary.has(SUMMARY) else {SUMMARY: Replace(read_summary(summary))}
+        return summary.commit(created, **{SYNCED_COMMIT: warehouse.version})
 
     if mark is None:
         write = Replace(upsert(read_summary(summary), order_documents(star), ["order_id"]))
@@ -93,14 +97,14 @@ def sync_summary(spark: SparkSession, warehouse_location: str, location: str, fu
     return summary.commit({SUMMARY: write}, **progress)
 
 
-def export_documents(spark: SparkSession, warehouse_location: str, location: str) -> Snapshot:
-    """Write all order documents as JSON lines, in place of any earlier export."""
+def export_documents(spark: SparkSession, warehouse_location: str, location: str) -> str:
+    """Write all order documents as JSON lines to ``<location>/order_documents``, in place of any earlier export."""
     documents = order_documents(read_star(Snapshot.latest(spark, warehouse_location)))
-    return Snapshot.latest(spark, location).commit({DOCUMENTS: Export(lambda to: write_json_lines(documents, to))})
+    return publish_at(spark, location, DOCUMENTS, lambda folder: write_json_lines(documents, folder))
 
 
-def read_exported_documents(export: Snapshot) -> DataFrame:
-    return read_json_lines(export.spark, export.path(DOCUMENTS), ORDER_DOCUMENT)
+def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_json_lines(spark, folder, ORDER_DOCUMENT)
 
 
 def extract_orders(spark: SparkSession, database: Database, location: str) -> Snapshot:

@@ -65,7 +65,7 @@ SCHEMAS = {
     PRODUCT.table: schema(DIM_PRODUCTS, from_seq=BIGINT, to_seq=BIGINT),
     FACTS: schema(FACT_ORDERS, seq=BIGINT, commit_no=BIGINT),
     RECEIVED_CALLS: WAREHOUSE_CALLS,
-    OUTCOMES: schema(seq=BIGINT, op=TEXT, outcome=TEXT),
+    OUTCOMES: schema(seq=BIGINT, op=TEXT, outcome=TEXT, version_id=BIGINT),
     REJECTED_CALLS: schema(WAREHOUSE_CALLS, outcome=TEXT),
 }
 

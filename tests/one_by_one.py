@@ -57,11 +57,12 @@ class Store:
 
 @dataclass
 class Warehouse:
-    """``versions`` maps 'customer' and 'product' to that dimension's rows."""
+    """``versions`` maps 'customer' and 'product' to that dimension's rows. ``returned`` has each call's version."""
 
     versions: dict[str, list[dict]]
     facts: list[dict]
     outcomes: dict[int, str] = field(default_factory=dict)
+    returned: dict[int, dict] = field(default_factory=dict)
 
     def apply(self, calls: Iterable[dict]) -> None:
         actions = {
@@ -73,6 +74,8 @@ class Warehouse:
         }
         for call in in_order(calls):
             self.outcomes[call["seq"]] = actions[call["op"]](call) if call["op"] in actions else "unknown_op"
+            if self.outcomes[call["seq"]] in ("applied", "unchanged") and call["op"] != "add_order":
+                self.returned[call["seq"]] = self._live(call["op"].split("_")[1], call)
 
     def _live(self, member: str, call: dict) -> dict | None:
         key = f"{member}_id"

@@ -12,12 +12,13 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.schemas import INPUT_TABLES
+from orderloom.schemas import INPUT_TABLES, INT, schema
 from orderloom.sources.storage import Storage
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -31,8 +32,7 @@ def table(spark: SparkSession, columns: StructType | str, rows: Iterable[tuple |
     """A DataFrame from tuples, or from dictionaries that may leave out null columns."""
     if isinstance(columns, str):
         columns = StructType.fromDDL(columns)
-    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    return spark.createDataFrame(_arrow_table(columns, rows), columns)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -60,11 +60,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark type names, and the rows that DuckDB gives on a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         described = connection.execute(f"DESCRIBE {statement}").fetchall()
         return [(row[0], _spark_type(row[1])) for row in described], connection.execute(statement).fetchall()
 
@@ -86,6 +84,15 @@ def write_files(root: Path, files: Mapping[str, str]) -> str:
     return str(root)
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
+    """A data folder with the given input tables. Baskets are dictionaries, whose keys name their categories."""
+    for name, rows in tables.items():
+        basket_columns = ["order_id", "order_dow", "order_hour_of_day", *(key for row in rows for key in row)]
+        columns = INPUT_TABLES[name] or schema(**dict.fromkeys(basket_columns, INT))
+        pq.write_table(_arrow_table(columns, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after ``result.collect()``, as adaptive execution has finally run it."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -133,6 +140,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def _arrow_table(columns: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
 def _spark_type(duckdb_type: str) -> str:
     name = duckdb_type.lower()
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else DUCKDB_TYPES.get(name, name)

@@ -1,9 +1,13 @@
 """The commands, chained as a user would chain them."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from orderloom.cli import build_parser, main
-from orderloom.demand.totals import read_demand
+from orderloom.demand.totals import read_published_demand
 from orderloom.sources.snapshots import Snapshot
 from orderloom.warehouse.sql import UPSERT_ORDERS_SUMMARY
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of, write_files
@@ -37,14 +41,18 @@ def test_from_a_basket_file_to_answered_requests(spark, tmp_path, run):
     write_files(tmp_path, {"baskets.csv": BASKETS, "requests.jsonl": REQUESTS})
 
     run("baskets-split", "@baskets.csv", "@split")
-    raw_dir = Snapshot.latest(spark, str(tmp_path / "split")).path("baskets_by_weekday")
+    raw_dir = str(tmp_path / "split" / "raw")
     run("demand-full", "@baskets.csv", "@full")
     run("demand-ingest", raw_dir, "@incremental")
-    run("stream-files", raw_dir, "@streamed", "--once")
+    run("stream-files", raw_dir, "@streamed", "--once", "--publish-csv")
     for name in ("full", "incremental", "streamed"):
-        demand = read_demand(Snapshot.latest(spark, str(tmp_path / name)))
+        demand = read_published_demand(spark, str(tmp_path / name))
         assert_same_rows(demand, [(0, 9, "tea", 2), (1, 9, "tea", 1), (1, 9, "jam", 4)])
 
+    poll = [sys.executable, "-X", "importtime", "-m", "orderloom", "demand-ingest", raw_dir, tmp_path / "incremental"]
+    idle = subprocess.run(poll, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True)
+    assert idle.stdout == "no new day folders\n" and "pyspark" not in idle.stderr
+
     run("model-train", "@models", "@incremental", "@full", "--num-trees", "2")
     run("forecasts-publish", "@models", "@forecasts", "@incremental")
     sources = ("--forecasts", "@forecasts", "--models", "@models")

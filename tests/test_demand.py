@@ -1,21 +1,26 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from orderloom.demand import baskets, incremental, queries, sql, totals
-from orderloom.demand.basket_files import ANY_FOLDER, DAY_FOLDER, combine_by_name, read_basket_files
-from orderloom.demand.totals import DEMAND, DEMAND_FILE, REJECTED_LINES, read_demand
+from orderloom.demand.basket_files import combine_by_name, read_basket_files, refused_files
+from orderloom.demand.layout import ANY_FOLDER, DAY_FOLDER, DEMAND, is_up_to_date
+from orderloom.demand.totals import REJECTED_LINES, read_demand, read_intake, read_published_demand
+from orderloom.plans.split_to_demand import split_and_publish
 from orderloom.schemas import INT, LANDING_LINES, schema
 from orderloom.session import scratch_folder
 from orderloom.sources.snapshots import Snapshot
+from orderloom.sources.text_files import FileSet
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     local_path,
     rows_of,
+    started_ahead,
     stop_before_commit,
     table,
     write_files,
@@ -47,6 +52,7 @@ def test_demand_equals_a_count_cell_by_cell_whatever_the_columns_are_called(spar
     wide = table(spark, plain, [tuple(row.values()) for row in rows]).toDF(*names)
     stored = totals.rebuild_from_baskets(spark, wide, scratch_folder(spark, "demand"))
     assert_same_rows(read_demand(stored), [(*cell, count) for cell, count in expected.items() if count])
+    assert_same_rows(read_published_demand(spark, stored.location), read_demand(stored))
 
 
 def test_a_split_keeps_every_row_and_feeds_the_file_job(spark, tmp_path, location):
@@ -55,18 +61,34 @@ def test_a_split_keeps_every_row_and_feeds_the_file_job(spark, tmp_path, locatio
     for _ in range(2):
         split = baskets.split_by_weekday(spark, wide, str(tmp_path / "split"))
     described = [(0, 3, 3, 7, 0, 6), (1, 2, 2, 7, 1, 6), (None, 1, 0, 7, 3, 0)]
-    assert_same_rows(baskets.describe_split(split, wide.schema), described)
-    folder = local_path(split.path(baskets.WEEKDAY_FILES))
+    assert_same_rows(baskets.describe_split(spark, split, wide.schema), described)
+    folder = tmp_path / "split" / "raw"
     assert {path.parent.name for path in folder.glob("*/*.csv")} == {"0", "1", "unknown"}
     assert all(path.read_text().startswith(HEADER) for path in folder.glob("*/*.csv"))
 
-    stored = totals.rebuild_from_files(spark, str(folder), location)
-    assert (local_path(stored.path(DEMAND)) / DEMAND_FILE).read_text().splitlines() == [
+    totals.rebuild_from_files(spark, str(folder), location)
+    assert (local_path(location) / "processed" / "orders.csv").read_text().splitlines() == [
         "day_of_week,hour_of_day,category,items_count",
         *(",".join(map(str, cell)) for cell in sorted(FIRST_DEMAND + SECOND_DEMAND)),
     ]
 
 
+def test_a_rerun_from_the_split_on_leaves_no_earlier_version_at_the_fixed_paths(spark, tmp_path):
+    def publish(*rows):
+        wide = table(spark, "order_id bigint, order_dow int, order_hour_of_day int, tea int", rows)
+        return split_and_publish(spark, wide, str(tmp_path)).drop("hour_of_day", "category")
+
+    most = 2**31 - 1
+    assert_same_rows(
+        publish((1, 3, 9, 2), (2, most, 9, most), (3, None, 9, 1), (4, -1, 9, 5)),
+        [(3, 2, 2, 2), (most, most, None, most), (None, 1, None, None), (-1, 5, None, None)],
+    )
+    assert rows_of(publish((1, 4, 9, 7))) == [(4, 7, None, 7)]
+    assert [path.parent.name for path in tmp_path.glob("raw/*/*.csv")] == ["4"]
+    for folder in (tmp_path / "processed", tmp_path / "incremental" / "processed"):
+        assert [path.read_text().splitlines()[1:] for path in folder.glob("*.csv")] == [["4,9,tea,7"]]
+
+
 def test_missing_input_is_an_error_for_a_full_job_but_not_for_a_poll(spark, raw, location):
     with pytest.raises(AnalysisException):
         baskets.read_baskets(spark, str(raw))
@@ -98,6 +120,7 @@ def test_each_day_counts_once_and_late_files_only_after_a_recount(spark, raw, lo
     second = ingest()
     assert incremental.stored_mark(second) == 10
     assert_same_rows(read_demand(second), FIRST_DEMAND + SECOND_DEMAND)
+    assert_same_rows(read_intake(second), [("9/a.csv",), ("010/b.csv",)])
 
     incremental.drop_mark(spark, location)
     recounted = ingest()
@@ -108,10 +131,20 @@ def test_each_day_counts_once_and_late_files_only_after_a_recount(spark, raw, lo
         assert_same_rows(quarantined, [("9/a.csv", 4, "0,1"), ("010/b.csv", 1, "")])
 
 
+def test_a_run_with_nothing_new_finishes_a_publication_that_was_cut_short(spark, raw, location):
+    raw_dir = write_files(raw, {"0/a.csv": HEADER + FIRST_DAY})
+    with patch.object(totals, "publish_at", side_effect=OSError), pytest.raises(OSError):
+        incremental.ingest_new_days(spark, raw_dir, location)
+    assert not is_up_to_date(raw_dir, location)
+    assert incremental.ingest_new_days(spark, raw_dir, location).version == 1
+    assert_same_rows(read_published_demand(spark, location), FIRST_DEMAND)
+    assert is_up_to_date(raw_dir, location) and not is_up_to_date(write_files(raw, {"1/b.csv": HEADER}), location)
+
+
 def test_unreadable_totals_are_not_overwritten(spark, raw, location):
     first = incremental.ingest_new_days(spark, write_files(raw, {"0/a.csv": HEADER + FIRST_DAY}), location)
     # Deliberately damaged for the test.
-    (local_path(first.path(DEMAND)) / DEMAND_FILE).write_text("day_of_week,hour_of_day,category,items_count\n")
+    next(local_path(first.path(DEMAND)).glob("*.parquet")).write_bytes(b"")
     with pytest.raises(OSError, match="damaged"):
         incremental.ingest_new_days(spark, write_files(raw, {"1/b.csv": HEADER + SECOND_DAY}), location)
     assert Snapshot.latest(spark, location) == first
@@ -124,13 +157,14 @@ def test_a_full_rebuild_does_not_leave_a_mark_that_would_count_days_twice(spark,
 
 
 def test_adding_files_starts_from_nothing(spark, raw, location):
-    parsed = read_basket_files(spark, write_files(raw, {"0/a.csv": HEADER + FIRST_DAY}), DAY_FOLDER)
+    parsed = read_basket_files(FileSet(spark, write_files(raw, {"0/a.csv": HEADER + FIRST_DAY}), DAY_FOLDER))
     assert_same_rows(read_demand(totals.add_files(spark, parsed, location)), FIRST_DEMAND)
 
 
 def test_a_refused_file_is_reported_with_its_missing_and_extra_names(spark, raw):
     files = {"a/1.csv": "order_dow,tea,jam\n1,02,0\n", "b/1.csv": "jam,order_dow,tea\n-3,x,1\n", "c/1.csv": "jam,Tea\n"}
-    lines, refused = combine_by_name(read_basket_files(spark, write_files(raw, files), ANY_FOLDER))
+    parsed = read_basket_files(FileSet(spark, write_files(raw, files), ANY_FOLDER))
+    lines, refused = combine_by_name(parsed), refused_files(parsed)
     assert_same_rows(lines, [("a/1.csv", 1, 1, None, ["tea=2"]), ("b/1.csv", 1, None, None, ["jam=-3", "tea=1"])])
     assert rows_of(refused) == [("c/1.csv", ["order_dow", "tea"], ["Tea"])]
 
@@ -140,7 +174,7 @@ def odd_archive(spark, tmp_path_factory):
     """Deliberately messy files, made up for the test: odd paths, headers, values, line numbers and arrivals."""
     draw, lines = random.Random(2), []
     folders = ["0", "1", "007", "7", "12", "999999999", "1234567890", "_x", "a b", "3/deep", "-1"]
-    names = ["order_dow", "order_dow", "order_hour_of_day", "order_id", "0", "", " tea", "tea", "Tea", '"jam"']
+    names = ["order_dow", "order_dow", "order_hour_of_day", "order_id", "7", "0", "", " tea", "tea", "Tea", '"jam"']
     values = ["0", "0", "00", "-0", "1", "7", "24", "-3", "", " 1", "1.5", "999999999", "1000000000", "x"]
     for number in range(45):
         name = f"{draw.choice(['', '.', 'é+'])}{number}{draw.choice(['.csv'] * 5 + ['.CSV'])}"
@@ -157,6 +191,15 @@ def odd_archive(spark, tmp_path_factory):
     return str(data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_archive):
+    def compare(name):
+        assert_matches_sql(getattr(queries, name)(spark, odd_archive), odd_archive, getattr(sql, name.upper()))
+
+    with started_ahead(request, compare) as running:
+        yield running
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -173,5 +216,5 @@ def odd_archive(spark, tmp_path_factory):
         "union_by_name",
     ],
 )
-def test_file_jobs_match_their_sql_on_messy_files(spark, odd_archive, name):
-    assert_matches_sql(getattr(queries, name)(spark, odd_archive), odd_archive, getattr(sql, name.upper()))
+def test_file_jobs_match_their_sql_on_messy_files(request, comparisons, name):
+    comparisons[request.node.name].result()

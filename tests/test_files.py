@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.schemas import LANDING_LINES
 from orderloom.sources.archive import replay_arrivals, restore_files
@@ -15,8 +16,7 @@ ODD_TEXTS = [" padded ", 'a "quote", and a comma', "back\\slash", "é é 😀",
 
 
 def read_lines(spark, root, pattern=r".*\.csv"):
-    parsed = FileSet(spark, str(root), pattern).read(lambda lines: lines)
-    return parsed.lines.select("file_path", "line_no", "line_text")
+    return FileSet(spark, str(root), pattern).numbered(lambda lines: lines).select("file_path", "line_no", "line_text")
 
 
 def archive(spark, lines, arrived_at=datetime(2026, 1, 1)):
@@ -28,7 +28,9 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_blocks(spark, tmp_path, s
     texts[500] = "longer than a block " * 1000
     root = write_files(tmp_path / "a b+c", {"big.csv": "\n".join(texts), "windows.csv": "head\r\none\r\n\r\nt\rwo\r\n"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_lines(spark, root)
+        lines, is_empty = read_lines(spark, root), F.when(F.col("line_text") == "", "empty")
+        empty = FileSet(spark, root, "big.csv").picked(lambda rows: rows.withColumn("reason", is_empty))
+    assert_same_rows(empty, [("big.csv", number, "empty", "") for number in range(2000) if not texts[number]])
     windows = [("windows.csv", 1, "one"), ("windows.csv", 2, ""), ("windows.csv", 3, "t\rwo")]
     assert_same_rows(lines, [*(("big.csv", number, texts[number]) for number in range(1, 2000)), *windows])
 
@@ -48,6 +50,7 @@ def test_a_short_file_is_restored_as_a_plain_file(spark, tmp_path, spread_out):
 
 def test_odd_names_texts_gaps_and_long_files_survive_the_round_trip(spark, tmp_path, spread_out):
     names = ["_hidden/.dot.csv", "a b/c+d%20.csv", "crème/x:y,z=[1]*.csv", "../outside.csv"]
+    names += ["я" * 100 + "/" + "語" * 80 + ".csv", "x" * 240 + "_" * 11 + ".csv", "x" * 240 + ".csv", "a~/~b.csv"]
     lines = [(name, number, f"{name} {number}") for name in names for number in range(3)]
     lines += [("texts.csv", number, text) for number, text in enumerate(["header", *ODD_TEXTS, "a\rb", "end\r", ""])]
     lines += [("long.csv", number, str(number)) for number in range(45)]
@@ -55,7 +58,7 @@ def test_odd_names_texts_gaps_and_long_files_survive_the_round_trip(spark, tmp_p
     root = tmp_path / "root"
     restore_files(archive(spark, lines), str(root), piece_lines=10)
     assert_same_rows(read_lines(spark, root), [line for line in lines if line[1] > 0])
-    assert len(list((root / "long.csv").glob("lines-*"))) == 5
+    assert len(list((root / "long.csv").glob("first_line=*"))) == 5
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 

@@ -4,6 +4,7 @@ from itertools import product
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from orderloom.demand.sql import DEMAND_CELLS
@@ -13,6 +14,8 @@ from orderloom.forecast.model import ForestSettings, ModelStore, fit_forest, pre
 from orderloom.forecast.publish import FORECAST_COLUMNS, FORECASTS, publish_forecasts, publish_pairs, read_forecasts
 from orderloom.forecast.serve import answer_with_fallback, hot_keys, look_up
 from orderloom.sources.snapshots import Attach, Snapshot
+from orderloom.streaming.batches import Pace, await_fresh_batch
+from orderloom.streaming.forecast import start_publishing
 from orderloom.streaming.queries import files_to_served_forecasts, ml_refresh_forecasts
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, stop_before_commit, table
 
@@ -70,6 +73,17 @@ def test_a_forest_fits_even_with_one_cell_per_category(spark):
     assert all(1 <= row["prediction"] <= 40 for row in predict(fit_forest(cells, SMALL_FOREST), cells).collect())
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 31, 32])
+def test_any_number_of_cells_is_fitted_once_each(spark, monkeypatch, count):
+    fitted, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    sums = {(n % 7, n % 24, f"category {n}"): 1000 + n for n in range(count)}
+    model = fit_forest(table(spark, DEMAND_COLUMNS, [(*cell, total) for cell, total in sums.items()]))
+    assert fitted == [count]
+    answers = predict(model, table(spark, QUESTION, [*sums, (0, 0, "unseen")])).collect()
+    assert_fits(by_cell(answers, "prediction"), sums)
+
+
 def test_unseen_categories_share_an_answer_and_null_slots_get_none(spark, small_model):
     questions = [(1, 5, None), (1, 5, "Tea"), (1, 5, "tea "), (99, -4, "tea"), (None, 5, "tea"), (1, None, "tea")]
     answers = [row["prediction"] for row in predict(small_model, table(spark, QUESTION, questions)).collect()]
@@ -145,6 +159,23 @@ def test_a_lost_table_is_answered_by_the_model_and_can_be_published_anew(spark,
     assert rows_of(read_forecasts(restored)) == [("k", "1.0", 2)]
 
 
+def test_the_running_refresh_restores_a_lost_table_without_a_new_model(spark, tmp_path, location, small_model):
+    demand = Snapshot.latest(spark, str(tmp_path / "demand")).commit(totals_of(small_demand(spark))).location
+    models = ModelStore(spark, str(tmp_path / "models"))
+    stored = models.store(small_model)
+    refresh = start_publishing(demand, models, location, Pace(every_seconds=0.2))
+    try:
+        await_fresh_batch(refresh)
+        before = Snapshot.latest(spark, location)
+        before.commit({FORECASTS: Attach(str(tmp_path / "gone"), FORECAST_COLUMNS)})
+        await_fresh_batch(refresh)
+    finally:
+        refresh.stop()
+    after = Snapshot.latest(spark, location)
+    assert after.version == 3 and read_forecasts(after).count() == 2 * 168 and models.snapshot() == stored
+    assert_same_rows(read_forecasts(after), read_forecasts(before))
+
+
 def test_hot_keys_among_far_more_keys_than_the_sketch_tracks(spark):
     requests = spark.range(0, 300_000, numPartitions=70).selectExpr(
         "nullif(id % 11, 10) * 0 AS day_of_week",

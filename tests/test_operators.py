@@ -77,6 +77,16 @@ def test_ranks_follow_code_points_and_ties_share_one(spark):
     assert_same_rows(result, [(name, 1 + sum(name is None or other < name for other in known)) for name in names])
 
 
+@pytest.mark.parametrize("direction", [F.asc_nulls_last, F.desc_nulls_first])
+def test_ranked_rows_come_in_order_and_ties_span_partitions(spark, spread_out, direction):
+    values = random.Random(7).choices([None, 0, 5, 30, *range(30)], weights=[20, 15, 40, 15, *[1] * 30], k=600)
+    sign = 1 if direction is F.asc_nulls_last else -1
+    places = [sign * (99 if value is None else value) for value in values]
+    expected = sorted((1 + sum(other < place for other in places), n) for n, place in enumerate(places))
+    result = with_rank(table(spark, "id int, value int", enumerate(values)), "rank", "value", direction, "id")
+    assert rows_of(result, "rank", "id") == expected
+
+
 def test_salted_lookup_equals_a_left_join(spark):
     events, labels = skewed_events(400, seed=6), {"hot": "H", "": "empty", "unused": "U"}
     result = salted_lookup(

@@ -7,16 +7,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from orderloom.demand.basket_files import file_items, read_basket_files
+from orderloom.demand.layout import DAY_FOLDER
 from orderloom.demand.queries import demand_cells
 from orderloom.listings.queries import most_ordered_products
-from orderloom.operators.constraints import with_key_clash
+from orderloom.operators.constraints import taken_keys, with_key_clash
 from orderloom.operators.joins import broadcast_if_small, salted_lookup
 from orderloom.operators.numbering import with_position
 from orderloom.operators.timelines import Timelines
 from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert
+from orderloom.sources.text_files import FileSet
 from orderloom.store import queries as store
 from orderloom.warehouse import queries as warehouse
-from tests.support import assert_same_rows, data_folder, plan_of
+from tests.support import assert_same_rows, data_folder, plan_of, write_files
 
 ROWS = 60_000
 
@@ -50,6 +53,21 @@ def test_demand_is_summed_before_its_only_shuffle_and_stays_in_generated_code(sp
     assert "Batched: false" not in plan and "from_json" not in plan and not re.search(r"[-+] Generate", plan)
 
 
+def test_basket_lines_are_summed_straight_off_the_scan(spark, tmp_path, spread_out):
+    root = write_files(tmp_path, {"0/a.csv": "order_dow,tea\n1,2\n", "1/b.csv": "tea,order_dow\n3,1\n"})
+    lines = plan_of(file_items(read_basket_files(FileSet(spark, root, DAY_FOLDER)))).splitlines()
+    top, scan = (next(n for n, line in enumerate(lines) if node in line) for node in ("partial_sum", "FileScan text"))
+    between = "\n".join(lines[top:scan])
+    assert "BroadcastHashJoin" in between and between.count("split(") == 1
+    assert not re.search("Exchange|ExistingRDD|lambdafunction", between)
+
+
+def test_stored_keys_are_shuffled_at_most_once(spark, hot_rows):
+    taken = taken_keys(hot_rows, spark.range(9).selectExpr("id % 3 AS key"), ["key"])
+    assert plan_of(taken).count("Exchange") == 2
+    assert_same_rows(taken, [(0,), (1,)])
+
+
 def test_filters_and_columns_reach_the_scans(spark, data_dir, capsys):
     assert "Not(EqualTo(status,Delivered))" in explained(store.undelivered_orders(spark, data_dir), capsys)
     assert "EqualTo(customer_id,C1)" in explained(warehouse.summary_order_history(spark, data_dir), capsys)

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -44,6 +45,29 @@ def test_a_commit_on_an_outdated_snapshot_is_refused(spark, location):
     assert Snapshot.latest(spark, location).state == {"writer": "first"}
 
 
+def test_the_newest_of_any_number_of_commits_is_found_among_few_files(spark, location):
+    start = Snapshot.latest(spark, location)
+    for version in (0, 98, 99, 100, 9_999, 123_456_789):
+        newest = replace(start, version=version).commit({})
+        assert Snapshot.latest(spark, location) == newest
+    commits = Path(location, "commits")
+    assert (commits / "0123/45/67/90.json").exists()
+    # A writer may stop after it has made the folder for its commit.
+    (commits / "0123/46/00").mkdir(parents=True)
+    assert Snapshot.latest(spark, location) == newest
+
+
+def test_upserts_go_into_their_table_once_they_are_a_fair_share_of_it(spark, location, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_SMALL_FOLDERS", 2)
+    sizes = {"small": 10, "large": 100_000}
+    tables = {name: Replace(spark.range(size)) for name, size in sizes.items()}
+    first = latest = Snapshot.latest(spark, location).commit(tables)
+    for step in range(3):
+        latest = latest.commit(dict.fromkeys(sizes, Upsert(spark.range(-step, 5), ["id"])))
+    assert [latest.folders(name)[0] == first.path(name) for name in sizes] == [False, True]
+    assert_same_rows(latest.read("small"), spark.range(-2, 10))
+
+
 def test_attached_data_is_never_touched(spark, tmp_path, location):
     table(spark, "id bigint", [(1,), (2,)]).write.parquet(str(tmp_path / "source"))
     before = {path: path.read_bytes() for path in (tmp_path / "source").iterdir()}

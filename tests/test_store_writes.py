@@ -9,6 +9,7 @@ from orderloom.schemas import STORE_CALLS, STORE_CUSTOMERS, STORE_DELIVERIES, ST
 from orderloom.sources.snapshots import Snapshot
 from orderloom.store.csv_load import count_rejected_lines, load_store
 from orderloom.store.engagement import add_cart_items, add_reviews
+from orderloom.store.migration import migrate_store
 from orderloom.store.tables import (
     ANSWERS,
     CART_ITEMS,
@@ -17,7 +18,9 @@ from orderloom.store.tables import (
     ORDERS,
     REJECTED_CALLS,
     REJECTED_LINES,
+    REJECTED_ROWS,
     REVIEWS,
+    WAITING_CALLS,
     recreate_tables,
 )
 from orderloom.store.writes import WRITE_OPS, apply_store_calls
@@ -106,6 +109,49 @@ def test_a_chain_of_calls_may_come_one_call_per_batch(spark, location):
     assert rows_of(store.read(ANSWERS), "accepted") == [(True,)] * 5
 
 
+def test_calls_that_wait_for_their_parents_are_decided_as_in_one_batch(spark, location):
+    calls, expected = random_calls(seed=6), one_by_one.Store(stored_rows())
+    expected.apply(calls)
+    new_store(spark, location, stored_rows())
+    limits = {name: max(stored_rows()[kind]) for kind, (name, _) in TABLES.items()}
+    for part in range(3):
+        batch = table(spark, STORE_CALLS, calls[part::3])
+        store = apply_store_calls(spark, batch, location, wait_for_parents=True, ids_up_to=limits)
+    waiting, arrived = store.read(WAITING_CALLS).collect(), {call["seq"] for call in calls if call["op"] in WRITE_OPS}
+    assert {call.parent_seq for call in waiting} & arrived <= {call.seq for call in waiting}
+    answered = rows_of(store.read(ANSWERS), "seq", "accepted") + [(call.seq, False) for call in waiting]
+    assert_same_rows(answered, [(seq, accepted) for seq, _, accepted, *_ in expected.answers])
+    statuses = pick(expected.rows["delivery"].values(), ["seq", "status"])
+    assert_same_rows(store.read(DELIVERIES).select("seq", "status"), statuses)
+    assert_same_rows(store.read(ORDERS).select("id"), zip(expected.rows["order"]))
+
+
+def test_a_migration_replaces_all_rows_and_quarantines_those_that_break_a_constraint(spark, location):
+    new_customer = table(spark, STORE_CALLS, [{"seq": 1, "op": "add_customer", "name": "earlier"}])
+    apply_store_calls(spark, new_customer, location)
+    rows = {
+        "customer": [(7, "Ann"), (2, "Bo"), (2, "Cy"), (None, "Di")],
+        "order": [(1, 7), (2, 2), (3, 404), (4, None)],
+        "delivery": [(1, 1), (2, 3), (3, 404)],
+    }
+    tables = {name: table(spark, columns, rows[kind]) for kind, (name, columns) in TABLES.items()}
+    store = migrate_store(spark, tables, location)
+    assert [rows_of(store.read(name), "id") for name in tables] == [[(7,)], [(1,)], [(1,)]]
+    assert_same_rows(
+        store.read(REJECTED_ROWS).select("table_name", "id", "name", "reason"),
+        [
+            *[(CUSTOMERS, 2, name, "duplicate_id") for name in ("Bo", "Cy")],
+            (CUSTOMERS, None, "Di", "missing_value"),
+            (ORDERS, 2, None, "parent_rejected"),
+            (ORDERS, 3, None, "no_parent"),
+            (ORDERS, 4, None, "missing_value"),
+            (DELIVERIES, 2, None, "parent_rejected"),
+            (DELIVERIES, 3, None, "no_parent"),
+        ],
+    )
+    assert rows_of(apply_store_calls(spark, new_customer, location).read(ANSWERS), "row_id") == [(8,)]
+
+
 def test_a_stop_applies_nothing_and_a_rerun_nothing_twice(spark, location):
     before, calls = new_store(spark, location, stored_rows()), random_calls(seed=5, count=40)
     with stop_before_commit():

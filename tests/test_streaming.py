@@ -5,8 +5,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderloom.demand.incremental import ingest_new_days
-from orderloom.demand.totals import REJECTED_LINES, read_demand
+from orderloom.demand.incremental import drop_mark, ingest_new_days
+from orderloom.demand.totals import REJECTED_LINES, read_demand, rebuild_from_baskets, rebuild_from_files
 from orderloom.forecast.publish import publish_pairs
 from orderloom.plans.demand_service import DemandService, Intervals
 from orderloom.schemas import (
@@ -19,7 +19,15 @@ from orderloom.schemas import (
     schema,
 )
 from orderloom.sources.snapshots import Snapshot
-from orderloom.store.tables import CUSTOMERS, DELIVERIES, ORDERS, REJECTED_CALLS, recreate_tables
+from orderloom.store.tables import (
+    ANSWERS,
+    CUSTOMERS,
+    DELIVERIES,
+    ORDERS,
+    REJECTED_CALLS,
+    WAITING_CALLS,
+    recreate_tables,
+)
 from orderloom.store.writes import UPDATE_STATUS
 from orderloom.streaming.batches import UNTIL_CAUGHT_UP, Pace
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
@@ -86,7 +94,7 @@ def test_the_file_stream_takes_late_files_pieces_and_new_categories(spark, tmp_p
 
     write_files(raw, {"0/late.csv": "jam,tea,order_dow\n7,1,1\n"})
     os.utime(raw / "0" / "late.csv", (10**9, 10**9))
-    write_files(raw, {"6/long.csv/lines-0": "tea,order_dow\n10,1\n", "6/long.csv/lines-2": "20,1\n"})
+    write_files(raw / "6/long.csv", {"first_line=0/part-a": "tea,order_dow\n10,1\n", "first_line=2/part-a": "20,1\n"})
     start_file_demand(spark, str(raw), location, one_at_a_time).awaitTermination()
 
     totals = Snapshot.latest(spark, location)
@@ -101,6 +109,33 @@ def test_the_file_stream_leaves_the_incremental_jobs_totals_alone(spark, tmp_pat
         start_file_demand(spark, raw, location)
 
 
+@pytest.mark.parametrize("backfill", ["full rebuild", "dropped mark", "basket table"])
+def test_the_file_stream_counts_nothing_twice_after_a_backfill(spark, tmp_path, location, backfill):
+    raw = write_files(tmp_path / "raw", {"0/a b.csv": "order_dow,tea\n1,2\n"})
+    if backfill == "full rebuild":
+        rebuild_from_files(spark, raw, location)
+    elif backfill == "dropped mark":
+        drop_mark(spark, ingest_new_days(spark, raw, location).location)
+    else:
+        rebuild_from_baskets(spark, table(spark, BASKETS, [(1, 1, None, 2)]), location)
+    write_files(tmp_path / "raw", {"0/late.csv": "order_dow,tea\n1,10\n"})
+    start_file_demand(spark, raw, location, UNTIL_CAUGHT_UP).awaitTermination()
+    assert rows_of(read_demand(Snapshot.latest(spark, location))) == [(1, None, "tea", 12)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_the_same_store_calls_are_accepted_wherever_the_batches_are_cut(spark, inbox, store, files_per_batch):
+    order, delivery = {"op": "add_order"}, {"op": "add_delivery"}
+    send(spark, inbox, STORE_CALLS, [order | {"seq": 2, "parent_seq": 1}, order | {"seq": 9, "parent_seq": 8}])
+    send(spark, inbox, STORE_CALLS, [{"seq": 1, "op": "add_customer"}])
+    send(spark, inbox, STORE_CALLS, [order | {"seq": 3, "customer_id": 4}, delivery | {"seq": 4, "parent_seq": 2}])
+    start_store_calls(spark, inbox, store, Pace(None, files_per_batch)).awaitTermination()
+    after = Snapshot.latest(spark, store)
+    answers = [(1, 4, None), (2, 2, 4), (3, None, None), (4, 3, 2)]
+    assert_same_rows(after.read(ANSWERS).select("seq", "row_id", "parent_id"), answers)
+    assert rows_of(after.read(WAITING_CALLS), "seq") == [(9,)]
+
+
 def test_a_late_status_update_does_not_undo_a_newer_one(spark, inbox, store):
     unknown = (4, 404, "Lost")
     for updates in ([(9, 1, None), (3, 2, "Shipped"), unknown], [(5, 1, "Late"), (6, 2, ""), unknown]):

@@ -80,7 +80,8 @@ def test_syncing_from_a_missing_warehouse_is_an_error(spark, tmp_path, location)
 def test_a_second_export_replaces_the_first(spark, warehouse, location):
     export_documents(spark, warehouse.location, location)
     warehouse.commit({FACTS: Append(facts(spark, ("new", 8, 1)))})
-    documents = read_exported_documents(export_documents(spark, warehouse.location, location))
+    export_documents(spark, warehouse.location, location)
+    documents = read_exported_documents(spark, f"{location}/order_documents")
     assert_same_rows(documents.select("order_id"), zip(["early", "recent", "new"]))
 
 
