@@ -16,7 +16,6 @@ from orderloom.demand.baskets import CELL, basket_items, sum_cells
 from orderloom.demand.layout import ANY_FOLDER, DEMAND, DEMAND_CSV, MARK, MAX_DIGITS, PUBLISHED
 from orderloom.operators.merge import stack
 from orderloom.schemas import BIGINT, INT, TEXT, schema
-from orderloom.session import no_rows
 from orderloom.sources.fixed_paths import publish_at
 from orderloom.sources.formats import read_csv, write_single_csv
 from orderloom.sources.snapshots import Append, Replace, Snapshot, Write, Writes
