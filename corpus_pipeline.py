@@ -6,6 +6,8 @@ that they were given, extra ones included. An empty table passes through all of
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.decontamination import drop_contaminated
@@ -14,8 +16,9 @@ from orderloom.llm.mixing import Recipe, mix_sources
 from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.quality import drop_low_quality
 from orderloom.llm.queries import SHARD_WEIGHTS
-from orderloom.llm.sharding import assign_shards
+from orderloom.llm.sharding import assign_shards, write_shards
 from orderloom.llm.tables import read_table
+from orderloom.session import build_session
 
 # Copies have just been removed, so the mix repeats nothing. It evens out the sources by leaving a fifth of the tokens.
 MIX = Recipe(budget_share=0.8, target_entropy=0.99, max_epochs=1)
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.output)
