@@ -9,6 +9,7 @@ from orderloom.llm.urls import judge_urls
 from tests.llm.corpus import assert_clashes_survive, with_clashes
 from tests.support import assert_same_rows, plan_of, table
 
+# All URLs and lists in this file are made up for the test.
 RULES = "host string, path string, verdict string"
 
 
