@@ -72,12 +72,14 @@ def taken_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
     return stored.select(*key).distinct().join(rows.select(*key).distinct(), list(key), "semi")
 
 
-def with_key_clash(rows: DataFrame, taken: DataFrame, claims: Column | None = None) -> DataFrame:
+def with_key_clash(
+    rows: DataFrame, taken: DataFrame, claims: Column | None = None, about: int | None = None
+) -> DataFrame:
     """Check a unique key, which belongs to a stored row or else to the row with the lowest ``seq``.
 
     The key consists of the columns of ``taken``, the stored keys. Adds ``clash`` ('stored' or 'batch' by
     who owns the row's key, null if nobody else does) and ``owner_seq``. A key with a null part never
-    clashes. Only rows where ``claims`` holds can own a key.
+    clashes. Only rows where ``claims`` holds can own a key. ``about`` is a rough count of the rows, if known.
     """
     key, is_stored = taken.columns, F.col("seq").isNull()
     can_own = satisfies([required(column) for column in key])
@@ -86,7 +88,7 @@ def with_key_clash(rows: DataFrame, taken: DataFrame, claims: Column | None = No
     events = checkpoint(rows.unionByName(taken, allowMissingColumns=True))
     # The null seq of a stored key makes the smallest struct.
     first_claim = (F.min, F.when(can_own, F.struct("seq")))
-    checked = Timelines.measure(events, key, "seq").with_running(events, _owner=first_claim)
+    checked = Timelines.measure(events, key, "seq", about).with_running(events, _owner=first_claim)
     owner_seq = F.col("_owner.seq")
     clash = F.when(owner_seq.isNotNull(), "batch").when(F.col("_owner").isNotNull(), "stored")
     return checked.where(~is_stored).withColumns({"clash": clash, "owner_seq": owner_seq}).drop("_owner")

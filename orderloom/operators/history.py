@@ -39,20 +39,14 @@ class Replay:
     last_id: int
 
 
-def highest_id_per(versions: DataFrame, *columns: str) -> DataFrame:
-    """Of the versions that agree in ``columns``, the one with the highest id."""
-    return versions.groupBy(*columns).agg(F.max_by(F.struct("*"), "id").alias("version")).select("version.*")
-
-
-def latest_per(versions: DataFrame, key: str) -> DataFrame:
-    """Each key's version that was opened last. One that a late call has opened can have a higher id than that."""
-    latest = F.max_by(F.struct("*"), F.struct("from_seq", "id"))
-    return versions.groupBy(key).agg(latest.alias("version")).select("version.*")
+def last_per(versions: DataFrame, key: str, *order: str) -> DataFrame:
+    """Each key's version that is the last by the columns ``order``."""
+    return versions.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("version")).select("version.*")
 
 
 def live_versions(versions: DataFrame, key: str) -> DataFrame:
     """Each key's current version; of several, the one with the highest id."""
-    return highest_id_per(versions.where("is_current"), key)
+    return last_per(versions.where("is_current"), key, "id")
 
 
 def replay_changes(
@@ -97,7 +91,8 @@ def replay_changes(
         old_ids = undone.select(identity.alias("_identity"), F.col("id").alias("_old_id"))
         written = written.join(old_ids, identity == F.col("_identity"), "left")
         written = written.withColumn("id", F.coalesce("id", "_old_id")).select(live.columns)
-    numbered, last_id = with_next_ids(written, "_next_id", last_id, F.col("id").isNull(), "from_seq", "id")
+    is_new = F.col("id").isNull()
+    numbered, last_id = with_next_ids(written, "_next_id", last_id, is_new, "from_seq", "id", about=members.count)
     return Replay(
         outcomes=judged.where(~is_stored).select(*changes.columns, "outcome"),
         versions=numbered.withColumn("id", F.coalesce("id", "_next_id")).drop("_next_id"),

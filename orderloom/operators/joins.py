@@ -63,6 +63,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_
     return salted.join(wanted, [*key, "_salt"], "left").drop("_salt")
 
 
+def sized_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, size: int) -> DataFrame:
+    """:func:`salted_lookup` for rows whose matches take at most ``size`` bytes. Few need no shuffle of either side."""
+    if size > BROADCAST_LIMIT_BYTES:
+        return salted_lookup(rows, table, key, spread_by)
+    wanted = table.join(F.broadcast(rows.select(*key)), list(key)).distinct()
+    return rows.join(F.broadcast(wanted), list(key), "left")
+
+
 def unseen(batch: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """One copy of each row of ``batch`` whose arrival number ``key`` is not in ``log`` yet.
 

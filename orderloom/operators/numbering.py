@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderloom.session import checkpoint
 
+ROWS_PER_PARTITION = 250_000
+
 
 def with_position(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on, without gaps. ``order`` must have no ties."""
@@ -21,10 +23,17 @@ def with_position(rows: DataFrame, name: str, *order: Column | str, after: int =
 
 
 def with_next_ids(
-    rows: DataFrame, name: str, after: int, accepted: Column, *order: Column | str
+    rows: DataFrame, name: str, after: int, accepted: Column, *order: Column | str, about: int | None = None
 ) -> tuple[DataFrame, int]:
-    """Give the accepted rows the ids that follow ``after``; the others get null. Also returns the last id used."""
-    ordered = _sort_and_mark(rows, ~accepted, *order)
+    """Give the accepted rows the ids that follow ``after``; the others get null. Also returns the last id used.
+
+    ``about`` is a rough count of the rows. It sizes the sort, which for a small batch then needs no sample.
+    """
+    order = (~accepted, *order)
+    if about is None:
+        ordered = _marked(rows.orderBy(*order))
+    else:
+        ordered = _marked(rows.repartitionByRange(1 + about // ROWS_PER_PARTITION, *order).sortWithinPartitions(*order))
     counts = dict(ordered.where(accepted).groupBy("_part").count().collect())
     offsets = list(accumulate((counts.get(part, 0) for part in range(max(counts, default=0) + 1)), initial=after))
     ids = F.when(accepted, _own(offsets) + F.col("_index") + 1)
@@ -37,7 +46,7 @@ def with_rank(rows: DataFrame, name: str, column: str, direction: Callable[[str]
     ``then_by`` orders the ties, and lets a value that most rows share spread over many partitions. Such a run takes
     its rank from the partition in which it began.
     """
-    ordered, value = _sort_and_mark(rows, direction(column), *then_by), F.col(column)
+    ordered, value = _marked(rows.orderBy(direction(column), *then_by)), F.col(column)
     # Whichever way the sort goes, a partition ends with its lowest value, its highest or null.
     lowest = F.min(F.when(value.isNotNull(), F.struct(column, "_index")))["_index"]
     highest = F.max(F.struct(column, -F.col("_index"), "_index"))["_index"]
@@ -57,10 +66,10 @@ def with_rank(rows: DataFrame, name: str, column: str, direction: Callable[[str]
     return ranked.sortWithinPartitions("_part", "_index").drop("_part", "_index")
 
 
-def _sort_and_mark(rows: DataFrame, *order: Column | str) -> DataFrame:
+def _marked(ordered: DataFrame) -> DataFrame:
     """Give each row its partition and its index there. The checkpoint keeps both fixed for every reader."""
     index = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return checkpoint(rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_index": index}))
+    return checkpoint(ordered.withColumns({"_part": F.spark_partition_id(), "_index": index}))
 
 
 def _own(per_partition: list[int]) -> Column:

@@ -42,19 +42,23 @@ class Timelines:
     time: str
     hot: Sequence[int] = ()
     cuts: Sequence[float] = ()
+    count: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str], time: str) -> Timelines:
-        """Take quantiles of the times, for the cuts, and of the keys' hashes, among which a hot key repeats."""
-        count = rows.count()
+    def measure(cls, rows: DataFrame, key: Sequence[str], time: str, about: int | None = None) -> Timelines:
+        """Take quantiles of the times, for the cuts, and of the keys' hashes, among which a hot key repeats.
+
+        ``about`` is a rough count of the rows, which saves counting them.
+        """
+        count = rows.count() if about is None else about
         if count < MIN_HOT_ROWS:
-            return cls(key, time)
+            return cls(key, time, count=count)
         slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         measured = rows.select(F.hash(*key).alias("hash"), _moment(rows, time).alias("moment"))
         hashes, cuts = measured.approxQuantile(measured.columns, [n / slices for n in range(slices)], 0.5 / slices)
         enough = max(2, MIN_HOT_ROWS * slices / count)
         hot = [int(value) for value, repeats in Counter(hashes).items() if repeats >= enough]
-        return cls(key, time, hot, sorted(set(cuts))) if cuts else cls(key, time)
+        return cls(key, time, hot, sorted(set(cuts)), count) if cuts else cls(key, time, count=count)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: null for an ordinary key, and for a hot key a number that rises with time."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import taken_keys, with_key_clash
-from orderloom.operators.joins import broadcast_if_within_limit, salted_lookup, unseen
+from orderloom.operators.joins import broadcast_if_within_limit, sized_lookup, unseen
 from orderloom.operators.merge import stack
 from orderloom.operators.numbering import with_next_ids
 from orderloom.schemas import BIGINT, STORE_CALLS, TEXT, schema
@@ -44,8 +44,8 @@ _PARENTS = dict(customer=(CUSTOMERS, ADD_CUSTOMER), order=(ORDERS, ADD_ORDER), d
 _DECIDED = schema(STORE_CALLS, row_id=BIGINT, parent_id=BIGINT, reason=TEXT)
 _WAITING = "waiting"
 
-# More bytes than one id takes in a broadcast.
-_ID_BYTES = 32
+# More bytes than a call's reference and the id found for it take in a broadcast.
+_ID_BYTES = 64
 
 
 def apply_store_calls(
@@ -70,17 +70,19 @@ def apply_store_calls(
     calls = calls.to(STORE_CALLS).where(F.col("op").isin(*WRITE_OPS))
     calls = calls.union(read_table(store, WAITING_CALLS)) if wait_for_parents else calls
     calls = checkpoint(unseen(calls, read_table(store, ANSWERS), "seq"))
-    counts = dict(calls.groupBy("op").count().collect())
+    per_op = calls.groupBy("op").agg(F.count("*"), F.min("parent_seq")).collect()
+    counts, first_named = ({row[0]: row[column] for row in per_op} for column in (1, 2))
     if not counts:
         return store
     ids = last_ids(store, [table for table, op in _PARENTS.values() if op in counts])
 
     def linked(op: str, parent: str, added: DataFrame) -> DataFrame:
-        known = _known_parents(store, parent, calls, added, ids_up_to)
-        return _link(calls.where(F.col("op") == op), parent, known, wait_for_parents)
+        known = _known_parents(store, parent, calls, added, first_named[op], ids_up_to)
+        return _link(calls.where(F.col("op") == op), counts[op], parent, known, wait_for_parents)
 
     def with_ids(checked: DataFrame, table: str) -> DataFrame:
-        numbered, ids[table] = with_next_ids(checked, "row_id", ids.get(table, 0), F.col("reason").isNull(), "seq")
+        accepted, about = F.col("reason").isNull(), max(counts.values())
+        numbered, ids[table] = with_next_ids(checked, "row_id", ids.get(table, 0), accepted, "seq", about=about)
         return numbered
 
     customers = orders = deliveries = updates = no_rows(spark, _DECIDED)
@@ -125,25 +127,30 @@ def _check_customers(calls: DataFrame, store: Snapshot, unique_by: Sequence[str]
 
 
 def _known_parents(
-    store: Snapshot, parent: str, batch: DataFrame, added: DataFrame, ids_up_to: Mapping[str, int] | None
+    store: Snapshot,
+    parent: str,
+    batch: DataFrame,
+    added: DataFrame,
+    first_seq: int | None,
+    ids_up_to: Mapping[str, int] | None,
 ) -> DataFrame:
-    """All that a call can name: stored rows, and calls. A call that added no such row has a null ``parent_id``."""
+    """The stored rows, and the calls from ``first_seq`` on. A call that added no such row has a null ``parent_id``."""
     table, op = _PARENTS[parent]
     in_batch = [added.where(~F.col("reason").eqNullSafe(_WAITING)), batch.where(F.col("op") != op)]
-    calls = stack([read_table(store, ANSWERS), *in_batch])
+    calls = stack([read_table(store, ANSWERS), *in_batch]).where(F.col("seq") >= F.lit(first_seq))
     by_id = nameable_rows(store, table, ids_up_to).selectExpr("false AS _by_call", "id AS _named", "id AS parent_id")
     by_call = calls.select(F.lit(True), "seq", F.when(F.col("op") == op, F.col("row_id")))
     return by_id.union(by_call).withColumn("_known", F.lit(True))
 
 
-def _link(calls: DataFrame, parent: str, known: DataFrame, wait_for_parents: bool) -> DataFrame:
+def _link(calls: DataFrame, count: int, parent: str, known: DataFrame, wait_for_parents: bool) -> DataFrame:
     """Add each call's ``parent_id``, or the ``reason`` why it has none."""
     parent_seq = F.col("parent_seq")
     named = F.when(parent_seq.isNull(), F.col(f"{parent}_id")).when(parent_seq < F.col("seq"), parent_seq)
     asking = calls.withColumns({"_by_call": parent_seq.isNotNull(), "_named": named})
     may_follow = (parent_seq < F.col("seq")) & F.col("_known").isNull() & wait_for_parents
     reason = F.when(may_follow, _WAITING).when(F.col("parent_id").isNull(), f"unknown_{parent}")
-    found = salted_lookup(asking, known, ["_by_call", "_named"], spread_by="seq")
+    found = sized_lookup(asking, known, ["_by_call", "_named"], spread_by="seq", size=count * _ID_BYTES)
     return found.withColumn("reason", reason).drop("_by_call", "_named", "_known")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.operators import timelines
+from orderloom.operators import numbering, timelines
 from orderloom.session import build_session
 from tests.support import settings
 
@@ -31,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def spread_out(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables behave like large ones: several partitions, sliced hot keys and no automatic broadcast."""
     monkeypatch.setattr(timelines, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 50)
     as_if_large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
+from orderloom.operators import joins
 from orderloom.schemas import STORE_CALLS, STORE_CUSTOMERS, STORE_DELIVERIES, STORE_ORDERS
 from orderloom.sources.snapshots import Snapshot
 from orderloom.store.csv_load import count_rejected_lines, load_store
@@ -93,7 +94,8 @@ def test_a_batch_equals_its_calls_made_one_by_one(spark, location, spread_out, s
     assert_store_equals(apply_store_calls(spark, table(spark, STORE_CALLS, calls), location, unique_by), expected)
 
 
-def test_a_later_batch_finds_the_rows_that_an_earlier_one_added_to_an_empty_store(spark, location):
+def test_a_later_batch_finds_the_rows_that_an_earlier_one_added_also_without_broadcasts(spark, location, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     calls, expected = random_calls(seed=4), one_by_one.Store({kind: {} for kind in TABLES})
     for batch in ([call for call in calls if call["seq"] < 200], [call for call in calls if call["seq"] >= 200]):
         expected.apply(batch)
