@@ -7,6 +7,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 # The names of 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
@@ -15,7 +16,8 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+REPEATS = {"double": 2, "triple": 3}
 
 # Cyrillic letters, Greek letters and punctuation that look like ASCII but that Unicode does not fold to it.
 LOOKALIKES = {
@@ -29,17 +31,24 @@ LOOKALIKES = {
 # The soft hyphen, zero-width characters and direction marks.
 INVISIBLE = r"[­​-‏⁠-⁤﻿]+"
 
-DIGIT_NAME = f"(?:{'|'.join(DIGITS)})"
-BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-MARKED_AT = BRACKETED.format("at|@|ät|arroba|arobase") + "|_at_|&#0?64;|&#x40;|&commat;|%40| @ "
-DOT = BRACKETED.format(r"dot|\.|punkt|point|punto") + "|_dot_|&#0?46;|&#x2e;|&period;| dot "
+DIGIT_NAME = f"(?:(?:{'|'.join(REPEATS)}) )?(?:{'|'.join(DIGITS)})"
+BRACKETED = r" {0,3}[\[({<] {0,3}(?:%s) {0,3}[\])}>] {0,3}"
+MARKED_AT = BRACKETED % "at|@|ät|arroba|arobase" + "|_at_| -at- |&#0?64;|&#x40;|&commat;|%40| @ "
+MARKED_DOT = BRACKETED % r"dot|\.|punkt|point|punto" + "|_dot_| ?-dot- ?|&#0?46;|&#x2e;|&period;| dot "
+SPACED_DOT = r"(?-i: \. (?=[a-z0-9]))"
+
+# A dot between spaces also ends the sentences of tokenised text, so it shows a disguise only before a common ending.
+TELLING_DOT = rf"{MARKED_DOT}| \. (?:com|org|net|edu|gov)\b"
 
 # A bare "at" is ordinary prose, as in "look at example.com". It counts only before a domain whose dot is disguised
 # too, or in capitals between lower-case words.
-BARE_AT = rf" at (?!(?:the|an?|this|that) )(?=[a-z0-9.-]{{1,63}}(?:{DOT}))|(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
+BARE_AT = (
+    rf"(?: at |-at-)(?!(?:the|an?|this|that) )(?=[a-z0-9.-]{{1,63}}(?:{TELLING_DOT}))"
+    r"|(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
+)
 
 # Every identifier has a digit or an @, plain or disguised. A text without any of these cues holds none.
-CUES = rf"(?i)[0-9@]|[^\x00-\x7f\xc0-\xff]|\b{DIGIT_NAME}\b|{MARKED_AT}|{DOT}|(?-i: AT )"
+CUES = rf"(?i)[0-9@]|[^\x00-\x7f\xc0-\xff]|\b{DIGIT_NAME}\b|{MARKED_AT}|{TELLING_DOT}|(?-i: AT )"
 
 # One rewrite that changed the length: its start and end in the output, then in the input.
 Edit = tuple[int, int, int, int]
@@ -72,8 +81,8 @@ def standard_transducers() -> list[Transducer]:
         (INVISIBLE, lambda _: ""),
         (r"(?-i:[^\x00-\x7f\xc0-\xff]+)", lambda run: run.translate(homoglyphs)),
         (f"{MARKED_AT}|{BARE_AT}", lambda _: "@"),
-        (DOT, lambda _: "."),
-        (rf"\b{DIGIT_NAME}\b(?:[ -]{DIGIT_NAME}\b)*+", _spelled_digits),
+        (f"{MARKED_DOT}|{SPACED_DOT}", lambda _: "."),
+        (rf"\b{DIGIT_NAME}\b(?:(?:, |[ -]){DIGIT_NAME}\b)*+", _spelled_digits),
         (r"\bplus ?(?=[0-9])", lambda _: "+"),
     ]
     return [Transducer(re.compile(pattern, re.IGNORECASE), rewrite) for pattern, rewrite in rules]
@@ -105,9 +114,10 @@ def _source_of(position: int, edits: list[Edit]) -> tuple[int, int]:
 
 
 def _spelled_digits(run: str) -> str:
-    if run.lower() == "un":  # On its own it is the French and Spanish article.
+    names = re.split("[, -]+", run.lower())
+    if names in (["un"], ["oh"]):  # On their own they are an article and an exclamation.
         return run
-    return "".join(DIGITS.get(name, name) for name in re.split("[ -]", run.lower()))
+    return "".join(DIGITS.get(name, "") * REPEATS.get(before, 1) for before, name in pairwise(["", *names]))
 
 
 def _homoglyph_table() -> dict[int, str]:

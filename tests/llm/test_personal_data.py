@@ -16,6 +16,10 @@ DISGUISED = [
     ("email", "ann dot lee at mail dot example dot org"),
     ("email", "ann(AT)example.org"),
     ("email", "ann AT example.org"),
+    ("email", "ann  [ at ]  example -dot- org"),
+    ("email", "ann-at-example-dot-org"),
+    ("email", "ann @ mail . example . test"),
+    ("email", "ann at example . org"),
     ("email", "ann&#64;example&#46;org"),
     ("email", "ann＠example．org"),
     ("email", "аnn@еxаmplе.оrg"),
@@ -26,10 +30,12 @@ DISGUISED = [
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "𝟒𝟏𝟏𝟏 one one one one 1111–1111"),
     ("phone", "plus one five five five zero one zero four four nine nine"),
+    ("phone", "+1 triple five, oh one oh, double four nine nine"),
     ("phone", "+vier neun FÜNF fünf fünf null eins null vier vier"),
 ]
 HARMLESS = [
     "Have a look at example.org, or meet us at the dot com fair at nine.",
+    "we met at noon . then she left for stay-at-home.org",
     "un deux trois, one or two of them",
     "ten crates @ 2.50 each",
     "four one one one one one one one one one one one one one one two",
