@@ -53,7 +53,8 @@ def find_overlaps(
     inside any occurrence of a test n-gram. ``items`` are the ids of the items that occur, sorted as strings.
 
     Null and empty texts have no words, on either side. Repeated documents are each answered, and repeated items
-    count once. An item without an id marks words but is not listed. An empty benchmark hits nothing.
+    count once. An item without an id marks words but is not listed. An empty benchmark hits nothing, and an empty table
+    stays empty. Long texts are read whole, and other columns stay unless they are named like an added one.
     """
     (overlap,) = spare_names(docs, "overlap")
     return with_fields(_with_overlap(docs, overlap, benchmark, text, window, block_words), F.col(overlap)).drop(overlap)

@@ -80,7 +80,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """Add ``lang_pred`` and ``score``, its posterior probability, from the whole text and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model knows no language.
-    A tie goes to the language that sorts first. Repeated rows are each answered.
+    A tie goes to the language that sorts first. Repeated rows are each answered, and an empty table stays empty.
+    Long texts are read whole, and other columns stay unless they are named like an added one.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors, max_order = pa.array([*model.languages, UNDETERMINED]), model.log_priors, model.max_order

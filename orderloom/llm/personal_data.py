@@ -38,6 +38,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Offsets count code points of the original text, and ends are exclusive. ``disguised`` marks the spans that only
     the normalised text shows. Spans may overlap. Null and empty texts have none; repeated rows are each answered.
+    An empty table stays empty. Long texts are read whole, and all columns but one named ``personal_data`` stay.
     """
     return docs.withColumn("personal_data", _scan(text, redacting=False).spans)
 

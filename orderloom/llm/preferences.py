@@ -63,7 +63,8 @@ def format_preferences(
     Each side is ordered by ``turn``, null first, then by role and text, and the sides are compared by place, so their
     numbering may differ. Repeated rows count once. A null text is empty, a null role is the template's unknown role,
     and a null key is a pair of its own. Equal sides have empty completions, and a missing side is an empty
-    conversation; neither is trainable. Rows of any other side and further columns are ignored.
+    conversation; neither is trainable. Rows of any other side and further columns are ignored. Long texts are kept
+    whole, and an empty table gives no pairs.
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be positive")

@@ -123,7 +123,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """Calibrate on the labelled rows of ``docs`` and return those that are kept, unchanged. No text is shuffled.
 
-    Null and empty texts go, repeated rows share their fate, and without labels only the base rules apply.
+    Null and empty texts go, repeated rows share their fate, and without labels only the base rules apply. Long texts
+    are measured whole, an empty table stays empty, and all columns stay, whatever their names.
     """
     labelled = docs
     if labels.count() <= MAX_BROADCAST_LABELS:

@@ -35,7 +35,8 @@ def judge_urls(
 
     The host follows the first ``://``, with A-Z lower-cased; the path ends before ``?`` or ``#``. A null URL, or one
     without ``://``, has an empty host and path and is allowed. Repeated pages are each answered. Entries without a
-    host or with another verdict are ignored, a null path is empty, and empty lists allow everything.
+    host or with another verdict are ignored, a null path is empty, and empty lists allow everything. Long URLs are
+    read whole, an empty table stays empty, and other columns stay unless they are named like an added one.
 
     ``pages`` are read twice and must not change in between: the cascade is exact only for the keys it was built on.
     Lists too long for ``max_cascade_bytes`` (some ten million entries) are joined instead, with the same result.

@@ -34,7 +34,7 @@ def page_records(
     The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of at least
     ``min_revisit_bytes``, that with the smallest id is the response and the others are revisits of it. Repeats of
     that row and pages without an id are responses too. A record's id is ``<urn:page:ID>``. A null url becomes
-    ``about:blank``, and line breaks in a url are percent-encoded.
+    ``about:blank``, and line breaks in a url are percent-encoded. Long pages are kept whole; no pages give no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digest, size = F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).alias("size")
