@@ -65,7 +65,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select().to(columns.toNullable()).limit(0)
+    return spark.range(0).select().to(columns.toNullable()).where("false")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from orderloom.demand.layout import DAY_FOLDER
 from orderloom.demand.queries import demand_cells
 from orderloom.listings.queries import most_ordered_products
 from orderloom.operators.constraints import taken_keys, with_key_clash
-from orderloom.operators.joins import broadcast_if_small, salted_lookup
+from orderloom.operators.joins import broadcast_if_small, salted_lookup, unseen
 from orderloom.operators.numbering import with_position
 from orderloom.operators.timelines import Timelines
+from orderloom.session import no_rows
 from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert
 from orderloom.sources.text_files import FileSet
 from orderloom.store import queries as store
@@ -62,6 +63,12 @@ def test_basket_lines_are_summed_straight_off_the_scan(spark, tmp_path, spread_o
     assert not re.search("Exchange|ExistingRDD|lambdafunction", between)
 
 
+def test_a_table_that_was_never_written_leaves_no_trace_in_a_plan(spark, hot_rows):
+    batch = unseen(hot_rows.union(no_rows(spark, hot_rows.schema)), hot_rows.where("seq > 0"), "seq")
+    assert "Union" not in plan_of(batch)
+    assert_same_rows(batch, [(0, 0)])
+
+
 def test_stored_keys_are_shuffled_at_most_once(spark, hot_rows):
     taken = taken_keys(hot_rows, spark.range(9).selectExpr("id % 3 AS key"), ["key"])
     assert plan_of(taken).count("Exchange") == 2

@@ -19,6 +19,7 @@ from orderloom.schemas import (
     schema,
 )
 from orderloom.sources.snapshots import Snapshot
+from orderloom.store.sql import APPEND_DELIVERIES, LOAD_CART_ITEMS, LOAD_REVIEWS, STORE_APPLY_CALLS
 from orderloom.store.tables import (
     ANSWERS,
     CUSTOMERS,
@@ -32,8 +33,9 @@ from orderloom.store.writes import UPDATE_STATUS
 from orderloom.streaming.batches import UNTIL_CAUGHT_UP, Pace
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
 from orderloom.streaming.forecast import read_answers, start_answering
+from orderloom.streaming.queries import stream_store_calls
 from orderloom.streaming.store import SPEND, start_customer_spend, start_store_calls
-from tests.support import assert_same_rows, rows_of, stop_before_commit, table, write_files
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql, stop_before_commit, table, write_files
 
 BASKETS = schema(order_id=INT, order_dow=INT, order_hour_of_day=INT, tea=INT)
 
@@ -136,6 +138,17 @@ def test_the_same_store_calls_are_accepted_wherever_the_batches_are_cut(spark, i
     assert rows_of(after.read(WAITING_CALLS), "seq") == [(9,)]
 
 
+def test_the_streamed_store_calls_are_accepted_as_in_one_batch(spark):
+    data_dir = data_folder("sf0.01")
+    answers = {row.seq: row for row in stream_store_calls(spark, data_dir).collect()}
+    loaded = [f"SELECT seq FROM ({sql}) WHERE outcome = 'loaded'" for sql in (LOAD_CART_ITEMS, LOAD_REVIEWS)]
+    accepted = " UNION ".join([f"SELECT seq FROM ({STORE_APPLY_CALLS}) WHERE accepted", *loaded])
+    assert_same_rows([(seq,) for seq in answers if answers[seq].accepted], run_sql(data_dir, accepted)[1])
+    assert_same_rows(zip(answers), run_sql(data_dir, "SELECT DISTINCT seq FROM store_calls")[1])
+    statuses = run_sql(data_dir, f"SELECT seq, status FROM ({APPEND_DELIVERIES}) WHERE seq IS NOT NULL")[1]
+    assert statuses == [(seq, answers[seq].final_status) for seq, _ in statuses]
+
+
 def test_a_late_status_update_does_not_undo_a_newer_one(spark, inbox, store):
     unknown = (4, 404, "Lost")
     for updates in ([(9, 1, None), (3, 2, "Shipped"), unknown], [(5, 1, "Late"), (6, 2, ""), unknown]):
