@@ -6,6 +6,9 @@ bytes of every record with the digest of its payload. A join of the two gives th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from orderloom.sources.storage import Storage, unglob
 
 COMPLETE = "_COMPLETE"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def write_archive(records: DataFrame, folder: str) -> None:
     """Store record rows (see ``warc``) in a new archive. Further columns are stored with the headers.
@@ -26,7 +31,8 @@ def write_archive(records: DataFrame, folder: str) -> None:
     """
     spark = records.sparkSession
     payloads = records.where(F.col("payload").isNotNull()).select("payload_digest", "payload").distinct()
-    payloads.withColumn("payload", _verified_payload()).write.parquet(f"{folder}/payloads", compression="zstd")
+    with _shuffles_released(spark):
+        payloads.withColumn("payload", _verified_payload()).write.parquet(f"{folder}/payloads", compression="zstd")
     records.drop("payload").write.parquet(f"{folder}/headers", compression="zstd")
     clash = _table(spark, folder, "payloads").groupBy("payload_digest").count().where("count > 1").first()
     if clash:
@@ -47,6 +53,17 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("payload", F.coalesce("payload", F.when(~is_revisit(), _fail("no payload is stored"))))
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffled copy of the payloads once they are written, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(unglob(f"{folder}/{name}"))
 
