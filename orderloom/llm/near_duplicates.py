@@ -5,9 +5,9 @@ expanded into its pairs:
 
 1. Each node is verified against one leader, that of most of its buckets. This joins a group of near copies, however
    large, with one comparison per member.
-2. A bucket whose members now lie in one component is done. The others, typically texts that share only a passage, are
-   narrowed by an exact bound (prefix and position filtering; Xiao et al., 2008), and what is left of them is verified
-   against ever more pivots until no candidate is undecided.
+2. A bucket whose pairs are now all connected or verified is done. The others, typically texts that share only a
+   passage, are narrowed by an exact bound (prefix and position filtering; Xiao et al., 2008), and what is left of them
+   is verified against ever more pivots until no candidate is undecided.
 
 So every pair that shares a bucket ends up verified, connected anyway, or proven dissimilar. Nothing is capped.
 """
@@ -85,11 +85,10 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """The components of the similar pairs among the ``members`` (``bucket``, ``node``, ``leader``) of the buckets."""
     followers = members.where("node != leader").groupBy("node", "leader").count()
     guesses = followers.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("other"))
+    guesses = stored(guesses, "guesses")
     components = connected_components(_verified(guesses, texts, similarity))
 
-    rooted = with_root(members, components)
-    mixed = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    undecided = join_per_key(rooted, mixed, ["bucket"], "semi").select("node", "root").distinct()
+    undecided = _undecided(members, with_root(guesses, components))
     entries = _contested(_prefix_entries(texts.join(undecided, "node"), similarity))
     passes = 0
     while not entries.where("root != main").isEmpty():
@@ -112,10 +111,24 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    both = pairs.join(texts.toDF("other", "other_text"), "other").join(texts, "node")
+    # The leader is joined last: with their texts, its followers weigh enough for adaptive execution to split them.
+    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
     return both.where(similarity.holds(F.col("text"), F.col("other_text"))).select("node", "other")
 
 
+def _undecided(members: DataFrame, guesses: DataFrame) -> DataFrame:
+    """The nodes of the buckets that hold a pair which is neither connected nor one of the verified ``guesses``."""
+
+    def unconnected(among: str) -> Column:
+        root = F.when(F.expr(among), F.col("root"))
+        return F.min(root) < F.max(root)
+
+    rooted = members.join(guesses, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    is_open = unconnected("node != leader") | unconnected("NOT other <=> leader")
+    open_buckets = rooted.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
+    return join_per_key(rooted, open_buckets, ["bucket"], "semi").select("node", "root").distinct()
+
+
 def _prefix_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per node, the shingles that can be the rarest one it shares with a similar node of another component.
 
@@ -140,7 +153,9 @@ def _contested(entries: DataFrame) -> DataFrame:
     """The entries that can still meet another component, with ``main``, the largest component under their shingle."""
     per_root = entries.groupBy("shingle", "root").agg(F.count("*").alias("members"), F.min("size").alias("size"))
     groups = per_root.groupBy("shingle").agg(
-        F.max_by("root", "members").alias("main"), F.min("size").alias("smallest"), F.count("*").alias("roots")
+        F.max(F.struct("members", "root")).root.alias("main"),
+        F.min("size").alias("smallest"),
+        F.count("*").alias("roots"),
     )
     open_entries = join_per_key(entries.drop("main"), groups.where("roots > 1"), ["shingle"]).where("reach >= smallest")
     return stored(open_entries.drop("smallest", "roots"), "contested")
