@@ -21,6 +21,9 @@ from orderloom.session import shuffle_partitions
 HALVINGS_PER_PASS = 4
 PASSES = 5
 
+# However small the corpus, the largest source is cut into this many blocks, so that it spreads over all tasks.
+MIN_BLOCKS = 1024
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -28,7 +31,7 @@ class Recipe:
 
     ``budget_share`` is the number of tokens to draw as a multiple of those in the corpus. ``target_entropy`` is a
     share of the entropy of equal weights; a corpus that already has it keeps its natural mix. ``max_epochs`` limits
-    how often any source is gone through. ``block_tokens`` is the mean size of a block of the largest source.
+    how often any source is gone through. ``block_tokens`` limits the mean size of a block.
     """
 
     budget_share: float = 1.0
@@ -104,8 +107,8 @@ def mix_sources(
     )
     ledger = stored(sized.select(origin, draw, size), "token-ledger").where(F.col(size) > 0)
     sources = stored(ledger.groupBy(origin).agg(F.sum(size).alias("tokens")), "source-tokens")
-    n_blocks = math.ceil((sources.agg(F.max("tokens")).first()[0] or 1) / recipe.block_tokens)
-    block_of = F.pmod(draw, F.lit(n_blocks))
+    largest = sources.agg(F.max("tokens")).first()[0] or 0
+    block_of = F.pmod(draw, F.lit(max(MIN_BLOCKS, math.ceil(largest / recipe.block_tokens))))
     blocks = ledger.groupBy(origin, block_of.alias(block)).agg(F.sum(size).alias("block_tokens"))
     weighted = blocks.join(broadcast_if_small(source_weights(sources, recipe)), origin)
     visits = _visits(weighted, origin, block, recipe.seed).withColumnRenamed("visits", visit)
