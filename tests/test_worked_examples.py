@@ -78,7 +78,7 @@ TABLES = {
         ("O2", 2, 4, EARLY, Decimal(15), EARLY),
         ("O3", 99, 1, EARLY, Decimal("0.5"), EARLY),
     ],
-    "warehouse_calls": [(1, LATE, "add_customer", "C1", "Ann"), (2, LATE, "add_customer", "C2", "Bo")],
+    "warehouse_calls": [{"seq": n, "op": "add_customer", "customer_id": f"C{n}", "name": "Cy"} for n in (1, 2)],
     "summary_docs": [
         {"order_id": "O0", "customer_id": "C1", "customer_city": "Rome"},
         {"order_id": "O1", "customer_id": "C1", "customer_city": "Kyiv", "note": "keep"},
