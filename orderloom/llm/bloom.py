@@ -8,7 +8,6 @@ A key is listed if the first level that rejects it is an odd one. Only DataFrame
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +22,9 @@ MAX_CASCADE_BYTES = 32 * 2**20
 # A level with this many probes accepts one foreign key in 2 ** PROBES.
 PROBES = 7
 
+# Tasks assemble a level in pages of this many 64-bit words, so collecting it takes no more memory than its own size.
+PAGE_WORDS = 4096
+
 
 class CascadeTooLarge(Exception):
     """The filters would be larger than what may be sent to every task."""
@@ -35,12 +37,14 @@ class Level:
     bits: bytes
 
     def accepts(self, key: Column) -> Column:
-        def is_set(probe: Column) -> Column:
-            position = _position(key, self.depth, probe, len(self.bits))
+        def is_set(hashed: Column, probe: Column) -> Column:
+            position = _position(hashed, probe, len(self.bits))
             byte = F.substring(F.lit(self.bits), (F.shiftright(position, 3) + 1).cast("int"), 1)
-            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (7 - position % 8).cast("int")) == 1
 
-        return F.forall(F.lit(list(range(self.probes))), is_set)
+        # The array of one binds the hash, so that a key is hashed once and not for every probe.
+        probes, hashes = F.lit(list(range(self.probes))), F.array(_hashed(key, self.depth))
+        return F.forall(hashes, lambda hashed: F.forall(probes, lambda probe: is_set(hashed, probe)))
 
 
 def contains(cascade: Sequence[Level], key: Column) -> Column:
@@ -55,10 +59,10 @@ def build_cascade(
 
     ``universe_size`` is an upper estimate that only sizes level 0: it is made so sharp that it has about as many false
     positives as there are listed keys. The cascade therefore grows with the list, and only by the logarithm of the
-    universe. The size of each level is checked before it is built.
+    universe. The size of each level is checked before it is built, and each is tried only on the keys still in doubt.
     """
     cascade: list[Level] = []
-    encoded, contested = listed.select("key"), None
+    encoded, opposed = listed.select("key"), universe.select("key")
     while count := encoded.count():
         probes = PROBES if cascade else max(PROBES, (universe_size // count).bit_length())
         size = 8 * math.ceil(count * probes / math.log(2) / 64)
@@ -66,25 +70,29 @@ def build_cascade(
             raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
         level = _encode(encoded, len(cascade), probes, size)
         cascade.append(level)
-        if contested is None:
-            accepted = universe.where(level.accepts(F.col("key"))).select("key", F.lit(False).alias("listed"))
-            both = accepted.union(encoded.withColumn("listed", F.lit(True)))
-            contested = stored(both.groupBy("key").agg(F.max("listed").alias("listed")), "contested-keys")
-        else:
-            contested = contested.where(level.accepts(F.col("key")))
-        encoded = contested.where(F.col("listed") == (len(cascade) % 2 == 0))
+        mistaken = opposed.where(level.accepts(F.col("key")))
+        if level.depth == 0:
+            both = mistaken.withColumn("listed", F.lit(False)).union(encoded.withColumn("listed", F.lit(True)))
+            mistaken = both.groupBy("key").agg(F.max("listed").alias("listed")).where("NOT listed").select("key")
+        encoded, opposed = stored(mistaken, "false-positives"), encoded
     return cascade
 
 
-def _position(key: Column, depth: int, probe: Column, size: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(depth), probe, key), F.lit(8 * size))
+def _hashed(key: Column, depth: int) -> Column:
+    return F.xxhash64(F.lit(depth), key)
+
+
+def _position(hashed: Column, probe: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(probe, hashed), F.lit(8 * size))
 
 
 def _encode(keys: DataFrame, depth: int, probes: int, size: int) -> Level:
-    probed = keys.select("key", F.explode(F.lit(list(range(probes)))).alias("probe"))
-    positions = probed.select(_position(F.col("key"), depth, F.col("probe"), size).alias("position"))
-    words = positions.groupBy(F.shiftright("position", 6)).agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))"))
-    bits = bytearray(size)
-    for index, word in words.collect():
-        struct.pack_into("<q", bits, 8 * index, word)
-    return Level(depth, probes, bytes(bits))
+    """Set the bits of ``keys`` in ``size`` bytes. Bits are numbered from the highest of the first byte."""
+    hashes = keys.select(_hashed(F.col("key"), depth).alias("hashed"))
+    positions = F.explode(F.array([_position(F.col("hashed"), F.lit(probe), size) for probe in range(probes)]))
+    bits = hashes.select(positions).selectExpr("col DIV 64 AS at", "shiftleft(1L, int(63 - col % 64)) AS bit")
+    blank = keys.sparkSession.range(size // 8).selectExpr("id AS at", "0L AS bit")
+    words = bits.union(blank).groupBy("at").agg(F.lpad(F.hex(F.bit_or("bit")), 16, "0").alias("digits"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "digits"))).digits
+    pages = words.groupBy(F.expr(f"at DIV {PAGE_WORDS}")).agg(F.unhex(F.array_join(in_order, "")))
+    return Level(depth, probes, b"".join(page for _, page in sorted(pages.collect())))

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm import bloom
 from orderloom.llm.bloom import MAX_CASCADE_BYTES, build_cascade, contains
 from orderloom.llm.queries import URL_RULES
 from orderloom.llm.urls import judge_urls
@@ -28,6 +29,13 @@ def test_further_levels_remove_every_false_positive_of_the_first(spark):
     assert sum(len(level.bits) for level in cascade) < 2 * 2000
 
 
+def test_a_level_is_the_same_however_many_pages_it_is_assembled_from(spark, monkeypatch):
+    keys = spark.range(500).toDF("key")
+    in_one_page = build_cascade(keys, keys, 500)
+    monkeypatch.setattr(bloom, "PAGE_WORDS", 3)
+    assert build_cascade(keys, keys, 500) == in_one_page and len(in_one_page) == 1
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     long = "/en/1" + "x" * 200_000
     expected = [
