@@ -62,12 +62,13 @@ WITH rules (host, path, verdict) AS (
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ), longest AS (
-    SELECT page_id, p.host, p.path, arg_max(r, len(r.host || r.path)) AS best
+    SELECT page_id, p.host, p.path, arg_max(r, len(r.host || r.path)) AS best,
+           rtrim(regexp_replace(string_split(p.host, '@')[-1], ':[0-9]*$', ''), '.') AS site
     FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
     GROUP BY ALL
 )
 SELECT page_id, host, path, best.host || best.path AS rule, coalesce(best.verdict, if(
-    list_bool_or([ends_with('.' || host, '.' || blocked) FOR blocked IN {list(BLOCKED_DOMAINS)}]), 'block', 'allow'
+    list_bool_or([ends_with('.' || site, '.' || blocked) FOR blocked IN {list(BLOCKED_DOMAINS)}]), 'block', 'allow'
 )) AS verdict
 FROM longest
 """

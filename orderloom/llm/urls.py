@@ -31,7 +31,8 @@ def judge_urls(
 
     ``rules`` has the columns ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's
     path starts with its own. The longest wins, and among equally long ones a block. Where none fits, ``rule`` is null
-    and the URL is blocked if its host or a parent domain is a ``host`` of ``blocklist``.
+    and the URL is blocked if its host or a parent domain is a ``host`` of ``blocklist``. A user name, a port or a
+    final dot does not hide a host from the blocklist.
 
     The host follows the first ``://``, with A-Z lower-cased; the path ends before ``?`` or ``#``. A null URL, or one
     without ``://``, has an empty host and path and is allowed. Repeated pages are each answered. Entries without a
@@ -64,6 +65,11 @@ def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _domain(host: Column) -> Column:
+    """The host without a user name, a port and a final dot."""
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*\z", ""), F.lit("."))
+
+
 def _key(is_rule: Column, verdict: Column, host: Column, path: Column) -> Column:
     """Of the listed keys of a URL, the greatest decides."""
     length = F.length(host) + F.length(path)
@@ -75,7 +81,7 @@ def _listed_keys(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
     host = _lower(F.col("host"))
     keys = rules.select(_key(F.lit(True), F.col("verdict"), host, F.coalesce("path", F.lit(""))).alias("key"))
     if blocklist is not None:
-        keys = keys.union(blocklist.select(_key(F.lit(False), F.lit("block"), host, F.lit(""))))
+        keys = keys.union(blocklist.select(_key(F.lit(False), F.lit("block"), _domain(host), F.lit(""))))
     return keys.where((F.col("key.host") != "") & F.col("key.verdict").isin("allow", "block"))
 
 
@@ -89,7 +95,8 @@ def _keys_like(listed: DataFrame) -> tuple[Column, int]:
     shapes = [shape.asDict() for shape in distinct.collect()]
 
     def key_for(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape.labels)
+        host = F.when(shape.is_rule, F.col("host")).otherwise(_domain(F.col("host")))
+        suffix = F.call_function("substring_index", host, F.lit("."), -shape.labels)
         return _key(shape.is_rule, shape.verdict, suffix, F.substring("path", 1, shape.characters))
 
     constant = F.from_json(F.lit(json.dumps(shapes)), f"array<{distinct.schema.simpleString()}>")

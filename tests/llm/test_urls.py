@@ -58,6 +58,16 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert not any(node in plan_of(result) for node in ("Join", "Exchange", "Python"))
 
 
+def test_a_user_name_a_port_or_a_final_dot_does_not_evade_the_blocklist(spark):
+    blocked = ["spam.com:8080", "ann@spam.com", "www.spam.com.", "good.com:1@m.spam.com.:", "[::1]:80", "junk.net"]
+    allowed = ["spam.com@good.com", "spam.com.good.com", "good.com:spam.com", "[::2]"]
+    result = judged(spark, [f"http://{host}/" for host in blocked + allowed], [], ["spam.com", "[::1]", "junk.net."])
+    assert dict(result.select("host", "verdict").collect()) == {
+        **dict.fromkeys(blocked, "block"),
+        **dict.fromkeys(allowed, "allow"),
+    }
+
+
 @pytest.mark.parametrize("max_cascade_bytes", [MAX_CASCADE_BYTES, 8])
 def test_random_lists_match_brute_force_by_cascade_and_by_join(spark, max_cascade_bytes):
     draw = random.Random(5)
