@@ -29,7 +29,14 @@ LOOKALIKES = {
 }
 
 # The soft hyphen, zero-width characters and direction marks.
-INVISIBLE = r"[­​-‏⁠-⁤﻿]+"
+INVISIBLE = r"\xad\u200b-\u200f\u202a-\u202e\u2060-\u2069\ufeff"
+
+# What only decorates the character before it: combining accents and strokes, keycaps and variation selectors.
+DECORATION = r"\u0300-\u036f\u20d0-\u20f0\ufe00-\ufe0f"
+
+# Accented Latin letters are ordinary in prose, so they count as lookalikes only in a word with an @.
+ACCENTED = range(0xC0, 0x250)
+NEAR_AT = r"(?-i:[\xc0-\u024f](?=[^\s@]{0,63}@)|@[^\s@]+)"
 
 DIGIT_NAME = f"(?:(?:{'|'.join(REPEATS)}) )?(?:{'|'.join(DIGITS)})"
 BRACKETED = r" {0,3}[\[({<] {0,3}(?:%s) {0,3}[\])}>] {0,3}"
@@ -75,15 +82,17 @@ class Transducer:
 
 
 def standard_transducers() -> list[Transducer]:
-    """Invisible characters, homoglyphs, at and dot disguises, spelled digits and a spelled plus, in that order."""
+    """Invisible characters, homoglyphs, at and dot disguises, spelled digits and plus, and accents, in that order."""
     homoglyphs = _homoglyph_table()
+    base_letters = {code: unicodedata.normalize("NFD", chr(code))[0] for code in ACCENTED}
     rules = [
-        (INVISIBLE, lambda _: ""),
+        (f"(?-i:[{INVISIBLE}{DECORATION}]+)", lambda _: ""),
         (r"(?-i:[^\x00-\x7f\xc0-\xff]+)", lambda run: run.translate(homoglyphs)),
         (f"{MARKED_AT}|{BARE_AT}", lambda _: "@"),
         (f"{MARKED_DOT}|{SPACED_DOT}", lambda _: "."),
         (rf"\b{DIGIT_NAME}\b(?:(?:, |[ -]){DIGIT_NAME}\b)*+", _spelled_digits),
         (r"\bplus ?(?=[0-9])", lambda _: "+"),
+        (NEAR_AT, lambda run: run.translate(base_letters)),
     ]
     return [Transducer(re.compile(pattern, re.IGNORECASE), rewrite) for pattern, rewrite in rules]
 
@@ -124,7 +133,7 @@ def _homoglyph_table() -> dict[int, str]:
     """The lookalikes, the digits of all scripts, and whatever has one ASCII character as its compatibility form."""
     table = {ord(odd): plain for odds, plains in LOOKALIKES.items() for odd, plain in zip(odds, plains, strict=True)}
     for character in map(chr, range(0x80, 0x20000)):
-        plain = str(int(character)) if character.isdecimal() else unicodedata.normalize("NFKC", character)
+        plain = str(unicodedata.digit(character, unicodedata.normalize("NFKC", character)))
         if len(plain) == 1 and plain.isascii():
             table[ord(character)] = plain
     return table

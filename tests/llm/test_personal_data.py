@@ -23,7 +23,13 @@ DISGUISED = [
     ("email", "ann&#64;example&#46;org"),
     ("email", "ann＠example．org"),
     ("email", "аnn@еxаmplе.оrg"),
-    ("email", "a​nn@exam­ple.org"),
+    ("email", "a\u200bnn@exam\xadple.org"),
+    ("email", "ann\u202e@\u202cexample.org"),
+    ("email", "a\u0336n\u0336n\u0336@\u0336example.org"),
+    ("email", "rené@exämple.org"),
+    ("email", "rene\u0301 [at] example.org"),
+    ("ip", "❶❾❷.⓿.❷.❼"),
+    ("phone", "+1 5\ufe0f\u20e35\ufe0f\u20e35\ufe0f\u20e3 010 4499"),
     ("ip", "192[.]0[.]2[.]7"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("ip", "١٩٢.٠.٢.٧"),
@@ -41,12 +47,13 @@ HARMLESS = [
     "four one one one one one one one one one one one one one one two",
     "version 1.2.3.400",
     "Привет, мир.",
+    "déjà vu à l'été, écrit @ midi",
 ]
 
 
 @pytest.mark.parametrize(("kind", "disguised"), DISGUISED)
 def test_a_disguise_is_traced_back_to_exactly_its_characters(kind, disguised):
-    before = "😀 zero​ width, six [dot] seven: "
+    before = "😀 zero\u200b width, six [dot] seven: "
     assert spans_of(f"{before}{disguised}; then", TRANSDUCERS) == [(kind, len(before), len(before + disguised), True)]
 
 
@@ -65,7 +72,7 @@ def test_plain_spans_equal_those_of_the_plain_patterns():
 
 
 def test_the_scan_skips_no_text_that_has_a_span(spark):
-    long_runs = [piece * 100_000 + " ann@example.org" for piece in ("a", "7", "7 ", "+7(", "a@", "one ", "x at ")]
+    long_runs = [piece * 100_000 + " ann@example.org" for piece in ("a", "é", "7", "7 ", "+7(", "a@", "one ", "x at ")]
     texts = [*(text for _, text in DISGUISED), *HARMLESS, *ODD_TEXTS, *long_runs, long_runs[0]]
     found = find_personal_data(documents(spark, texts)).orderBy("doc_id")
     assert rows_of(found, "personal_data") == [(spans_of(text or "", TRANSDUCERS),) for text in texts]
@@ -79,5 +86,10 @@ def test_redaction_merges_overlaps_and_keeps_other_columns(spark):
     assert_clashes_survive(redacted)
 
 
+def test_redaction_leaves_nothing_of_an_address_with_accents(spark):
+    redacted = redact_personal_data(documents(spark, ["Grüße an jürgen.müller@example.org!"]))
+    assert rows_of(redacted, "text") == [("Grüße an [EMAIL]!",)]
+
+
 def test_an_empty_table(spark):
     assert redact_personal_data(documents(spark, [])).collect() == []
