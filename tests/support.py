@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -111,6 +112,20 @@ def stop_before_commit() -> Iterator[None]:
         yield
 
 
+def assert_recovers(spark: SparkSession, job: Callable[[], DataFrame], every: int = 1) -> None:
+    """``job`` gives the same rows when all shuffle files are lost in each ``every``-th of its Spark jobs."""
+    undisturbed, tracker = job().collect(), spark.sparkContext.statusTracker()
+    assert undisturbed
+    # A loss may come just too late to break anything, and such a run proves nothing.
+    for _ in range(5):
+        with _losing_shuffle_files(spark, every) as job_ids:
+            assert_same_rows(job(), undisturbed)
+        stage_ids = [stage for info in map(tracker.getJobInfo, job_ids) if info for stage in info.stageIds]
+        if any(info and info.currentAttemptId > 0 for info in map(tracker.getStageInfo, stage_ids)):
+            return
+    pytest.fail("no stage ever had to run again")
+
+
 @contextmanager
 def started_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
     """Run ``check`` on the parameters of each selected test that uses this fixture, a few at a time.
@@ -142,6 +157,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def _losing_shuffle_files(spark: SparkSession, every: int) -> Iterator[set[int]]:
+    """Keep telling Spark that the machine is gone. Yields the ids of the Spark jobs that start meanwhile."""
+    context, tracker, done = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), threading.Event()
+    host, job_ids = context.env().blockManager().blockManagerId().host(), set()
+
+    def lose() -> None:
+        while not done.wait(0.002):
+            for job_id in set(tracker.getActiveJobsIds()) - job_ids:
+                job_ids.add(job_id)
+                if len(job_ids) % every == 0:
+                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield job_ids
+        finally:
+            done.set()
+        losses.result()
+
+
 def _arrow_table(columns: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(columns))
