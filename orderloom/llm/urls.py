@@ -86,7 +86,7 @@ def _listed_keys(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
 
 
 def _keys_like(listed: DataFrame) -> tuple[Column, int]:
-    """A URL's keys, one for each shape that occurs in ``listed``, and their number.
+    """A URL's keys, one for each shape in ``listed`` that its path is long enough for, and their greatest number.
 
     A shape is a kind of entry with a count of host labels and a path length, so even a long list has few.
     """
@@ -100,4 +100,4 @@ def _keys_like(listed: DataFrame) -> tuple[Column, int]:
         return _key(shape.is_rule, shape.verdict, suffix, F.substring("path", 1, shape.characters))
 
     constant = F.from_json(F.lit(json.dumps(shapes)), f"array<{distinct.schema.simpleString()}>")
-    return F.transform(constant, key_for), len(shapes)
+    return F.transform(F.filter(constant, lambda shape: shape.characters <= F.length("path")), key_for), len(shapes)
