@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.session import scratch_folder
+from orderloom.operators.joins import broadcast_if_small
+from orderloom.session import checkpoint, scratch_folder, shuffle_partitions
 from orderloom.sources.storage import unglob
 
 # A large group is cut into this many cells per shuffle partition, so that the cells spread evenly.
 CELLS_PER_PARTITION = 8
 
+# So few rows are no burden to one task, whatever their share of the table.
+MIN_CROWD_ROWS = 100_000
+
 
 def spare_names(rows: DataFrame, *labels: str) -> list[str]:
     """Names for working columns that no column of ``rows`` has, in any case."""
@@ -41,18 +45,48 @@ def hash_cell(draw: Column, cells: int) -> Column:
     return F.shiftright(draw, 64 - max(1, cells).bit_length())
 
 
+def crowded_keys(sizes: DataFrame, *key: str) -> DataFrame | None:
+    """The keys whose count of ``rows`` exceeds the fair share of one shuffle partition, or None if there are none."""
+    total, largest = sizes.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.max("rows"))).first()
+    limit = max(MIN_CROWD_ROWS, total // shuffle_partitions(sizes.sparkSession))
+    return broadcast_if_small(sizes.where(F.col("rows") > limit).select(*key)) if largest > limit else None
+
+
 def with_running_total(
     rows: DataFrame, name: str, weight: Column, group: Sequence[str], cell: Column, order: Sequence[Column | str]
 ) -> DataFrame:
     """Add the sum of ``weight`` over the rows of the same ``group`` that come earlier in ``order``.
 
     No task sees a whole group. ``cell``, which must never fall along ``order``, cuts it into pieces; each piece
-    counts on its own and starts from the total of the pieces before it. ``rows`` are read twice.
+    counts on its own and starts from the total of the pieces before it. A piece that is still crowded is cut again,
+    even between rows that tie. ``rows`` are read twice, and once more if there is such a piece.
     """
     piece, start = spare_names(rows, "piece", "piece_start")
-    keyed = rows.withColumn(piece, F.struct(F.struct(*group).alias("group"), cell.alias("cell")))
+
+    def totals_of(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy(piece).agg(F.sum(weight).alias("weight"), F.count("*").alias("rows"))
+
+    whole_cell = F.struct(F.struct(*group).alias("group"), cell.alias("cell"), F.lit(0).alias("part"))
+    keyed = rows.withColumn(piece, whole_cell)
+    totals = checkpoint(totals_of(keyed))
+    if (crowded := crowded_keys(totals, piece)) is not None:
+        parts = _in_parts(keyed.join(crowded, piece, "semi"), piece, order)
+        keyed = keyed.join(crowded, piece, "anti").union(parts)
+        totals = totals.join(crowded, piece, "anti").union(totals_of(parts))
+
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_pieces = before.partitionBy(f"{piece}.group").orderBy(f"{piece}.cell")
-    starts = keyed.groupBy(piece).agg(F.zeroifnull(F.sum(F.sum(weight)).over(earlier_pieces)).alias(start))
+    earlier_pieces = before.partitionBy(f"{piece}.group").orderBy(f"{piece}.cell", f"{piece}.part")
+    starts = totals.select(piece, F.zeroifnull(F.sum("weight").over(earlier_pieces)).alias(start))
     inside = F.zeroifnull(F.sum(weight).over(before.partitionBy(piece).orderBy(*order)))
     return keyed.join(starts, piece).withColumn(name, F.col(start) + inside).drop(piece, start)
+
+
+def _in_parts(rows: DataFrame, piece: str, order: Sequence[Column | str]) -> DataFrame:
+    """Set the ``part`` of each row's piece to its partition in a distributed sort.
+
+    The tie-breakers and the parts are both written down, so a task that is run again finds the same ones.
+    """
+    (tie,) = spare_names(rows, "tie")
+    told_apart = checkpoint(rows.withColumn(tie, F.monotonically_increasing_id()))
+    ranges = told_apart.repartitionByRange(shuffle_partitions(rows.sparkSession), piece, *order, tie).drop(tie)
+    return checkpoint(ranges.withColumn(piece, F.col(piece).withField("part", F.spark_partition_id())))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import CELLS_PER_PARTITION, hash_cell, spare_names, stored, with_running_total
+from orderloom.llm.frames import CELLS_PER_PARTITION, crowded_keys, hash_cell, spare_names, stored, with_running_total
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.session import shuffle_partitions
 
@@ -94,7 +94,8 @@ def mix_sources(
 
     Documents are shuffled once, by source and block, so a hot source spreads over all tasks. Null is a source of its
     own. Documents without tokens add nothing and are left out. Repeated rows are documents of their own; rows with
-    equal keys, also null, share a block. An empty table stays empty.
+    equal keys, also null, share a block, which several tasks work on if they are many. Long texts are counted whole,
+    an empty table stays empty, and other columns stay unless they are named like an added one.
     """
     names = spare_names(docs, "origin", "draw", "size", "block", "visit", "offset")
     origin, draw, size, block, visit, offset = names
@@ -105,24 +106,37 @@ def mix_sources(
             size: F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("bigint"),
         }
     )
-    ledger = stored(sized.select(origin, draw, size), "token-ledger").where(F.col(size) > 0)
-    sources = stored(ledger.groupBy(origin).agg(F.sum(size).alias("tokens")), "source-tokens")
+    ledger = stored(sized.select(origin, draw, size), "token-ledger")
+    sources = stored(ledger.groupBy(origin).agg(F.sum(size).alias("tokens")).where("tokens > 0"), "source-tokens")
     largest = sources.agg(F.max("tokens")).first()[0] or 0
     block_of = F.pmod(draw, F.lit(max(MIN_BLOCKS, math.ceil(largest / recipe.block_tokens))))
-    blocks = ledger.groupBy(origin, block_of.alias(block)).agg(F.sum(size).alias("block_tokens"))
-    weighted = blocks.join(broadcast_if_small(source_weights(sources, recipe)), origin)
+    per_block = ledger.groupBy(origin, block_of.alias(block))
+    blocks = stored(per_block.agg(F.sum(size).alias("block_tokens"), F.count("*").alias("rows")), "blocks")
+    weighted = blocks.where("block_tokens > 0").join(broadcast_if_small(source_weights(sources, recipe)), origin)
     visits = _visits(weighted, origin, block, recipe.seed).withColumnRenamed("visits", visit)
 
-    in_block = Window.partitionBy(origin, block).orderBy(draw, size).rowsBetween(Window.unboundedPreceding, -1)
-    drawn = sized.withColumn(block, block_of).join(visits, [origin, block])
-    drawn = drawn.withColumn(offset, F.zeroifnull(F.sum(size).over(in_block))).withColumn(visit, F.explode(visit))
+    drawn = _in_visited_blocks(sized.withColumn(block, block_of), blocks, visits, [origin, block], draw, size, offset)
     plan = F.col(visit)
     spent = plan.spent + F.col(offset)
-    drawn = drawn.where((F.col(size) > 0) & (spent + F.col(size) / 2 <= plan.quota))
+    drawn = drawn.withColumn(visit, F.explode(visit)).where((F.col(size) > 0) & (spent + F.col(size) / 2 <= plan.quota))
     notes = dict(epoch=plan.epoch, position=spent / plan.quota, source_weight=plan.weight, exponent=plan.exponent)
     return (drawn.withColumns(notes) if annotate else drawn).drop(*names)
 
 
+def _in_visited_blocks(
+    docs: DataFrame, blocks: DataFrame, visits: DataFrame, block: list[str], draw: str, size: str, offset: str
+) -> DataFrame:
+    """Join documents to the visits of their block, and add ``offset``: the tokens before them in that block."""
+    earlier = Window.partitionBy(block).orderBy(draw, size).rowsBetween(Window.unboundedPreceding, -1)
+    crowded = crowded_keys(blocks, *block)
+    ordinary = docs if crowded is None else docs.join(crowded, block, "anti")
+    placed = ordinary.join(visits, block).withColumn(offset, F.zeroifnull(F.sum(size).over(earlier)))
+    if crowded is None:
+        return placed
+    crowds = docs.join(broadcast_if_small(visits.join(crowded, block)), block)
+    return placed.union(with_running_total(crowds, offset, F.col(size), block, F.lit(0), [draw, size]))
+
+
 def _visits(blocks: DataFrame, origin: str, block: str, seed: int) -> DataFrame:
     """Per block, the epochs in which the budget reaches it, with the tokens that its source has spent by then."""
     last_epoch = F.floor(F.col("quota") / F.col("tokens")).cast("int")

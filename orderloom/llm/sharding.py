@@ -37,10 +37,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, from 0 without gaps, in a pseudo-random order.
 
-    The order is drawn from the columns ``order_by``, by default from all, so that even the rows of a hot key spread
-    over many tasks. Naming a unique column instead saves reading the others twice. Rows with equal keys, also null,
-    share a shard; repeated rows all stay and get slots of their own. Texts of any length pass through, an empty table
-    stays empty, and other columns stay unless they are named like an added one.
+    The order is drawn from the columns ``order_by``, by default from all. Naming a unique column instead saves reading
+    the others twice. Rows with equal keys, also null, share a shard; repeated rows all stay and get slots of their own,
+    from several tasks if they are many. Texts of any length pass through, an empty table stays empty, and other columns
+    stay unless they are named like an added one.
     """
     (draw,) = spare_names(rows, "draw")
     content = F.to_json(F.struct(*order_by))
