@@ -32,9 +32,9 @@ from orderloom.warehouse import queries as warehouse
 QUERY_MODULES = (store, warehouse, demand, forecast, streaming, listings)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command and return its exit code."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, master, output, shown = (options.pop(name) for name in ("function", "master", "output", "show"))
     settings = {name: value for name, _, value in (pair.partition("=") for pair in options.pop("conf"))}
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -59,18 +59,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return result if isinstance(result, int) else 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
+def build_parser(
+    program: str = "orderloom",
+    description: str = "Order analytics on Spark.",
+    command_module: ModuleType = commands,
+    query_modules: Sequence[ModuleType] = QUERY_MODULES,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="write a result table to this new Parquet folder instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="how many rows of a result table to print")
     jobs = parser.add_subparsers(required=True, metavar="command")
-    for function in _public_functions(commands):
+    for function in _public_functions(command_module):
         _add_command(jobs.add_parser, function)
+    if not query_modules:
+        return parser
     queries = jobs.add_parser("query", help="Run a report or a whole job on the tables of a folder.")
     names = queries.add_subparsers(required=True, metavar="name")
-    for module in QUERY_MODULES:
+    for module in query_modules:
         for function in _public_functions(module):
             if inspect.signature(function, eval_str=True).return_annotation is DataFrame:
                 _add_command(names.add_parser, function)
