@@ -13,6 +13,8 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,12 +95,17 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped WARC files at ``path``, each below 2 GB. A broken file is an error.
+    """The records of the plain or gzipped WARC files at ``path``. A broken file is an error.
 
-    A revisit has a null payload, and a digest only if its header states a SHA-256 in hex.
+    A file named ``*.gz`` is streamed through its task and may have any size. Spark would cut any other file into blocks
+    in the middle of a record, so those are loaded whole and must be below 2 GB. A revisit has a null payload, and a
+    digest only if its header states a SHA-256 in hex.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = files.mapInArrow(_split_files, "header binary, payload binary")
+    file = F.col("_metadata.file_path")
+    streamed = spark.read.text(path, lineSep=RECORD_END).where(file.endswith(".gz"))
+    chunks = streamed.select(file, F.concat("value", F.lit(RECORD_END)).cast("binary").alias("content"))
+    whole = spark.read.format("binaryFile").load(path).where(~file.endswith(".gz")).select(file, "content")
+    records = chunks.union(whole).mapInArrow(_split_files, "header binary, payload binary")
     stated = F.regexp_substr(F.lower(header_field("WARC-Payload-Digest")), F.lit("(?<=^sha256:)[0-9a-f]{64}$"))
     return records.withColumn("payload_digest", F.coalesce(F.sha2("payload", 256), stated))
 
@@ -107,23 +114,41 @@ def _record_id(page_id: str) -> Column:
     return F.concat_ws("", F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
 
 
+class _Chunks(io.RawIOBase):
+    """Consecutive chunks of bytes, read as one file."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._current = filter(None, chunks), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._chunks, b""))
+        return self._current.readinto(buffer)
+
+
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns, rows, size = pa.schema({"header": pa.binary(), "payload": pa.binary()}), [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for header, payload in _split_file(path.as_py(), content.as_py()):
-                rows.append({"header": header, "payload": payload})
-                size += len(header) + len(payload or b"")
-                if size >= READ_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, columns)
-                    rows, size = [], 0
+    chunks = ((path.as_py(), content.as_py()) for batch in batches for path, content in zip(*batch.columns))
+    for path, own in groupby(chunks, itemgetter(0)):
+        for header, payload in _split_file(path, io.BufferedReader(_Chunks(map(itemgetter(1), own)))):
+            rows.append({"header": header, "payload": payload})
+            size += len(header) + len(payload or b"")
+            if size >= READ_BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, columns)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, columns)
 
 
-def _split_file(path: str, content: bytes) -> Iterator[tuple[bytes, bytes | None]]:
+def _split_file(path: str, file: io.BufferedReader) -> Iterator[tuple[bytes, bytes | None]]:
     """Records are framed by their Content-Length, so a payload may hold anything, even another record."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    stream = gzip.open(file) if file.peek(2).startswith(b"\x1f\x8b") else file
     while first_line := stream.readline():
+        if first_line == b"\r\n":
+            continue
         lines = [first_line]
         while lines[-1] not in (b"\r\n", b""):
             lines.append(stream.readline())
