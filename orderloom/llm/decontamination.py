@@ -36,9 +36,12 @@ from orderloom.operators.joins import join_per_key
 
 WINDOW_WORDS = 10
 
-# The most benchmark words in one broadcast, give or take one item. A word takes about 50 bytes there.
+# The most benchmark words in one broadcast, give or take one item.
 BLOCK_WORDS = 2_000_000
 
+# About what a word takes in a broadcast. An item of longer words counts by its bytes instead.
+WORD_BYTES = 50
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -115,8 +118,9 @@ def _with_overlap(
 
 def _blocks(benchmark: DataFrame, block_words: int) -> list[DataFrame]:
     """The items that have words, in one or more parts of a measured size."""
-    size = F.regexp_count("text", F.lit(BETWEEN_PUNCTUATION)).alias("size")
-    items = benchmark.select(F.col("item_id").cast("string"), "text", size).where("size > 0")
+    item_id, words = F.col("item_id").cast("string"), F.regexp_count("text", F.lit(BETWEEN_PUNCTUATION))
+    size = F.greatest(words, F.floor(F.octet_length(F.concat_ws("", item_id, "text")) / WORD_BYTES))
+    items = benchmark.where(words > 0).select(item_id, "text", size.alias("size"))
     total = items.agg(F.sum("size")).first()[0] or 0
     if total <= block_words:
         return [items]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.binomial import upper_bound
 from orderloom.llm.frames import spare_names, with_fields
 from orderloom.llm.words import BETWEEN_SPACES, number_rows, split_words, text_function, utf8
-from orderloom.operators.joins import broadcast_if_small, join_per_key
+from orderloom.operators.joins import broadcast_if_small, join_per_key, total_bytes
 from orderloom.session import checkpoint
 
 MIN_WORDS = 50
@@ -50,8 +50,8 @@ GRID = 1000
 # The rungs of the ladder: how many bad documents a rule must catch to be worth the loss of one good one.
 LADDER = (1024, 64, 8, 1)
 
-# Up to this many label keys are broadcast, so that only labelled documents are measured for the calibration.
-MAX_BROADCAST_LABELS = 1_000_000
+# Label keys of up to this size are broadcast, so that only labelled documents are measured for the calibration.
+MAX_LABEL_KEY_BYTES = 32 * 2**20
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -127,7 +127,7 @@ def drop_low_quality(
     are measured whole, an empty table stays empty, and all columns stay, whatever their names.
     """
     labelled = docs
-    if labels.count() <= MAX_BROADCAST_LABELS:
+    if labels.agg(total_bytes(key)).first()[0] <= MAX_LABEL_KEY_BYTES:
         labelled = docs.join(F.broadcast(labels.select(key)), key, "semi")
     calibration = calibrate(measure(labelled, text), labels, key, stratum, **risk)
     counts, cutoffs = spare_names(docs, "counts", "cutoffs")
