@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.operators.numbering import with_position
 from orderloom.session import scratch_folder, unique_name
 from orderloom.sources.storage import Storage
 
@@ -30,9 +32,28 @@ def replay(rows: DataFrame, catch_up: Callable[[str], StreamingQuery]) -> None:
     After each delivery ``catch_up`` starts the stream on the inbox, which resumes from its checkpoint and
     runs until it stops.
     """
-    placed = rows.withColumn("delivery_no", F.monotonically_increasing_id())
+    placed = _with_stored_place(rows, "delivery_no")
     cuts = placed.approxQuantile("delivery_no", [number / DELIVERIES for number in range(1, DELIVERIES)], 0.01)
     delivery_no = sum(((F.col("delivery_no") > cut).cast("int") for cut in cuts), start=F.lit(0))
     inbox = scratch_folder(rows.sparkSession, "inbox")
     for _ in deliver(placed.withColumn("delivery_no", delivery_no), inbox, DELIVERIES):
         catch_up(inbox).awaitTermination()
+
+
+def _with_stored_place(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that rises by file name and then by row. Spark's own order puts the largest file first.
+
+    Rows that do not come straight from files keep Spark's order.
+    """
+    as_scanned = rows.withColumn(name, F.monotonically_increasing_id())
+    if len(rows.inputFiles()) < 2:
+        return as_scanned
+    try:
+        source = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return as_scanned
+    located = rows.select("*", source["file_path"].alias("_file"), source["row_index"].alias("_row"))
+    files = with_position(located.select("_file").distinct(), "_file_no", "_file")
+    place = F.shiftleft(F.col("_file_no"), 33) + F.col("_row")
+    numbered = located.join(F.broadcast(files), "_file").withColumn(name, place)
+    return numbered.drop("_file", "_row", "_file_no")

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schemas import BIGINT, FACT_ORDERS, TEXT, TIME, WAREHOUSE_CALLS, schema
-from orderloom.sources.snapshots import Replace, Snapshot, Write
+from orderloom.sources.snapshots import Replace, Snapshot, Write, Writes
 from orderloom.streaming.batches import Pace, arriving_rows, commit_each_batch, for_each_batch, on_every_trigger
 from orderloom.warehouse.load import apply_warehouse_calls
 from orderloom.warehouse.reports import TOTAL, city_totals, merge_city_totals
 from orderloom.warehouse.summary import SUMMARY, sync_summary, upsert_documents
-from orderloom.warehouse.tables import CUSTOMER
+from orderloom.warehouse.tables import CUSTOMER, star_around
 
 CITY_TOTALS = "city_totals"
 CITY_TOTALS_COLUMNS = schema(city=TEXT, order_count=BIGINT, total_amount=TOTAL, last_loaded_at=TIME)
@@ -68,8 +68,9 @@ def start_summary_sync(
 ) -> StreamingQuery:
     """Upsert a document into the summary for every fact that arrives."""
 
-    def writes_for(facts: DataFrame, summary: Snapshot) -> dict[str, Write]:
-        return {SUMMARY: upsert_documents(summary, facts, Snapshot.latest(facts.sparkSession, warehouse_location))}
+    def writes_for(facts: DataFrame, summary: Snapshot) -> Writes:
+        warehouse = Snapshot.latest(facts.sparkSession, warehouse_location)
+        return {SUMMARY: upsert_documents(summary, star_around(facts, warehouse))}
 
     return commit_each_batch(arriving_rows(spark, inbox, FACT_ORDERS, pace), location, SUMMARY, pace, writes_for)
 

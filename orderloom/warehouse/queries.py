@@ -175,7 +175,7 @@ def summary_sync_since(spark: SparkSession, data_dir: str, last_sync: datetime =
     """The stored order documents after a sync of the facts loaded since ``last_sync``, marking those synced."""
     before = summary.adopt_summary(spark, data_dir, scratch_folder(spark, "summary"), last_sync)
     after = summary.sync_summary(spark, _new_warehouse(spark, data_dir), before.location)
-    written = after.ever_written(SUMMARY, schema(order_id=TEXT), skip=before.folders(SUMMARY))
+    written = after.ever_written(SUMMARY, schema(order_id=TEXT), skip=before.folders(SUMMARY)).distinct()
     flagged = after.read(SUMMARY).join(written.withColumn("synced", F.lit(True)), "order_id", "left")
     return flagged.fillna({"synced": False})
 

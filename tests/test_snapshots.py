@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.schemas import BIGINT, TEXT, schema
 from orderloom.session import shared_folder
@@ -136,3 +137,14 @@ def test_a_local_session_may_fall_back_on_a_temporary_folder():
     session = session_without_checkpoints("local[2]")
     shared_folder(session)
     assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+
+
+def test_recent_rows_are_read_without_the_first_folder_unless_it_has_some(spark, location):
+    stored = Snapshot.latest(spark, location).commit({"t": Replace(table(spark, COLUMNS, [(1, "a"), (2, "b")]))})
+    assert stored.read_recent("t", COLUMNS, F.col("text") > "b").collect() == []
+    writes = [Append(table(spark, COLUMNS, [(3, "c")])), Upsert(table(spark, COLUMNS, [(1, "d")]), ["id"])]
+    stored = stored.commit({"t": writes})
+    recent = stored.read_recent("t", COLUMNS, F.col("text") > "b")
+    assert_same_rows(recent, [(3, "c"), (1, "d")])
+    assert not any("/t/v1-" in path for path in recent.inputFiles())
+    assert_same_rows(stored.read_recent("t", COLUMNS, F.col("text") < "d"), [(2, "b"), (3, "c")])

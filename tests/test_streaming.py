@@ -1,6 +1,6 @@
 import os
 from decimal import Decimal
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,6 +34,7 @@ from orderloom.streaming.batches import UNTIL_CAUGHT_UP, Pace
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
 from orderloom.streaming.forecast import read_answers, start_answering
 from orderloom.streaming.queries import stream_store_calls
+from orderloom.streaming.replay import replay
 from orderloom.streaming.store import SPEND, start_customer_spend, start_store_calls
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, stop_before_commit, table, write_files
 
@@ -82,6 +83,22 @@ def test_a_stream_that_is_stopped_at_any_point_counts_each_basket_once(spark, in
     assert catch_up() == catch_up() == [(0, 9, "tea", 112)]
 
 
+def test_a_table_of_several_files_is_replayed_by_file_name_and_not_by_file_size(spark, tmp_path):
+    for name, (start, end) in {"a": (0, 100), "b": (100, 1000), "c": (1000, 3000)}.items():
+        spark.range(start, end, numPartitions=1).write.parquet(str(tmp_path / "table" / name))
+    rows, arrived = spark.read.parquet(str(tmp_path / "table" / "*")), []
+
+    def catch_up(inbox):
+        arrived.append(sorted(rows_of(spark.read.parquet(f"{inbox}/delivery-*"))))
+        return Mock()
+
+    replay(rows, catch_up)
+    assert [round(len(so_far), -3) for so_far in arrived] == [1000, 2000, 3000]
+    assert all(so_far == list(zip(range(len(so_far)))) for so_far in arrived)
+    replay(rows.union(rows), catch_up)
+    assert arrived[-1] == sorted(2 * list(zip(range(3000))))
+
+
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_count_again(spark, inbox, location):
     Snapshot.latest(spark, location).commit({}, baskets={"stream": "one whose checkpoint is gone", "batch": 5})
     send(spark, inbox, BASKETS, [(1, 0, 9, 1)])

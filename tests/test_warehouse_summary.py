@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom.operators import joins
 from orderloom.schemas import DIM_CUSTOMERS, FACT_ORDERS, ORDER_DOCUMENT, SUMMARY_DOCS
 from orderloom.sources.snapshots import Append, Replace, Snapshot
 from orderloom.warehouse import audits, reports
@@ -15,7 +16,7 @@ from orderloom.warehouse.summary import (
     sync_summary,
 )
 from orderloom.warehouse.tables import CUSTOMER, FACTS, PRODUCT, SCHEMAS
-from tests.support import assert_same_rows, rows_of, stop_before_commit, table
+from tests.support import assert_same_rows, plan_of, rows_of, stop_before_commit, table
 
 
 def day(number):
@@ -66,6 +67,21 @@ def test_a_sync_takes_only_facts_loaded_after_the_stored_time(spark, warehouse,
     assert sync_summary(spark, warehouse.location, location) == after
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 100])
+def test_only_known_documents_are_upserted_and_readers_shuffle_nothing(
+    spark, warehouse, location, spread_out, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    Snapshot.latest(spark, location).commit(stored_documents(spark))
+    sync_summary(spark, warehouse.location, location)
+    warehouse.commit({FACTS: Append(facts(spark, ("new", 8, 1), ("gone", 8, 1)))})
+    summary = sync_summary(spark, warehouse.location, location)
+    expected = [("new", 9.9, None), *((name, 9.9, name) for name in ("gone", "early", "recent"))]
+    assert_same_rows(summary.read(SUMMARY).select("order_id", "amount", "note"), expected)
+    assert rows_of(spark.read.parquet(*summary.entries[SUMMARY].upserts), "order_id") == [("gone",)]
+    assert "hashpartitioning" not in plan_of(summary.read(SUMMARY))
+
+
 def test_the_first_sync_creates_the_summary_from_everything(spark, warehouse, location):
     summary = sync_summary(spark, warehouse.location, location).read(SUMMARY)
     assert summary.schema == SUMMARY_DOCS
