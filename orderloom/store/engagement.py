@@ -11,24 +11,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import between, required, satisfies, taken_keys, with_defaults, with_parent_flag
+from orderloom.operators.constraints import between, required, satisfies, with_defaults
+from orderloom.operators.id_sets import with_membership
 from orderloom.operators.joins import unseen
 from orderloom.operators.numbering import with_next_ids
 from orderloom.schemas import STORE_CALLS
 from orderloom.session import checkpoint
 from orderloom.sources.counters import LAST_IDS, last_ids
 from orderloom.sources.snapshots import Append, Snapshot
-from orderloom.store.tables import (
-    ANSWERS,
-    CART_ITEMS,
-    CUSTOMERS,
-    ORDERS,
-    REJECTED_CALLS,
-    REVIEWS,
-    SCHEMAS,
-    nameable_rows,
-    read_table,
-)
+from orderloom.store.tables import ANSWERS, CART_ITEMS, REJECTED_CALLS, REVIEWS, SCHEMAS, nameable_ids, read_table
 
 ADD_CART_ITEM = "add_cart_item"
 ADD_REVIEW = "add_review"
@@ -66,14 +57,11 @@ def _append_checked(
     store: Snapshot, calls: DataFrame, table: str, refusal: Column, ids_up_to: Mapping[str, int] | None
 ) -> Snapshot:
     calls = checkpoint(unseen(calls.to(STORE_CALLS), read_table(store, ANSWERS), "seq"))
-    if calls.isEmpty():
+    if not (count := calls.count()):
         return store
-    known = {
-        "customer": nameable_rows(store, CUSTOMERS, ids_up_to).select("id"),
-        "product": taken_keys(nameable_rows(store, ORDERS, ids_up_to), calls, ["product_id"]),
-    }
-    for parent, keys in known.items():
-        calls = with_parent_flag(calls, f"has_{parent}", f"{parent}_id", keys, row_id="seq")
+    for parent in ("customer", "product"):
+        known = nameable_ids(store, parent, ids_up_to)
+        calls = with_membership(calls, f"has_{parent}", f"{parent}_id", known, row_id="seq", count=count)
         refusal = refusal.when(F.col(f"{parent}_id").isNotNull() & ~F.col(f"has_{parent}"), f"unknown_{parent}")
     checked = calls.withColumn("reason", refusal).withColumn("accepted", F.col("reason").isNull())
     id_column, ids = SCHEMAS[table].names[0], last_ids(store, [table])

@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.operators.id_sets import id_filter, pack_ids
+from orderloom.operators.merge import stack
 from orderloom.schemas import (
     BIGINT,
     BOOLEAN,
@@ -19,7 +22,8 @@ from orderloom.schemas import (
     TIME,
     schema,
 )
-from orderloom.sources.counters import LAST_IDS
+from orderloom.session import checkpoint
+from orderloom.sources.counters import LAST_IDS, last_ids
 from orderloom.sources.inputs import attach_inputs
 from orderloom.sources.snapshots import Replace, Snapshot
 
@@ -33,10 +37,19 @@ REJECTED_CALLS = "rejected_calls"
 REJECTED_LINES = "rejected_lines"
 REJECTED_ROWS = "rejected_rows"
 WAITING_CALLS = "waiting_calls"
+NAMEABLE_IDS = "nameable_ids"
 
 # The state that holds each table's highest id at the first start of the stream of calls on it.
 IDS_AT_START = "ids_at_start"
 
+# Per kind of thing that a call can name, the table and column that hold its ids.
+_ID_COLUMNS = {
+    "customer": (CUSTOMERS, "id"),
+    "order": (ORDERS, "id"),
+    "delivery": (DELIVERIES, "id"),
+    "product": (ORDERS, "product_id"),
+}
+
 # ``seq`` is the call that added a row and ``status_seq`` the one that set its status; loaded rows have neither.
 SCHEMAS = {
     CUSTOMERS: schema(STORE_CUSTOMERS, seq=BIGINT),
@@ -67,12 +80,31 @@ def read_table(store: Snapshot, name: str, keys: DataFrame | None = None) -> Dat
     return store.read(name, or_empty=SCHEMAS[name], keys=keys)
 
 
+def rows_with_ids(store: Snapshot, name: str, ids: DataFrame) -> DataFrame:
+    """The rows of a store table whose ``id`` occurs in ``ids``."""
+    return store.read_picked(name, id_filter(ids, "id")) if store.has(name) else read_table(store, name)
+
+
 def nameable_rows(store: Snapshot, name: str, ids_up_to: Mapping[str, int] | None) -> DataFrame:
     """The rows that a call may name by id: all, or those up to a limit. An updated one appears more than once."""
     rows = store.ever_written(name, SCHEMAS[name])
     return rows if ids_up_to is None else rows.where(rows.id <= ids_up_to.get(name, 0))
 
 
+def nameable_ids(store: Snapshot, kind: str, ids_up_to: Mapping[str, int] | None) -> DataFrame:
+    """The packed set of the customer, order, delivery or product ids in the rows that a call may name."""
+    if ids_up_to is not None and ids_up_to == store.state.get(IDS_AT_START) and store.has(NAMEABLE_IDS):
+        return store.read(NAMEABLE_IDS).where(F.col("kind") == kind).drop("kind")
+    return checkpoint(_packed_ids(store, kind, ids_up_to))
+
+
+def fix_nameable_ids(store: Snapshot) -> Snapshot:
+    """Store each table's highest id and the sets of ids up to there, so that no batch has to scan a table for them."""
+    ids = last_ids(store, [CUSTOMERS, ORDERS, DELIVERIES])
+    sets = stack(_packed_ids(store, kind, ids).withColumn("kind", F.lit(kind)) for kind in _ID_COLUMNS)
+    return store.commit({NAMEABLE_IDS: Replace(sets)}, **{IDS_AT_START: ids, LAST_IDS: ids})
+
+
 def adopt_store(spark: SparkSession, data_dir: str, location: str) -> Snapshot:
     """Start a store from the customers, orders and deliveries in a data folder, without copying them."""
     return attach_inputs(spark, data_dir, location, {name: SCHEMAS[name] for name in (CUSTOMERS, ORDERS, DELIVERIES)})
@@ -83,3 +115,8 @@ def recreate_tables(store: Snapshot, tables: Mapping[str, DataFrame]) -> Snapsho
     writes = {name: Replace(rows.to(SCHEMAS[name])) for name, rows in tables.items()}
     counters = {name: last_id for name, last_id in store.state.get(LAST_IDS, {}).items() if name not in tables}
     return store.commit(writes, **{LAST_IDS: counters, IDS_AT_START: None})
+
+
+def _packed_ids(store: Snapshot, kind: str, ids_up_to: Mapping[str, int] | None) -> DataFrame:
+    table, column = _ID_COLUMNS[kind]
+    return pack_ids(nameable_rows(store, table, ids_up_to), column)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import taken_keys, with_key_clash
-from orderloom.operators.joins import broadcast_if_within_limit, sized_lookup, unseen
+from orderloom.operators.id_sets import with_membership
+from orderloom.operators.joins import sized_lookup, unseen
 from orderloom.operators.merge import stack
 from orderloom.operators.numbering import with_next_ids
 from orderloom.schemas import BIGINT, STORE_CALLS, TEXT, schema
@@ -27,8 +28,9 @@ from orderloom.store.tables import (
     REJECTED_CALLS,
     SCHEMAS,
     WAITING_CALLS,
-    nameable_rows,
+    nameable_ids,
     read_table,
+    rows_with_ids,
 )
 
 ADD_CUSTOMER = "add_customer"
@@ -77,8 +79,9 @@ def apply_store_calls(
     ids = last_ids(store, [table for table, op in _PARENTS.values() if op in counts])
 
     def linked(op: str, parent: str, added: DataFrame) -> DataFrame:
-        known = _known_parents(store, parent, calls, added, first_named[op], ids_up_to)
-        return _link(calls.where(F.col("op") == op), counts[op], parent, known, wait_for_parents)
+        stored = nameable_ids(store, parent, ids_up_to)
+        decided = _known_calls(store, parent, calls, added, first_named[op])
+        return _link(calls.where(F.col("op") == op), counts[op], parent, stored, decided, wait_for_parents)
 
     def with_ids(checked: DataFrame, table: str) -> DataFrame:
         accepted, about = F.col("reason").isNull(), max(counts.values())
@@ -98,10 +101,8 @@ def apply_store_calls(
     if UPDATE_STATUS in counts:
         updates = checkpoint(linked(UPDATE_STATUS, "delivery", deliveries).withColumnRenamed("parent_id", "row_id"))
     if ADD_DELIVERY in counts or UPDATE_STATUS in counts:
-        id_bytes = counts.get(UPDATE_STATUS, 0) * _ID_BYTES
-        updated = broadcast_if_within_limit(updates.selectExpr("row_id AS id"), id_bytes)
         added = _new_rows(deliveries.withColumn("order_id", F.col("parent_id")), DELIVERIES)
-        touched = read_table(store, DELIVERIES, keys=updated).unionByName(added)
+        touched = rows_with_ids(store, DELIVERIES, updates.selectExpr("row_id AS id")).unionByName(added)
         writes[DELIVERIES] = Upsert(_with_latest_status(touched, updates), ["id"])
 
     looked_at, waits = stack([customers, orders, deliveries, updates]), F.col("reason").eqNullSafe(_WAITING)
@@ -126,32 +127,27 @@ def _check_customers(calls: DataFrame, store: Snapshot, unique_by: Sequence[str]
     return checked.withColumn("reason", F.when(F.col("clash").isNotNull(), "duplicate_customer"))
 
 
-def _known_parents(
-    store: Snapshot,
-    parent: str,
-    batch: DataFrame,
-    added: DataFrame,
-    first_seq: int | None,
-    ids_up_to: Mapping[str, int] | None,
-) -> DataFrame:
-    """The stored rows, and the calls from ``first_seq`` on. A call that added no such row has a null ``parent_id``."""
-    table, op = _PARENTS[parent]
+def _known_calls(store: Snapshot, parent: str, batch: DataFrame, added: DataFrame, first_seq: int | None) -> DataFrame:
+    """The calls from ``first_seq`` on. One that added no such parent has a null ``parent_id``."""
+    _, op = _PARENTS[parent]
     in_batch = [added.where(~F.col("reason").eqNullSafe(_WAITING)), batch.where(F.col("op") != op)]
     calls = stack([read_table(store, ANSWERS), *in_batch]).where(F.col("seq") >= F.lit(first_seq))
-    by_id = nameable_rows(store, table, ids_up_to).selectExpr("false AS _by_call", "id AS _named", "id AS parent_id")
-    by_call = calls.select(F.lit(True), "seq", F.when(F.col("op") == op, F.col("row_id")))
-    return by_id.union(by_call).withColumn("_known", F.lit(True))
+    parent_id = F.when(F.col("op") == op, F.col("row_id"))
+    return calls.select("seq", parent_id, F.lit(True)).toDF("_named", "parent_id", "_known")
 
 
-def _link(calls: DataFrame, count: int, parent: str, known: DataFrame, wait_for_parents: bool) -> DataFrame:
-    """Add each call's ``parent_id``, or the ``reason`` why it has none."""
-    parent_seq = F.col("parent_seq")
-    named = F.when(parent_seq.isNull(), F.col(f"{parent}_id")).when(parent_seq < F.col("seq"), parent_seq)
-    asking = calls.withColumns({"_by_call": parent_seq.isNotNull(), "_named": named})
+def _link(
+    calls: DataFrame, count: int, parent: str, stored: DataFrame, decided: DataFrame, wait_for_parents: bool
+) -> DataFrame:
+    """Add each call's ``parent_id`` from the ``stored`` ids or the ``decided`` calls, or the ``reason`` for none."""
+    parent_seq, own_id = F.col("parent_seq"), f"{parent}_id"
+    asking = calls.withColumn("_named", F.when(parent_seq < F.col("seq"), parent_seq))
+    found = sized_lookup(asking, decided, ["_named"], spread_by="seq", size=count * _ID_BYTES)
+    found = with_membership(found, "_stored", own_id, stored, row_id="seq", count=count)
+    parent_id = F.when(parent_seq.isNotNull(), F.col("parent_id")).when(F.col("_stored"), F.col(own_id))
     may_follow = (parent_seq < F.col("seq")) & F.col("_known").isNull() & wait_for_parents
-    reason = F.when(may_follow, _WAITING).when(F.col("parent_id").isNull(), f"unknown_{parent}")
-    found = sized_lookup(asking, known, ["_by_call", "_named"], spread_by="seq", size=count * _ID_BYTES)
-    return found.withColumn("reason", reason).drop("_by_call", "_named", "_known")
+    reason = F.when(may_follow, _WAITING).when(parent_id.isNull(), f"unknown_{parent}")
+    return found.withColumns({"parent_id": parent_id, "reason": reason}).drop("_named", "_known", "_stored")
 
 
 def _new_rows(decided: DataFrame, table: str) -> DataFrame:

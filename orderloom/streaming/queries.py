@@ -26,7 +26,7 @@ from orderloom.schemas import STORE_DELIVERIES
 from orderloom.session import scratch_folder
 from orderloom.sources.inputs import read_input
 from orderloom.sources.snapshots import Snapshot
-from orderloom.store.tables import ANSWERS, DELIVERIES, WAITING_CALLS, adopt_store, read_table
+from orderloom.store.tables import ANSWERS, DELIVERIES, WAITING_CALLS, adopt_store, read_table, rows_with_ids
 from orderloom.store.writes import ADD_DELIVERY, UPDATE_STATUS
 from orderloom.streaming.batches import UNTIL_CAUGHT_UP
 from orderloom.streaming.demand import start_basket_demand, start_file_demand
@@ -50,8 +50,9 @@ def stream_store_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("%d calls still wait for their parent in %s at %s", waiting.count(), WAITING_CALLS, location)
     delivery = F.when(F.col("op").isin(ADD_DELIVERY, UPDATE_STATUS), F.col("row_id"))
     answers = stack([read_table(store, ANSWERS), waiting]).withColumn("id", delivery)
-    statuses = read_table(store, DELIVERIES).select("id", F.col("status").alias("final_status"))
-    return salted_lookup(answers, statuses, ["id"], spread_by="seq").drop("id")
+    statuses = rows_with_ids(store, DELIVERIES, answers).select("id", F.col("status").alias("final_status"))
+    of_deliveries = salted_lookup(answers.where("id IS NOT NULL"), statuses, ["id"], spread_by="seq")
+    return stack([answers.where("id IS NULL"), of_deliveries]).drop("id")
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:

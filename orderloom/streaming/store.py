@@ -10,18 +10,17 @@ from orderloom.operators.constraints import with_parent_flag
 from orderloom.operators.joins import unseen
 from orderloom.schemas import BIGINT, STORE_CALLS, schema
 from orderloom.session import checkpoint
-from orderloom.sources.counters import last_ids
 from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert, Write
 from orderloom.store.engagement import ADD_CART_ITEM, ADD_REVIEW, add_cart_items, add_reviews
 from orderloom.store.reports import order_totals, spend_per_customer
 from orderloom.store.tables import (
     ANSWERS,
     CUSTOMERS,
-    DELIVERIES,
     IDS_AT_START,
     ORDERS,
     REJECTED_CALLS,
     SCHEMAS,
+    fix_nameable_ids,
     read_table,
 )
 from orderloom.store.writes import ADD_ORDER, WRITE_OPS, apply_store_calls
@@ -45,7 +44,7 @@ def start_store_calls(
     """
     store = Snapshot.latest(spark, location)
     if store.state.get(IDS_AT_START) is None:
-        store = store.commit({}, **{IDS_AT_START: last_ids(store, [CUSTOMERS, ORDERS, DELIVERIES])})
+        store = fix_nameable_ids(store)
     calls, ids_up_to = arriving_rows(spark, inbox, STORE_CALLS, pace), store.state[IDS_AT_START]
 
     def handle(batch: DataFrame, _: int) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderloom.operators import constraints
+from orderloom.operators.id_sets import id_filter, pack_ids, with_membership
 from orderloom.operators.joins import broadcast_if_small, join_per_key, matching, salted_lookup, unseen
 from orderloom.operators.merge import upsert
 from orderloom.operators.numbering import with_position, with_rank
@@ -120,6 +121,26 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, monkeypatch):
     assert "Broadcast" not in plan_of(too_large) and too_large.count() == 100
 
 
+@pytest.mark.parametrize("broadcast_limit", [10**6, 20_000, -1])
+def test_id_sets_are_exact_for_any_ids_with_or_without_broadcasts(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_limit)
+    edges = [-(2**63), -513, -512, -65, -1, 0, 31, 63, 64, 511, 512, 2**32, 2**63 - 1]
+    members = [*edges, *range(10**6, 10**9, 10**6)]
+    near = [n + step for n in edges for step in (-64, -1, 0, 0, 1, 32, 512) if -(2**63) <= n + step < 2**63]
+    asked = [None, *near]
+    stored = table(spark, "id bigint", zip([None, *members]))
+    rows = table(spark, "seq int, id bigint", enumerate(asked))
+    flagged = with_membership(rows, "known", "id", pack_ids(stored, "id"), row_id="seq", count=len(asked))
+    assert_same_rows(flagged, [(seq, n, n in members) for seq, n in enumerate(asked)])
+    assert_same_rows(id_filter(rows, "id")(stored), zip(edges))
+
+
+def test_more_ids_than_fit_a_broadcast_filter_a_table_without_shuffling_it(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_LIMIT_BYTES", 50_000)
+    picked = id_filter(spark.range(0, 100_000, 2), "id")(spark.range(200_000))
+    assert "hashpartitioning" not in plan_of(picked) and picked.count() == 50_000
+
+
 def test_null_keys_are_never_matched_to_a_batch(spark):
     stored, batch = table(spark, "key int", zip([1, 2, None, 2])), table(spark, "key int", zip([2, 2, None, 3]))
     assert rows_of(matching(stored, batch, ["key"])) == [(2,), (2,)]

@@ -155,6 +155,25 @@ def test_the_same_store_calls_are_accepted_wherever_the_batches_are_cut(spark, i
     assert rows_of(after.read(WAITING_CALLS), "seq") == [(9,)]
 
 
+def test_store_calls_are_checked_without_reading_the_stored_customers_and_orders_again(spark, tmp_path, inbox, store):
+    start_store_calls(spark, inbox, store, UNTIL_CAUGHT_UP).awaitTermination()
+    # Damage made up for the test: any scan of these files would now fail.
+    for name in (CUSTOMERS, ORDERS):
+        for path in (tmp_path / "store" / name).rglob("*.parquet"):
+            path.write_text("not Parquet")
+    calls = [
+        {"op": "add_order", "customer_id": 3},
+        {"op": "add_order", "customer_id": 4},
+        {"op": "add_delivery", "order_id": 1},
+        {"op": "add_review", "customer_id": 2},
+        {"op": "add_cart_item", "customer_id": 2, "product_id": 7},
+    ]
+    send(spark, inbox, STORE_CALLS, [call | {"seq": seq} for seq, call in enumerate(calls)])
+    start_store_calls(spark, inbox, store, UNTIL_CAUGHT_UP).awaitTermination()
+    answers = Snapshot.latest(spark, store).read(ANSWERS)
+    assert_same_rows(answers.select("seq", "accepted"), enumerate([True, False, True, True, False]))
+
+
 def test_the_streamed_store_calls_are_accepted_as_in_one_batch(spark):
     data_dir = data_folder("sf0.01")
     answers = {row.seq: row for row in stream_store_calls(spark, data_dir).collect()}
