@@ -113,6 +113,13 @@ def test_no_task_gets_the_whole_hot_key(spark, hot_rows):
     assert all(largest_task_share(result) < 0.25 for result in results)
 
 
+def test_an_asof_join_reads_its_rows_once_and_reaches_slices_without_history(spark, hot_rows):
+    versions = spark.range(20_000, ROWS, 30_000).selectExpr("0L AS key", "id AS seq", "id AS version")
+    joined = Timelines.measure(hot_rows, ["key"], "seq").asof_join(hot_rows, versions, "version")
+    assert plan_of(joined).count(f"Range (0, {ROWS},") == 1
+    assert_same_rows(joined.groupBy("version").count(), [(None, 40_000), (20_000, 15_000), (50_000, 5_000)])
+
+
 def test_numbers_stay_dense_and_are_written_once_when_tasks_fail_halfway(spark, tmp_path, location, hot_rows):
     failures = tmp_path / "failures"
     failures.mkdir()
