@@ -6,17 +6,19 @@ import pytest
 
 from orderloom.operators import joins
 from orderloom.schemas import DIM_CUSTOMERS, FACT_ORDERS, ORDER_DOCUMENT, SUMMARY_DOCS
-from orderloom.sources.snapshots import Append, Replace, Snapshot
+from orderloom.sources.snapshots import Append, Replace, Snapshot, Upsert
 from orderloom.warehouse import audits, reports
 from orderloom.warehouse.summary import (
     SUMMARY,
     SYNCED_UNTIL,
+    adopt_summary,
     export_documents,
     read_exported_documents,
     sync_summary,
+    upsert_documents,
 )
-from orderloom.warehouse.tables import CUSTOMER, FACTS, PRODUCT, SCHEMAS
-from tests.support import assert_same_rows, plan_of, rows_of, stop_before_commit, table
+from orderloom.warehouse.tables import CUSTOMER, FACTS, PRODUCT, SCHEMAS, star_around
+from tests.support import assert_same_rows, local_path, plan_of, rows_of, stop_before_commit, table
 
 
 def day(number):
@@ -82,6 +84,47 @@ def test_only_known_documents_are_upserted_and_readers_shuffle_nothing(
     assert "hashpartitioning" not in plan_of(summary.read(SUMMARY))
 
 
+def test_a_sync_does_not_open_the_facts_that_it_has_covered(spark, warehouse, location):
+    for number in (8, 9):
+        sync_summary(spark, warehouse.location, location)
+        # Deliberately damaged for the test: reading these files would fail.
+        for path in local_path(warehouse.folders(FACTS)[-1]).glob("*.parquet"):
+            path.write_bytes(b"not a Parquet file")
+        warehouse = warehouse.commit({FACTS: Append(facts(spark, (f"day {number}", number, 1)))})
+    summary = sync_summary(spark, warehouse.location, location).read(SUMMARY)
+    assert_same_rows(summary.select("order_id"), zip(["early", "recent", "day 8", "day 9"]))
+
+
+def test_setting_the_sync_time_back_brings_in_older_facts(spark, tmp_path, warehouse, location):
+    Snapshot.latest(spark, location).commit({}, **{SYNCED_UNTIL: day(5).isoformat()})
+    assert rows_of(sync_summary(spark, warehouse.location, location).read(SUMMARY), "order_id") == [("recent",)]
+    adopt_summary(spark, str(tmp_path), location, synced_until=day(4))
+    summary = sync_summary(spark, warehouse.commit({}).location, location).read(SUMMARY)
+    assert_same_rows(summary.select("order_id"), zip(["early", "recent"]))
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_one_search_of_the_summary_finds_known_ids_and_their_current_notes(
+    spark, warehouse, location, spread_out, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+
+    def documents(notes):
+        return table(spark, SUMMARY_DOCS, [{"order_id": name, "note": note} for name, note in notes.items()])
+
+    ids = ["kept", "edited", "cleared", "removed", None]
+    edits = Upsert(documents({"edited": "new", "cleared": None}), ["order_id"], removed=documents({"removed": None}))
+    before = Snapshot.latest(spark, location).commit({SUMMARY: [Replace(documents(dict.fromkeys(ids, "old"))), edits]})
+    batch = facts(spark, *((name, 8, 1) for name in [*ids, "twice", "twice"]))
+    writes = upsert_documents(before, star_around(batch, warehouse))
+    notes = [("kept", "old"), ("edited", "new"), *((name, None) for name in [*ids[2:], "twice", "twice"])]
+    assert_same_rows(
+        before.commit({SUMMARY: writes}).read(SUMMARY).select("order_id", "note", "amount"),
+        [(None, "old", None), *((name, note, 9.9) for name, note in notes)],
+    )
+    assert not any(f"/{SUMMARY}/v1-" in path for write in writes for path in write.rows.inputFiles())
+
+
 def test_the_first_sync_creates_the_summary_from_everything(spark, warehouse, location):
     summary = sync_summary(spark, warehouse.location, location).read(SUMMARY)
     assert summary.schema == SUMMARY_DOCS
