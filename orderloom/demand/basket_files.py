Scan basket files less often in split_to_published_demand

Symptom: The full job and each incremental run read their CSV files three times: for headers, sums and misfit lines.
Evidence: At ten times sf0.1 nine text scans read 600,000 baskets six times over; the header and quarantine scans took 42 of 90 task CPU seconds, and the quarantine found nothing.
Fix: One header scan, shared by all three runs and rid of a failing cast on every line, also notes which files have lines of differing width; the quarantine opens only those and files stored in pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 582 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 5.33 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 3697 -> 2462 s, shuffle 0.03 -> 0.03 GB, spill 1.85 -> 2.00 GB, read 63.57 -> 32.08 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 792 -> 654 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 5.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -22,7 +22,7 @@ from orderloom.operators.joins import broadcast_if_small, broadcast_if_within_li
 from orderloom.operators.merge import stack
 from orderloom.schemas import INT
 from orderloom.session import checkpoint
-from orderloom.sources.text_files import TextSource
+from orderloom.sources.text_files import TextSource, field_count
 
 # The types that a column can be inferred to have, narrowest first, and the values that each allows.
 INFERRED_TYPES = {"integer": r"\A-?[0-9]+\z", "fractional": r"\A-?[0-9]+\.[0-9]+\z", "text": ""}
@@ -44,7 +44,7 @@ class BasketFiles:
     def with_shape(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """Add the shape of each line's file, and ``fits``: whether the line has as many fields as the header."""
         shapes = broadcast_if_within_limit(self.files.select(_SHAPE), self.file_count * _SHAPE_BYTES)
-        return lines.join(shapes, "file_id", how).withColumn("fits", _width().eqNullSafe(F.col("width")))
+        return lines.join(shapes, "file_id", how).withColumn("fits", field_count().eqNullSafe(F.col("width")))
 
     def weighted_lines(self) -> DataFrame:
         """All lines with their ``fields``, weekday and hour. Sums of ``weight`` leave the headers out."""
@@ -80,7 +80,8 @@ def read_basket_files(source: TextSource, max_digits: int = MAX_DIGITS) -> Baske
     def position(name: str) -> Column:
         return (F.array_position(F.split("line_text", ","), name) - 1).cast(INT)
 
-    shape = dict(layout=F.xxhash64("line_text"), width=_width(), weekday_at=position(WEEKDAY), hour_at=position(HOUR))
+    positions = dict(weekday_at=position(WEEKDAY), hour_at=position(HOUR))
+    shape = dict(layout=F.xxhash64("line_text"), width=field_count(), **positions)
     files = checkpoint(source.headers().withColumns(shape))
     return BasketFiles(source, files, files.count(), max_digits)
 
@@ -99,7 +100,9 @@ def file_items(baskets: BasketFiles) -> DataFrame:
 def misfit_lines(baskets: BasketFiles) -> DataFrame:
     """The lines that the demand jobs leave out, with their file, position and text."""
     reason = F.when(F.col("width").isNull(), "no_header").when(~F.col("fits"), "wrong_field_count")
-    return baskets.source.picked(lambda lines: baskets.with_shape(lines, how="left").withColumn("reason", reason))
+    return baskets.source.picked_from_ragged(
+        lambda lines: baskets.with_shape(lines, how="left").withColumn("reason", reason)
+    )
 
 
 def audit_files(baskets: BasketFiles) -> DataFrame:
@@ -187,9 +190,5 @@ def _weighted_sums(figures: dict[str, Column]) -> list[Column]:
     return [F.sum(figure.cast(INT) * F.col("weight")).alias(name) for name, figure in figures.items()]
 
 
-def _width() -> Column:
-    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
-
-
 def _is_category(name: Column) -> Column:
     return ~name.isin(*METADATA)

@@ -52,19 +52,26 @@ def stored_mark(totals: Snapshot) -> int:
 
 
 def ingest_new_days(
-    spark: SparkSession, raw_dir: str, location: str, up_to_day: float = math.inf, max_digits: int = MAX_DIGITS
+    spark: SparkSession,
+    raw_dir: str,
+    location: str,
+    up_to_day: float = math.inf,
+    max_digits: int = MAX_DIGITS,
+    all_files: FileSet | None = None,
 ) -> Snapshot:
     """Add all day folders above the mark to the totals, log their files, and move the mark to the highest of them.
 
     Totals, log and mark are stored in one commit, so no stop can count a day twice. Without a mark the totals
     are rebuilt from all folders and replaced. A run with nothing new only finishes a publication that was cut short.
+
+    While ``raw_dir`` does not change, pass the set of ``all_files`` in it to share their headers with other jobs.
     """
     totals = Snapshot.latest(spark, location)
     mark = stored_mark(totals)
     above = days_above(mark, Storage(spark, raw_dir).names(raw_dir), max_digits)
 
     def files_up_to(day: float) -> FileSet:
-        return FileSet(spark, raw_dir, day_files(max_digits), [name for name in above if int(name) <= day])
+        return FileSet(spark, raw_dir, day_files(max_digits), [name for name in above if int(name) <= day], all_files)
 
     if files_up_to(up_to_day).within:
         listed = files_up_to(up_to_day).listing()

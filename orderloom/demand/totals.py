@@ -96,9 +96,14 @@ def rebuild_from_baskets(spark: SparkSession, baskets: DataFrame, location: str)
     return rebuild_from_items(spark, basket_items(baskets), location)
 
 
-def rebuild_from_files(spark: SparkSession, raw_dir: str, location: str, max_digits: int = MAX_DIGITS) -> Snapshot:
-    """Replace the totals by the demand of all files ``<folder>/<name>.csv`` below ``raw_dir``."""
-    baskets = read_basket_files(FileSet(spark, raw_dir, ANY_FOLDER), max_digits)
+def rebuild_from_files(
+    spark: SparkSession, raw_dir: str, location: str, max_digits: int = MAX_DIGITS, all_files: FileSet | None = None
+) -> Snapshot:
+    """Replace the totals by the demand of all files ``<folder>/<name>.csv`` below ``raw_dir``.
+
+    Pass those as ``all_files`` to share their headers with other jobs.
+    """
+    baskets = read_basket_files(all_files or FileSet(spark, raw_dir, ANY_FOLDER), max_digits)
     return publish_demand(Snapshot.latest(spark, location).commit(totals_of_files(baskets), **{MARK: None}))
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.demand.baskets import ITEMS, split_by_weekday
 from orderloom.demand.incremental import NO_MARK, drop_mark, ingest_new_days, stored_mark
+from orderloom.demand.layout import ANY_FOLDER
 from orderloom.demand.totals import read_published_demand, rebuild_from_files, rebuild_from_items, side_by_side
 from orderloom.session import checkpoint, concurrently, no_rows
+from orderloom.sources.text_files import FileSet
 
 # The split writes values from int columns, which can be longer than those of raw files.
 INT_DIGITS = 10
@@ -21,18 +23,21 @@ def split_and_publish(spark: SparkSession, baskets: DataFrame, output: str, firs
     higher ones added. Returns what each of the three publications held. A rerun replaces all of it.
     """
     raw_dir, increments = split_by_weekday(spark, baskets, output), f"{output}/incremental"
+    files = FileSet(spark, raw_dir, ANY_FOLDER)
+    # The set keeps its headers. They are read here, before the jobs run side by side and would each do so.
+    files.headers()
 
     def in_full() -> dict[str, DataFrame]:
-        rebuild_from_files(spark, raw_dir, output, INT_DIGITS)
+        rebuild_from_files(spark, raw_dir, output, INT_DIGITS, files)
         return {"full_count": read_published_demand(spark, output)}
 
     def in_two_runs() -> dict[str, DataFrame]:
         # The split has replaced the folders that an earlier mark spoke of.
         drop_mark(spark, increments)
-        if stored_mark(ingest_new_days(spark, raw_dir, increments, first_run_up_to, INT_DIGITS)) == NO_MARK:
+        if stored_mark(ingest_new_days(spark, raw_dir, increments, first_run_up_to, INT_DIGITS, files)) == NO_MARK:
             rebuild_from_items(spark, no_rows(spark, ITEMS), increments)
         first_run = checkpoint(read_published_demand(spark, increments))
-        ingest_new_days(spark, raw_dir, increments, max_digits=INT_DIGITS)
+        ingest_new_days(spark, raw_dir, increments, max_digits=INT_DIGITS, all_files=files)
         return {"first_run_count": first_run, "second_run_count": read_published_demand(spark, increments)}
 
     full, incremental = concurrently(spark, lambda job: job(), [in_full, in_two_runs])

@@ -7,6 +7,7 @@ names that were too long for one folder level put together again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +24,9 @@ from orderloom.sources.storage import Storage, unglob
 # Stands where a long name continues in the next folder level.
 CONTINUED = "~/~"
 
+# Up to this many ragged files are singled out in a scan's filter. With more, all files are read.
+MAX_NAMED_FILES = 1000
+
 _PIECE = r"/first_line=([0-9]+)/part-[^/]*\z"
 _BLOCK = ["_uri", "_block"]
 
@@ -44,6 +48,10 @@ class TextSource(Protocol):
     def picked(self, with_reason: Transform) -> DataFrame:
         """``file_path``, ``line_no``, ``reason`` and ``line_text`` of the few such lines that are given a reason."""
 
+    def picked_from_ragged(self, with_reason: Transform) -> DataFrame:
+        """:meth:`picked`, but free to skip the files in which every line has the header's :func:`field_count`."""
+        return self.picked(with_reason)
+
 
 @dataclass(frozen=True)
 class FileSet(TextSource):
@@ -51,12 +59,16 @@ class FileSet(TextSource):
 
     ``within`` narrows the search to some files or folders, relative to the root, so that the rest is
     not even listed. All reads of one set see the same files.
+
+    ``part_of`` is a set with the same root that has all of these files, unchanged since it first read them.
+    What it has learnt about them is not read again.
     """
 
     spark: SparkSession
     root: str
     pattern: str
     within: Sequence[str] = ()
+    part_of: FileSet | None = None
 
     def listing(self) -> DataFrame:
         """``file_path`` and ``arrived_at`` (the time of last change) of each file right now. No content is read."""
@@ -72,22 +84,23 @@ class FileSet(TextSource):
         return self._lines.drop(*_BLOCK)
 
     def headers(self) -> DataFrame:
-        opening = _with_row(self._lines.where((first_line_no(F.col("_uri")) == 0) & (F.col("_block") == 0)))
-        # Next to a set, the first line is found by hashing. On its own, Spark would sort all lines for it.
-        path = self.file_path(F.collect_set("_uri")[0]).alias("file_path")
-        return opening.groupBy("file_id").agg(path, F.min_by("line_text", "_row").alias("line_text"))
+        uri = F.col("_uri")
+        return self._outlines.select(file_id(uri), self.file_path(uri).alias("file_path"), "line_text")
 
     def numbered(self, parse: Transform) -> DataFrame:
         rows = checkpoint(parse(_with_row(self._lines))).withColumn("_count", F.lit(1))
         return _with_line_no(rows, broadcast_if_small(self._blocks(rows)))
 
     def picked(self, with_reason: Transform) -> DataFrame:
-        # All other lines of a block shrink to one row that counts them.
-        line = F.when(F.col("reason").isNotNull(), F.struct("_row", "reason", "line_text")).alias("_line")
-        groups = with_reason(_with_row(self._lines)).groupBy(*_BLOCK, line)
-        rows = checkpoint(groups.agg(F.min("_row").alias("_row"), F.count("*").alias("_count")))
-        numbered = _with_line_no(rows.where("_line IS NOT NULL"), self._blocks(rows))
-        return numbered.select("file_path", "line_no", "_line.reason", "_line.line_text")
+        return self._picked(self._lines, with_reason)
+
+    def picked_from_ragged(self, with_reason: Transform) -> DataFrame:
+        ragged = (self.part_of or self)._outlines.where("ragged").select("_uri").take(MAX_NAMED_FILES + 1)
+        if len(ragged) > MAX_NAMED_FILES:
+            return self.picked(with_reason)
+        # Spark opens only the files whose path passes. Of a file in pieces, just the first has been looked at.
+        in_doubt = F.col("_uri").isin([uri for (uri,) in ragged]) | F.col("_uri").rlike(_PIECE)
+        return self._picked(self._lines.where(in_doubt), with_reason)
 
     def contains(self, uri: Column) -> Column:
         """Whether the file or piece at ``uri`` belongs to the set."""
@@ -117,6 +130,33 @@ class FileSet(TextSource):
             F.col("_metadata.file_block_start").alias("_block"),
         )
 
+    @cached_property
+    def _outlines(self) -> DataFrame:
+        """Per file with a header, its ``_uri``, that ``line_text``, and ``ragged``: whether field counts differ.
+
+        Spark reads all of a file or piece to find its first line, so one scan tells both.
+        """
+        uri = F.col("_uri")
+        if self.part_of is not None:
+            return self.part_of._outlines.where(self.contains(uri) & self._is_within(uri))
+        opening = _with_row(self._lines.where(first_line_no(uri) == 0))
+        # Next to a set, the first line is found by hashing. On its own, Spark would sort all lines for it.
+        header = F.min_by("line_text", F.when(F.col("_block") == 0, F.col("_row"))).alias("line_text")
+        ragged = (F.size(F.collect_set(field_count())) > 1).alias("ragged")
+        return checkpoint(opening.groupBy(F.regexp_replace(uri, _PIECE, "").alias("_uri")).agg(header, ragged))
+
+    def _is_within(self, uri: Column) -> Column:
+        names = "|".join(map(re.escape, self.within))
+        return _unescape(self.relative(uri)).rlike(rf"\A(?:{names})(?:/|\z)") if self.within else F.lit(True)
+
+    def _picked(self, lines: DataFrame, with_reason: Transform) -> DataFrame:
+        # All other lines of a block shrink to one row that counts them.
+        line = F.when(F.col("reason").isNotNull(), F.struct("_row", "reason", "line_text")).alias("_line")
+        groups = with_reason(_with_row(lines)).groupBy(*_BLOCK, line)
+        rows = checkpoint(groups.agg(F.min("_row").alias("_row"), F.count("*").alias("_count")))
+        numbered = _with_line_no(rows.where("_line IS NOT NULL"), self._blocks(rows))
+        return numbered.select("file_path", "line_no", "_line.reason", "_line.line_text")
+
     def _scan(self, file_format: str) -> DataFrame:
         paths = [f"{self.root}/{name}" for name in self.within] or [self.root]
         reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
@@ -138,9 +178,15 @@ def file_id(path: Column) -> Column:
     return F.unhex(F.md5(path)).alias("file_id")
 
 
+def field_count() -> Column:
+    """The number of comma-separated fields in ``line_text``."""
+    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
+
+
 def first_line_no(uri: Column) -> Column:
     """The number of the first line in the file or piece at ``uri``."""
-    return F.coalesce(F.regexp_extract(uri, _PIECE, 1).try_cast(BIGINT), F.lit(0))
+    # Without the leading zero the cast would fail, slowly, for every line of a plain file.
+    return F.coalesce(F.concat(F.lit("0"), F.regexp_extract(uri, _PIECE, 1)).try_cast(BIGINT), F.lit(0))
 
 
 def _with_row(lines: DataFrame) -> DataFrame:

@@ -7,19 +7,22 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from orderloom.demand import baskets, incremental, queries, sql, totals
-from orderloom.demand.basket_files import combine_by_name, read_basket_files, refused_files
+from orderloom.demand.basket_files import combine_by_name, misfit_lines, read_basket_files, refused_files
 from orderloom.demand.layout import ANY_FOLDER, DAY_FOLDER, DEMAND, is_up_to_date
 from orderloom.demand.totals import REJECTED_LINES, read_demand, read_intake, read_published_demand
 from orderloom.plans.split_to_demand import split_and_publish
 from orderloom.schemas import INT, LANDING_LINES, schema
 from orderloom.session import scratch_folder
+from orderloom.sources import text_files
 from orderloom.sources.snapshots import Snapshot
 from orderloom.sources.text_files import FileSet
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     local_path,
+    plan_of,
     rows_of,
+    settings,
     started_ahead,
     stop_before_commit,
     table,
@@ -89,6 +92,54 @@ def test_a_rerun_from_the_split_on_leaves_no_earlier_version_at_the_fixed_paths(
         assert [path.read_text().splitlines()[1:] for path in folder.glob("*.csv")] == [["4,9,tea,7"]]
 
 
+def test_all_jobs_on_a_split_share_one_scan_for_its_headers(spark, location):
+    rows = [(1, 0, 9, 2), (1, 0, 9, 2), (2, 5, None, 1), (None, None, None, 3), (None, None, None, None)]
+    wide = table(spark, "order_id bigint, order_dow int, order_hour_of_day int, tea int", rows)
+    with patch.object(type(wide), "checkpoint", autospec=True, side_effect=type(wide).checkpoint) as checkpoint:
+        published = split_and_publish(spark, wide, location).drop("category")
+    assert_same_rows(published, [(0, 9, 4, 4, 4), (5, None, 1, None, 1), (None, None, 3, None, None)])
+    assert sum("min_by(line_text" in plan_of(call.args[0]) for call in checkpoint.call_args_list) == 1
+    assert split_and_publish(spark, wide.limit(0), location).isEmpty()
+
+
+def test_the_quarantine_opens_only_ragged_files(spark, raw):
+    # The short line is made up for the test.
+    files = {"0/even.csv": HEADER + FIRST_DAY, "0/é +.csv": HEADER + "1,2\n"}
+    parsed = read_basket_files(FileSet(spark, write_files(raw, files), DAY_FOLDER))
+    (raw / "0" / "even.csv").unlink()
+    assert rows_of(misfit_lines(parsed)) == [("0/é +.csv", 1, "wrong_field_count", "1,2")]
+
+
+@pytest.mark.parametrize("max_named_files", [1000, 1])
+def test_misfits_are_found_in_any_block_or_piece_and_only_in_a_runs_own_files(
+    spark, raw, location, monkeypatch, max_named_files
+):
+    monkeypatch.setattr(text_files, "MAX_NAMED_FILES", max_named_files)
+    # Broken files made up for the test.
+    files = {
+        "0/long.csv": "order_dow,tea\r\n" + "0,1\r\n" * 1000 + "\r\n0,1,1",
+        "0/pieces.csv/first_line=0/part-0": "tea,order_dow\n5,0\n",
+        "0/pieces.csv/first_line=2/part-0": "7\n",
+        "0/headless.csv/first_line=3/part-0": "0,9\n",
+        "0/empty.csv": "",
+        "1/later.csv": "order_dow,tea\n1,1\n1\n",
+    }
+    all_files = FileSet(spark, write_files(raw, files), ANY_FOLDER)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}):
+        stored = incremental.ingest_new_days(spark, str(raw), location, up_to_day=0, all_files=all_files)
+    assert rows_of(read_demand(stored)) == [(0, None, "tea", 1005)]
+    assert_same_rows(read_intake(stored), zip(["0/long.csv", "0/pieces.csv", "0/headless.csv"]))
+    assert_same_rows(
+        stored.read(REJECTED_LINES),
+        [
+            ("0/long.csv", 1001, "wrong_field_count", ""),
+            ("0/long.csv", 1002, "wrong_field_count", "0,1,1"),
+            ("0/pieces.csv", 2, "wrong_field_count", "7"),
+            ("0/headless.csv", 3, "no_header", "0,9"),
+        ],
+    )
+
+
 def test_missing_input_is_an_error_for_a_full_job_but_not_for_a_poll(spark, raw, location):
     with pytest.raises(AnalysisException):
         baskets.read_baskets(spark, str(raw))
