Shuffle keys instead of whole rows in store_migrate_checked

Symptom: Migrating the store shuffled about ten times the size of its input.
Evidence: Whole rows were shuffled by id to meet the repeated ids, then by salted reference to meet their parents; at ten times sf0.1, orders and deliveries made 316 of 325 MB.
Fix: Find repeated ids and dangling references from the key columns, broadcast those lists only when they measure small, and look up the parent's fate for rejected rows alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 401 s, shuffle 3.63 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.77 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2508 -> 1526 s, shuffle 21.94 -> 2.31 GB, spill 1.04 -> 0.83 GB, read 5.26 -> 4.67 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1862 -> 1208 MB; with hot keys, at 1 GB of input CPU 521 -> 512 s, shuffle 3.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.76 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_per_key, salted_lookup
+from orderloom.operators.constraints import orphans
+from orderloom.operators.joins import broadcast_if_small, join_per_key, salted_lookup
 from orderloom.operators.merge import stack
 from orderloom.session import checkpoint
 from orderloom.sources.snapshots import Snapshot
@@ -25,22 +26,37 @@ def migrate_store(spark: SparkSession, tables: Mapping[str, DataFrame], location
     reference, 'duplicate_id' for all rows that share an id, 'no_parent' for a reference to an id that the input
     lacks, and 'parent_rejected' for one to a row that is not loaded.
     """
-    loaded, rejected, parents = {}, [], None
+    loaded, quarantine, loaded_parents, rejected_parents = {}, [], None, None
     for name, reference in REFERENCES.items():
-        checked = checkpoint(_with_reason(tables[name].to(SCHEMAS[name]), reference, parents))
-        loaded[name], parents = checked.where("reason IS NULL"), checked
-        rejected.append(checked.where("reason IS NOT NULL").withColumn("table_name", F.lit(name)))
+        checked = checkpoint(_with_reason(tables[name].to(SCHEMAS[name]), reference, loaded_parents))
+        loaded[name], rejected = checked.where("reason IS NULL"), checkpoint(checked.where("reason IS NOT NULL"))
+        explained = rejected if reference is None else _with_parent_rejected(rejected, reference, rejected_parents)
+        quarantine.append(explained.withColumn("table_name", F.lit(name)))
+        loaded_parents, rejected_parents = loaded[name], rejected
     store = Snapshot.latest(spark, location)
-    return recreate_tables(store, {**loaded, **without_write_calls(store), REJECTED_ROWS: stack(rejected)})
+    return recreate_tables(store, {**loaded, **without_write_calls(store), REJECTED_ROWS: stack(quarantine)})
 
 
-def _with_reason(rows: DataFrame, reference: str | None, parents: DataFrame | None) -> DataFrame:
+def _with_reason(rows: DataFrame, reference: str | None, loaded_parents: DataFrame | None) -> DataFrame:
+    """Add why each row is rejected, if it is; 'no_parent' for any parent that is not loaded.
+
+    The offending keys are found from the key columns alone. Whole rows are shuffled only if those keys are too many
+    to broadcast.
+    """
     repeated = rows.groupBy("id").agg(F.count("*").alias("_copies")).where("_copies > 1")
-    checked = join_per_key(rows, repeated, ["id"], "left")
+    checked = join_per_key(rows, broadcast_if_small(repeated), ["id"], "left")
     reason = F.when(F.col("id").isNull() | F.col(reference or "id").isNull(), "missing_value")
     reason = reason.when(F.col("_copies").isNotNull(), "duplicate_id")
     if reference is not None:
-        fates = parents.select(F.col("id").alias(reference), F.col("reason").isNull().alias("_loaded"))
-        checked = salted_lookup(checked, fates, [reference], spread_by="id")
-        reason = reason.when(F.col("_loaded").isNull(), "no_parent").when(~F.col("_loaded"), "parent_rejected")
+        dangling = orphans(rows.select(reference).distinct(), reference, loaded_parents.select("id"))
+        marks = broadcast_if_small(dangling.withColumn("_dangling", F.lit(True)))
+        checked = join_per_key(checked, marks, [reference], "left")
+        reason = reason.when(F.col("_dangling"), "no_parent")
     return checked.select(*rows.columns, reason.alias("reason"))
+
+
+def _with_parent_rejected(rejected: DataFrame, reference: str, rejected_parents: DataFrame) -> DataFrame:
+    """Turn 'no_parent' into 'parent_rejected' where the input has the parent."""
+    fates = rejected_parents.select(F.col("id").alias(reference), F.lit("parent_rejected").alias("_fate"))
+    reason = F.coalesce(F.when(F.col("reason") == "no_parent", F.col("_fate")), "reason")
+    return salted_lookup(rejected, fates, [reference], spread_by="id").withColumn("reason", reason).drop("_fate")

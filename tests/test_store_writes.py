@@ -1,6 +1,7 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 from orderloom.operators import joins
 from orderloom.schemas import STORE_CALLS, STORE_CUSTOMERS, STORE_DELIVERIES, STORE_ORDERS
 from orderloom.sources.snapshots import Snapshot
+from orderloom.store import migration
 from orderloom.store.csv_load import count_rejected_lines, load_store
 from orderloom.store.engagement import add_cart_items, add_reviews
 from orderloom.store.migration import migrate_store
@@ -26,7 +28,7 @@ from orderloom.store.tables import (
 )
 from orderloom.store.writes import WRITE_OPS, apply_store_calls
 from tests import one_by_one
-from tests.support import assert_same_rows, pick, rows_of, stop_before_commit, table, write_files
+from tests.support import assert_same_rows, pick, plan_of, rows_of, stop_before_commit, table, write_files
 
 TABLES = {
     "customer": (CUSTOMERS, STORE_CUSTOMERS),
@@ -154,6 +156,47 @@ def test_a_migration_replaces_all_rows_and_quarantines_those_that_break_a_constr
     assert rows_of(apply_store_calls(spark, new_customer, location).read(ANSWERS), "row_id") == [(8,)]
 
 
+def migrated(spark, location, **rows):
+    tables = {name: table(spark, columns, rows.get(kind, [])) for kind, (name, columns) in TABLES.items()}
+    return migrate_store(spark, tables, location)
+
+
+def test_a_migration_checks_its_tables_without_shuffling_whole_rows(spark, location, spread_out):
+    children = [(1, 1), (2, 2)]
+    with patch.object(migration, "checkpoint", wraps=migration.checkpoint) as checkpoint:
+        store = migrated(spark, location, customer=[(1,), (2,), (2,)], order=children, delivery=children)
+    assert rows_of(store.read(DELIVERIES), "id") == [(1,)]
+    plans = [plan_of(call.args[0]) for call in checkpoint.call_args_list]
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_a_migration_gives_the_first_reason_that_fits_however_odd_the_keys(
+    spark, location, spread_out, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    # Each row's keys, and last its reason.
+    expected = {
+        "customer": [(1, None), *[(2, "duplicate_id"), (None, "missing_value")] * 2],
+        "order": [
+            *[(1, 1, None), (2, 2, "parent_rejected"), (3, 404, "no_parent")],
+            *[(4, 1, "duplicate_id"), (4, 2, "duplicate_id"), (4, 404, "duplicate_id"), (4, None, "missing_value")],
+            *[(None, 2, "missing_value")] * 2,
+        ],
+        "delivery": [(1, 1, None), *((n, n, "parent_rejected") for n in (2, 3, 4)), (5, 5, "no_parent")],
+    }
+    store = migrated(spark, location, **{kind: [row[:-1] for row in rows] for kind, rows in expected.items()})
+    for kind, (name, columns) in TABLES.items():
+        keys = columns.names[: len(expected[kind][0]) - 1]
+        rejected = store.read(REJECTED_ROWS).where(f"table_name = '{name}'")
+        assert_same_rows(store.read(name).select(keys), [row[:-1] for row in expected[kind] if not row[-1]])
+        assert_same_rows(rejected.select(*keys, "reason"), [row for row in expected[kind] if row[-1]])
+
+    store = migrated(spark, location, order=[(1, 1)])
+    assert rows_of(store.read(REJECTED_ROWS), "table_name", "reason") == [(ORDERS, "no_parent")]
+    assert all(store.read(name).isEmpty() for name, _ in TABLES.values())
+
+
 def test_a_stop_applies_nothing_and_a_rerun_nothing_twice(spark, location):
     before, calls = new_store(spark, location, stored_rows()), random_calls(seed=5, count=40)
     with stop_before_commit():
